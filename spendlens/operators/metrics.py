@@ -1,0 +1,31 @@
+"""Aggregates that are measured while rows are being written, instead of by a second pass."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation
+
+from spendlens.storage import checkpoint
+
+
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
+    """``rows``, and a function that returns the aggregates by name once an action has run on them.
+
+    Rows that are computed again after an executor is lost are measured again. Minima and maxima are
+    exact regardless; counts are for logs, not for the audit trail.
+    """
+    observation = Observation()
+
+    def result() -> dict[str, Any]:
+        # Spark drops the measurement along with a part of the plan that turns out to be empty.
+        return observation.get or rows.agg(*aggregates).first().asDict()
+
+    return rows.observe(observation, *aggregates), result
+
+
+def checkpoint_with_metrics(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``rows`` and measure them in the same job."""
+    rows, metrics = measured(rows, *aggregates)
+    return checkpoint(rows), metrics()
