@@ -3,6 +3,8 @@ WITH reloaded AS (
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _extracted_at, _source_file, staged_id) = 1
 ), batches AS (
     SELECT DISTINCT _extracted_at, _source_file FROM staged_orders
+    -- A load without any rows is audited as one batch from an unknown source.
+    UNION ALL SELECT NULL, NULL WHERE NOT EXISTS (FROM staged_orders)
 )
 SELECT 'stored_orders' AS table_name, (SELECT count(*) FROM stored_orders) AS rows_before, count(*) AS rows_after,
     coalesce(sum(subtotal_pen), 0)::DECIMAL(28, 4) AS total_after

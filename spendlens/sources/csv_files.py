@@ -23,6 +23,9 @@ _OPENING_QUOTE = r'(?<![^,\n])"'
 _RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_QUOTED_TEXT}"?|"|\r(?!\n))++'
 _FIELD = rf'((?:"{_QUOTED_TEXT}"?)?+[^,]*+)(?:,|\z)'
 
+# A quoted field is a chain of quoted stretches; where two of them touch, a quote is meant.
+_QUOTED_STRETCH = r'\G"([^"]*+)"?(?=("?))'
+
 # Whether a line ends outside quotes, given that it starts outside them, or inside them.
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _CLOSED_IF_STARTED_CLOSED = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
@@ -61,8 +64,7 @@ def _records(text: Column) -> Column:
 
 def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTED_STRETCH, "$1$2")).otherwise(field)
 
     return F.transform(F.regexp_extract_all(record, F.lit(_FIELD), 1), unquoted)
 
