@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendlens.analytics.facets import SELECTION_COLUMNS, match_selections
 from spendlens.config import DEFAULT_RULES, Rules
 from spendlens.functions.money import format_soles, mean, percent, ratio, sum_or_zero, total
-from spendlens.operators.filters import having
+from spendlens.operators.filters import named_groups
 from spendlens.operators.ordered import number_rows
 from spendlens.schema import TOTAL
 from spendlens.storage import checkpoint
@@ -32,10 +32,6 @@ def _spend() -> Column:
     return total().alias("total_spend")
 
 
-def _grouped(view: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
-    return having(view, *keys).groupBy(*keys).agg(*measures)
-
-
 def _ranked(parties: DataFrame, measure: str, name: str) -> DataFrame:
     return number_rows(parties, [F.desc(measure), name], "rank").withColumn("in_top_15", F.col("rank") <= 15)
 
@@ -60,20 +56,20 @@ def overview_kpis(orders: DataFrame, selections: DataFrame, vacant: frozenset[st
 
 def monthly_spend(view: DataFrame) -> DataFrame:
     """Spend per month, in calendar order. Months without orders are not filled in."""
-    return _grouped(view, ["order_ym"], _spend()).orderBy("order_ym")
+    return named_groups(view, ["order_ym"], _spend()).orderBy("order_ym")
 
 
 def status_counts(view: DataFrame) -> DataFrame:
     """Orders per status, the most frequent first."""
     statuses = view.select(F.col("order_status").alias("status"))
-    return _grouped(statuses, ["status"], F.count("*").alias("count")).orderBy(F.desc("count"), "status")
+    return named_groups(statuses, ["status"], F.count("*").alias("count")).orderBy(F.desc("count"), "status")
 
 
 def tier_counts(view: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Orders per size, from the smallest tier to the largest."""
     tier_order = F.array_position(F.lit([name for name, _ in rules.tiers]), F.col("value_tier")).cast("int")
     return (
-        _grouped(view, ["value_tier"], F.count("*").alias("count"))
+        named_groups(view, ["value_tier"], F.count("*").alias("count"))
         .select(F.col("value_tier").alias("tier"), tier_order.alias("tier_order"), "count")
         .orderBy("tier_order")
     )
@@ -81,13 +77,13 @@ def tier_counts(view: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def supplier_ranking(view: DataFrame) -> DataFrame:
     """All suppliers with their order count, total and mean value, ranked by total value."""
-    suppliers = _grouped(view, ["supplier_name"], _order_count(), total().alias("total_value"), mean().alias("avg_value"))
+    suppliers = named_groups(view, ["supplier_name"], _order_count(), total().alias("total_value"), mean().alias("avg_value"))
     return _ranked(suppliers, "total_value", "supplier_name")
 
 
 def supplier_concentration(view: DataFrame) -> DataFrame:
     """How the spend on named suppliers divides between the five largest and all others."""
-    suppliers = _grouped(view, ["supplier_name"], total().alias("spend")).select("spend")
+    suppliers = named_groups(view, ["supplier_name"], total().alias("spend")).select("spend")
     leaders = suppliers.orderBy(F.desc("spend")).limit(5).select(F.col("spend").alias("leader_spend"))
     top, overall = total("leader_spend"), total("spend")
     return suppliers.unionByName(leaders, allowMissingColumns=True).agg(
@@ -101,13 +97,13 @@ def supplier_concentration(view: DataFrame) -> DataFrame:
 def entity_ranking(view: DataFrame) -> DataFrame:
     """All buyers with their order count, spend and number of suppliers, ranked by spend."""
     suppliers_used = F.count_distinct("supplier_name").alias("n_suppliers")
-    buyers = _grouped(view, ["entity_name"], _order_count(), _spend(), mean().alias("avg_value"), suppliers_used)
+    buyers = named_groups(view, ["entity_name"], _order_count(), _spend(), mean().alias("avg_value"), suppliers_used)
     return _ranked(buyers, "total_spend", "entity_name")
 
 
 def top_departments(view: DataFrame, limit: int = 10) -> DataFrame:
     """The delivery departments with the most spend."""
-    departments = _grouped(view, ["delivery_department"], _spend())
+    departments = named_groups(view, ["delivery_department"], _spend())
     return departments.orderBy(F.desc("total_spend"), "delivery_department").limit(limit)
 
 
@@ -116,7 +112,7 @@ def cpu_brand_mix(view: DataFrame) -> DataFrame:
     # The window spans one row per configured brand.
     branded_orders = F.sum("order_count").over(Window.partitionBy())
     return (
-        _grouped(view, ["spec_processor_brand"], _order_count(), _spend())
+        named_groups(view, ["spec_processor_brand"], _order_count(), _spend())
         .withColumn("pct_of_orders", percent(F.col("order_count"), branded_orders))
         .orderBy(F.desc("order_count"), "spec_processor_brand")
     )
@@ -126,7 +122,7 @@ def top_cpu_skus(view: DataFrame, limit: int = 15) -> DataFrame:
     """The processors bought in the most units."""
     keys = ["spec_processor_brand", SKU]
     return (
-        _grouped(view, keys, _unit_count(), _spend())
+        named_groups(view, keys, _unit_count(), _spend())
         .withColumn("label", F.concat_ws(" ", *keys))
         .orderBy(F.desc("unit_count"), *keys)
         .limit(limit)
@@ -135,7 +131,7 @@ def top_cpu_skus(view: DataFrame, limit: int = 15) -> DataFrame:
 
 def brand_sku_units(view: DataFrame) -> DataFrame:
     """Units bought of every pairing of computer maker and processor."""
-    return _grouped(view, [MAKER, SKU], _unit_count())
+    return named_groups(view, [MAKER, SKU], _unit_count())
 
 
 def brand_sku_matrix(view: DataFrame, size: int = 10) -> DataFrame:
@@ -181,12 +177,12 @@ def widen_matrix(matrix: DataFrame) -> DataFrame:
 def top_models(view: DataFrame, limit: int = 15) -> DataFrame:
     """The computer models with the most spend."""
     keys = ["product_category", "spec_model"]
-    return _grouped(view, keys, _order_count(), _spend()).orderBy(F.desc("total_spend"), *keys).limit(limit)
+    return named_groups(view, keys, _order_count(), _spend()).orderBy(F.desc("total_spend"), *keys).limit(limit)
 
 
 def spec_distribution(view: DataFrame, spec: str, limit: int = 10) -> DataFrame:
     """The most often ordered texts of a spec column, such as ``spec_ram``, exactly as written."""
-    return _grouped(view, [spec], _order_count()).orderBy(F.desc("order_count"), spec).limit(limit)
+    return named_groups(view, [spec], _order_count()).orderBy(F.desc("order_count"), spec).limit(limit)
 
 
 def for_display(table: DataFrame, *amounts: str, ascending_by: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import total
 from spendlens.operators.filters import having
+from spendlens.operators.joins import lookup
 
 # Each list of a selection, and the order column that it filters.
 FACETS = {
@@ -137,17 +138,13 @@ def spend_cube(view: DataFrame) -> DataFrame:
     """Orders, spend and distinct suppliers for every combination of every subset of the facets.
 
     ``level`` has a bit set for each facet that is summed over, from 16 for the year to 1 for the
-    product kind. Orders are reduced to one row per supplier and cell before the 32-fold expansion.
+    product kind. The 32-fold expansion starts from one row per cell for the sums, and from one per cell
+    and supplier for the distinct count, never from the orders.
     """
-    return (
-        view.groupBy(*FACET_COLUMNS, "supplier_name")
-        .agg(F.count("*").alias("orders"), total().alias("spend"))
-        .cube(*FACET_COLUMNS)
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.sum("orders").alias("order_count"),
-            total("spend").alias("total_spend"),
-            F.count_distinct("supplier_name").alias("unique_suppliers"),
-        )
-        .select("level", *FACET_COLUMNS, "order_count", "total_spend", "unique_suppliers")
-    )
+    level = F.grouping_id().cast("int").alias("level")
+    cells = view.groupBy(*FACET_COLUMNS).agg(F.count("*").alias("orders"), total().alias("spend"))
+    totals = cells.cube(*FACET_COLUMNS).agg(level, F.sum("orders").alias("order_count"), total("spend").alias("total_spend"))
+    sellers = view.select(*FACET_COLUMNS, "supplier_name").distinct()
+    suppliers = sellers.cube(*FACET_COLUMNS).agg(level, F.count_distinct("supplier_name").alias("unique_suppliers"))
+    keys = ["level", *FACET_COLUMNS]
+    return lookup(totals, suppliers, keys).select(*keys, "order_count", "total_spend", "unique_suppliers")

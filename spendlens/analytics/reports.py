@@ -10,119 +10,111 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import in_cents, mean_in_cents, rounded_quotient
-from spendlens.operators.filters import active_orders, having
+from spendlens.operators.filters import active_orders, named_groups
+
+
+def _spend_by(orders: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
+    """Order count and spend per group. The last key names the group and must not be null."""
+    totals = [F.count("*").alias("order_count"), in_cents(F.sum("subtotal_pen")).alias("total_spend_pen")]
+    return named_groups(active_orders(orders), keys, *totals, *measures, required=keys[-1:])
 
 
 def _mean_order_value() -> Column:
-    return mean_in_cents("subtotal_pen")
+    return mean_in_cents("subtotal_pen").alias("avg_order_value_pen")
 
 
-def _mean_unit_price() -> Column:
-    return mean_in_cents("unit_price_pen")
+def _with_share_of_orders(groups: DataFrame) -> DataFrame:
+    # The window spans the report's own rows: one per configured tier or processor brand.
+    all_orders = F.sum("order_count").over(Window.partitionBy())
+    share = rounded_quotient(F.col("order_count") * 100, all_orders, 1)
+    return groups.withColumn("pct_of_orders", share.cast("decimal(4,1)"))
 
 
-def _distinct_buyers() -> Column:
-    return F.count_distinct("entity_name")
+def spend_per_month(orders: DataFrame) -> DataFrame:
+    """Is spend growing or declining?"""
+    return _spend_by(orders.withColumnRenamed("order_ym", "month"), ["month"], _mean_order_value())
 
 
-def _share_of_orders() -> Column:
-    # The window spans the report's own rows: one per configured tier or processor brand.
-    all_orders = F.sum(F.count("*")).over(Window.partitionBy())
-    return rounded_quotient(F.count("*") * 100, all_orders, 1).cast("decimal(4,1)")
+def spend_per_supplier(orders: DataFrame) -> DataFrame:
+    """Who wins the most order value? One name under two tax ids is two suppliers."""
+    suppliers = _spend_by(orders, ["supplier_ruc", "supplier_name"], _mean_order_value())
+    return suppliers.withColumnRenamed("total_spend_pen", "total_value_pen")
+
+
+def spend_per_entity(orders: DataFrame) -> DataFrame:
+    """Which public buyers spend the most?"""
+    return _spend_by(orders, ["entity_ruc", "entity_name"], _mean_order_value())
+
+
+def spend_per_tier(orders: DataFrame) -> DataFrame:
+    """Are most orders small or large?"""
+    return _with_share_of_orders(_spend_by(orders, ["value_tier"]))
+
+
+def spend_per_department(orders: DataFrame) -> DataFrame:
+    """Where are the computers delivered, and to how many buyers?"""
+    return _spend_by(orders, ["delivery_department"], F.count_distinct("entity_name").alias("unique_entities"))
+
+
+def spend_per_model(orders: DataFrame) -> DataFrame:
+    """Which models draw the most spend? The mean price is per order, not weighted by quantity."""
+    mean_price = mean_in_cents("unit_price_pen").alias("avg_unit_price_pen")
+    return _spend_by(orders, ["product_category", "spec_model"], mean_price)
+
+
+def spend_per_processor_brand(orders: DataFrame) -> DataFrame:
+    """How is the market divided between the processor makers?"""
+    return _with_share_of_orders(_spend_by(orders.withColumnRenamed("spec_processor_brand", "brand"), ["brand"]))
 
 
 @dataclass(frozen=True)
 class Report:
-    """Order count, spend and one further measure of the active orders in each group.
+    """A grouping with its order and length. Call it with the orders to run it.
 
-    Orders without a ``label`` are left out. ``detail`` is an optional second grouping column, in
-    which null is a value like any other. Call a report with the orders to run it.
+    ``groups`` must give its key columns, then ``order_count``, the spend and one further measure.
+    Rows are in descending order of ``ranked_by``, if any, and then in the order of their keys.
     """
 
-    label: str
-    measure_name: str
-    measure: Callable[[], Column]
-    label_source: str | None = None
-    detail: str | None = None
-    spend_name: str = "total_spend_pen"
-    descending_by: str | None = "total_spend_pen"
+    groups: Callable[[DataFrame], DataFrame]
+    ranked_by: str | None = "total_spend_pen"
     limit: int | None = None
 
-    @property
-    def keys(self) -> list[str]:
-        return [self.detail, self.label] if self.detail else [self.label]
-
-    def order(self) -> list[Column]:
-        ranking = [F.desc(self.descending_by)] if self.descending_by else []
-        return [*ranking, *map(F.asc_nulls_last, self.keys)]
-
     def __call__(self, orders: DataFrame) -> DataFrame:
-        labelled = active_orders(orders).withColumn(self.label, F.col(self.label_source or self.label))
-        rows = (
-            having(labelled, self.label)
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("order_count"),
-                in_cents(F.sum("subtotal_pen")).alias(self.spend_name),
-                self.measure().alias(self.measure_name),
-            )
-            .orderBy(*self.order())
-        )
+        rows = self.groups(orders)
+        rows = rows.orderBy(*self.order(rows))
         return rows.limit(self.limit) if self.limit else rows
 
+    def order(self, rows: DataFrame) -> list[Column]:
+        ranking = [F.desc(self.ranked_by)] if self.ranked_by else []
+        return [*ranking, *map(F.asc_nulls_last, rows.columns[: rows.columns.index("order_count")])]
+
 
 REPORTS = {
-    # Is spend growing or declining?
-    "monthly_spend_trend": Report(
-        "month", "avg_order_value_pen", _mean_order_value, label_source="order_ym", descending_by=None
-    ),
-    # Who wins the most order value?
-    "top_suppliers": Report(
-        "supplier_name",
-        "avg_order_value_pen",
-        _mean_order_value,
-        detail="supplier_ruc",
-        spend_name="total_value_pen",
-        descending_by="total_value_pen",
-        limit=10,
-    ),
-    # Which public buyers spend the most?
-    "top_entities": Report("entity_name", "avg_order_value_pen", _mean_order_value, detail="entity_ruc", limit=10),
-    # Are most orders small or large?
-    "spend_by_value_tier": Report("value_tier", "pct_of_orders", _share_of_orders),
-    # Where are the computers delivered, and to how many buyers?
-    "spend_by_department": Report("delivery_department", "unique_entities", _distinct_buyers, limit=15),
-    # Which models draw the most spend, and at what price?
-    "top_products_by_spend": Report(
-        "spec_model", "avg_unit_price_pen", _mean_unit_price, detail="product_category", limit=10
-    ),
-    # How is the market divided between the processor makers?
-    "processor_brand_share": Report(
-        "brand", "pct_of_orders", _share_of_orders, label_source="spec_processor_brand", descending_by="order_count"
-    ),
+    "monthly_spend_trend": Report(spend_per_month, ranked_by=None),
+    "top_suppliers": Report(spend_per_supplier, ranked_by="total_value_pen", limit=10),
+    "top_entities": Report(spend_per_entity, limit=10),
+    "spend_by_value_tier": Report(spend_per_tier),
+    "spend_by_department": Report(spend_per_department, limit=15),
+    "top_products_by_spend": Report(spend_per_model, limit=10),
+    "processor_brand_share": Report(spend_per_processor_brand, ranked_by="order_count"),
 }
 
 
-def run_reports(orders: DataFrame, reports: Mapping[str, Report] = REPORTS) -> dict[str, DataFrame]:
-    """Each report under its name, with its own columns and order, all over the same orders."""
-    return {name: report(orders) for name, report in reports.items()}
-
-
 def combine_reports(results: Mapping[str, DataFrame], reports: Mapping[str, Report] = REPORTS) -> DataFrame:
     """The rows of several reports in one layout, each with its ``position`` in its report."""
 
-    def in_common_layout(name: str) -> DataFrame:
-        report = reports[name]
+    def in_common_layout(name: str, rows: DataFrame) -> DataFrame:
+        *details, label, order_count, spend, measure = rows.columns
         # A report is short: a top list, or a row per month, tier or brand.
-        position = F.row_number().over(Window.orderBy(*report.order()))
-        return results[name].select(
+        position = F.row_number().over(Window.orderBy(*reports[name].order(rows)))
+        return rows.select(
             F.lit(name).alias("report"),
             position.alias("position"),
-            F.col(report.label).alias("label"),
-            (F.col(report.detail) if report.detail else F.lit(None)).cast("string").alias("detail"),
-            "order_count",
-            F.col(report.spend_name).alias("total_spend_pen"),
-            in_cents(F.col(report.measure_name)).alias("measure"),
+            F.col(label).alias("label"),
+            (F.col(details[0]) if details else F.lit(None)).cast("string").alias("detail"),
+            order_count,
+            F.col(spend).alias("total_spend_pen"),
+            in_cents(F.col(measure)).alias("measure"),
         )
 
-    return reduce(DataFrame.unionByName, map(in_common_layout, results))
+    return reduce(DataFrame.union, (in_common_layout(name, rows) for name, rows in results.items()))

@@ -90,7 +90,7 @@ def network_rank(orders: DataFrame) -> DataFrame:
     """The PageRank of every supplier and buyer in the network of spend between them."""
     links = having(_sales(orders), "supplier_ruc", "entity_ruc").groupBy("supplier_ruc", "entity_ruc").agg(total())
     ranks = bipartite_page_rank(links)
-    role = F.when(F.col("is_left"), "supplier").otherwise("entity")
+    role = F.when(F.col("side") == "left", "supplier").otherwise("entity")
     return ranks.select(role.alias("role"), F.col("node").alias("ruc"), F.col("degree").alias("partner_count"), "score")
 
 

@@ -9,7 +9,7 @@ from spendlens.analytics.profiles import distinct_sketch
 from spendlens.functions.dates import month_index, month_of_index
 from spendlens.functions.money import percent, ratio, sum_or_zero, total
 from spendlens.functions.sheets import gigabytes
-from spendlens.operators.filters import active_orders, having
+from spendlens.operators.filters import active_orders, having, named_groups
 from spendlens.schema import TOTAL
 
 
@@ -63,12 +63,12 @@ def processor_share_trend(orders: DataFrame) -> DataFrame:
         all_brands = units("category")
         return percent(F.coalesce(units("category", "brand"), F.lit(0)), all_brands)
 
-    return (
-        having(_delivered(orders), "spec_processor_brand")
-        .groupBy("category", "order_year", "order_quarter", F.col("spec_processor_brand").alias("brand"))
-        .agg(F.sum("delivery_quantity").alias("unit_count"), total().alias("total_spend"))
-        .withColumns({"unit_share_pct": share(0), "share_change": share(0) - share(1)})
-    )
+    return named_groups(
+        _delivered(orders).withColumnRenamed("spec_processor_brand", "brand"),
+        ["category", "order_year", "order_quarter", "brand"],
+        F.sum("delivery_quantity").alias("unit_count"),
+        total().alias("total_spend"),
+    ).withColumns({"unit_share_pct": share(0), "share_change": share(0) - share(1)})
 
 
 def capacity_trend(orders: DataFrame) -> DataFrame:

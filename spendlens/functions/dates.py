@@ -7,11 +7,11 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendlens.functions.text import strip
-
 _YEAR = r"(?!0000)\d{4}"
 _TIME = r"\d\d?:\d\d(?::\d\d)?"
-_ACCEPTED = rf"\A(?:\d\d?/\d\d?/{_YEAR}(?: {_TIME})?|{_YEAR}-\d\d-\d\d(?:[ T]{_TIME})?)\z"
+_DAY_FIRST = rf"(\d\d?)/(\d\d?)/({_YEAR})( {_TIME})?"
+_ISO = rf"({_YEAR})-(\d\d)-(\d\d)([ T]{_TIME})?"
+_EITHER_OR_ANYTHING = rf"\A(?U:\s)*+(?:{_DAY_FIRST}|{_ISO})(?U:\s)*+\z|(?s:.)++"
 
 
 def utc_now() -> datetime:
@@ -23,8 +23,8 @@ def parse_local_time(text: Column) -> Column:
 
     The format is decided per value, and ``03/04/2024`` is 3 April.
     """
-    accepted = F.regexp_substr(strip(text), F.lit(_ACCEPTED))
-    return F.regexp_replace(accepted, r"\A(\d+)/(\d+)/(\d+)", "$3-$2-$1").try_cast("timestamp_ntz")
+    # Either form is rewritten as year-month-day and time, and any other text as "--", which is no date.
+    return F.regexp_replace(text, _EITHER_OR_ANYTHING, "$3$5-$2$6-$1$7$4$8").try_cast("timestamp_ntz")
 
 
 def midnight(day: date) -> Column:

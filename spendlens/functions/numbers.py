@@ -33,5 +33,8 @@ def parse_amount(text: Column, notation: Notation = Notation.DECIMAL_COMMA) -> C
 def parse_whole_number(text: Column, notation: Notation = Notation.DECIMAL_COMMA) -> Column:
     """A whole number, which may have a fraction of zeros; null if malformed, fractional or too large."""
     if notation is Notation.DECIMAL_POINT:
-        return capture(strip(text), r"\A([+-]?\d++)(?:\.0++)?\z").try_cast("bigint")
-    return capture(_without_grouping(text), r"\A([+-]?\d++)(?:,0++)?\z").try_cast("bigint")
+        digits = capture(strip(text), r"\A([+-]?\d++)(?:\.0++)?\z")
+    else:
+        digits = capture(_without_grouping(text), r"\A([+-]?\d++)(?:,0++)?\z")
+    # Nearly all values are bare digits, which need no cleaning.
+    return F.when(text.rlike(r"\A\d++\z"), text).otherwise(digits).try_cast("bigint")

@@ -26,17 +26,28 @@ _BASE_LETTERS = {
 
 def strip(text: Column) -> Column:
     """``text`` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming on the right walks the whole text, so it is skipped after a visible ASCII character.
+    ends_visibly = F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    white_space = F.lit(WHITE_SPACE)
+    return F.ltrim(F.when(ends_visibly, text).otherwise(F.rtrim(text, white_space)), white_space)
+
+
+def null_if(text: Column, *values: str) -> Column:
+    """``text``, or null if it is one of ``values``.
+
+    ``nullif`` computes its argument twice wherever it ends up in a filter; this computes it once.
+    """
+    return F.get(reduce(F.array_remove, values, F.array(text)), 0)
 
 
 def normalize_text(text: Column) -> Column:
     """Trimmed and upper-cased, so that spellings group together; blanks become null."""
-    return reduce(F.nullif, map(F.lit, BLANK_TEXTS), F.upper(strip(text)))
+    return null_if(F.upper(strip(text)), *BLANK_TEXTS)
 
 
 def capture(text: Column, pattern: str, group: int = 1) -> Column:
     """A group of the first match of ``pattern``, or null without a match."""
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+    return null_if(F.regexp_extract(text, pattern, group), "")
 
 
 def remove_accents(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from spendlens.analytics.summaries import load_summary
 from spendlens.config import DEFAULT_RULES, Rules
-from spendlens.jobs.reports import run_report_job
+from spendlens.jobs.reports import run_reports
 from spendlens.jobs.workspace import Workspace
 from spendlens.sources.tables import read_stage
 from spendlens.warehouse.loading import load_batches, prepare
@@ -48,4 +48,4 @@ def run_load(
     if reset:
         warehouse.reset()
     batches = load_batches(warehouse, prepare(rows, today, rules), exports)
-    return Load(batches, warehouse.read_orders(), run_report_job(workspace) if reports else {})
+    return Load(batches, warehouse.read_orders(), run_reports(workspace) if reports else {})

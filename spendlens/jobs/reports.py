@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from spendlens.analytics.reports import REPORTS
+from spendlens.analytics.reports import REPORTS, Report
 from spendlens.jobs.workspace import Workspace
 
 
-def run_report_job(workspace: Workspace, orders: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Save each report under its name, all from one state of the order table, and return them in order."""
+def run_reports(
+    workspace: Workspace, orders: DataFrame | None = None, reports: Mapping[str, Report] = REPORTS
+) -> dict[str, DataFrame]:
+    """Save each report under its name, all from one state of the order table, and read them back in order."""
     orders = workspace.warehouse.read_orders() if orders is None else orders
-    saved = workspace.reports.replace({name: partial(report, orders) for name, report in REPORTS.items()})
-    return {name: rows.orderBy(*REPORTS[name].order()) for name, rows in saved.items()}
+    saved = workspace.reports.replace({name: partial(report, orders) for name, report in reports.items()})
+    # A saved report is a few rows, which one task sorts without a shuffle.
+    return {name: rows.coalesce(1).sortWithinPartitions(*reports[name].order(rows)) for name, rows in saved.items()}

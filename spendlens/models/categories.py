@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.config import DEFAULT_RULES, Rules
 from spendlens.functions.sheets import product_kind
 from spendlens.functions.text import letters_and_digits, remove_accents
+from spendlens.operators.cleaning import normalize_free_text
 from spendlens.operators.filters import having
 from spendlens.operators.joins import lookup
 from spendlens.storage import checkpoint
@@ -32,19 +33,17 @@ def _with_terms(sheets: DataFrame) -> DataFrame:
 
 
 def propose_categories(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The cleaned lines that lack a category, with ``predicted_category`` and ``confidence``.
+    """The described lines that lack a category, with ``predicted_category`` and ``confidence``.
 
     The labels are the computer categories and ``OTHER``. A description that categorised lines have
     gets their commonest label. Any other is classified by naive Bayes over all its words. Both work
     on distinct descriptions, so a sheet on millions of lines is read once.
     """
-    described = having(lines, _SHEET)
-    unlabelled = described.where(F.col("category").isNull())
+    unlabelled = normalize_free_text(lines).where(F.col("category").isNull())
     plain = remove_accents(F.col("category"))
     label = F.when(plain.isin(*rules.categories), plain).when(plain.isNotNull(), OTHER)
-    votes = checkpoint(
-        described.groupBy(_SHEET, "category").count().groupBy(_SHEET, label.alias("name")).agg(F.sum("count").alias("lines"))
-    )
+    spellings = normalize_free_text(lines.groupBy(_SHEET, "category").count())
+    votes = having(checkpoint(spellings.groupBy(_SHEET, label.alias("name")).agg(F.sum("count").alias("lines"))), _SHEET)
     training = having(votes, "name")
     # One name per configured category, and OTHER, at most.
     names = sorted(name for (name,) in training.select("name").distinct().collect())

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.config import COMPUTER_CATEGORIES
+from spendlens.functions.literals import constant
 from spendlens.operators.filters import active_orders, having
 from spendlens.storage import checkpoint
 
@@ -15,24 +16,19 @@ MAX_PASSES = 100
 # The segments count as settled when no more than this fraction of the buyers would still move.
 SETTLED_FRACTION = 0.002
 
-Centres = list[list[float]]
 
-
-def _distances(centres: Centres) -> Column:
-    """The squared distance from a buyer to each centre."""
-    # As one array literal, the centres are data to the generated code, which is compiled only once.
-    return F.transform(
-        F.from_json(F.lit(str(centres)), "array<array<double>>"),
-        lambda centre: sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(SHARE_COLUMNS)),
-    )
+def _distances(centres: str) -> Column:
+    """The squared distance from a buyer to each centre in an array column."""
+    return F.transform(centres, lambda centre: sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(SHARE_COLUMNS)))
 
 
-def _nearest(distances: str) -> Column:
+def _nearest(centres: str) -> Column:
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _assign(buyers: DataFrame, centres: Centres, name: str) -> DataFrame:
-    return buyers.withColumn("_distances", _distances(centres)).withColumn(name, _nearest("_distances"))
+def _with_centres(buyers: DataFrame, **centres: list[list[float]]) -> DataFrame:
+    return buyers.withColumns({name: constant(points, "array<array<double>>") for name, points in centres.items()})
 
 
 def buyer_segments(orders: DataFrame) -> DataFrame:
@@ -54,16 +50,17 @@ def buyer_segments(orders: DataFrame) -> DataFrame:
     )
     axes = range(len(SHARE_COLUMNS))
     previous = centres = [[float(axis == segment) for axis in axes] for segment in axes]
+    segment = _nearest("centres")
     statistics = [
         F.count("*").alias("buyers"),
-        F.count_if(F.col("segment") != F.col("earlier_segment")).alias("moved"),
+        F.count_if(segment != _nearest("previous")).alias("moved"),
         # Decimal sums do not depend on the order of addition, so neither do the segments.
         F.array(*(F.avg(F.col(name).cast("decimal(16,15)")).cast("double") for name in SHARE_COLUMNS)).alias("mean"),
-        F.max(F.struct(F.array_min("_distances").alias("distance"), F.array(*SHARE_COLUMNS).alias("shares"))).alias("farthest"),
+        F.max(F.struct(F.array_min(_distances("centres")).alias("distance"), F.array(*SHARE_COLUMNS).alias("shares"))).alias("farthest"),
     ]
     for number in range(MAX_PASSES):
-        assigned = _assign(_assign(buyers, previous, "earlier_segment"), centres, "segment")
-        segments = {row.segment: row for row in assigned.groupBy("segment").agg(*statistics).collect()}
+        assigned = _with_centres(buyers, previous=previous, centres=centres).groupBy(segment.alias("segment"))
+        segments = {row.segment: row for row in assigned.agg(*statistics).collect()}
         moved, total = (sum(row[name] for row in segments.values()) for name in ("moved", "buyers"))
         if number > 0 and moved <= SETTLED_FRACTION * total:
             break
@@ -71,4 +68,4 @@ def buyer_segments(orders: DataFrame) -> DataFrame:
         # An empty segment starts again from the buyer that fits its own segment worst.
         if segments and (empty := set(axes) - set(segments)):
             centres[min(empty)] = max(row.farthest for row in segments.values()).shares
-    return _assign(buyers, previous, "segment").drop("_distances")
+    return _with_centres(buyers, centres=previous).select(*buyers.columns, segment.alias("segment"))

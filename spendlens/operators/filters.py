@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,13 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     for name in columns:
         condition &= F.col(name).isNotNull()
     return rows.where(condition)
+
+
+def named_groups(rows: DataFrame, keys: Sequence[str], *measures: Column, required: Sequence[str] = ()) -> DataFrame:
+    """Aggregate by ``keys``, leaving out the groups in which a ``required`` key (by default any) is null.
+
+    They are dropped after aggregating. A filter before it would make Spark parse each description a
+    second time when the key is a spec that is not stored.
+    """
+    filled = F.call_function("count", *map(F.col, required or keys)).alias("_filled")
+    return rows.groupBy(*keys).agg(*measures, filled).where(F.col("_filled") > 0).drop("_filled")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,52 +56,48 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def bipartite_page_rank(
     links: DataFrame, damping: float = 0.85, tolerance: float = 0.005, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """``is_left, node, degree, score`` for distinct two-way links given as left id, right id, weight.
+    """``side, node, degree, score`` for distinct two-way links given as left id, right id, weight.
 
     The two sides are updated in turn with over-relaxation, which cuts the error to about a third per
-    pass where plain power iteration would leave 72 %. It stops when every node's equation holds to
-    within ``tolerance`` times the teleport share, which bounds each score's relative error by
-    ``tolerance``.
+    pass where plain iteration would leave 72 %. Each score ends within ``tolerance`` of the exact one,
+    relatively. That follows from the residuals of the equations: a residual of ``e`` times the teleport
+    share moves no score by more than the fraction ``e``, and one of ``e`` times a node's total weight
+    moves its score by no more than ``e * weight / (1 - damping)``.
     """
-    links = links.toDF("left", "right", "weight").withColumn("weight", F.col("weight").cast("double"))
-    links = checkpoint(links)
-    ends = F.expr("inline(array(named_struct('is_left', true, 'node', left), named_struct('is_left', false, 'node', right)))")
+    links = checkpoint(links.toDF("left", "right", "weight").withColumn("weight", F.col("weight").cast("double")))
     nodes = checkpoint(
-        links.select(ends, "weight")
-        .groupBy("is_left", "node")
+        links.unpivot("weight", ["left", "right"], "side", "node")
+        .groupBy("side", "node")
         .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     )
-    count = nodes.count()
-    nodes = nodes.withColumn("score", F.lit(1 / max(count, 1)))
+    count, all_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if count == 0:
-        return nodes.drop("strength")
+        return nodes.withColumnRenamed("strength", "score")
 
     teleport = (1 - damping) / count
     relaxation = 2 / (1 + math.sqrt(1 - damping**2))
-
-    def update(own: DataFrame, own_end: str, others: DataFrame, other_end: str) -> tuple[DataFrame, float]:
-        """One side's new scores, and the most by which any of its equations was off before."""
-        rates = others.select(F.col("node").alias(other_end), (F.col("score") / F.col("strength")).alias("rate"))
-        flows = links.join(broadcast_if_small(rates, count, max_broadcast_rows), other_end).select(
-            F.col(own_end).alias("node"), (F.col("rate") * F.col("weight")).alias("inflow")
-        )
-        updated, metrics = checkpoint_with_metrics(
-            flows.unionByName(own, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*(F.max(name).alias(name) for name in ("is_left", "degree", "strength", "score")), F.sum("inflow").alias("inflow"))
-            .withColumn("residual", teleport + damping * F.col("inflow") - F.col("score"))
-            .withColumn("score", F.col("score") + relaxation * F.col("residual")),
-            F.max(F.abs("residual")).alias("residual"),
-        )
-        return updated.select(*nodes.columns), metrics["residual"]
-
-    left, right = nodes.where("is_left"), nodes.where(~F.col("is_left"))
-    right_residual = math.inf
-    for _ in range(MAX_PASSES):
-        next_left, left_residual = update(left, "left", right, "right")
-        # An over-relaxed update leaves its own side's equations off by (relaxation - 1) of what they were.
-        if max(left_residual, (relaxation - 1) * right_residual) <= tolerance * teleport:
-            return left.union(right).drop("strength")
-        left = next_left
-        right, right_residual = update(right, "right", left, "left")
+    strength, score, residual = F.col("strength"), F.col("score"), F.col("residual")
+    nodes = nodes.withColumn("score", teleport + damping * strength / all_strength)
+
+    rate = (score / strength).alias("rate")
+    inflow = (F.col("rate") * F.col("weight")).alias("inflow")
+    own_values = [F.max(name).alias(name) for name in ("side", "degree", "strength", "score")]
+    imbalance = (teleport + damping * F.sum("inflow") - F.max(score)).alias("residual")
+    relaxed = score + relaxation * residual
+    # Half of the tolerance is allowed against the teleport share, and the rest against the weight.
+    excess = F.max((F.abs(residual) - tolerance / 2 * teleport) / strength).alias("excess")
+    least_rate = F.min(score / strength).alias("least_rate")
+
+    sides = {side: nodes.where(F.col("side") == side) for side in ("left", "right")}
+    metrics = {}
+    for own, other in [("left", "right"), ("right", "left")] * MAX_PASSES:
+        rates = broadcast_if_small(sides[other].select(F.col("node").alias(other), rate), count, max_broadcast_rows)
+        flows = links.join(rates, other).select(F.col(own).alias("node"), inflow)
+        balance = flows.unionByName(sides[own], allowMissingColumns=True).groupBy("node").agg(*own_values, imbalance)
+        updated, metrics[own] = checkpoint_with_metrics(balance.withColumn("score", relaxed), excess, least_rate)
+        # The residuals are those of the scores before this update. The other side's have only shrunk since.
+        allowed = tolerance / 2 * (1 - damping) * (1 - tolerance) * min(side["least_rate"] for side in metrics.values())
+        if other in metrics and max(side["excess"] for side in metrics.values()) <= max(allowed, 0):
+            return reduce(DataFrame.union, (side.select("side", "node", "degree", "score") for side in sides.values()))
+        sides[own] = updated
     raise RuntimeError(f"The scores did not settle in {MAX_PASSES} passes")

@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.functions.literals import constant
 from spendlens.storage import checkpoint
 
 BLOCK = "_block"
@@ -40,7 +41,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     rows_before = [0]
     for block in range(max(sizes, default=0)):
         rows_before.append(rows_before[-1] + sizes.get(block, 0))
-    offsets = F.from_json(F.lit(str(rows_before)), "array<bigint>")
+    offsets = constant(rows_before, "array<bigint>")
     return blocks.withColumn(name, F.col(name) + offsets[F.col(BLOCK)]).drop(BLOCK)
 
 

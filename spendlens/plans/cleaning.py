@@ -11,65 +11,61 @@ from spendlens import schema
 from spendlens.analytics import versions
 from spendlens.jobs.transform import run_transform
 from spendlens.operators import cleaning, dedup, enrichment, filters
-from spendlens.plans.data_folder import AS_OF, new_workspace, read_table
+from spendlens.plans.data_folder import AS_OF, new_workspace, read_lines, read_table
 
 log = logging.getLogger(__name__)
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "export_lines")
-
-
 def transform_orders(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Run the transform job: one cleaned, enriched row with 48 columns per order of a computer."""
-    return run_transform(new_workspace(spark), _lines(spark, data_dir), today=today).orders
+    return run_transform(new_workspace(spark), read_lines(spark, data_dir), today=today).orders
 
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's two dates, parsed day first, and the calendar columns of its publication."""
-    dated = enrichment.add_calendar(cleaning.parse_dates(_lines(spark, data_dir)))
+    dated = enrichment.add_calendar(cleaning.parse_dates(read_lines(spark, data_dir)))
     return dated.select("line_id", *schema.DATE_COLUMNS, *schema.CALENDAR_COLUMNS)
 
 
 def parse_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's amounts, quantity, running numbers and tax ids as exact numbers."""
-    parsed = cleaning.parse_numbers(_lines(spark, data_dir))
+    parsed = cleaning.parse_numbers(read_lines(spark, data_dir))
     return parsed.select("line_id", *schema.WHOLE_NUMBER_COLUMNS, *schema.AMOUNT_COLUMNS)
 
 
 def normalize_order_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's free text, trimmed and upper-cased so that spellings group together."""
-    return cleaning.normalize_free_text(_lines(spark, data_dir)).select("line_id", *schema.FREE_TEXT_COLUMNS)
+    return cleaning.normalize_free_text(read_lines(spark, data_dir)).select("line_id", *schema.FREE_TEXT_COLUMNS)
 
 
 def flag_order_lines(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Each line's value tier, cancellation mark and five quality flags."""
-    enriched = enrichment.enrich(cleaning.clean(_lines(spark, data_dir)), today)
+    enriched = enrichment.enrich(cleaning.clean(read_lines(spark, data_dir)), today)
     return enriched.select("line_id", "value_tier", "is_cancelled", *schema.FLAG_COLUMNS)
 
 
 def parse_product_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product kind, processor, memory, storage and model in each line's description."""
-    specs = enrichment.add_specs(_lines(spark, data_dir))
+    specs = enrichment.add_specs(read_lines(spark, data_dir))
     return specs.select("line_id", "product_category", "spec_processor", "spec_ram", "spec_storage", "spec_model")
 
 
 def split_processor_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's processor, and its brand and SKU if the brand is a known one."""
-    specs = enrichment.add_specs(_lines(spark, data_dir))
+    specs = enrichment.add_specs(read_lines(spark, data_dir))
     return specs.select("line_id", "spec_processor", "spec_processor_brand", "spec_processor_sku")
 
 
 def filter_computing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that have a unit price and a computer category. Logs how many each rule drops."""
-    cleaned = cleaning.clean(_lines(spark, data_dir).select("line_id", "order_id", "category", "unit_price_pen"))
+    cleaned = cleaning.clean(read_lines(spark, data_dir).select("line_id", "order_id", "category", "unit_price_pen"))
     log.info("Row filters: %s", cleaned.agg(*filters.dropped_counts(cleaned)).first().asDict())
     return filters.computing_lines(cleaned)
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order, the last uncleaned line of the first export that shows it, and how many others go."""
-    lines = _lines(spark, data_dir).select(
+    lines = read_table(spark, data_dir, "export_lines").select(
         "order_id", "line_id", "order_status", "delivery_number", "subtotal_pen", "_source_file", "_extracted_at"
     )
     return dedup.last_lines_with_counts(lines)
@@ -77,4 +73,4 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders with several deliveries, and the spend that keeping only their last line leaves out."""
-    return versions.multi_delivery_totals(filters.computing_lines(cleaning.clean(_lines(spark, data_dir))))
+    return versions.multi_delivery_totals(filters.computing_lines(cleaning.clean(read_lines(spark, data_dir))))

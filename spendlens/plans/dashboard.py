@@ -16,6 +16,11 @@ def _view(spark: SparkSession, data_dir: str) -> DataFrame:
     return facets.select_orders(read_orders(spark, data_dir))
 
 
+def _spec_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    vacant = facets.vacant_facets(read_orders(spark, data_dir))
+    return read_orders(spark, data_dir, to_parse=True).where(facets.DEFAULT_SELECTION.condition(vacant))
+
+
 def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "filter_sets")
 
@@ -88,36 +93,36 @@ def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpu_brand_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and spend per processor brand."""
-    return dashboard.cpu_brand_mix(_view(spark, data_dir))
+    return dashboard.cpu_brand_mix(_spec_view(spark, data_dir))
 
 
 def top_cpu_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen processors bought in the most units."""
-    return dashboard.top_cpu_skus(_view(spark, data_dir))
+    return dashboard.top_cpu_skus(_spec_view(spark, data_dir))
 
 
 def brand_sku_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units bought of every pairing of computer maker and processor."""
-    return dashboard.brand_sku_units(_view(spark, data_dir))
+    return dashboard.brand_sku_units(_spec_view(spark, data_dir))
 
 
 def brand_sku_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map of the ten leading processors and makers, a row per cell. Also writes its wide form."""
-    matrix = save_result(dashboard.brand_sku_matrix(_view(spark, data_dir)), "brand_sku_matrix")
+    matrix = save_result(dashboard.brand_sku_matrix(_spec_view(spark, data_dir)), "brand_sku_matrix")
     save_result(dashboard.widen_matrix(matrix), "brand_sku_matrix_wide")
     return matrix
 
 
 def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen computer models with the most spend."""
-    return dashboard.top_models(_view(spark, data_dir))
+    return dashboard.top_models(_spec_view(spark, data_dir))
 
 
 def ram_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most often ordered memory configurations."""
-    return dashboard.spec_distribution(_view(spark, data_dir), "spec_ram")
+    return dashboard.spec_distribution(_spec_view(spark, data_dir), "spec_ram")
 
 
 def storage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most often ordered storage configurations."""
-    return dashboard.spec_distribution(_view(spark, data_dir), "spec_storage")
+    return dashboard.spec_distribution(_spec_view(spark, data_dir), "spec_storage")

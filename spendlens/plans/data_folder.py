@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens import schema
 from spendlens.jobs.workspace import Workspace
 from spendlens.operators.enrichment import enrich
-from spendlens.sources.tables import Table
+from spendlens.sources.tables import Table, spread
 from spendlens.storage import scratch_folder
 
 # The day that queries take for today unless given another, so that their results are reproducible.
@@ -30,13 +30,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = False) -> DataFrame:
+    """A table with its declared schema. ``to_parse`` keeps all cores busy even if the table is small."""
+    scan = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(scan, key=TABLES[name].names[0]) if to_parse else scan
 
 
-def read_orders(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """The stored orders with their derived columns."""
-    return enrich(read_table(spark, data_dir, "stored_orders"), today)
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracted lines, ready to be parsed."""
+    return read_table(spark, data_dir, "export_lines", to_parse=True)
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files, ready to be decoded."""
+    return read_table(spark, data_dir, "export_files", to_parse=True)
+
+
+def read_orders(spark: SparkSession, data_dir: str, today: date = AS_OF, to_parse: bool = False) -> DataFrame:
+    """The stored orders with their derived columns. Set ``to_parse`` when the specs will be used."""
+    return enrich(read_table(spark, data_dir, "stored_orders", to_parse), today)
 
 
 def new_workspace(spark: SparkSession) -> Workspace:
@@ -47,7 +59,8 @@ def new_workspace(spark: SparkSession) -> Workspace:
 def restored_workspace(spark: SparkSession, data_dir: str, today: date = AS_OF) -> Workspace:
     """A workspace whose warehouse is a working copy of the folder's orders and audit tables."""
     workspace = new_workspace(spark)
-    workspace.warehouse.restore(*(read_table(spark, data_dir, name) for name in workspace.warehouse.tables), today)
+    copies = [read_table(spark, data_dir, name, to_parse=True) for name in workspace.warehouse.tables]
+    workspace.warehouse.restore(*copies, today)
     return workspace
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens import storage
 from spendlens.functions.dates import utc_now
 from spendlens.jobs.extract import run_extract
-from spendlens.plans.data_folder import new_workspace, read_table
+from spendlens.plans.data_folder import new_workspace, read_archive, read_table
 from spendlens.schema import LINEAGE_COLUMNS, SOURCE_COLUMNS
 from spendlens.sources import landing
 from spendlens.sources.csv_files import csv_pages
@@ -29,7 +29,7 @@ def _landing_folder(archive: DataFrame) -> DataFrame:
 
 def extract_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract job on the whole landing folder: a row per record of every readable export."""
-    files = _landing_folder(read_table(spark, data_dir, "export_files"))
+    files = _landing_folder(read_archive(spark, data_dir))
     return run_extract(new_workspace(spark), files, require_export=False).lines.select(*_EXTRACTED_COLUMNS)
 
 
@@ -42,23 +42,23 @@ def extract_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a folder of CSV exports, whatever each file's encoding and column layout."""
-    exports = read_table(spark, data_dir, "export_files").where(landing.has_format("csv") & ~landing.is_snapshot())
+    exports = read_archive(spark, data_dir).where(landing.has_format("csv") & ~landing.is_snapshot())
     return export_records(csv_pages(_landing_folder(exports))).select(*_RECORD_COLUMNS)
 
 
 def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all workbook exports, as the text that CSV exports would hold."""
-    exports = read_table(spark, data_dir, "export_files").where(landing.has_format("xlsx") & ~landing.is_snapshot())
+    exports = read_archive(spark, data_dir).where(landing.has_format("xlsx") & ~landing.is_snapshot())
     return export_records(workbook_pages(exports)).select(*_RECORD_COLUMNS)
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's format, encoding, record count and header drift, or why it cannot be read."""
-    return validate_files(read_table(spark, data_dir, "export_files")).drop("modified_at", "error")
+    return validate_files(read_archive(spark, data_dir)).drop("modified_at", "error")
 
 
 def replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the landed snapshot files as typed snapshots and replay them, amounts unchanged."""
     snapshots, run_time = new_workspace(spark).snapshots, utc_now()
-    snapshots.import_files(read_table(spark, data_dir, "export_files"), run_time)
+    snapshots.import_files(read_archive(spark, data_dir), run_time)
     return snapshots.replay(run_time).select(*_EXTRACTED_COLUMNS)

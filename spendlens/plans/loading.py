@@ -13,7 +13,15 @@ from spendlens.functions.money import total
 from spendlens.jobs.full_run import run_all
 from spendlens.jobs.load import run_load
 from spendlens.operators.enrichment import add_quality_flags, enrich
-from spendlens.plans.data_folder import AS_OF, new_workspace, read_orders, read_table, restored_workspace, save_result
+from spendlens.plans.data_folder import (
+    AS_OF,
+    new_workspace,
+    read_archive,
+    read_orders,
+    read_table,
+    restored_workspace,
+    save_result,
+)
 from spendlens.schema import STORED_ORDERS
 from spendlens.session import run_together
 from spendlens.sources.tables import Table
@@ -75,7 +83,7 @@ def reset_and_reload(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
 def exports_to_warehouse(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Run extract, transform and load on all landed files, and return the orders that were added."""
     workspace = restored_workspace(spark, data_dir, today)
-    files = read_table(spark, data_dir, "export_files")
+    files = read_archive(spark, data_dir)
     return run_all(workspace, files, today=today, snapshot=False, require_export=False).inserted
 
 
@@ -115,9 +123,10 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the waiting batches over as CSV files, and read them back with types and values intact."""
-    return save_result(_staged(spark, data_dir), "staged_orders", "csv")
+    return save_result(read_table(spark, data_dir, "staged_orders", to_parse=True), "staged_orders", "csv")
 
 
 def rebuild_partitioned_table(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Write the 48-column order table by year and quarter, and summarise each partition."""
-    return summaries.period_summary(new_workspace(spark).warehouse.rebuild_orders(_stored(spark, data_dir), today))
+    stored = read_table(spark, data_dir, "stored_orders", to_parse=True)
+    return summaries.period_summary(new_workspace(spark).warehouse.rebuild_orders(stored, today))

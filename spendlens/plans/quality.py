@@ -9,15 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.analytics import facets, profiles, quality, summaries
 from spendlens.jobs.transform import to_orders
 from spendlens.operators.cleaning import clean
-from spendlens.plans.data_folder import AS_OF, read_orders, read_table, save_result
+from spendlens.plans.data_folder import AS_OF, read_lines, read_orders, read_table, save_result
 from spendlens.schema import LINEAGE_COLUMNS, SOURCE_COLUMNS
 from spendlens.storage import checkpoint
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "export_lines")
-
-
 def _quality_view(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     return facets.select_orders(read_orders(spark, data_dir, today), facets.QUALITY_SELECTION)
 
@@ -63,24 +59,24 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap profile of the uncleaned lines: exact null counts and estimated distinct counts."""
-    return profiles.estimated_profile(_lines(spark, data_dir), SOURCE_COLUMNS)
+    return profiles.estimated_profile(read_lines(spark, data_dir), SOURCE_COLUMNS)
 
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extraction's records, parties, date range and spend, with the count of each status."""
-    return summaries.extract_summary(_lines(spark, data_dir))
+    return summaries.extract_summary(read_lines(spark, data_dir))
 
 
 def transform_summary(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The count, spend, years, leading departments, sizes and flags of the transformed orders."""
-    return summaries.transform_summary(to_orders(clean(_lines(spark, data_dir)), today))
+    return summaries.transform_summary(to_orders(clean(read_lines(spark, data_dir)), today))
 
 
 def parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dates and numbers are lost in parsing, and how often each spec is found."""
-    return summaries.parse_metrics(_lines(spark, data_dir))
+    return summaries.parse_metrics(read_lines(spark, data_dir))
 
 
 def row_funnel(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Every line of each export accounted for: flagged, filtered out, a duplicate, or kept."""
-    return summaries.row_funnel(_lines(spark, data_dir), today)
+    return summaries.row_funnel(read_lines(spark, data_dir), today)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.analytics.reports import REPORTS, combine_reports
-from spendlens.jobs.reports import run_report_job
+from spendlens.jobs.reports import run_reports
 from spendlens.jobs.transform import to_orders
 from spendlens.operators.cleaning import clean
-from spendlens.plans.data_folder import AS_OF, new_workspace, read_orders, read_table
+from spendlens.plans.data_folder import AS_OF, new_workspace, read_lines, read_orders
 
 
 def monthly_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,19 +38,19 @@ def spend_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten computer models that draw the most spend, with their mean unit price."""
-    return REPORTS["top_products_by_spend"](read_orders(spark, data_dir))
+    return REPORTS["top_products_by_spend"](read_orders(spark, data_dir, to_parse=True))
 
 
 def processor_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders and spend divide between the processor brands."""
-    return REPORTS["processor_brand_share"](read_orders(spark, data_dir))
+    return REPORTS["processor_brand_share"](read_orders(spark, data_dir, to_parse=True))
 
 
 def run_spend_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job, and return the rows of all seven saved reports in one layout."""
-    return combine_reports(run_report_job(new_workspace(spark), read_orders(spark, data_dir)))
+    return combine_reports(run_reports(new_workspace(spark), read_orders(spark, data_dir)))
 
 
 def raw_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report straight from uncleaned lines, to preview it before anything is loaded."""
-    return REPORTS["monthly_spend_trend"](to_orders(clean(read_table(spark, data_dir, "export_lines")), AS_OF))
+    return REPORTS["monthly_spend_trend"](to_orders(clean(read_lines(spark, data_dir)), AS_OF))

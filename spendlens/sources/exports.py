@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.config import EXPORT_HEADERS, MISSING_VALUE_MARKS
-from spendlens.functions.orders import holds
+from spendlens.functions.literals import constant
 from spendlens.functions.text import strip
 from spendlens.schema import ABSENT_COLUMNS, LANDED_AT, SOURCE_COLUMNS
 from spendlens.sources.csv_files import csv_pages
@@ -31,12 +31,12 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 def _column_for(header: Column) -> Column:
     """The column that a header fills, or null. Headers may already be column names."""
-    known = F.map_from_arrays(F.lit([*EXPORT_HEADERS, *SOURCE_COLUMNS]), F.lit([*SOURCE_COLUMNS] * 2))
-    return F.try_element_at(known, strip(header))
+    known = {**EXPORT_HEADERS, **{name: name for name in SOURCE_COLUMNS}}
+    return F.try_element_at(constant(known, "map<string,string>"), strip(header))
 
 
 def _absent(columns: Column | str) -> Column:
-    return F.array_except(F.lit(list(SOURCE_COLUMNS)), columns)
+    return F.array_except(constant(SOURCE_COLUMNS), columns)
 
 
 def export_records(pages: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def export_records(pages: DataFrame) -> DataFrame:
     Unknown columns are dropped, and of two alike the first counts. Absent columns, missing fields
     and missing-value marks are null. A file without any known header gives no rows.
     """
-    positions = F.transform(F.lit(list(SOURCE_COLUMNS)), lambda name: F.array_position("columns", name).cast("int") - 1)
+    positions = F.transform(constant(SOURCE_COLUMNS), lambda name: F.array_position("columns", name).cast("int") - 1)
     has_header = F.size(ABSENT_COLUMNS) < len(SOURCE_COLUMNS)
     return (
         pages.withColumn("columns", F.transform("header", _column_for))
@@ -74,7 +74,7 @@ def file_report(pages: DataFrame, undecoded: DataFrame) -> DataFrame:
     files = pages.groupBy("file_name", "modified_at", "encoding", "error", "header").agg(
         F.sum("record_count").alias("record_count")
     )
-    has_header = holds(F.size("absent") < len(SOURCE_COLUMNS)) & F.col("absent").isNotNull()
+    has_header = F.col("absent").isNotNull() & (F.size("absent") < len(SOURCE_COLUMNS))
     unknown = F.filter(F.transform("header", strip), lambda header: (header != "") & _column_for(header).isNull())
     status = (
         F.when(format_name() == "other", "unsupported")

@@ -23,6 +23,9 @@ from spendlens.session import run_together
 
 _CLAIMED, _COMPLETE = "_CLAIMED", "_COMPLETE"
 
+_TRIVIAL_BYTES = 512 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 # With these, every value survives a round trip except empty text, which comes back as null.
 _CSV_OPTIONS = {
     "header": True,
@@ -167,3 +170,13 @@ def read_stage(spark: SparkSession, stage: DataFrame | str, made_by: str) -> Dat
     if path is None or not storage.exists(spark, path):
         raise FileNotFoundError(f"There is no stage at {stage}; run the {made_by} job first")
     return spark.read.parquet(path)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share a table among all cores by its unique ``key`` if it is too small to give each a split.
+
+    That pays before costly parsing. A larger table is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return scan.repartition(cores, key) if _TRIVIAL_BYTES < size < cores * _SMALLEST_SPLIT_BYTES else scan

@@ -33,7 +33,6 @@ from tests.support import (
     failing_appends,
     frame,
     land,
-    numbered,
     order,
     orders_of,
     record,

@@ -121,15 +121,15 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, generato
     pairs = {(0, buyer) for buyer in range(80)} | {(generator.randrange(25), generator.randrange(90)) for _ in range(120)}
     pairs |= {(500, 500), *((600 + step // 2, 600 + (step + 1) // 2) for step in range(20))}
     links = [(left, right, generator.lognormvariate(8, 3)) for left, right in sorted(pairs)]
-    nodes = sorted({(True, left) for left, _ in pairs} | {(False, right) for _, right in pairs})
+    nodes = sorted({("left", left) for left, _ in pairs} | {("right", right) for _, right in pairs})
     weights = np.zeros((len(nodes), len(nodes)))
     for left, right, weight in links:
-        weights[nodes.index((True, left)), nodes.index((False, right))] = weight
+        weights[nodes.index(("left", left)), nodes.index(("right", right))] = weight
     weights += weights.T
     exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
 
     ranks = graphs.bipartite_page_rank(frame(spark, "a bigint, b bigint, w double", links), max_broadcast_rows=max_broadcast_rows)
-    found = sorted(tuples(ranks, "is_left", "node", "degree", "score"))
+    found = sorted(tuples(ranks, "side", "node", "degree", "score"))
     assert [row[:3] for row in found] == [(*node, degree) for node, degree in zip(nodes, (weights > 0).sum(axis=0))]
     assert [row[3] for row in found] == pytest.approx(exact, rel=0.005)
 
