@@ -7,14 +7,15 @@ hidden by default. The exception is a *vacant* facet, one that no order has; it
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import total
 from spendlens.operators.filters import having
 from spendlens.operators.joins import lookup
+from spendlens.schema import FILTER_SETS
 
 # Each list of a selection, and the order column that it filters.
 FACETS = {
@@ -58,11 +59,16 @@ class Selection:
                 condition &= ~F.col(column)
         return condition
 
+    def without_exclusions(self) -> Selection:
+        """The selection for the quality page, which must see the cancelled and zero-valued orders."""
+        return replace(self, **dict.fromkeys(EXCLUSIONS, False))
+
+    def as_table(self, spark: SparkSession, filter_id: int = 1) -> DataFrame:
+        """A table of saved selections that holds just this one."""
+        return spark.createDataFrame([{"filter_id": filter_id, **asdict(self)}], FILTER_SETS)
 
-DEFAULT_SELECTION = Selection()
 
-# The quality page must see the cancelled and zero-valued orders that it reports on.
-QUALITY_SELECTION = Selection(exclude_cancelled=False, exclude_zero=False)
+DEFAULT_SELECTION = Selection()
 
 
 def vacant_facets(orders: DataFrame) -> frozenset[str]:

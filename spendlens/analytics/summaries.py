@@ -13,7 +13,7 @@ from spendlens.functions.orders import has_any_flag, is_active
 from spendlens.operators.cleaning import clean, parse_dates, parse_numbers
 from spendlens.operators.dedup import first_rows
 from spendlens.operators.enrichment import add_quality_flags, add_specs
-from spendlens.operators.filters import having, is_computer, is_priced
+from spendlens.operators.filters import fate, having
 from spendlens.operators.joins import lookup
 from spendlens.operators.merge import new_orders
 from spendlens.schema import AMOUNT_COLUMNS, BATCH_KEY, DATE_COLUMNS, SPEC_COLUMNS, flag_columns
@@ -45,49 +45,64 @@ def extract_summary(lines: DataFrame) -> DataFrame:
     return name_batches(lookup(statuses, batches, BATCH_KEY))
 
 
+def _watched(lines: DataFrame) -> list[str]:
+    return [name for name in WATCHED_FIELDS if name in lines.columns]
+
+
+def _judged(lines: DataFrame, rules: Rules) -> DataFrame:
+    """Cleaned lines with their ``fate`` at the row filters and, per field, whether a value was given."""
+    given = {f"given_{name}": F.isnotnull(name) for name in _watched(lines)}
+    return clean(lines.withColumns({"fate": fate(lines, rules), **given}))
+
+
+def line_counts(lines: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row: the lines in all, their unparsed values, and those flagged or dropped by each rule."""
+    judged = add_quality_flags(_judged(lines, rules), today)
+    return judged.agg(
+        F.count("*").alias("rows_in"),
+        *((F.count_if(f"given_{name}") - F.count(name)).alias(f"unparsed_{name}") for name in _watched(lines)),
+        *(F.count_if(flag).alias(flag) for flag in flag_columns(judged.columns)),
+        *(F.count_if(F.col("fate") == rule).alias(f"dropped_{rule}") for rule in ("price", "category")),
+    )
+
+
 def parse_metrics(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per field, how many values were parsed, are null, and were lost (given, but null afterwards).
 
     Dates and numbers count over all lines, specs over the lines that pass the row filters.
     """
-    given = F.struct(*(F.col(name).isNotNull().alias(name) for name in (*WATCHED_FIELDS, "product_description")))
-    cleaned = clean(lines.withColumn("given", given))
-    kept = F.col("kept")
-    parsed = (
-        cleaned.withColumn("kept", is_computer(cleaned, rules) & is_priced(cleaned))
-        .withColumn("product_description", F.when(kept, F.col("product_description")))
-        .transform(add_specs, rules)
-    )
+    kept = F.col("fate") == "kept"
+    judged = _judged(lines.withColumnRenamed("product_description", "description"), rules)
+    parsed = add_specs(judged.withColumn("product_description", F.when(kept, F.col("description"))), rules)
 
-    def metrics(field: str, considered: Column, source: str) -> Column:
+    def metrics(field: str, considered: Column, given: Column) -> Column:
         rows, found = F.count_if(considered), F.count(field)
         return F.struct(
             F.lit(field).alias("field"),
             rows.alias("row_count"),
             found.alias("parsed_count"),
             (rows - found).alias("null_count"),
-            (F.count_if(considered & F.col("given")[source]) - found).alias("lost_count"),
+            (F.count_if(given) - found).alias("lost_count"),
         )
 
     fields = [
-        *(metrics(field, F.lit(True), field) for field in WATCHED_FIELDS),
-        *(metrics(field, kept, "product_description") for field in SPEC_COLUMNS),
+        *(metrics(field, F.lit(True), F.col(f"given_{field}")) for field in WATCHED_FIELDS),
+        *(metrics(field, kept, F.isnotnull("product_description")) for field in SPEC_COLUMNS),
     ]
     return parsed.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))
 
 
 def row_funnel(lines: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per batch, judged alone: lines in, flagged, dropped by each rule or as duplicates, and out."""
-    flagged = add_quality_flags(clean(lines), today)
+    flagged = add_quality_flags(_judged(lines, rules), today)
     flags = flag_columns(flagged.columns)
-    fate = F.when(~is_priced(flagged), "price").when(~is_computer(flagged, rules), "category").otherwise("kept")
 
     def lines_with(outcome: str) -> Column:
         return sum_or_zero(F.when(F.col("fate") == outcome, F.col("lines")))
 
     rows_out = F.count_if(F.col("fate") == "kept")
     return name_batches(
-        flagged.groupBy(*BATCH_KEY, "order_id", fate.alias("fate"))
+        flagged.groupBy(*BATCH_KEY, "order_id", "fate")
         .agg(F.count("*").alias("lines"), *(F.count_if(flag).alias(flag) for flag in flags))
         .groupBy(*BATCH_KEY)
         .agg(

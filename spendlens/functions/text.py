@@ -32,22 +32,27 @@ def strip(text: Column) -> Column:
     return F.ltrim(F.when(ends_visibly, text).otherwise(F.rtrim(text, white_space)), white_space)
 
 
-def null_if(text: Column, *values: str) -> Column:
-    """``text``, or null if it is one of ``values``.
+def standard_form(text: Column) -> Column:
+    """Trimmed and upper-cased, so that spellings group together."""
+    return F.upper(strip(text))
 
-    ``nullif`` computes its argument twice wherever it ends up in a filter; this computes it once.
+
+def normalize_text(text: Column) -> Column:
+    """The :func:`standard_form`, or null if the text is blank.
+
+    Filter on :func:`standard_form` or :func:`is_blank` instead: a filter would compute this repeatedly.
     """
-    return F.get(reduce(F.array_remove, values, F.array(text)), 0)
+    return reduce(F.nullif, map(F.lit, BLANK_TEXTS), standard_form(text))
 
 
-def normalize_text(text: Column) -> Column:
-    """Trimmed and upper-cased, so that spellings group together; blanks become null."""
-    return null_if(F.upper(strip(text)), *BLANK_TEXTS)
+def is_blank(text: Column) -> Column:
+    """Whether :func:`normalize_text` gives null."""
+    return text.isNull() | standard_form(text).isin(*BLANK_TEXTS)
 
 
 def capture(text: Column, pattern: str, group: int = 1) -> Column:
     """A group of the first match of ``pattern``, or null without a match."""
-    return null_if(F.regexp_extract(text, pattern, group), "")
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def remove_accents(text: Column) -> Column:

@@ -15,12 +15,16 @@ from spendlens.schema import LOAD_LOG
 
 
 def dashboard_pages(
-    orders: DataFrame, selections: DataFrame, load_log: DataFrame
+    orders: DataFrame, selections: DataFrame, load_log: DataFrame, shown: facets.Selection = facets.DEFAULT_SELECTION
 ) -> dict[str, dict[str, Callable[[], DataFrame]]]:
-    """For each page, its tables by name, each as a function that computes it."""
+    """For each page, its tables by name, each as a function that computes it.
+
+    The tables with a ``filter_id`` cover all saved ``selections``. The others show the one selection
+    ``shown``, which the quality page takes without its two exclusions.
+    """
     vacant = facets.vacant_facets(orders)
-    view = orders.where(facets.DEFAULT_SELECTION.condition(vacant))
-    quality_view = orders.where(facets.QUALITY_SELECTION.condition(vacant))
+    view = orders.where(shown.condition(vacant))
+    quality_view = orders.where(shown.without_exclusions().condition(vacant))
     return {
         "sidebar": {"facet_values": partial(facets.facet_choices, orders, selections)},
         "overview": {
@@ -55,21 +59,27 @@ def dashboard_pages(
 
 
 def refresh_dashboard(
-    workspace: Workspace, selections: DataFrame, orders: DataFrame | None = None, load_log: DataFrame | None = None
+    workspace: Workspace,
+    selections: DataFrame | None = None,
+    orders: DataFrame | None = None,
+    load_log: DataFrame | None = None,
+    shown: facets.Selection = facets.DEFAULT_SELECTION,
 ) -> DataFrame:
     """Replace all dashboard tables at once, and list them as ``page, table_name, row_count``.
 
-    ``orders`` and ``load_log`` default to the workspace's. Without an order table the job fails;
-    without a load log, ``recent_runs`` is empty. Each table scans only the few columns it needs,
-    which costs less than caching the orders would.
+    ``selections`` defaults to the one that is ``shown``, and ``orders`` and ``load_log`` to the
+    workspace's. Without an order table the job fails; without a load log, ``recent_runs`` is empty.
+    Each table scans only the few columns it needs, which costs less than caching the orders would.
     """
     spark, warehouse = workspace.spark, workspace.warehouse
     if orders is None:
         orders = warehouse.read_orders()
+    if selections is None:
+        selections = shown.as_table(spark)
     if load_log is None:
         load_log = warehouse.load_log.read() if warehouse.load_log.exists() else conform(spark.range(0), LOAD_LOG)
 
-    pages = dashboard_pages(orders, selections, load_log)
+    pages = dashboard_pages(orders, selections, load_log, shown)
     saved = workspace.dashboard.replace({name: build for tables in pages.values() for name, build in tables.items()})
     sizes = [
         saved[name].agg(F.lit(page).alias("page"), F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

@@ -17,18 +17,20 @@ MAX_PASSES = 100
 SETTLED_FRACTION = 0.002
 
 
-def _distances(centres: str) -> Column:
-    """The squared distance from a buyer to each centre in an array column."""
-    return F.transform(centres, lambda centre: sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(SHARE_COLUMNS)))
+def _nearest(centres: str) -> Column:
+    """The ``segment`` whose centre, in the named array column, is nearest, and its squared ``distance``."""
 
+    def candidate(segment: int) -> str:
+        gaps = (f"({name} - {centres}[{segment}][{axis}])" for axis, name in enumerate(SHARE_COLUMNS))
+        return f"struct({' + '.join(f'{gap} * {gap}' for gap in gaps)} AS distance, {segment} AS segment)"
 
-def _nearest(centres: str) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return F.expr(f"least({', '.join(map(candidate, range(len(SHARE_COLUMNS))))})")
 
 
-def _with_centres(buyers: DataFrame, **centres: list[list[float]]) -> DataFrame:
-    return buyers.withColumns({name: constant(points, "array<array<double>>") for name, points in centres.items()})
+def _assign(buyers: DataFrame, **centres: list[list[float]]) -> DataFrame:
+    """Add a :func:`_nearest` column for each named set of centres."""
+    points = {name: constant(points, "array<array<double>>") for name, points in centres.items()}
+    return buyers.withColumns(points).withColumns({name: _nearest(name) for name in centres})
 
 
 def buyer_segments(orders: DataFrame) -> DataFrame:
@@ -50,16 +52,16 @@ def buyer_segments(orders: DataFrame) -> DataFrame:
     )
     axes = range(len(SHARE_COLUMNS))
     previous = centres = [[float(axis == segment) for axis in axes] for segment in axes]
-    segment = _nearest("centres")
+    segment = F.col("current.segment").alias("segment")
     statistics = [
         F.count("*").alias("buyers"),
-        F.count_if(segment != _nearest("previous")).alias("moved"),
+        F.count_if(F.col("current.segment") != F.col("previous.segment")).alias("moved"),
         # Decimal sums do not depend on the order of addition, so neither do the segments.
         F.array(*(F.avg(F.col(name).cast("decimal(16,15)")).cast("double") for name in SHARE_COLUMNS)).alias("mean"),
-        F.max(F.struct(F.array_min(_distances("centres")).alias("distance"), F.array(*SHARE_COLUMNS).alias("shares"))).alias("farthest"),
+        F.max(F.struct("current.distance", F.array(*SHARE_COLUMNS).alias("shares"))).alias("farthest"),
     ]
     for number in range(MAX_PASSES):
-        assigned = _with_centres(buyers, previous=previous, centres=centres).groupBy(segment.alias("segment"))
+        assigned = _assign(buyers, previous=previous, current=centres).groupBy(segment)
         segments = {row.segment: row for row in assigned.agg(*statistics).collect()}
         moved, total = (sum(row[name] for row in segments.values()) for name in ("moved", "buyers"))
         if number > 0 and moved <= SETTLED_FRACTION * total:
@@ -68,4 +70,4 @@ def buyer_segments(orders: DataFrame) -> DataFrame:
         # An empty segment starts again from the buyer that fits its own segment worst.
         if segments and (empty := set(axes) - set(segments)):
             centres[min(empty)] = max(row.farthest for row in segments.values()).shares
-    return _with_centres(buyers, centres=previous).select(*buyers.columns, segment.alias("segment"))
+    return _assign(buyers, current=previous).select(*buyers.columns, segment)

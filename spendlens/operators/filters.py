@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT_RULES, Rules
+from spendlens.functions.numbers import parse_amount
 from spendlens.functions.orders import holds, is_active
+from spendlens.functions.text import standard_form
 from spendlens.schema import ABSENT_COLUMNS
 
 
@@ -22,26 +24,29 @@ def _rule(lines: DataFrame, column: str, condition: Column) -> Column:
 
 
 def is_priced(lines: DataFrame) -> Column:
-    """The price rule: the cleaned unit price is neither missing nor zero. Negative prices pass."""
-    return _rule(lines, "unit_price_pen", F.col("unit_price_pen") != 0)
+    """The price rule: the unit price is a number other than zero. Negative prices pass."""
+    price = F.col("unit_price_pen")
+    is_text = ("unit_price_pen", "string") in lines.dtypes
+    return _rule(lines, "unit_price_pen", (parse_amount(price) if is_text else price) != 0)
 
 
 def is_computer(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Column:
-    """The category rule: the cleaned category is exactly one of the computer categories."""
-    return _rule(lines, "category", F.col("category").isin(*rules.categories))
+    """The category rule: apart from case and padding, the category is exactly a computer category."""
+    return _rule(lines, "category", standard_form(F.col("category")).isin(*rules.categories))
 
 
-def dropped_counts(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> list[Column]:
-    """Aggregates of the lines that each rule drops. A line that fails both counts under price."""
-    priced = is_priced(lines)
-    return [
-        F.count_if(~priced).alias("dropped_price"),
-        F.count_if(priced & ~is_computer(lines, rules)).alias("dropped_category"),
-    ]
+def fate(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Column:
+    """``price`` or ``category`` for the first rule that drops a line, or else ``kept``."""
+    return F.when(~is_priced(lines), "price").when(~is_computer(lines, rules), "category").otherwise("kept")
+
+
+def fate_counts(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+    """How many lines each rule drops, and how many are kept."""
+    return dict.fromkeys(("price", "category", "kept"), 0) | dict(lines.groupBy(fate(lines, rules)).count().collect())
 
 
 def computing_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The cleaned lines that pass the price rule and the category rule."""
+    """The lines, cleaned or not, that pass the price rule and the category rule."""
     return lines.where(is_computer(lines, rules) & is_priced(lines))
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
-from spendlens.operators.metrics import checkpoint_with_metrics
-from spendlens.storage import checkpoint
+from spendlens.storage import checkpoint, checkpoint_with_metrics, temporary_tables
 
 MAX_PASSES = 200
 
@@ -24,19 +23,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     2014) rewire the links until every component is a star. The number of links never grows, and the
     number of passes grows with the logarithm of the longest chain.
     """
-    high, low, node, other = F.col("high"), F.col("low"), F.col("node"), F.col("other")
+    high, low, node, least = F.col("high"), F.col("low"), F.col("node"), F.col("least")
+    both_ways = F.stack(F.lit(2), high, low, low, high).alias("node", "other")
+    extremes = [F.min("other").alias("least"), F.max("other").alias("greatest")]
+    # The graph consists of stars when no node with a lower neighbour has any other neighbour.
+    unfinished = F.bool_or((least < node) & (least != F.col("greatest"))).alias("unfinished")
+
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = checkpoint(edges.where(high != low))
-    both_ways = F.inline(F.array(F.struct(high.alias("node"), low.alias("other")), F.struct(low.alias("node"), high.alias("other"))))
-    for _ in range(MAX_PASSES):
-        # The graph consists of stars when no node with a lower neighbour has any other neighbour.
-        nodes, unfinished = checkpoint_with_metrics(
-            edges.select(both_ways).groupBy(node).agg(F.min(other).alias("least"), F.max(other).alias("greatest")),
-            F.bool_or((F.col("least") < node) & (F.col("least") != F.col("greatest"))).alias("any"),
-        )
-        if not unfinished["any"]:
-            return nodes.where(F.col("least") < node).select(node, F.col("least").alias("component"))
-        edges = checkpoint(_small_star(_large_star(edges, nodes)))
+    # A checkpoint would keep Spark's size estimate, which these self-joins square at every step.
+    with temporary_tables(links.sparkSession, "components") as save:
+        for _ in range(MAX_PASSES):
+            edges = save(edges.where(high != low))
+            nodes, metrics = checkpoint_with_metrics(edges.select(both_ways).groupBy(node).agg(*extremes), unfinished)
+            if not metrics["unfinished"]:
+                return nodes.where(least < node).select(node, least.alias("component"))
+            edges = _small_star(_large_star(edges, nodes))
     raise RuntimeError(f"The components did not settle in {MAX_PASSES} passes")
 
 

@@ -33,7 +33,8 @@ def near_pairs(texts: DataFrame, max_bucket_size: int = MAX_BUCKET_SIZE) -> Data
     pairs = _verified_pairs(roomy.where("is_member"), roomy)
     crowded = entries.where("is_crowded").select("text")
     if not crowded.isEmpty():
-        remnants = _deletion_entries(crowded.distinct())
+        # Spark's size estimate does not see the rows multiply, and must not lead it to a broadcast.
+        remnants = _deletion_entries(crowded.distinct()).hint("merge")
         pairs = pairs.union(_verified_pairs(remnants, remnants))
     return pairs.distinct()
 

@@ -58,9 +58,9 @@ def split_processor_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_computing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that have a unit price and a computer category. Logs how many each rule drops."""
-    cleaned = cleaning.clean(read_lines(spark, data_dir).select("line_id", "order_id", "category", "unit_price_pen"))
-    log.info("Row filters: %s", cleaned.agg(*filters.dropped_counts(cleaned)).first().asDict())
-    return filters.computing_lines(cleaned)
+    lines = read_table(spark, data_dir, "export_lines").select("line_id", "order_id", "category", "unit_price_pen")
+    log.info("Dropped %(price)d lines for their price and %(category)d for their category", filters.fate_counts(lines))
+    return cleaning.clean(filters.computing_lines(lines))
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +73,5 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders with several deliveries, and the spend that keeping only their last line leaves out."""
-    return versions.multi_delivery_totals(filters.computing_lines(cleaning.clean(read_lines(spark, data_dir))))
+    lines = filters.computing_lines(read_table(spark, data_dir, "export_lines"))
+    return versions.multi_delivery_totals(cleaning.clean(lines))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens import schema
 from spendlens.jobs.workspace import Workspace
 from spendlens.operators.enrichment import enrich
+from spendlens.session import tune
 from spendlens.sources.tables import Table, spread
 from spendlens.storage import scratch_folder
 
@@ -32,7 +33,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = False) -> DataFrame:
     """A table with its declared schema. ``to_parse`` keeps all cores busy even if the table is small."""
-    scan = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    scan = tune(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
     return spread(scan, key=TABLES[name].names[0]) if to_parse else scan
 
 

@@ -30,8 +30,8 @@ from spendlens.warehouse.audit import batch_flag_counts
 from spendlens.warehouse.loading import insert_if_absent, upsert_latest
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "staged_orders")
+def _staged(spark: SparkSession, data_dir: str, to_parse: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "staged_orders", to_parse)
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_orders(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Run the load job on the waiting batches, and return each batch as the audit tables record it."""
     workspace = restored_workspace(spark, data_dir, today)
-    batches = run_load(workspace, _staged(spark, data_dir), today=today).batches
+    batches = run_load(workspace, _staged(spark, data_dir, to_parse=True), today=today).batches
     return (
         batches.select(F.col("_extracted_at").alias("extracted_at"), "run_id")
         .where(F.col("extracted_at").isNotNull())
@@ -65,7 +65,7 @@ def reset_and_reload(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
     workspace = restored_workspace(spark, data_dir, today)
     tables = workspace.warehouse.tables
     sizes = run_together(spark, [table.read().count for table in tables.values()])
-    run_load(workspace, _staged(spark, data_dir), today=today, reset=True)
+    run_load(workspace, _staged(spark, data_dir, to_parse=True), today=today, reset=True)
 
     summed = {"stored_orders": "subtotal_pen", "load_log": "records_loaded", "quality_flags": "total_records"}
     rows = [
@@ -123,7 +123,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the waiting batches over as CSV files, and read them back with types and values intact."""
-    return save_result(read_table(spark, data_dir, "staged_orders", to_parse=True), "staged_orders", "csv")
+    return save_result(_staged(spark, data_dir, to_parse=True), "staged_orders", "csv")
 
 
 def rebuild_partitioned_table(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:

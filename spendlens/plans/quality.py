@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.analytics import facets, profiles, quality, summaries
 from spendlens.jobs.transform import to_orders
-from spendlens.operators.cleaning import clean
 from spendlens.plans.data_folder import AS_OF, read_lines, read_orders, read_table, save_result
 from spendlens.schema import LINEAGE_COLUMNS, SOURCE_COLUMNS
 from spendlens.storage import checkpoint
 
 
 def _quality_view(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    return facets.select_orders(read_orders(spark, data_dir, today), facets.QUALITY_SELECTION)
+    return facets.select_orders(read_orders(spark, data_dir, today), facets.DEFAULT_SELECTION.without_exclusions())
 
 
 def flag_rates(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
@@ -69,7 +68,7 @@ def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_summary(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The count, spend, years, leading departments, sizes and flags of the transformed orders."""
-    return summaries.transform_summary(to_orders(clean(read_lines(spark, data_dir)), today))
+    return summaries.transform_summary(to_orders(read_table(spark, data_dir, "export_lines"), today))
 
 
 def parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.analytics.reports import REPORTS, combine_reports
 from spendlens.jobs.reports import run_reports
 from spendlens.jobs.transform import to_orders
-from spendlens.operators.cleaning import clean
-from spendlens.plans.data_folder import AS_OF, new_workspace, read_lines, read_orders
+from spendlens.plans.data_folder import AS_OF, new_workspace, read_orders, read_table
 
 
 def monthly_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +52,4 @@ def run_spend_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report straight from uncleaned lines, to preview it before anything is loaded."""
-    return REPORTS["monthly_spend_trend"](to_orders(clean(read_lines(spark, data_dir)), AS_OF))
+    return REPORTS["monthly_spend_trend"](to_orders(read_table(spark, data_dir, "export_lines"), AS_OF))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.config import PREAMBLE_LINES
 from spendlens.operators.joins import lookup
-from spendlens.sources.landing import OVERSIZED_PATH, base_name, is_snapshot, literal_path
+from spendlens.sources.landing import MAX_WHOLE_FILE_BYTES, OVERSIZED_PATH, base_name, is_snapshot, literal_path
 from spendlens.storage import checkpoint
 
 RECORDS_PER_PAGE = 2_000
@@ -32,18 +32,21 @@ _CLOSED_IF_STARTED_CLOSED = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _CLOSED_IF_STARTED_OPEN = rf'\A{_QUOTED_TEXT}"[^,]*+(?:,{_CLOSED_FIELD})*+\z'
 
 
-def csv_pages(files: DataFrame, records_per_page: int = RECORDS_PER_PAGE) -> DataFrame:
-    """Pages of CSV files: one for a file of ordinary size, many for an oversized one."""
-    if OVERSIZED_PATH not in files.columns:
-        return _whole_file_pages(files)
-    oversized = F.col(OVERSIZED_PATH).isNotNull()
-    pages = _whole_file_pages(files.where(~oversized))
-    # A subset of the listing that the application holds already, with one path per 16 MB at most.
-    paths = [path for (path,) in files.where(oversized).select(OVERSIZED_PATH).collect()]
-    if not paths:
-        return pages
-    lines = files.sparkSession.read.text([literal_path(path) for path in paths], lineSep="\n")
-    return pages.unionByName(_split_file_pages(lines, records_per_page))
+def csv_pages(
+    files: DataFrame, records_per_page: int = RECORDS_PER_PAGE, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Pages of CSV files: one for a file of ordinary size, and many, in many tasks, for a larger one."""
+    if OVERSIZED_PATH in files.columns:
+        oversized = F.col(OVERSIZED_PATH).isNotNull()
+        # A part of the listing that the application holds already, with a path per 16 MB at most.
+        paths = [literal_path(path) for (path,) in files.where(oversized).select(OVERSIZED_PATH).collect()]
+        more = _split_file_pages(files.sparkSession.read.text(paths, lineSep="\n"), records_per_page) if paths else None
+    else:
+        oversized = F.length("content") > max_whole_bytes
+        large = files.where(oversized)
+        more = _dealt_out_pages(large, records_per_page) if large.count() else None
+    pages = _as_pages(_with_record_texts(files.where(~oversized)), F.get("texts", 0), first_record=F.lit(0))
+    return pages if more is None else pages.unionByName(more)
 
 
 def _preamble_lines() -> Column:
@@ -83,13 +86,24 @@ def _as_pages(texts: DataFrame, header_text: Column, first_record: Column) -> Da
     )
 
 
-def _whole_file_pages(files: DataFrame) -> DataFrame:
+def _with_record_texts(files: DataFrame) -> DataFrame:
     content = F.col("content")
     preamble = F.format_string(r"\A\x{FEFF}?(?:[^\n]*+\n?){%d}", _preamble_lines())
-    texts = files.withColumn("encoding", _encoding(F.is_valid_utf8(content.cast("string")))).withColumn(
-        "texts", _records(F.regexp_replace(_decoded(content), preamble, ""))
+    encoded = files.withColumn("encoding", _encoding(F.is_valid_utf8(content.cast("string"))))
+    return encoded.withColumn("texts", _records(F.regexp_replace(_decoded(content), preamble, "")))
+
+
+def _dealt_out_pages(files: DataFrame, records_per_page: int) -> DataFrame:
+    """Pages of large archived files. The task that reads the cell only cuts it; all tasks share the rest."""
+    first_record = F.col("first_record")
+    starts = F.sequence(F.lit(0), F.size("texts"), F.lit(records_per_page))
+    pieces = (
+        _with_record_texts(files)
+        .withColumn("first_record", F.explode(starts))
+        .withColumns({"header_text": F.get("texts", 0), "texts": F.slice("texts", first_record + 1, records_per_page)})
+        .hint("rebalance", "file_name", "first_record")
     )
-    return _as_pages(texts, header_text=F.get("texts", 0), first_record=F.lit(0))
+    return _as_pages(pieces, F.col("header_text"), first_record)
 
 
 def _split_file_pages(text_scan: DataFrame, records_per_page: int) -> DataFrame:

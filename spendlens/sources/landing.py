@@ -22,6 +22,10 @@ EXPORT_FORMATS = ("csv", "xlsx")
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class NoReadableExport(ValueError):
+    """There are files, but none of them is an export that can be read."""
+
+
 def has_format(file_format: str) -> Column:
     """Whether ``file_name`` has that suffix, in any case."""
     return F.col("file_name").rlike(rf"(?i)\.{file_format}\z")
@@ -70,7 +74,7 @@ def open_landing(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOL
         raise FileNotFoundError(f"No landing folder or export at {path}")
     suffixes = tuple(f".{name}" for name in EXPORT_FORMATS)
     if storage.is_file(spark, path) and not path.lower().endswith(suffixes):
-        raise ValueError(f"{path} is not an export: its name must end in {' or '.join(suffixes)}")
+        raise NoReadableExport(f"{path} is not an export: its name must end in {' or '.join(suffixes)}")
     if storage.is_empty_folder(spark, path):
         raise FileNotFoundError(f"The landing folder {path} is empty")
     return read_files(spark, [path], max_whole_bytes)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens import storage
@@ -25,6 +26,7 @@ _CLAIMED, _COMPLETE = "_CLAIMED", "_COMPLETE"
 
 _TRIVIAL_BYTES = 512 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_LARGEST_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 # With these, every value survives a round trip except empty text, which comes back as null.
 _CSV_OPTIONS = {
@@ -173,10 +175,16 @@ def read_stage(spark: SparkSession, stage: DataFrame | str, made_by: str) -> Dat
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a table among all cores by its unique ``key`` if it is too small to give each a split.
+    """Share a small table among all cores, by its unique ``key``, if its scan would leave most idle.
 
-    That pays before costly parsing. A larger table is returned as it is, without a shuffle.
+    A Parquet row group is read by one task, so that pays before costly parsing. A table large enough
+    to have a row group per core is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return scan.repartition(cores, key) if _TRIVIAL_BYTES < size < cores * _SMALLEST_SPLIT_BYTES else scan
+    if not _TRIVIAL_BYTES < size < cores * _LARGEST_ROW_GROUP_BYTES:
+        return scan
+    busy_cores = size / _SMALLEST_SPLIT_BYTES
+    if busy_cores > cores / 2:
+        busy_cores = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if busy_cores > cores / 2 else scan.repartition(cores, key)

@@ -1,15 +1,17 @@
 """Shared storage: scratch folders, reliable checkpoints and a few file-system calls.
 
 Paths go through Hadoop's file-system API, so they may use any scheme that the cluster can read.
-Nothing here deletes anything.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +40,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_metrics(rows: DataFrame, *extremes: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``rows`` and take named aggregates of them in the same job.
+
+    Rows that are computed again after an executor is lost are measured again, so use minima and
+    maxima, not counts.
+    """
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, *extremes))
+    return saved, observation.get
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes rows to the shared folder and reads them back, valid within the block.
+
+    Unlike a checkpoint, such a table is read by column and tells the planner its true size. The
+    tables lie in a folder made here, which is removed when the block ends.
+    """
+    folder = scratch_folder(spark, purpose)
+
+    def save(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield save
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

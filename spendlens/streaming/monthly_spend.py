@@ -11,8 +11,9 @@ from spendlens.functions.dates import year_month
 from spendlens.functions.money import in_cents, rounded_quotient, total
 from spendlens.functions.orders import is_cancelled
 from spendlens.operators.dedup import arrival_order
-from spendlens.operators.joins import lookup
+from spendlens.operators.merge import not_stored
 from spendlens.sources.tables import Table
+from spendlens.storage import checkpoint
 from spendlens.streaming.runner import start
 
 _TOTALS = "month string, order_count bigint, spend decimal(28,4), batch_id bigint"
@@ -83,5 +84,6 @@ class MonthlySpendTracker:
             .groupBy("month")
             .agg(F.sum("order_count").alias("order_count"), total("spend").alias("spend"), F.lit(_SETTLED).alias("batch_id"))
         )
-        new = lookup(arrived, self.stored.select("order_id"), ["order_id"], "left_anti")
+        arrived = checkpoint(arrived)
+        new = not_stored(arrived, self.stored, incoming=arrived)
         self.totals.replace(earlier.unionByName(_monthly_totals(new, batch_id)))

@@ -207,3 +207,9 @@ def edit_distance(one, other):
         for column, other_letter in enumerate(other):
             costs.append(min(above[column] + (letter != other_letter), above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
+
+
+def active_orders(orders, *filled):
+    """The orders that count as spend and have a value in all the ``filled`` columns."""
+    counted = (row for row in orders if row["subtotal_pen"] and "ANUL" not in (row["order_status"] or "").upper())
+    return [row for row in counted if all(row[name] is not None for name in filled)]

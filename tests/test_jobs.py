@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from spendlens import schema
 from spendlens.config import Rules
 from spendlens.jobs.dashboard import refresh_dashboard
-from spendlens.jobs.extract import NoReadableExport, run_extract
+from spendlens.jobs.extract import run_extract
 from spendlens.jobs.full_run import run_all
 from spendlens.jobs.load import run_load
 from spendlens.jobs.transform import run_transform
 from spendlens.jobs.workspace import Workspace
 from spendlens.plans import loading, sql
 from spendlens.plans.data_folder import read_table, restored_workspace
+from spendlens.sources.landing import NoReadableExport
 from spendlens.warehouse.loading import upsert_latest
 from tests import brute_force, odd_data
 from tests.support import (

@@ -13,7 +13,7 @@ from spendlens.operators.cleaning import conform
 from spendlens.operators.periods import validity_periods
 from spendlens.operators.similarity import near_pairs
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows, at, frame, order, staged_of, tuples
+from tests.support import assert_same_rows, at, final_plan, frame, order, staged_of, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -40,11 +40,14 @@ def test_rows_without_a_position_follow_their_printed_number(spark):
     assert tuples(dedup.last_lines(dedup.with_position(lines)), "catalog") == [("x",)]
 
 
-@pytest.mark.parametrize("incoming_count", [None, 6, 10**9])
-def test_new_orders_are_the_same_with_and_without_the_broadcast(spark, incoming_count):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 6])
+def test_new_orders_are_the_same_with_and_without_the_broadcast(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     incoming = staged_of(spark, [order(order_id) for order_id in ["A", "a", None, None, "", "a"]])
     stored = frame(spark, schema.STORED_ORDERS, [order("A"), order(None)])
-    assert sorted(tuples(merge.new_orders(incoming, stored, incoming_count), "staged_id")) == [(2,), (5,)]
+    added = merge.new_orders(incoming, stored)
+    assert sorted(tuples(added, "staged_id")) == [(2,), (5,)]
+    assert ("Broadcast" in final_plan(added)) == (max_broadcast_rows > 0)
 
 
 def test_merging_the_same_batches_again_changes_nothing(spark):

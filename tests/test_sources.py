@@ -95,6 +95,15 @@ def test_oversized_files_are_split_among_tasks_without_changing_a_record(spark,
     assert_same_rows(tuples(export_records(pages), *RECORD_COLUMNS), brute_force.extracted_rows(archive_rows(files)))
 
 
+def test_large_archived_files_are_dealt_out_without_changing_a_record(spark, many_partitions):
+    files = scrambled_files(10, 400) | {"only_preamble.csv": b"x" * 200}
+    pages = csv_pages(archive_of(spark, files), records_per_page=3, max_whole_bytes=150)
+    longest_pages = dict(tuples(pages.groupBy("file_name").agg(F.max("record_count"))))
+    assert set(longest_pages) == set(files)
+    assert max(longest_pages[name] for name, content in files.items() if len(content) > 150) == 3
+    assert_same_rows(tuples(export_records(pages), *RECORD_COLUMNS), brute_force.extracted_rows(archive_rows(files)))
+
+
 def test_workbook_cells_become_export_text(spark):
     cells = {
         "<c><v>1234.50</v></c>": "1234,5",
