@@ -77,7 +77,8 @@ def tier_counts(view: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def supplier_ranking(view: DataFrame) -> DataFrame:
     """All suppliers with their order count, total and mean value, ranked by total value."""
-    suppliers = named_groups(view, ["supplier_name"], _order_count(), total().alias("total_value"), mean().alias("avg_value"))
+    measures = _order_count(), total().alias("total_value"), mean().alias("avg_value")
+    suppliers = named_groups(view, ["supplier_name"], *measures)
     return _ranked(suppliers, "total_value", "supplier_name")
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import total
 from spendlens.operators.filters import having
-from spendlens.operators.joins import lookup
+from spendlens.operators.joins import fan_out, lookup
 from spendlens.schema import FILTER_SETS
+from spendlens.storage import checkpoint
 
 # Each list of a selection, and the order column that it filters.
 FACETS = {
@@ -129,9 +130,10 @@ def facet_choices(orders: DataFrame, selections: DataFrame) -> DataFrame:
     names = dict(zip(("year", "quarter", "department", "framework", "category"), FACET_COLUMNS))
 
     def choice(facet: str, scope: Column) -> Column:
-        return F.struct(F.lit(facet).alias("facet"), F.col(names[facet]).cast("string").alias("value"), scope.alias("scope"))
+        value = F.col(names[facet]).cast("string")
+        return F.struct(F.lit(facet).alias("facet"), value.alias("value"), scope.cast("string").alias("scope"))
 
-    filed = F.array(*(choice(facet, F.lit(facet)) for facet in names), choice("quarter", F.col("order_year").cast("string")))
+    filed = F.array(*(choice(facet, F.lit(facet)) for facet in names), choice("quarter", F.col("order_year")))
     choices = having(orders.select(*FACET_COLUMNS).distinct().select(F.inline(filed)), "value").distinct()
 
     quarter_scopes = F.when(F.size("years") == 0, F.lit(["quarter"])).otherwise(F.col("years").cast("array<string>"))
@@ -144,13 +146,20 @@ def spend_cube(view: DataFrame) -> DataFrame:
     """Orders, spend and distinct suppliers for every combination of every subset of the facets.
 
     ``level`` has a bit set for each facet that is summed over, from 16 for the year to 1 for the
-    product kind. The 32-fold expansion starts from one row per cell for the sums, and from one per cell
-    and supplier for the distinct count, never from the orders.
+    product kind. ``cube`` would shuffle every supplier's cells 32 times over for the distinct count.
+    Here a supplier's cells, not its orders, are brought together first and expanded where they lie.
     """
-    level = F.grouping_id().cast("int").alias("level")
-    cells = view.groupBy(*FACET_COLUMNS).agg(F.count("*").alias("orders"), total().alias("spend"))
-    totals = cells.cube(*FACET_COLUMNS).agg(level, F.sum("orders").alias("order_count"), total("spend").alias("total_spend"))
-    sellers = view.select(*FACET_COLUMNS, "supplier_name").distinct()
-    suppliers = sellers.cube(*FACET_COLUMNS).agg(level, F.count_distinct("supplier_name").alias("unique_suppliers"))
-    keys = ["level", *FACET_COLUMNS]
-    return lookup(totals, suppliers, keys).select(*keys, "order_count", "total_spend", "unique_suppliers")
+    level, keys = F.col("level"), ["level", *FACET_COLUMNS]
+    kept = {name: F.when(F.getbit(level, F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(FACET_COLUMNS[::-1])}
+    cells = checkpoint(
+        view.groupBy(*FACET_COLUMNS, "supplier_name").agg(F.count("*").alias("orders"), total().alias("spend"))
+    )
+
+    def at_every_level(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(kept) - 1)))).withColumns(kept)
+
+    sums = [F.sum("orders").alias("orders"), total("spend").alias("spend")]
+    totals = at_every_level(cells.groupBy(*FACET_COLUMNS).agg(*sums)).groupBy(*keys).agg(*sums)
+    sellers = at_every_level(fan_out(cells, "supplier_name")).select(*keys, "supplier_name").distinct()
+    suppliers = sellers.groupBy(*keys).agg(F.count("supplier_name").alias("unique_suppliers"))
+    return lookup(totals, suppliers, keys).withColumnsRenamed({"orders": "order_count", "spend": "total_spend"})

@@ -133,7 +133,8 @@ def transform_summary(orders: DataFrame, departments: int = 3) -> DataFrame:
     cells = cells.unionByName(orders.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
 
     def entry(section: str, item: Column | str, amount: str) -> Column:
-        return F.struct(F.lit(section).alias("section"), F.lit(item).cast("string").alias("item"), F.col(amount).alias("amount"))
+        item = F.lit(item).cast("string")
+        return F.struct(F.lit(section).alias("section"), item.alias("item"), F.col(amount).alias("amount"))
 
     entries = F.array(
         entry("totals", "records", "orders"),

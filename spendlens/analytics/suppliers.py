@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.dates import seconds_between
 from spendlens.functions.money import mean, percent, total
 from spendlens.functions.text import letters_and_digits
 from spendlens.operators.dedup import first_rows
-from spendlens.operators.filters import active_orders, having
+from spendlens.operators.filters import active_orders, having, named_groups
 from spendlens.operators.graphs import bipartite_page_rank, connected_components
 from spendlens.operators.joins import lookup
 from spendlens.operators.ordered import exact_quantiles
@@ -25,20 +26,21 @@ def _sales(orders: DataFrame) -> DataFrame:
 def market_concentration(orders: DataFrame) -> DataFrame:
     """Per department and year: the leading supplier, the top five's share and the Herfindahl index."""
     market = ["delivery_department", "order_year"]
-    suppliers = having(_sales(orders), *market, "supplier_name").groupBy(*market, "supplier_name").agg(total().alias("spend"))
-    leaders = first_rows(suppliers, market, [F.desc("spend"), "supplier_name"], 5).withColumnRenamed("spend", "leader_spend")
-    spend = total("spend")
-    return (
-        suppliers.drop("supplier_name")
-        .unionByName(leaders, allowMissingColumns=True)
+    suppliers = named_groups(_sales(orders), [*market, "supplier_name"], total().alias("spend"))
+    markets = suppliers.groupBy(*market).agg(
+        F.count("supplier_name").alias("supplier_count"),
+        total("spend").alias("total_spend"),
+        (F.sum(F.pow("spend", 2)) / F.pow(total("spend"), 2) * 100**2).alias("hhi"),
+    )
+    standing = F.struct(-F.col("spend"), "supplier_name")
+    leaders = (
+        first_rows(suppliers, market, [F.desc("spend"), "supplier_name"], limit=5)
         .groupBy(*market)
-        .agg(
-            F.count("spend").alias("supplier_count"),
-            spend.alias("total_spend"),
-            F.min_by("supplier_name", F.when(F.col("spend").isNull(), F.struct(-F.col("leader_spend"), "supplier_name"))).alias("top_supplier"),
-            percent(total("leader_spend"), spend).alias("top5_pct"),
-            (F.sum(F.pow("spend", 2)) / F.pow(spend, 2) * 100**2).alias("hhi"),
-        )
+        .agg(F.min_by("supplier_name", standing).alias("top_supplier"), total("spend").alias("top5_spend"))
+    )
+    top5_share = percent(F.col("top5_spend"), F.col("total_spend")).alias("top5_pct")
+    return markets.join(leaders, market).select(
+        *market, "supplier_count", "total_spend", "top_supplier", top5_share, "hhi"
     )
 
 
@@ -46,7 +48,7 @@ def acceptance_lead_times(orders: DataFrame) -> DataFrame:
     """Per supplier tax id, the hours from publication to acceptance, and the orders that cannot be timed."""
     wait = F.col("wait")
     waits = having(orders, "supplier_ruc").select(
-        "supplier_ruc", F.expr("CAST(CAST(accepted_date - published_date AS INTERVAL SECOND) AS DECIMAL(18,6))").alias("wait")
+        "supplier_ruc", seconds_between(F.col("published_date"), F.col("accepted_date")).alias("wait")
     )
     quantiles = exact_quantiles(waits.where(wait >= 0), ["supplier_ruc"], "wait", {"median": 0.5, "p90": 0.9})
     suppliers = waits.groupBy("supplier_ruc").agg(
@@ -69,7 +71,8 @@ def identity_groups(orders: DataFrame) -> DataFrame:
 
     The firm is known by its least tax id, ``group_ruc``. Its spend includes cancelled orders.
     """
-    aliases = checkpoint(having(orders, "supplier_ruc").groupBy("supplier_ruc", "supplier_name").agg(total().alias("spend")))
+    identified = having(orders, "supplier_ruc")
+    aliases = checkpoint(identified.groupBy("supplier_ruc", "supplier_name").agg(total().alias("spend")))
     # Linking each tax id to the least one with the same name connects as much as linking all pairs.
     named = having(aliases, "supplier_name")
     anchors = named.groupBy("supplier_name").agg(F.min("supplier_ruc").alias("anchor"))
@@ -88,16 +91,15 @@ def identity_groups(orders: DataFrame) -> DataFrame:
 
 def network_rank(orders: DataFrame) -> DataFrame:
     """The PageRank of every supplier and buyer in the network of spend between them."""
-    links = having(_sales(orders), "supplier_ruc", "entity_ruc").groupBy("supplier_ruc", "entity_ruc").agg(total())
-    ranks = bipartite_page_rank(links)
+    ranks = bipartite_page_rank(named_groups(_sales(orders), ["supplier_ruc", "entity_ruc"], total().alias("spend")))
     role = F.when(F.col("side") == "left", "supplier").otherwise("entity")
     return ranks.select(role.alias("role"), F.col("node").alias("ruc"), F.col("degree").alias("partner_count"), "score")
 
 
 def similar_names(orders: DataFrame) -> DataFrame:
     """Pairs of supplier names at most two edits apart, ignoring case, accents, spacing and punctuation."""
-    distinct_names = having(orders, "supplier_name").select(F.col("supplier_name").alias("name")).distinct()
-    names = checkpoint(distinct_names.withColumn("core", letters_and_digits(F.col("name")))).where(F.col("core") != "")
+    names = orders.select(F.col("supplier_name").alias("name")).distinct()
+    names = checkpoint(names.withColumn("core", letters_and_digits(F.col("name")))).where(F.col("core") != "")
     cores = names.select("core").distinct()
     matches = near_pairs(cores).unionByName(cores.selectExpr("core AS text_a", "core AS text_b", "0 AS distance"))
     return (

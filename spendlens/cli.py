@@ -94,7 +94,10 @@ _OPTIONS = {
     "--no-snapshot": {"action": "store_false", "dest": "snapshot", "help": "do not keep a snapshot"},
     "--stage": {"help": "read this stage instead of the workspace's"},
     "--replay": {"metavar": "SNAPSHOT", "help": "read this snapshot instead of a stage"},
-    "--today": {"type": date.fromisoformat, "help": "the day after which dates are in the future (default: today, UTC)"},
+    "--today": {
+        "type": date.fromisoformat,
+        "help": "the day after which dates are in the future (default: today, UTC)",
+    },
     "--profile": {"action": "store_true", "help": "also write a column profile as CSV"},
     "--reset": {"action": "store_true", "help": "first empty the order table and its audit trail"},
     "--reports": {"action": "store_true", "help": "run the spend reports afterwards"},

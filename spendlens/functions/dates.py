@@ -47,6 +47,11 @@ def month_of_index(index: Column) -> Column:
     return F.format_string("%04d-%02d", F.floor(index / 12), index % 12 + 1)
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """The exact seconds, with their fraction, between two local times."""
+    return (later - earlier).cast("interval second").cast("decimal(18,6)")
+
+
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock shows at ``instant``, as a local time."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight(date(1970, 1, 1)))

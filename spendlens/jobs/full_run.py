@@ -34,7 +34,6 @@ def run_all(
     today: date,
     snapshot: bool = True,
     reports: bool = False,
-    require_export: bool = True,
     rules: Rules = DEFAULT_RULES,
 ) -> FullRun:
     """Extract, transform and load ``source``, stopping at a job that fails.
@@ -42,7 +41,7 @@ def run_all(
     The stored orders and the audit counts are those of loading the exports one at a time, in the
     order in which they landed.
     """
-    extraction = run_extract(workspace, source, snapshot=snapshot, require_export=require_export)
+    extraction = run_extract(workspace, source, snapshot=snapshot)
     transformation = run_transform(workspace, extraction.lines, today=today, rules=rules, per_batch=True)
     load = run_load(workspace, transformation.orders, today=today, reports=reports, exports=extraction.exports)
     return FullRun(extraction, transformation, load)

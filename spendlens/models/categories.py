@@ -29,7 +29,8 @@ def _with_terms(sheets: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(remove_accents(F.col(_SHEET)), F.lit("[A-Z0-9]+"), 0))
     kind = F.concat(F.lit("kind="), letters_and_digits(product_kind(F.col(_SHEET))))
     terms = F.concat(words, F.array_compact(F.array_repeat(kind, KIND_WEIGHT)))
-    return HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="features").transform(sheets.withColumn("terms", terms))
+    hashing = HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="features")
+    return hashing.transform(sheets.withColumn("terms", terms))
 
 
 def propose_categories(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -43,12 +44,15 @@ def propose_categories(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     plain = remove_accents(F.col("category"))
     label = F.when(plain.isin(*rules.categories), plain).when(plain.isNotNull(), OTHER)
     spellings = normalize_free_text(lines.groupBy(_SHEET, "category").count())
-    votes = having(checkpoint(spellings.groupBy(_SHEET, label.alias("name")).agg(F.sum("count").alias("lines"))), _SHEET)
+    votes = checkpoint(spellings.groupBy(_SHEET, label.alias("name")).agg(F.sum("count").alias("lines")))
+    votes = having(votes, _SHEET)
     training = having(votes, "name")
     # One name per configured category, and OTHER, at most.
     names = sorted(name for (name,) in training.select("name").distinct().collect())
     if not names:
-        return unlabelled.withColumns({"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        return having(unlabelled, _SHEET).selectExpr(
+            "*", "string(NULL) AS predicted_category", "double(NULL) AS confidence"
+        )
 
     examples = _with_terms(training).withColumn("label", F.array_position(F.lit(names), F.col("name")) - 1)
     model = NaiveBayes(weightCol="lines", smoothing=0.1).fit(examples)

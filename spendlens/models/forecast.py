@@ -22,12 +22,14 @@ YEARLY_DECAY = 0.7
 def national_forecast(monthly_spend: Sequence[float], months: int) -> list[float]:
     """Continue whole years of monthly totals: a straight line through the years, times the seasons."""
     years = np.clip(np.reshape(monthly_spend, (-1, 12)), 0, None)
-    years = years[np.argmax(years.any(axis=1)) :]
     if not years.any():
         return [0.0] * months
+    # Years before the first order are missing data, not years without spend.
+    years = years[np.argmax(years.any(axis=1)) :]
     seasons = years.sum(axis=0) / years.sum()
     trend = np.polyfit(range(len(years)), years.sum(axis=1), deg=min(1, len(years) - 1))
-    return [max(float(np.polyval(trend, len(years) + ahead // 12) * seasons[ahead % 12]), 0.0) for ahead in range(months)]
+    ahead = np.arange(months)
+    return np.clip(np.polyval(trend, len(years) + ahead // 12) * seasons[ahead % 12], 0, None).tolist()
 
 
 def forecast_spend(orders: DataFrame, start: date, months: int = 6, history_years: int = 3) -> DataFrame:
@@ -36,19 +38,22 @@ def forecast_spend(orders: DataFrame, start: date, months: int = 6, history_year
     One department's months are too noisy to show a season, so trend and seasons are learned from the
     national totals, and the national forecast is divided by the departments' recent shares.
     """
-    first_month = start.year * 12 + start.month - 1
+    first_month, history = start.year * 12 + start.month - 1, range(-12 * history_years, 0)
     ahead, spend = F.col("ahead"), F.col("total_spend")
+    in_years = F.col("order_year").between(start.year - history_years, (first_month + months - 1) // 12)
     cells = checkpoint(
-        department_months(orders.where(F.col("order_year").between(start.year - history_years, (first_month + months) // 12)))
+        department_months(orders.where(in_years))
         .withColumn("ahead", F.col("month_index") - first_month)
-        .where(ahead.between(-12 * history_years, months - 1))
-        .withColumn("weight", F.when(ahead < 0, F.greatest(spend, F.lit(0)) * F.pow(YEARLY_DECAY, F.floor((-ahead - 1) / 12))).cast(TOTAL))
+        .where(ahead.between(history.start, months - 1))
     )
-    # One row per month of the history.
-    history = cells.where(ahead < 0).groupBy(ahead).agg(total(spend).alias("spend"), total("weight").alias("weight")).collect()
-    national = {row.ahead: float(row.spend) for row in history}
-    forecast = national_forecast([national.get(month, 0.0) for month in range(-12 * history_years, 0)], months)
-    share = total("weight").cast("double") / (float(sum(row.weight for row in history)) or 1.0)
+    years_back = F.floor((-ahead - 1) / 12)
+    weight = total(F.when((ahead < 0) & (spend > 0), spend * F.pow(YEARLY_DECAY, years_back)).cast(TOTAL))
+
+    # One row per month of the history and the forecast.
+    national = cells.groupBy(ahead).agg(total(spend).alias("spend"), weight.alias("weight")).collect()
+    spent = {row.ahead: float(row.spend) for row in national}
+    forecast = national_forecast([spent.get(month, 0.0) for month in history], months)
+    share = weight.cast("double") / float(sum(row.weight for row in national) or 1)
 
     outlook = [
         F.struct(

@@ -52,7 +52,9 @@ def expected_prices(orders: DataFrame, cutoff: date) -> DataFrame:
     """
     priced = having(orders, "order_id", "published_date").where(F.col("unit_price_pen") > 0)
     is_past = F.col("published_date") < midnight(cutoff)
-    kinds = priced.where(is_past).groupBy(*_INPUTS).agg(F.avg(F.log("unit_price_pen")).alias("label"), F.count("*").alias("orders"))
+    kinds = priced.where(is_past).groupBy(*_INPUTS).agg(
+        F.avg(F.log("unit_price_pen")).alias("label"), F.count("*").alias("orders")
+    )
     training = checkpoint(_describe(kinds, cutoff).select(TRAITS, "years", "label", "orders"))
     recent = priced.where(~is_past)
 

@@ -47,7 +47,9 @@ def arrival_order(rows: DataFrame) -> list[str]:
     return [*batch_order(rows), position_column(rows)]
 
 
-def first_rows(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int = 1) -> DataFrame:
+def first_rows(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int = 1
+) -> DataFrame:
     """The first ``limit`` rows of each key in the given order. Null is a key like any other.
 
     Spark applies a limit of up to 1,000 rows on both sides of the shuffle (``WindowGroupLimit``).

@@ -69,15 +69,13 @@ def add_specs(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     if "product_description" not in orders.columns:
         return orders
     description, sheet = F.col("product_description"), F.col("_sheet")
+    values = {name: sheets.labelled_value(sheet, label, rules.labels) for name, label in SPEC_LABELS.items()}
     brand, sku = sheets.brand_and_sku(F.col("spec_processor"), rules.processor_brands)
+    # Every dashboard view needs the kind. Cutting it out first spares upper-casing the whole sheet.
+    kind = F.upper(sheets.product_kind(description))
     return (
-        orders.withColumns({"_sheet": F.upper(description), "product_category": F.upper(sheets.product_kind(description))})
-        .withColumns(
-            {
-                **{name: sheets.labelled_value(sheet, label, rules.labels) for name, label in SPEC_LABELS.items()},
-                "spec_model": sheets.model_name(sheet),
-            }
-        )
+        orders.withColumn("_sheet", F.upper(description))
+        .withColumns({"product_category": kind, **values, "spec_model": sheets.model_name(sheet)})
         .withColumns({"spec_processor_brand": brand, "spec_processor_sku": sku})
         .drop("_sheet")
     )

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -26,3 +26,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"_matched_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def fan_out(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` before a step that multiplies the rows.
+
+    Naming the number of partitions keeps adaptive execution from merging them while they are small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

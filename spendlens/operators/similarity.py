@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import lookup
+from spendlens.operators.joins import fan_out, lookup
 from spendlens.storage import checkpoint
 
 MAX_EDITS = 2
@@ -70,10 +70,8 @@ def _deletion_entries(texts: DataFrame) -> DataFrame:
         return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
 
     later, earlier = F.col("later"), F.col("earlier")
-    # The rows multiply by hundreds here, so they are spread over all partitions first.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.repartition(partitions, "text")
+        fan_out(texts, "text")
         .withColumn("later", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .withColumn("shortened", without(F.col("text"), later))
         .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))

@@ -2,54 +2,65 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import storage
 from spendlens.functions.dates import utc_now
 from spendlens.jobs.extract import run_extract
+from spendlens.operators.cleaning import conform
 from spendlens.plans.data_folder import new_workspace, read_archive, read_table
-from spendlens.schema import LINEAGE_COLUMNS, SOURCE_COLUMNS
-from spendlens.sources import landing
+from spendlens.schema import EXTRACTED_LINES, SOURCE_COLUMNS
+from spendlens.sources import archive, landing
 from spendlens.sources.csv_files import csv_pages
-from spendlens.sources.exports import export_records, validate_files
-from spendlens.sources.workbooks import workbook_pages
+from spendlens.sources.exports import export_records, read_workbooks, validate_files
+
+log = logging.getLogger(__name__)
 
 _RECORD_COLUMNS = ("_source_file", "line_no", *SOURCE_COLUMNS)
-_EXTRACTED_COLUMNS = ("line_no", *SOURCE_COLUMNS, *LINEAGE_COLUMNS)
 
 
-def _landing_folder(archive: DataFrame) -> DataFrame:
-    """The archived files, unpacked into a real folder and read from there."""
-    spark = archive.sparkSession
-    folder = storage.qualified(spark, storage.scratch_folder(spark, "landing"))
-    landing.unpack_archive(archive, folder)
-    storage.create_marker(spark, f"{folder}/_SUCCESS")
+def _as_landing_folder(files: DataFrame) -> DataFrame:
+    """The archived files, unpacked into a real folder and read from there, if a folder can hold them."""
+    spark = files.sparkSession
+    folder = storage.scratch_folder(spark, "landing")
+    if not archive.can_restore(files, folder):
+        return files
+    storage.create_marker(spark, f"{folder}/_RESTORED")
+    archive.unpack(files, storage.qualified(spark, folder))
     return landing.open_landing(spark, folder)
 
 
+def _exports(files: DataFrame, file_format: str) -> DataFrame:
+    return files.where(landing.has_format(file_format) & ~landing.is_snapshot())
+
+
 def extract_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract job on the whole landing folder: a row per record of every readable export."""
-    files = _landing_folder(read_archive(spark, data_dir))
-    return run_extract(new_workspace(spark), files, require_export=False).lines.select(*_EXTRACTED_COLUMNS)
+    files = _as_landing_folder(read_table(spark, data_dir, "export_files"))
+    return conform(run_extract(new_workspace(spark), files).lines, EXTRACTED_LINES)
 
 
 def extract_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the extract job on the newest export alone. There are no rows if that file cannot be read."""
-    files = read_table(spark, data_dir, "export_files")
-    extraction = run_extract(new_workspace(spark), files, latest_only=True, require_export=False)
-    return extraction.lines.select(*_EXTRACTED_COLUMNS)
+    """Run the extract job on the newest export alone. There are no rows if it fails for want of one."""
+    try:
+        lines = run_extract(new_workspace(spark), read_table(spark, data_dir, "export_files"), latest_only=True).lines
+    except landing.NoReadableExport as error:
+        log.warning("%s", error)
+        lines = spark.range(0)
+    return conform(lines, EXTRACTED_LINES)
 
 
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a folder of CSV exports, whatever each file's encoding and column layout."""
-    exports = read_archive(spark, data_dir).where(landing.has_format("csv") & ~landing.is_snapshot())
-    return export_records(csv_pages(_landing_folder(exports))).select(*_RECORD_COLUMNS)
+    files = _as_landing_folder(_exports(read_table(spark, data_dir, "export_files"), "csv"))
+    return export_records(csv_pages(files)).select(*_RECORD_COLUMNS)
 
 
 def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all workbook exports, as the text that CSV exports would hold."""
-    exports = read_archive(spark, data_dir).where(landing.has_format("xlsx") & ~landing.is_snapshot())
-    return export_records(workbook_pages(exports)).select(*_RECORD_COLUMNS)
+    return read_workbooks(_exports(read_archive(spark, data_dir), "xlsx")).select(*_RECORD_COLUMNS)
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +72,4 @@ def replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the landed snapshot files as typed snapshots and replay them, amounts unchanged."""
     snapshots, run_time = new_workspace(spark).snapshots, utc_now()
     snapshots.import_files(read_archive(spark, data_dir), run_time)
-    return snapshots.replay(run_time).select(*_EXTRACTED_COLUMNS)
+    return snapshots.replay(run_time).select(*EXTRACTED_LINES.names)

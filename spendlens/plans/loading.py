@@ -64,7 +64,7 @@ def reset_and_reload(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
     """Run the load job with a reset, and return each table's size before and after with a control total."""
     workspace = restored_workspace(spark, data_dir, today)
     tables = workspace.warehouse.tables
-    sizes = run_together(spark, [table.read().count for table in tables.values()])
+    sizes = run_together(spark, *(table.read().count for table in tables.values()))
     run_load(workspace, _staged(spark, data_dir, to_parse=True), today=today, reset=True)
 
     summed = {"stored_orders": "subtotal_pen", "load_log": "records_loaded", "quality_flags": "total_records"}
@@ -84,7 +84,7 @@ def exports_to_warehouse(spark: SparkSession, data_dir: str, today: date = AS_OF
     """Run extract, transform and load on all landed files, and return the orders that were added."""
     workspace = restored_workspace(spark, data_dir, today)
     files = read_archive(spark, data_dir)
-    return run_all(workspace, files, today=today, snapshot=False, require_export=False).inserted
+    return run_all(workspace, files, today=today, snapshot=False).inserted
 
 
 def insert_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log checked against the order table, to find rows that were stored but not logged."""
-    return quality.reconcile_load_log(read_table(spark, data_dir, "load_log"), read_table(spark, data_dir, "stored_orders"))
+    load_log = read_table(spark, data_dir, "load_log")
+    return quality.reconcile_load_log(load_log, read_table(spark, data_dir, "stored_orders"))
 
 
 def flag_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap profile of the uncleaned lines: exact null counts and estimated distinct counts."""
-    return profiles.estimated_profile(read_lines(spark, data_dir), SOURCE_COLUMNS)
+    return profiles.estimated_profile(read_table(spark, data_dir, "export_lines"), SOURCE_COLUMNS)
 
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:

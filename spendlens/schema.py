@@ -76,6 +76,7 @@ def flag_columns(columns: Iterable[str]) -> list[str]:
 
 EXPORT_FILES = _struct(file_name=T.StringType(), modified_at=T.TimestampType(), content=T.BinaryType())
 EXPORT_LINES = _order_struct("line_id", *SOURCE_COLUMNS, *LINEAGE_COLUMNS, as_text=SOURCE_COLUMNS)
+EXTRACTED_LINES = _order_struct("line_no", *SOURCE_COLUMNS, *LINEAGE_COLUMNS, as_text=SOURCE_COLUMNS)
 SNAPSHOT_LINES = _order_struct("line_no", *SOURCE_COLUMNS, *LINEAGE_COLUMNS, LANDED_AT, ABSENT_COLUMNS, "snapshot")
 STAGED_ORDERS = _order_struct("staged_id", *SOURCE_COLUMNS, *LINEAGE_COLUMNS)
 STORED_ORDERS = _order_struct("order_id", *(name for name in SOURCE_COLUMNS if name != "order_id"), *LINEAGE_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.config import PREAMBLE_LINES
 from spendlens.operators.joins import lookup
-from spendlens.sources.landing import MAX_WHOLE_FILE_BYTES, OVERSIZED_PATH, base_name, is_snapshot, literal_path
+from spendlens.sources.landing import MAX_WHOLE_FILE_BYTES, OVERSIZED_PATH, is_snapshot, literal_path, scanned_file_name
 from spendlens.storage import checkpoint
 
 RECORDS_PER_PAGE = 2_000
@@ -31,6 +31,9 @@ _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _CLOSED_IF_STARTED_CLOSED = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _CLOSED_IF_STARTED_OPEN = rf'\A{_QUOTED_TEXT}"[^,]*+(?:,{_CLOSED_FIELD})*+\z'
 
+# The suffixes of the columns that assume a start outside quotes (0) and inside them (1).
+_CASES = (0, 1)
+
 
 def csv_pages(
     files: DataFrame, records_per_page: int = RECORDS_PER_PAGE, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
@@ -114,7 +117,7 @@ def _split_file_pages(text_scan: DataFrame, records_per_page: int) -> DataFrame:
     """
     lines = _number_records(
         text_scan.select(
-            base_name(F.col("_metadata.file_name")).alias("file_name"),
+            scanned_file_name(),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
@@ -158,10 +161,10 @@ def _number_records(lines: DataFrame) -> DataFrame:
             }
         )
         .transform(_follow_quotes, in_split)
-        .withColumns(
-            {f"started_{case}": F.count_if(~F.col(f"open_before_{case}") & ~F.col("skippable")).over(in_split) for case in (0, 1)}
-        )
     )
+    for case in _CASES:
+        starts_record = ~F.col(f"open_before_{case}") & ~F.col("skippable")
+        lines = lines.withColumn(f"started_{case}", F.count_if(starts_record).over(in_split))
 
     def settled(name: str, starts_open: str) -> Column:
         return F.when(F.col(starts_open), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
@@ -170,8 +173,8 @@ def _number_records(lines: DataFrame) -> DataFrame:
     splits = (
         lines.groupBy("file_name", "split")
         .agg(
-            *(F.max_by(f"open_after_{case}", "position").alias(f"leaves_open_{case}") for case in (0, 1)),
-            *(F.max(f"started_{case}").alias(f"started_{case}") for case in (0, 1)),
+            *(F.max_by(f"open_after_{case}", "position").alias(f"leaves_open_{case}") for case in _CASES),
+            *(F.max(f"started_{case}").alias(f"started_{case}") for case in _CASES),
         )
         .transform(_follow_quotes, in_file)
         .select(
@@ -192,15 +195,15 @@ def _number_records(lines: DataFrame) -> DataFrame:
 def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Add whether a quoted field is open before and after each step, a step being a line or a split.
 
-    Suffix 0 stands for a start outside quotes and 1 for a start inside. By ``leaves_open_0`` and
-    ``leaves_open_1``, a step keeps the state, flips it, or forces it whatever it was. So the state is
-    the last forced one, or else the starting one, flipped once per flipping step since.
+    By ``leaves_open_0`` and ``leaves_open_1``, a step keeps the state, flips it, or forces it whatever
+    it was. So the state is the last forced one, or else the starting one, flipped once per flipping
+    step since.
     """
     from_closed, from_open, flips = F.col("leaves_open_0"), F.col("leaves_open_1"), F.col("flips")
     forced = F.when(from_closed == from_open, from_closed.cast("int") + flips)
     return (
         steps.withColumn("flips", F.count_if(from_closed & ~from_open).over(order))
         .withColumn("forced", F.last(forced, ignorenulls=True).over(order))
-        .withColumns({f"open_after_{case}": (F.coalesce("forced", F.lit(case)) + flips) % 2 == 1 for case in (0, 1)})
-        .withColumns({f"open_before_{case}": F.lag(f"open_after_{case}", 1, bool(case)).over(order) for case in (0, 1)})
+        .withColumns({f"open_after_{case}": (F.coalesce("forced", F.lit(case)) + flips) % 2 == 1 for case in _CASES})
+        .withColumns({f"open_before_{case}": F.lag(f"open_after_{case}", 1, bool(case)).over(order) for case in _CASES})
     )

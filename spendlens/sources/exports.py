@@ -7,6 +7,8 @@ one page. Because a page carries its header, any mix of layouts is mapped withou
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +19,26 @@ from spendlens.schema import ABSENT_COLUMNS, LANDED_AT, SOURCE_COLUMNS
 from spendlens.sources.csv_files import csv_pages
 from spendlens.sources.landing import format_name, has_format, is_snapshot
 from spendlens.sources.workbooks import workbook_pages
+from spendlens.storage import checkpoint
+
+log = logging.getLogger(__name__)
 
 # The statuses of files whose header was understood.
 READABLE_STATUSES = ("ok", "no_records")
 
+# The log names this many troubled files. The file report has them all.
+MAX_LOGGED_FILES = 100
+
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """The pages of all CSV files and workbooks among ``files``."""
+def decode_files(files: DataFrame, read_twice: bool = False) -> DataFrame:
+    """The pages of all CSV files and workbooks among ``files``.
+
+    Set ``read_twice`` to take both records and a report from them. Workbooks are then decoded once and
+    checkpointed; scanning a CSV file again costs less than keeping a copy.
+    """
+    workbooks = workbook_pages(files.where(has_format("xlsx")))
     return csv_pages(files.where(has_format("csv"))).unionByName(
-        workbook_pages(files.where(has_format("xlsx"))), allowMissingColumns=True
+        checkpoint(workbooks) if read_twice else workbooks, allowMissingColumns=True
     )
 
 
@@ -46,7 +59,7 @@ def export_records(pages: DataFrame) -> DataFrame:
     and missing-value marks are null. A file without any known header gives no rows.
     """
     positions = F.transform(constant(SOURCE_COLUMNS), lambda name: F.array_position("columns", name).cast("int") - 1)
-    has_header = F.size(ABSENT_COLUMNS) < len(SOURCE_COLUMNS)
+    has_header = F.array_size(ABSENT_COLUMNS) < len(SOURCE_COLUMNS)
     return (
         pages.withColumn("columns", F.transform("header", _column_for))
         .withColumns({"positions": positions, ABSENT_COLUMNS: _absent("columns")})
@@ -104,3 +117,30 @@ def file_report(pages: DataFrame, undecoded: DataFrame) -> DataFrame:
 def validate_files(files: DataFrame) -> DataFrame:
     """The :func:`file_report` of every file, snapshots included, without extracting anything."""
     return file_report(decode_files(files), files.where(format_name() == "other"))
+
+
+def is_readable() -> Column:
+    """Whether a file report's row is of a file that was read, with or without records."""
+    return F.col("status").isin(*READABLE_STATUSES)
+
+
+def log_troubled_files(report: DataFrame) -> None:
+    """Log the files of a report that were skipped, then those that had unknown columns dropped."""
+    troubled = report.where(~is_readable() | (F.size("unknown_headers") > 0)).orderBy(is_readable(), "file_name")
+    files = troubled.limit(MAX_LOGGED_FILES + 1).collect()
+    for file in files[:MAX_LOGGED_FILES]:
+        if file.status in READABLE_STATUSES:
+            log.info("%s: dropped unknown columns %s", file.file_name, ", ".join(file.unknown_headers))
+        else:
+            log.warning("%s: skipped as %s%s", file.file_name, file.status, f" ({file.error})" if file.error else "")
+    if len(files) > MAX_LOGGED_FILES:
+        log.warning("More files had problems; the file report lists them all")
+
+
+def read_workbooks(files: DataFrame) -> DataFrame:
+    """The :func:`export_records` of workbooks. Unreadable ones are logged and give none."""
+    pages = checkpoint(workbook_pages(files))
+    unreadable = pages.where(F.col("error").isNotNull()).select("file_name", "error").orderBy("file_name")
+    for name, error in unreadable.limit(MAX_LOGGED_FILES).collect():
+        log.warning("%s: skipped as unreadable (%s)", name, error)
+    return export_records(pages)

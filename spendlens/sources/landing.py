@@ -8,6 +8,7 @@ files too large for one task.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +20,10 @@ from spendlens.config import SNAPSHOT_PREFIX
 OVERSIZED_PATH = "oversized_path"
 MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 EXPORT_FORMATS = ("csv", "xlsx")
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class NoReadableExport(ValueError):
-    """There are files, but none of them is an export that can be read."""
+    """The file that a job was to extract is not an export that can be read."""
 
 
 def has_format(file_format: str) -> Column:
@@ -41,9 +41,9 @@ def is_snapshot() -> Column:
     return F.col("file_name").startswith(SNAPSHOT_PREFIX)
 
 
-def base_name(uri: Column) -> Column:
-    """The plain file name at the end of a percent-encoded URI."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def scanned_file_name() -> Column:
+    """The name of the file that a scanned row is from. Spark gives it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def literal_path(path: str) -> str:
@@ -57,7 +57,7 @@ def read_files(spark: SparkSession, paths: list[str], max_whole_bytes: int = MAX
     A filter on ``file_name`` is applied to the listing, so files it excludes are never opened.
     """
     scan = spark.read.format("binaryFile").load([literal_path(path) for path in paths])
-    scan = scan.withColumns({"file_name": base_name(F.col("_metadata.file_name")), "modified_at": "modificationTime"})
+    scan = scan.select("*", scanned_file_name(), F.col("modificationTime").alias("modified_at"))
     oversized = has_format("csv") & (F.col("_metadata.file_size") > max_whole_bytes)
     whole = scan.where(~oversized).select("file_name", "modified_at", "content")
     in_parts = scan.where(oversized).select("file_name", "modified_at", F.col("path").alias(OVERSIZED_PATH))
@@ -70,64 +70,36 @@ def open_landing(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOL
     As everywhere in Spark, names that start with a dot or an underscore are not seen. Upload under
     such a name, and rename the file when it is complete.
     """
+    suffixes = tuple(f".{name}" for name in EXPORT_FORMATS)
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No landing folder or export at {path}")
-    suffixes = tuple(f".{name}" for name in EXPORT_FORMATS)
     if storage.is_file(spark, path) and not path.lower().endswith(suffixes):
         raise NoReadableExport(f"{path} is not an export: its name must end in {' or '.join(suffixes)}")
     if storage.is_empty_folder(spark, path):
         raise FileNotFoundError(f"The landing folder {path} is empty")
-    return read_files(spark, [path], max_whole_bytes)
+    return _with_empty_files(read_files(spark, [path], max_whole_bytes))
 
 
-def empty_file_names(files: DataFrame) -> DataFrame:
-    """``file_name`` of a folder's zero-length files, which Spark lists but gives no row for."""
-    names = files.select("file_name")
-    if OVERSIZED_PATH not in files.columns:
-        return names.limit(0)
-    listing = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    return listing.select(base_name(F.col("uri")).alias("file_name")).join(names, "file_name", "left_anti")
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Add the zero-length files, the usual trace of a failed download. Spark lists them but gives no row."""
+    spark = files.sparkSession
+    listing = {path.rpartition("/")[2]: path for path in map(unquote, files.inputFiles())}
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(listing, pa.string())}))
+    names = [name for (name,) in listed.join(files, "file_name", "left_anti").collect()]
+    if not names:
+        return files
+    times = pa.array([storage.modified_millis(spark, listing[name]) for name in names], pa.timestamp("ms", "UTC"))
+    empty = spark.createDataFrame(pa.table({"file_name": names, "modified_at": times, "content": [b""] * len(names)}))
+    return files.unionByName(empty.coalesce(1), allowMissingColumns=True)
 
 
 def newest_export(files: DataFrame) -> DataFrame:
-    """The last modified export with a lower-case suffix, or no rows. Ties go to the first name.
+    """The last modified export with a lower-case suffix. Ties go to the first name.
 
     The choice is made on names and times alone, before any content is read.
     """
     candidates = files.where(F.col("file_name").rlike(rf"\.(?:{'|'.join(EXPORT_FORMATS)})\z") & ~is_snapshot())
     newest = candidates.orderBy(F.desc("modified_at"), "file_name").select("file_name").first()
-    return files.where(F.col("file_name") == newest.file_name if newest else F.lit(False))
-
-
-def unpack_archive(files: DataFrame, folder: Column | str) -> None:
-    """Restore archived files into a folder, on the executors. ``folder`` may differ from row to row.
-
-    Modification times are restored on mounted file systems; see :func:`keeps_file_times`.
-    """
-
-    def write(batches):
-        import os
-
-        from pyarrow import fs
-
-        for batch in batches:
-            for file in batch.to_pylist():
-                if re.search(r"^[._]|[/:]", file["file_name"]):
-                    raise ValueError(f"{file['file_name']!r} cannot be the name of a file in a landing folder")
-                file_system, parent = fs.FileSystem.from_uri(file["folder"])
-                path = f"{parent}/{file['file_name']}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(path, compression=None) as target:
-                    target.write(file["content"])
-                if isinstance(file_system, fs.LocalFileSystem):
-                    os.utime(path, ns=(file["micros"] * 1000,) * 2)
-        yield from ()
-
-    folder = F.lit(folder).alias("folder")
-    rows = files.select(folder, "file_name", F.unix_micros("modified_at").alias("micros"), "content")
-    rows.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
-
-
-def keeps_file_times(spark: SparkSession, folder: str) -> bool:
-    """Whether :func:`unpack_archive` can restore modification times under ``folder``."""
-    return storage.qualified(spark, folder).startswith("file:")
+    if newest is None:
+        raise NoReadableExport("None of the landed files is an export")
+    return files.where(F.col("file_name") == newest.file_name)

@@ -161,7 +161,7 @@ class TableSet:
             return self.spark.read.schema(rows.schema).parquet(f"{path}/{name}")
 
         with next_version(self.spark, self.folder) as path:
-            return dict(zip(builders, run_together(self.spark, [partial(save, name) for name in builders])))
+            return dict(zip(builders, run_together(self.spark, *(partial(save, name) for name in builders))))
 
 
 def read_stage(spark: SparkSession, stage: DataFrame | str, made_by: str) -> DataFrame:

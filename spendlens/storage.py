@@ -92,6 +92,11 @@ def is_empty_folder(spark: SparkSession, path: str) -> bool:
     return not file_system.listStatusIterator(location).hasNext()
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

@@ -11,15 +11,16 @@ from spendlens.functions.dates import year_month
 from spendlens.functions.money import in_cents, rounded_quotient, total
 from spendlens.functions.orders import is_cancelled
 from spendlens.operators.dedup import arrival_order
+from spendlens.operators.filters import having
 from spendlens.operators.merge import not_stored
 from spendlens.sources.tables import Table
 from spendlens.storage import checkpoint
 from spendlens.streaming.runner import start
 
-_TOTALS = "month string, order_count bigint, spend decimal(28,4), batch_id bigint"
+_REPORT = "month string, order_count bigint, total_spend_pen decimal(28,2), avg_order_value_pen decimal(28,2)"
 
-# The batch id of totals that no micro-batch can deliver again.
-_SETTLED = -1
+# What the next update needs: the unrounded spend, and the last micro-batch that is counted.
+_BOOKKEEPING = {"_spend": "decimal(28,4)", "_batch_id": "bigint"}
 
 
 def first_arrivals(staged: DataFrame) -> DataFrame:
@@ -38,52 +39,54 @@ def first_arrivals(staged: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_totals(orders: DataFrame, batch_id: int) -> DataFrame:
-    counts = F.col("published_date").isNotNull() & (F.col("subtotal_pen") != 0) & ~is_cancelled(F.col("order_status"))
+def _contributions(orders: DataFrame) -> DataFrame:
+    """What each dated, active order adds to its month."""
+    spend = F.col("subtotal_pen")
     return (
-        orders.where(counts)
-        .groupBy(year_month(F.col("published_date")).alias("month"))
-        .agg(F.count("*").alias("order_count"), total().alias("spend"), F.lit(batch_id).alias("batch_id"))
+        having(orders, "published_date")
+        .where((spend != 0) & ~is_cancelled(F.col("order_status")))
+        .select(
+            year_month(F.col("published_date")).alias("month"), F.lit(1).alias("order_count"), spend.alias("_spend")
+        )
     )
 
 
 class MonthlySpendTracker:
     """Keeps the report over the ``stored`` orders and the first version of every order that arrives.
 
-    ``stored`` must be the same orders after a restart. The table has at most two rows per month: what
-    the last micro-batch added, which a retry of it replaces, and everything before.
+    The stored orders are added up once; after that, a micro-batch adds only its own new orders.
+    ``stored`` must be the same orders after a restart.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
         self.folder, self.stored = folder, stored
-        self.totals = Table(spark, f"{folder}/monthly_totals", StructType.fromDDL(_TOTALS))
-        if not self.totals.exists():
-            self.totals.replace(_monthly_totals(stored, _SETTLED))
+        columns = ", ".join([_REPORT, *map(" ".join, _BOOKKEEPING.items())])
+        self.table = Table(spark, f"{folder}/report", StructType.fromDDL(columns))
+        if not self.table.exists():
+            self._publish(_contributions(stored), batch_id=-1)
 
     def start(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(first_arrivals(staged), self._add, self.folder, "update", every)
 
     def read(self) -> DataFrame:
         """The report, as ``monthly_spend_trend`` lays it out."""
-        orders, spend = F.sum("order_count"), total("spend")
-        return (
-            self.totals.read()
-            .groupBy("month")
-            .agg(
-                orders.alias("order_count"),
-                in_cents(spend).alias("total_spend_pen"),
-                in_cents(rounded_quotient(spend, orders, 2)).alias("avg_order_value_pen"),
-            )
-            .orderBy("month")
-        )
+        return self.table.read().drop(*_BOOKKEEPING).orderBy("month")
 
     def _add(self, arrived: DataFrame, batch_id: int) -> None:
-        earlier = (
-            self.totals.read()
-            .where(F.col("batch_id") != batch_id)
-            .groupBy("month")
-            .agg(F.sum("order_count").alias("order_count"), total("spend").alias("spend"), F.lit(_SETTLED).alias("batch_id"))
-        )
+        # Spark updates its state while the micro-batch is computed, so that must happen even on a retry.
         arrived = checkpoint(arrived)
-        new = not_stored(arrived, self.stored, incoming=arrived)
-        self.totals.replace(earlier.unionByName(_monthly_totals(new, batch_id)))
+        report = self.table.read()
+        if report.where(F.col("_batch_id") == batch_id).isEmpty():
+            added = _contributions(not_stored(arrived, self.stored, incoming=arrived))
+            self._publish(report.select(*added.columns).union(added), batch_id)
+
+    def _publish(self, contributions: DataFrame, batch_id: int) -> None:
+        orders, spend = F.sum("order_count"), total("_spend")
+        report = contributions.groupBy("month").agg(
+            orders.alias("order_count"),
+            in_cents(spend).alias("total_spend_pen"),
+            in_cents(rounded_quotient(spend, orders, 2)).alias("avg_order_value_pen"),
+            spend.alias("_spend"),
+            F.lit(batch_id).alias("_batch_id"),
+        )
+        self.table.replace(report)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,9 +62,7 @@ class Warehouse:
         """Fill all three tables from copies kept elsewhere, which stay untouched."""
         run_together(
             self.spark,
-            [
-                partial(self.rebuild_orders, orders, today),
-                partial(self.load_log.replace, load_log),
-                partial(self.quality_flags.replace, quality_flags),
-            ],
+            lambda: self.rebuild_orders(orders, today),
+            lambda: self.load_log.replace(load_log),
+            lambda: self.quality_flags.replace(quality_flags),
         )

@@ -153,7 +153,10 @@ def file_records(name, content):
     header, *records = file_grid(name, content) or [[]]
     positions = header_columns(header)
     padded = (cells + [None] * len(header) for cells in records if positions)
-    return [{column: None if cells[at] in config.MISSING_VALUE_MARKS else cells[at] for column, at in positions.items()} for cells in padded]
+    return [
+        {column: None if cells[at] in config.MISSING_VALUE_MARKS else cells[at] for column, at in positions.items()}
+        for cells in padded
+    ]
 
 
 def is_export(name):
@@ -176,7 +179,9 @@ def cleaned(record):
         **dict.fromkeys(schema.AMOUNT_COLUMNS, amount),
         **dict.fromkeys(schema.WHOLE_NUMBER_COLUMNS, whole_number),
     }
-    return {name: parsers[name](record.get(name)) if name in parsers else record.get(name) for name in schema.SOURCE_COLUMNS}
+    return {
+        name: parsers[name](record.get(name)) if name in parsers else record.get(name) for name in schema.SOURCE_COLUMNS
+    }
 
 
 def load_one_by_one(files, stored_ids):

@@ -12,7 +12,10 @@ _DESCRIPTIONS = [
     WORKSTATION,
     "PC : RAM: ALMACENAMIENTO: 1,5TB\nSSD VRAM: 2 GB LAN: SI LAN: SI SUITE OFIMATICA  PRE-INSTALADA : NO",
     "UNIDAD SIN TIPO SIST. MANEJO RAEE",
-    *(f"PC : PROCESADOR: AMD Z{n} RAM: {n}GB ALMACENAMIENTO: {n} TB UNIDAD M{n} SIST. MANEJO RAEE: SI" for n in range(18)),
+    *(
+        f"PC : PROCESADOR: AMD Z{n} RAM: {n}GB ALMACENAMIENTO: {n} TB UNIDAD M{n} SIST. MANEJO RAEE: SI"
+        for n in range(18)
+    ),
 ]
 _TEXTS = {
     "framework_code": ["AM-1", "AM-1", "am-1", ""],
@@ -25,7 +28,12 @@ _TEXTS = {
     "part_number": ["001", "001", "01", "1"],
     "delivery_department": ["LIMA", "LIMA", "O'HIGGINS", "lima", ""],
 }
-_MOMENTS = [datetime(2023, 1, 31), datetime(2023, 12, 31, 23, 59, 59, 5), datetime(2024, 1, 1), datetime(2024, 3, 10, 2, 30)]
+_MOMENTS = [
+    datetime(2023, 1, 31),
+    datetime(2023, 12, 31, 23, 59, 59, 5),
+    datetime(2024, 1, 1),
+    datetime(2024, 3, 10, 2, 30),
+]
 _MOMENTS += [datetime(2024, 7, 1), datetime(2024, 7, 1, 0, 0, 1)]
 _CLEAN = {
     **_TEXTS,
@@ -51,7 +59,16 @@ _RAW = {
 }
 
 SELECTIONS = [
-    {"years": [], "quarters": [], "departments": [], "frameworks": [], "categories": [], "exclude_cancelled": True, "exclude_zero": True, **picked}
+    {
+        "years": [],
+        "quarters": [],
+        "departments": [],
+        "frameworks": [],
+        "categories": [],
+        "exclude_cancelled": True,
+        "exclude_zero": True,
+        **picked,
+    }
     for picked in (
         {},
         {"exclude_cancelled": False, "exclude_zero": False},
@@ -66,7 +83,10 @@ SELECTIONS = [
 
 
 def _rows(generator, choices, count):
-    return [{name: generator.choice(values) for name, values in choices.items() if generator.random() > 0.12} for _ in range(count)]
+    return [
+        {name: generator.choice(values) for name, values in choices.items() if generator.random() > 0.12}
+        for _ in range(count)
+    ]
 
 
 def _batched(generator, choices, count):
@@ -91,7 +111,11 @@ def odd_tables(without=()):
     lineage = {"_source_file": ["a.csv", "old.csv", "unknown"], "_extracted_at": [at(-9), at(3), at(5, 23), at(99)]}
     stored = _rows(generator, {name: values for name, values in (_CLEAN | lineage).items() if name not in without}, 300)
     runs = [{"run_id": "run_1", "loaded_at": at(generator.randrange(9))} for _ in range(60)]
-    logged = {"source_file": ["a.csv", "gone.csv", "unknown"], "records_loaded": [0, 5], "status": ["success", "error", "Error"]}
+    logged = {
+        "source_file": ["a.csv", "gone.csv", "unknown"],
+        "records_loaded": [0, 5],
+        "status": ["success", "error", "Error"],
+    }
     counted = {"total_records": [0, 4, 10, 50], "flag_zero_value": [0, 1, 3], "flag_future_date": [0]}
     return {
         "export_lines": numbered(_batched(generator, _RAW, 1_200), "line_id"),

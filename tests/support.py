@@ -89,7 +89,9 @@ def numbered(items, name):
 def arrow_table(struct, items):
     amounts = [field.name for field in struct if isinstance(field.dataType, DecimalType)]
     items = [item if isinstance(item, dict) else dict(zip(struct.names, item)) for item in items]
-    items = [{**item, **{name: Decimal(str(item[name])) for name in amounts if item.get(name) is not None}} for item in items]
+    items = [
+        {**item, **{name: Decimal(str(item[name])) for name in amounts if item.get(name) is not None}} for item in items
+    ]
     return pa.Table.from_pylist(items, to_arrow_schema(struct))
 
 
@@ -202,7 +204,9 @@ def workbook(sheet_rows, strings=(), properties=""):
         "workbook.xml": f'<workbook {main} xmlns:r="{links}">{properties}'
         '<sheets><sheet r:id="r1"/><sheet r:id="r0"/></sheets></workbook>',
         "_rels/workbook.xml.rels": "<Relationships>"
-        + "".join(f'<Relationship Id="r{n}" Type="{links}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        + "".join(
+            f'<Relationship Id="r{n}" Type="{links}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         + "</Relationships>",
         "worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
         "worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>",
@@ -229,7 +233,10 @@ def workbook_export(records):
 
 def archive_rows(files):
     """Archive rows for ``{name: content}``, landed a day apart in the given order."""
-    return [{"file_name": name, "modified_at": at(day), "content": content} for day, (name, content) in enumerate(files.items())]
+    return [
+        {"file_name": name, "modified_at": at(day), "content": content}
+        for day, (name, content) in enumerate(files.items())
+    ]
 
 
 def archive_of(spark, files):

@@ -42,7 +42,9 @@ def test_cleaning_twice_equals_cleaning_once(spark):
 
 def test_name_cores_follow_canonical_decomposition(spark):
     names = [f"a{chr(code)}-1" for code in range(0x20, 0x2200)]
-    expected = ["".join(c for c in unicodedata.normalize("NFD", name.upper()) if c.isascii() and c.isalnum()) for name in names]
+    expected = [
+        "".join(c for c in unicodedata.normalize("NFD", name.upper()) if c.isascii() and c.isalnum()) for name in names
+    ]
     assert evaluate(spark, text.letters_and_digits, names) == expected
 
 
@@ -54,7 +56,16 @@ def test_each_date_is_parsed_alone_and_day_first(spark):
         "2024-04-03T23:59:59": datetime(2024, 4, 3, 23, 59, 59),
         "29/02/2024": datetime(2024, 2, 29),
     }
-    rejected = ["31/02/2024", "3/4/24", "2024-4-3", "3/4/2024T09:05", "3/4/2024 24:00", "2024-04-03 09:05:07Z", "today", None]
+    rejected = [
+        "31/02/2024",
+        "3/4/24",
+        "2024-4-3",
+        "3/4/2024T09:05",
+        "3/4/2024 24:00",
+        "2024-04-03 09:05:07Z",
+        "today",
+        None,
+    ]
     check(spark, dates.parse_local_time, cases | dict.fromkeys(rejected))
 
 
@@ -62,8 +73,15 @@ def test_random_dates_match_the_plain_rules(spark):
     generator = random.Random(3)
     parts = ["0", "1", "00", "02", "12", "13", "23", "24", "29", "31", "59", "60", "٣"]
     years = ["0000", "0001", "1582", "1900", "2023", "2024", "9999", "24", "20245"]
-    forms = [day + time for day in ("{0}/{1}/{year}", "{year}-{0}-{1}") for time in ("", " {2}:{3}", "T{2}:{3}:{4}", " {2}:{3}:{4}", " {2}")]
-    values = [generator.choice(forms).format(*generator.choices(parts, k=5), year=generator.choice(years)) for _ in range(10_000)]
+    forms = [
+        day + time
+        for day in ("{0}/{1}/{year}", "{year}-{0}-{1}")
+        for time in ("", " {2}:{3}", "T{2}:{3}:{4}", " {2}:{3}:{4}", " {2}")
+    ]
+    values = [
+        generator.choice(forms).format(*generator.choices(parts, k=5), year=generator.choice(years))
+        for _ in range(10_000)
+    ]
     assert evaluate(spark, dates.parse_local_time, values) == [brute_force.local_time(value) for value in values]
 
 
@@ -71,7 +89,12 @@ def test_times_do_not_depend_on_the_session_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     skipped_hour = datetime(2024, 3, 10, 2, 30)
     check(spark, dates.parse_local_time, {"10/03/2024 02:30": skipped_hour})
-    check(spark, dates.year_month, {datetime(2024, 3, 1): "2024-03", datetime(987, 1, 1): "0987-01", None: None}, "timestamp_ntz")
+    check(
+        spark,
+        dates.year_month,
+        {datetime(2024, 3, 1): "2024-03", datetime(987, 1, 1): "0987-01", None: None},
+        "timestamp_ntz",
+    )
     instant = datetime(2024, 11, 3, 5, 30, 0, 7)
     check(spark, dates.utc_clock, {instant.replace(tzinfo=timezone.utc): instant}, "timestamp")
 
@@ -86,7 +109,9 @@ def test_amounts_keep_their_decimals_next_to_bad_values(spark):
         "-0,00005": Decimal("-0.0001"),
         "99999999999999,99994": Decimal("99999999999999.9999"),
     }
-    check(spark, parse_amount, cases | dict.fromkeys(["abc", "1e3", "5,", ",5", "-S/5", "99999999999999,99995", "", None]))
+    check(
+        spark, parse_amount, cases | dict.fromkeys(["abc", "1e3", "5,", ",5", "-S/5", "99999999999999,99995", "", None])
+    )
 
 
 def test_whole_numbers_reject_fractions_and_overflow(spark):
@@ -120,7 +145,11 @@ def test_cancellation_is_found_in_any_case_and_never_null(spark):
 def test_quotients_are_rounded_once(spark):
     count = 10**9
     just_under_half_a_cent = Decimal("0.005") * count - Decimal("0.0001")
-    cases = {just_under_half_a_cent: 0, Decimal("0.005") * count: Decimal("0.01"), Decimal("-0.005") * count: Decimal("-0.01")}
+    cases = {
+        just_under_half_a_cent: 0,
+        Decimal("0.005") * count: Decimal("0.01"),
+        Decimal("-0.005") * count: Decimal("-0.01"),
+    }
     check(spark, lambda amount: money.rounded_quotient(amount, F.lit(count), 2), cases, "decimal(28,4)")
     check(spark, lambda amount: money.rounded_quotient(amount, F.lit(0), 2), {1: None}, "decimal(28,4)")
 
@@ -137,7 +166,10 @@ def test_display_texts(spark):
         (LAPTOP.lower(), ("AMD RYZEN 5 7530U", "AMD", "RYZEN 5 7530U", "8 GB DDR4", "512 GB SSD", "ORBIT AIR 14")),
         (WORKSTATION, ("2 X INTEL XEON SILVER 4410Y", "INTEL", "XEON SILVER 4410Y", "64 GB", None, None)),
         ("PC : PROCESADOR: ZETA Z3 RAM: 8 GB UNIDAD ZETA BOOK", ("ZETA Z3", None, None, "8 GB", None, None)),
-        ("PC : PROCESADOR: AMD E9 VRAM: 8 GB RAM: 32 GB", ("AMD E9 VRAM: 8 GB", "AMD", "E9 VRAM: 8 GB", "8 GB", None, None)),
+        (
+            "PC : PROCESADOR: AMD E9 VRAM: 8 GB RAM: 32 GB",
+            ("AMD E9 VRAM: 8 GB", "AMD", "E9 VRAM: 8 GB", "8 GB", None, None),
+        ),
         ("PC : RAM: ALMACENAMIENTO: 1 TB", (None, None, None, "ALMACENAMIENTO: 1 TB", "1 TB", None)),
         ("PC : PROCESADOR: AMD® E9 RAM: 8\nGB RAM: 4 GB", ("AMD® E9", None, None, "4 GB", None, None)),
         ("PROCESADOR:2XINTEL  A  B", ("2XINTEL  A  B", "INTEL", "A  B", None, None, None)),

@@ -67,21 +67,38 @@ def worked(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("worked")
     records = [dict(zip(WORKED_COLUMNS, values), category=values[6].partition(" :")[0]) for values in WORKED_EXPORT]
     workspace = Workspace(spark, str(folder / "workspace"))
-    return workspace, run_all(workspace, land(folder / "landing", {"a.csv": csv_export(records)}), today=TODAY, reports=True)
+    return workspace, run_all(
+        workspace, land(folder / "landing", {"a.csv": csv_export(records)}), today=TODAY, reports=True
+    )
 
 
 def audit_trail(warehouse):
-    return tuples(warehouse.load_log.read().orderBy("id"), "id", "source_file", "records_loaded", "records_skipped", "status")
+    return tuples(
+        warehouse.load_log.read().orderBy("id"), "id", "source_file", "records_loaded", "records_skipped", "status"
+    )
 
 
 def test_reports_of_the_worked_export(worked):
     assert {name: tuples(rows) for name, rows in worked[1].load.reports.items()} == {
-        "monthly_spend_trend": [("2024-01", 1, 6000, 6000), ("2024-02", 2, 110000, 55000), ("2024-04", 1, -2500, -2500), ("2024-07", 1, 3500, 3500)],
+        "monthly_spend_trend": [
+            ("2024-01", 1, 6000, 6000),
+            ("2024-02", 2, 110000, 55000),
+            ("2024-04", 1, -2500, -2500),
+            ("2024-07", 1, 3500, 3500),
+        ],
         "top_suppliers": [(None, "ALFA", 2, 106000, 53000), (None, "BETA", 2, 7500, 3750)],
         "top_entities": [(None, "SUR", 2, 110000, 55000), (None, "NORTE", 2, 3500, 1750)],
-        "spend_by_value_tier": [("medium", 1, 100000, 20), ("small", 1, 10000, 20), ("micro", 2, 9500, 40), ("mega", 1, -2500, 20)],
+        "spend_by_value_tier": [
+            ("medium", 1, 100000, 20),
+            ("small", 1, 10000, 20),
+            ("micro", 2, 9500, 40),
+            ("mega", 1, -2500, 20),
+        ],
         "spend_by_department": [("LIMA", 2, 106000, 2), ("CUSCO", 2, 7500, 2)],
-        "top_products_by_spend": [("COMPUTADORA DE ESCRITORIO", "ACME TORRE 500", 2, 9500, 3250), ("COMPUTADORA PORTATIL", "ORBIT AIR 14", 2, 7500, 2500)],
+        "top_products_by_spend": [
+            ("COMPUTADORA DE ESCRITORIO", "ACME TORRE 500", 2, 9500, 3250),
+            ("COMPUTADORA PORTATIL", "ORBIT AIR 14", 2, 7500, 2500),
+        ],
         "processor_brand_share": [("INTEL", 3, 109500, 60), ("AMD", 2, 7500, 40)],
     }
 
@@ -94,19 +111,28 @@ def test_counts_and_audit_of_the_worked_export(worked):
     assert totals == {"records": 7, "total_spend": 617000, "avg_order_value": Decimal("102833.33")}
     assert tuples(run.load.summary()) == [(7, 0, 7, 117000)]
     assert tuples(workspace.warehouse.quality_flags.read().drop("id", "run_id", "loaded_at")) == [(7, 1, 1, 1, 1, 1, 0)]
-    assert sorted(tuples(workspace.extract_summary.read(), "order_status", "status_count", "record_count")) == [("Anulado", 1, 10), ("Formalizado", 9, 10)]
+    assert sorted(tuples(workspace.extract_summary.read(), "order_status", "status_count", "record_count")) == [
+        ("Anulado", 1, 10),
+        ("Formalizado", 9, 10),
+    ]
 
 
 def test_a_replayed_snapshot_gives_the_same_orders(worked, workspace):
     origin, run = worked
-    replayed = run_transform(workspace, origin.snapshots.replay(run.extraction.run_time, run.extraction.snapshot), today=TODAY)
+    replayed = run_transform(
+        workspace, origin.snapshots.replay(run.extraction.run_time, run.extraction.snapshot), today=TODAY
+    )
     assert_same_rows(tuples(replayed.orders), tuples(run.inserted))
 
 
 def test_the_earliest_file_wins_every_export_is_audited_and_a_rerun_adds_nothing(workspace, tmp_path, caplog):
     files = {
-        "z_first.csv": csv_export([record("A", subtotal_pen="1"), record("A", subtotal_pen="2", Moneda="PEN"), record(None)]),
-        "b_second.xlsx": workbook_export([record("A", order_status="Anulado"), record("B", subtotal_pen="3"), record(None)]),
+        "z_first.csv": csv_export(
+            [record("A", subtotal_pen="1"), record("A", subtotal_pen="2", Moneda="PEN"), record(None)]
+        ),
+        "b_second.xlsx": workbook_export(
+            [record("A", order_status="Anulado"), record("B", subtotal_pen="3"), record(None)]
+        ),
         "no_filters.csv": csv_export([{"order_id": "C", "subtotal_pen": "4"}]),
         "no_records.csv": (PREAMBLE + "Nro\n").encode(),
         "cut.xlsx": b"PK\x03\x04",
@@ -121,7 +147,12 @@ def test_the_earliest_file_wins_every_export_is_audited_and_a_rerun_adds_nothing
         tuples(run.inserted, "order_id", "subtotal_pen", "_source_file"),
         [("A", 2, "z_first.csv"), (None, 3000, "z_first.csv"), ("B", 3, "b_second.xlsx"), ("C", 4, "no_filters.csv")],
     )
-    reasons = {"cut.xlsx": "unreadable", "empty.csv": "no_header", "notes.txt": "unsupported", "snapshot_1.csv": "snapshot"}
+    reasons = {
+        "cut.xlsx": "unreadable",
+        "empty.csv": "no_header",
+        "notes.txt": "unsupported",
+        "snapshot_1.csv": "snapshot",
+    }
     assert dict(tuples(run.extraction.skipped, "file_name", "status")) == reasons
     assert "cut.xlsx: skipped as unreadable" in caplog.text and "dropped unknown columns Moneda" in caplog.text
     assert not workspace.snapshots.table.exists()
@@ -133,7 +164,7 @@ def test_the_earliest_file_wins_every_export_is_audited_and_a_rerun_adds_nothing
 
 
 def test_extract_fails_clearly_without_an_export(workspace, tmp_path):
-    landing = land(tmp_path / "landing", {"old.csv": csv_export([record("A")]), "new.xlsx": b"cut", "notes.txt": b"x"})
+    landing = land(tmp_path / "landing", {"old.csv": csv_export([record("A")]), "new.csv": b"", "notes.txt": b"x"})
     with pytest.raises(FileNotFoundError, match="is empty"):
         run_extract(workspace, land(tmp_path / "nothing", {}))
     with pytest.raises(FileNotFoundError, match="No landing folder or export"):
@@ -156,10 +187,15 @@ def test_later_jobs_fail_clearly_without_their_input(spark, workspace):
 
 
 def test_transform_skips_rules_without_input_and_writes_the_profile(spark, workspace):
-    lines = frame(spark, "line_no bigint, order_id string, subtotal_pen string", [(1, "A", "1"), (2, "A", "?"), (3, "B", "-2")])
+    lines = frame(
+        spark, "line_no bigint, order_id string, subtotal_pen string", [(1, "A", "1"), (2, "A", "?"), (3, "B", "-2")]
+    )
     result = run_transform(workspace, lines, today=TODAY, report=True, rules=Rules(fallback_tier="refund"))
     assert workspace.transformed.read().dtypes == frame(spark, schema.ORDERS, []).dtypes
-    assert sorted(tuples(result.orders, "order_id", "value_tier", "flag_zero_value", "flag_future_date")) == [("A", None, True, None), ("B", "refund", False, None)]
+    assert sorted(tuples(result.orders, "order_id", "value_tier", "flag_zero_value", "flag_future_date")) == [
+        ("A", None, True, None),
+        ("B", "refund", False, None),
+    ]
     assert result.counts["unparsed_subtotal_pen"] == 1
     assert result.profile.count() == 48 and list(Path(workspace.column_profile.location()).glob("*.csv"))
 
@@ -196,7 +232,9 @@ def test_an_upsert_lands_cancellations_and_a_failed_one_loses_nothing(spark, wor
     table.replace(orders_of(spark, [order("A"), order("B")]))
     later = orders_of(spark, [order("A", order_status="ANULADO", _extracted_at=at(40))]).withColumn("line_no", F.lit(1))
     with pytest.raises(Exception, match="made-up failure"):
-        upsert_latest(table, later.repartition(2).withColumn("catalog", F.raise_error("made-up failure").cast("string")))
+        upsert_latest(
+            table, later.repartition(2).withColumn("catalog", F.raise_error("made-up failure").cast("string"))
+        )
     assert sorted(tuples(table.read(), "order_id", "is_cancelled")) == [("A", False), ("B", False)]
     assert sorted(tuples(upsert_latest(table, later), "order_id", "is_cancelled")) == [("A", True), ("B", False)]
 
@@ -213,12 +251,17 @@ def test_the_whole_run_on_sample_files_equals_loading_them_one_by_one(spark, dat
 def test_the_load_log_counts_each_odd_batch(spark, tmp_path):
     tables = odd_data.odd_tables()
     known, expected = {row["order_id"] for row in tables["stored_orders"]}, {}
-    for row in sorted(tables["staged_orders"], key=lambda row: (row["_extracted_at"], row["_source_file"], row["staged_id"])):
+    for row in sorted(
+        tables["staged_orders"], key=lambda row: (row["_extracted_at"], row["_source_file"], row["staged_id"])
+    ):
         expected.setdefault((row["_extracted_at"], row["_source_file"]), [0, 0])[row["order_id"] in known] += 1
         known.add(row["order_id"])
     logged = loading.load_orders(spark, odd_data.write_odd_folder(tmp_path))
     assert logged.select("run_id").distinct().count() == len(expected)
-    assert_same_rows(tuples(logged.drop("run_id")), [(*batch, *counts, sum(counts), "1.0.0", "success") for batch, counts in expected.items()])
+    assert_same_rows(
+        tuples(logged.drop("run_id")),
+        [(*batch, *counts, sum(counts), "1.0.0", "success") for batch, counts in expected.items()],
+    )
 
 
 def test_the_dashboard_job_saves_every_table_and_a_refresh_replaces_them(spark, tmp_path):

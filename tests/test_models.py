@@ -40,8 +40,14 @@ def odd_orders(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_expected_prices_are_far_closer_than_the_median_price(spark, data_root, scale):
-    dated = [row for row in table_rows(f"{data_root}/{scale}", "stored_orders") if row["published_date"] and row["order_id"]]
-    past = [float(row["unit_price_pen"]) for row in dated if row["published_date"].year < 2024 and (row["unit_price_pen"] or 0) > 0]
+    dated = [
+        row for row in table_rows(f"{data_root}/{scale}", "stored_orders") if row["published_date"] and row["order_id"]
+    ]
+    past = [
+        float(row["unit_price_pen"])
+        for row in dated
+        if row["published_date"].year < 2024 and (row["unit_price_pen"] or 0) > 0
+    ]
     scored = models.unit_price_model(spark, f"{data_root}/{scale}").toPandas()
     assert len(scored) + len(past) == sum((row["unit_price_pen"] or 0) > 0 for row in dated)
     paid = scored.unit_price_pen.astype(float)
@@ -52,7 +58,9 @@ def test_expected_prices_are_far_closer_than_the_median_price(spark, data_root,
 def test_the_outcomes_of_scored_orders_influence_no_score(odd_orders, model, outcome):
     changed = ~F.col(outcome) if outcome == "is_cancelled" else F.col(outcome) * 3
     altered = odd_orders.withColumn(outcome, F.when(F.col("order_year") >= 2024, changed).otherwise(F.col(outcome)))
-    first, second = ({row[0]: row[2] for row in tuples(model(orders, CUTOFF))} for orders in (odd_orders, altered.repartition(5)))
+    first, second = (
+        {row[0]: row[2] for row in tuples(model(orders, CUTOFF))} for orders in (odd_orders, altered.repartition(5))
+    )
     assert first == second
     assert first and all(0 < score < np.inf for score in first.values())
 
@@ -74,7 +82,12 @@ def test_cancellation_risk_ranks_held_out_orders_and_is_calibrated(spark, sample
 
 
 def test_known_descriptions_get_their_commonest_category(spark):
-    lines = [("Estación de Trabajo", "pc a"), ("estacion de trabajo ", "PC A"), ("Monitor", "PC A"), ("Monitor", "MONITOR : X")]
+    lines = [
+        ("Estación de Trabajo", "pc a"),
+        ("estacion de trabajo ", "PC A"),
+        ("Monitor", "PC A"),
+        ("Monitor", "MONITOR : X"),
+    ]
     lines += [(None, " pc a"), ("nan", "PC A"), (" ", "MONITOR : Y"), (None, "none"), (None, None)]
     schema = "line_id int, category string, product_description string"
     rows = frame(spark, schema, [(number, *line) for number, line in enumerate(lines)])
@@ -91,7 +104,9 @@ def test_categories_of_held_out_descriptions(spark, data_root):
     texts = sorted({brute_force.free_text(line["product_description"]) or "" for line in lines})
     hidden, truth = set(texts[1::5]), {}
     for line in lines:
-        if brute_force.free_text(line["product_description"]) in hidden and (category := brute_force.free_text(line.pop("category"))):
+        if brute_force.free_text(line["product_description"]) in hidden and (
+            category := brute_force.free_text(line.pop("category"))
+        ):
             category = category.translate(str.maketrans("ÁÓ", "AO"))
             truth[line["line_id"]] = category if category in COMPUTER_CATEGORIES else "OTHER"
     rows = frame(spark, "line_id bigint, category string, product_description string", lines)
@@ -101,7 +116,11 @@ def test_categories_of_held_out_descriptions(spark, data_root):
 
 def test_every_described_sample_line_without_a_category_gets_one(spark, data_root):
     lines = table_rows(f"{data_root}/sf0.01", "export_lines")
-    wanted = [line for line in lines if brute_force.free_text(line["product_description"]) and not brute_force.free_text(line["category"])]
+    wanted = [
+        line
+        for line in lines
+        if brute_force.free_text(line["product_description"]) and not brute_force.free_text(line["category"])
+    ]
     proposals = models.predict_missing_category(spark, f"{data_root}/sf0.01").toPandas()
     assert sorted(proposals.line_id) == sorted(line["line_id"] for line in wanted)
     assert proposals.predicted_category.notna().all() and proposals.confidence.between(0, 1).all()
@@ -123,7 +142,10 @@ def test_the_forecast_continues_trend_and_season_and_is_never_negative(spark):
     assert national_forecast([year * month for year in (1, 2, 3) for month in range(12)], 3) == pytest.approx([0, 4, 8])
     assert national_forecast([9] * 12 + [0] * 24, 1) == [0]
     items = [order("A", subtotal_pen=-5, published_date=LAST_YEAR), order("B"), order("C", delivery_department="NUEVO")]
-    assert tuples(forecast_spend(orders_of(spark, items), CUTOFF, months=2)) == [("LIMA", "2024-01", 100, 0), ("LIMA", "2024-02", 0, 0)]
+    assert tuples(forecast_spend(orders_of(spark, items), CUTOFF, months=2)) == [
+        ("LIMA", "2024-01", 100, 0),
+        ("LIMA", "2024-02", 0, 0),
+    ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
@@ -142,5 +164,14 @@ def test_segments_are_settled_and_tighter_than_grouping_by_largest_share(spark,
 
 
 def test_buyers_with_equal_shares_share_a_segment(spark):
-    items = [order("A"), order("B", entity_ruc=11), order("C", entity_ruc=11), order("D", entity_ruc=None), order("E", category="IMPRESORA")]
-    assert sorted(tuples(buyer_segments(orders_of(spark, items)))) == [(10, 1, 1, 0, 0, 0, 0, 0), (11, 2, 1, 0, 0, 0, 0, 0)]
+    items = [
+        order("A"),
+        order("B", entity_ruc=11),
+        order("C", entity_ruc=11),
+        order("D", entity_ruc=None),
+        order("E", category="IMPRESORA"),
+    ]
+    assert sorted(tuples(buyer_segments(orders_of(spark, items)))) == [
+        (10, 1, 1, 0, 0, 0, 0, 0),
+        (11, 2, 1, 0, 0, 0, 0, 0),
+    ]

@@ -24,7 +24,9 @@ def generator():
 
 
 def test_a_partial_batch_is_fitted_by_name(spark):
-    fitted = conform(frame(spark, "extra string, delivery_quantity int, order_id string", [("x", 2, "A")]), schema.STORED_ORDERS)
+    fitted = conform(
+        frame(spark, "extra string, delivery_quantity int, order_id string", [("x", 2, "A")]), schema.STORED_ORDERS
+    )
     assert fitted.dtypes == frame(spark, schema.STORED_ORDERS, []).dtypes
     assert tuples(fitted, "order_id", "delivery_quantity", "subtotal_pen") == [("A", 2, None)]
 
@@ -36,7 +38,9 @@ def test_without_an_order_id_column_only_wholly_repeated_lines_go(spark):
 
 
 def test_rows_without_a_position_follow_their_printed_number(spark):
-    lines = frame(spark, "row_number bigint, order_id string, catalog string", [(10, "A", "x"), (9, "A", "y"), (None, "A", "z")])
+    lines = frame(
+        spark, "row_number bigint, order_id string, catalog string", [(10, "A", "x"), (9, "A", "y"), (None, "A", "z")]
+    )
     assert tuples(dedup.last_lines(dedup.with_position(lines)), "catalog") == [("x",)]
 
 
@@ -86,8 +90,12 @@ def test_quantiles_are_exact_for_a_group_that_spans_partitions(spark, generator)
 @pytest.mark.parametrize("block_rows", [1, 7, 1_000])
 def test_trailing_sums_reach_across_blocks(spark, generator, block_rows):
     values = [generator.randrange(100) for _ in range(60)]
-    result = ordered.trailing_sums(frame(spark, "id int, value int", enumerate(values)), ["id"], {"before": "value"}, 5, block_rows)
-    assert sorted(tuples(result, "id", "before")) == [(n, sum(values[max(n - 5, 0) : n]) if n else None) for n in range(60)]
+    result = ordered.trailing_sums(
+        frame(spark, "id int, value int", enumerate(values)), ["id"], {"before": "value"}, 5, block_rows
+    )
+    assert sorted(tuples(result, "id", "before")) == [
+        (n, sum(values[max(n - 5, 0) : n]) if n else None) for n in range(60)
+    ]
 
 
 def test_periods_are_stitched_across_blocks(spark, generator):
@@ -121,7 +129,9 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, generator):
 
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1_000])
 def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, generator, max_broadcast_rows):
-    pairs = {(0, buyer) for buyer in range(80)} | {(generator.randrange(25), generator.randrange(90)) for _ in range(120)}
+    pairs = {(0, buyer) for buyer in range(80)} | {
+        (generator.randrange(25), generator.randrange(90)) for _ in range(120)
+    }
     pairs |= {(500, 500), *((600 + step // 2, 600 + (step + 1) // 2) for step in range(20))}
     links = [(left, right, generator.lognormvariate(8, 3)) for left, right in sorted(pairs)]
     nodes = sorted({("left", left) for left, _ in pairs} | {("right", right) for _, right in pairs})
@@ -129,9 +139,13 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, generato
     for left, right, weight in links:
         weights[nodes.index(("left", left)), nodes.index(("right", right))] = weight
     weights += weights.T
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    exact = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
 
-    ranks = graphs.bipartite_page_rank(frame(spark, "a bigint, b bigint, w double", links), max_broadcast_rows=max_broadcast_rows)
+    ranks = graphs.bipartite_page_rank(
+        frame(spark, "a bigint, b bigint, w double", links), max_broadcast_rows=max_broadcast_rows
+    )
     found = sorted(tuples(ranks, "side", "node", "degree", "score"))
     assert [row[:3] for row in found] == [(*node, degree) for node, degree in zip(nodes, (weights > 0).sum(axis=0))]
     assert [row[3] for row in found] == pytest.approx(exact, rel=0.005)
@@ -147,6 +161,10 @@ def test_all_near_pairs_are_found_however_crowded_the_buckets(spark, generator,
 
     seeds = ["A", "ABAB", "AAAAAAA", "COMERCIALALFASAC", "COMERCIALBETASAC", "CONSORCIO" + "ABCDEFGHIJK" * 3]
     texts = sorted({misspelt(seed) for seed in seeds for _ in range(45)} - {""})
-    distances = ((one, other, edit_distance(one, other)) for one, other in itertools.combinations(texts, 2) if abs(len(one) - len(other)) < 3)
+    distances = (
+        (one, other, edit_distance(one, other))
+        for one, other in itertools.combinations(texts, 2)
+        if abs(len(one) - len(other)) < 3
+    )
     found = near_pairs(frame(spark, "text string", zip(texts)), max_bucket_size)
     assert_same_rows(tuples(found), [pair for pair in distances if pair[2] <= 2])

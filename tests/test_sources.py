@@ -6,13 +6,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from spendlens import schema
 from spendlens.config import MISSING_VALUE_MARKS
 from spendlens.plans import ingestion
-from spendlens.sources import landing
+from spendlens.sources import archive, landing
 from spendlens.sources.csv_files import csv_pages
 from spendlens.sources.exports import decode_files, export_records, validate_files
 from spendlens.sources.tables import Table, TableSet
@@ -36,6 +35,7 @@ from tests.support import (
     tuples,
     workbook,
     workbook_export,
+    write_data_folder,
 )
 
 RECORD_COLUMNS = ("_source_file", "line_no", *schema.SOURCE_COLUMNS)
@@ -55,7 +55,9 @@ def test_the_same_records_in_every_encoding_and_format(spark):
 
 def test_headers_are_matched_by_name(spark):
     body = 'Moneda," Sub Total\t",order_id,Orden Electrónica,nro\nPEN,"1,5",first,second,9,surplus\n\r\nPEN\n'
-    found = records_of(spark, {"a.csv": (PREAMBLE + body).encode()}, "line_no", "order_id", "subtotal_pen", "row_number")
+    found = records_of(
+        spark, {"a.csv": (PREAMBLE + body).encode()}, "line_no", "order_id", "subtotal_pen", "row_number"
+    )
     assert found == [(1, "first", "1,5", None), (2, None, None, None)]
 
 
@@ -129,7 +131,9 @@ def test_workbook_cells_become_export_text(spark):
 
 def test_omitted_cells_shift_nothing_and_the_1904_calendar_is_honoured(spark):
     header = text_row(6, ["Nro", *["other"] * 26, "Fecha Publicación"])
-    content = workbook(header + '<row r="9"><c r="AB9" s="1"><v>1</v></c></row>', properties='<workbookPr date1904="1"/>')
+    content = workbook(
+        header + '<row r="9"><c r="AB9" s="1"><v>1</v></c></row>', properties='<workbookPr date1904="1"/>'
+    )
     assert records_of(spark, {"a.xlsx": content}, "row_number", "published_date") == [(None, "02/01/1904 00:00:00")]
 
 
@@ -169,20 +173,23 @@ def test_the_newest_export_is_never_a_snapshot_and_ties_go_to_the_first_name(spa
     files = archive_of(spark, dict.fromkeys(["old.csv", "b.csv", "a.xlsx", "snapshot_1.csv", "c.CSV", "d.txt"], b""))
     tied = files.withColumn("modified_at", F.when(F.col("file_name") == "b.csv", at(2)).otherwise(F.col("modified_at")))
     assert tuples(landing.newest_export(tied), "file_name") == [("a.xlsx",)]
-    assert landing.newest_export(files.where("file_name = 'd.txt'")).isEmpty()
+    with pytest.raises(landing.NoReadableExport):
+        landing.newest_export(files.where("file_name = 'd.txt'"))
 
 
-def test_an_unpacked_archive_reads_back_with_its_names_and_times(spark, tmp_path):
-    files = archive_of(spark, {"a b+ñ%20[1].csv": b"one", "c.gz": b"two", "empty.csv": b""})
-    landing.unpack_archive(files, str(tmp_path))
-    landed = landing.open_landing(spark, str(tmp_path))
-    assert_same_rows(tuples(landed, *files.columns), tuples(files)[:2])
-    assert tuples(landing.empty_file_names(landed)) == [("empty.csv",)]
+def test_an_unpacked_archive_reads_back_with_its_names_times_and_empty_files(spark, tmp_path):
+    files = archive_of(spark, {"a b+ñ%20[1].csv": b"one", "c.gz": b"two", "empty +ñ%20.csv": b""})
+    assert archive.can_restore(files, str(tmp_path))
+    archive.unpack(files, str(tmp_path))
+    assert_same_rows(tuples(landing.open_landing(spark, str(tmp_path)), *files.columns), tuples(files))
 
 
-def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
-    with pytest.raises(PythonException, match="cannot be the name"):
-        landing.unpack_archive(archive_of(spark, {"../a.csv": b"x"}), str(tmp_path / "landing"))
+def test_a_file_that_no_folder_can_hold_is_not_unpacked_but_still_read(spark, tmp_path):
+    files = {"../a.csv": csv_export([record("A")]), "_b.csv": csv_export([record("B")])}
+    with pytest.raises(Exception, match="cannot be the name"):
+        archive.unpack(archive_of(spark, files), str(tmp_path / "landing"))
+    records = ingestion.read_csv_exports(spark, write_data_folder(tmp_path, export_files=archive_rows(files)))
+    assert sorted(tuples(records, "_source_file", "order_id")) == [("../a.csv", "A"), ("_b.csv", "B")]
 
 
 @pytest.mark.parametrize(
@@ -195,13 +202,19 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
 )
 def test_sample_exports_match_a_plain_reader(spark, data_root, query, suffixes):
     files = table_rows(f"{data_root}/sf0.01", "export_files")
-    files = [file for file in files if brute_force.is_export(file["file_name"]) and file["file_name"].lower().endswith(suffixes)]
+    files = [
+        file
+        for file in files
+        if brute_force.is_export(file["file_name"]) and file["file_name"].lower().endswith(suffixes)
+    ]
     assert_same_rows(tuples(query(spark, f"{data_root}/sf0.01"), *RECORD_COLUMNS), brute_force.extracted_rows(files))
 
 
 def test_the_latest_sample_export_matches_a_plain_reader(spark, data_root):
     files = table_rows(f"{data_root}/sf0.01", "export_files")
-    candidates = [file for file in files if brute_force.is_export(file["file_name"]) and file["file_name"][-3:].islower()]
+    candidates = [
+        file for file in files if brute_force.is_export(file["file_name"]) and file["file_name"][-3:].islower()
+    ]
     newest = min(candidates, key=lambda file: (-file["modified_at"].timestamp(), file["file_name"]))
     lines = ingestion.extract_latest_export(spark, f"{data_root}/sf0.01")
     assert_same_rows(tuples(lines, *RECORD_COLUMNS), brute_force.extracted_rows([newest]))
@@ -220,13 +233,21 @@ def test_the_sample_file_report_matches_a_plain_reader(spark, data_root):
 
 def test_sample_snapshots_keep_their_amounts(spark, data_root):
     expected = [
-        (file["file_name"], line_no, item["order_id"], brute_force.local_time(item["published_date"]), item["subtotal_pen"] and Decimal(item["subtotal_pen"]))
+        (
+            file["file_name"],
+            line_no,
+            item["order_id"],
+            brute_force.local_time(item["published_date"]),
+            item["subtotal_pen"] and Decimal(item["subtotal_pen"]),
+        )
         for file in table_rows(f"{data_root}/sf0.01", "export_files")
         if file["file_name"].startswith("snapshot_")
         for line_no, item in enumerate(brute_force.file_records(file["file_name"], file["content"]), 1)
     ]
     replayed = ingestion.replay_snapshots(spark, f"{data_root}/sf0.01")
-    assert_same_rows(tuples(replayed, "_source_file", "line_no", "order_id", "published_date", "subtotal_pen"), expected)
+    assert_same_rows(
+        tuples(replayed, "_source_file", "line_no", "order_id", "published_date", "subtotal_pen"), expected
+    )
 
 
 def test_snapshots_are_replayed_alone_and_survive_being_saved_again(spark, workspace):
@@ -248,7 +269,25 @@ def test_snapshots_are_replayed_alone_and_survive_being_saved_again(spark, works
 
 
 def test_a_csv_stage_returns_every_value_intact(spark, tmp_path, configure):
-    texts = [" padded\t", 'a,"b"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", " ", "NULL", "null", "#1", "007", "ñ😀", "\0"]
+    texts = [
+        " padded\t",
+        'a,"b"',
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "\n",
+        " ",
+        "NULL",
+        "null",
+        "#1",
+        "007",
+        "ñ😀",
+        "\0",
+    ]
     extremes = {
         "published_date": datetime(2024, 3, 10, 2, 30, 0, 123456),
         "accepted_date": datetime(1, 1, 1),

@@ -73,7 +73,9 @@ def test_a_late_older_version_never_replaces_a_newer_one(spark, tmp_path, delive
     def tracker():
         return OrderStateTracker(spark, str(tmp_path / "job"))
 
-    deliver(tracker, schema.STAGED_ORDERS, [order("A", order_status=None, _extracted_at=at(9)), order("B"), order(None)])
+    deliver(
+        tracker, schema.STAGED_ORDERS, [order("A", order_status=None, _extracted_at=at(9)), order("B"), order(None)]
+    )
     states = deliver(tracker, schema.STAGED_ORDERS, [order("A", order_status="ANULADO", _extracted_at=at(2))])
     expected = [("A", 2, at(2), at(9), None, 100, True), ("B", 1, at(20), at(20), "FORMALIZADO", 100, False)]
     assert_same_rows(tuples(states), expected)
@@ -87,7 +89,9 @@ def test_the_flag_monitor_counts_late_lines_and_none_twice(spark, tmp_path, deli
 
     deliver(monitor, schema.EXPORT_LINES, [record("A", _extracted_at=at(0)), record("B", _extracted_at=at(300))])
     days = deliver(monitor, schema.EXPORT_LINES, [record("C", subtotal_pen="0", _extracted_at=at(0, 23))])
-    assert_same_rows(tuples(days, "day", "line_count", "flag_zero_value"), [(date(2024, 1, 1), 2, 1), (date(2024, 10, 27), 1, 0)])
+    assert_same_rows(
+        tuples(days, "day", "line_count", "flag_zero_value"), [(date(2024, 1, 1), 2, 1), (date(2024, 10, 27), 1, 0)]
+    )
 
 
 def test_each_landed_export_is_loaded_and_audited_once(workspace, tmp_path):
@@ -104,7 +108,11 @@ def test_each_landed_export_is_loaded_and_audited_once(workspace, tmp_path):
     watch()
 
     warehouse = workspace.warehouse
-    assert sorted(tuples(warehouse.read_orders(), "order_id", "_source_file")) == [("A", "z.csv"), ("B", "b.csv"), ("C", "late [1].csv")]
+    assert sorted(tuples(warehouse.read_orders(), "order_id", "_source_file")) == [
+        ("A", "z.csv"),
+        ("B", "b.csv"),
+        ("C", "late [1].csv"),
+    ]
     logged = tuples(warehouse.load_log.read().orderBy("id"), "source_file", "records_loaded", "records_skipped")
     assert logged == [("z.csv", 1, 0), ("b.csv", 1, 1), ("late [1].csv", 1, 1), ("none.csv", 0, 0)]
     assert warehouse.quality_flags.read().count() == 4
@@ -113,7 +121,7 @@ def test_each_landed_export_is_loaded_and_audited_once(workspace, tmp_path):
 
 
 def test_an_archive_is_streamed_by_rows_where_files_cannot_keep_their_times(spark, workspace, monkeypatch):
-    monkeypatch.setattr(replay, "keeps_file_times", lambda spark, folder: False)
+    monkeypatch.setattr(replay.archive, "can_restore", lambda files, folder: False)
     files, loader = archive_of(spark, {"a.csv": csv_export([record("A")])}), IncrementalLoader(workspace, TODAY)
     replay.replay_archive(files, loader)
     loader.load_files(files, at(400))
