@@ -17,6 +17,9 @@ from spendlens.storage import checkpoint
 # Graphics memory is not a standard label, but computers that differ in it are not interchangeable.
 _COMPARED_LABELS = (*SHEET_LABELS, "VRAM")
 
+# Words for "computer" that makers put before the kind: an EQUIPO DE ESCRITORIO is a desktop like any other.
+_GENERIC_NOUN = r"(?U)\A(?:COMPUTADORA?|EQUIPO|PC)\s+(?:DE\s+)?"
+
 
 def attribute_counts(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per ``label`` and ``value`` of a sheet field, the number of orders that have it."""
@@ -44,7 +47,7 @@ def _configuration(sheet: Column, fields: Column) -> dict[str, Column]:
 
     drives = F.array_sort(F.transform(F.split(field("ALMACENAMIENTO"), r"(?U)\+\s*"), drive))
     return {
-        "kind": words(sheets.product_kind(sheet)),
+        "kind": words(F.regexp_replace(sheets.product_kind(sheet), _GENERIC_NOUN, "")),
         "processor": words(F.regexp_replace(field("PROCESADOR"), r"(?U)\A(\d++)\s*+X", "$1X ")),
         "ram_gb": sheets.gigabytes(field("RAM")),
         "storage": F.nullif(F.array_join(drives, " + "), F.lit("")),

@@ -1,8 +1,8 @@
 """Attributes from product sheets, the free-text descriptions of what was ordered.
 
 A sheet reads ``KIND : LABEL: value LABEL: value ... UNIDAD model SIST. MANEJO RAEE: value``.
-All functions expect upper-case text. The patterns advance a word at a time and never step back,
-so they stay fast on very long sheets and their captures need no trimming.
+All functions expect upper-case text. Values are matched a word at a time, without backtracking, so
+the patterns stay fast on very long sheets and their captures need no trimming.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def _words_of_one_line(until: str) -> str:
 
 def product_kind(sheet: Column) -> Column:
     """The text from the start of the sheet to its first colon."""
-    return capture(sheet, r"(?U)\A\s*+(\S[^\s:]*+(?:[^\S\n]++[^\s:]++)*+)\s*+:")
+    return capture(sheet, r"(?U)\A\s*+(?>(\S[^:\n]*)(?<=\S))\s*+:")
 
 
 def labelled_value(sheet: Column, label: str, labels: Sequence[str] = SHEET_LABELS) -> Column:

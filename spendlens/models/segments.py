@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.config import COMPUTER_CATEGORIES
-from spendlens.functions.literals import constant
-from spendlens.operators.filters import active_orders, having
+from spendlens.operators.filters import active_orders, named_groups
 from spendlens.storage import checkpoint
 
 SHARE_COLUMNS = ("desktop_share", "laptop_share", "all_in_one_share", "workstation_share", "mobile_workstation_share")
@@ -16,21 +15,42 @@ MAX_PASSES = 100
 # The segments count as settled when no more than this fraction of the buyers would still move.
 SETTLED_FRACTION = 0.002
 
+# Shares are added as whole billionths, so that the centres do not depend on the order of addition.
+_SHARE_UNIT = 1e-9
 
-def _nearest(centres: str) -> Column:
-    """The ``segment`` whose centre, in the named array column, is nearest, and its squared ``distance``."""
+_SEGMENTS = range(len(SHARE_COLUMNS))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The ``segment`` whose centre is nearest to a buyer, and the squared ``distance`` to it."""
 
     def candidate(segment: int) -> str:
-        gaps = (f"({name} - {centres}[{segment}][{axis}])" for axis, name in enumerate(SHARE_COLUMNS))
+        gaps = (f"({name} - {position!r}D)" for name, position in zip(SHARE_COLUMNS, centres[segment]))
         return f"struct({' + '.join(f'{gap} * {gap}' for gap in gaps)} AS distance, {segment} AS segment)"
 
-    return F.expr(f"least({', '.join(map(candidate, range(len(SHARE_COLUMNS))))})")
+    return F.expr(f"least({', '.join(map(candidate, _SEGMENTS))})")
 
 
-def _assign(buyers: DataFrame, **centres: list[list[float]]) -> DataFrame:
-    """Add a :func:`_nearest` column for each named set of centres."""
-    points = {name: constant(points, "array<array<double>>") for name, points in centres.items()}
-    return buyers.withColumns(points).withColumns({name: _nearest(name) for name in centres})
+def _settled_centres(buyers: DataFrame) -> list[list[float]]:
+    """Centres whose segments hardly change when each centre moves to the mean of its buyers."""
+    sums = F.array(*(F.sum((F.col(name) / _SHARE_UNIT + 0.5).cast("bigint")) for name in SHARE_COLUMNS))
+    moved = F.count_if(F.col("now.segment") != F.col("before"))
+    statistics = F.count("*").alias("size"), moved.alias("moved"), sums.alias("sums")
+    previous = centres = [[float(axis == segment) for axis in _SEGMENTS] for segment in _SEGMENTS]
+    for number in range(MAX_PASSES):
+        assigned = buyers.withColumns({"now": _nearest(centres), "before": _nearest(previous)["segment"]})
+        # One row per segment.
+        segments = assigned.groupBy("now.segment").agg(*statistics).collect()
+        if number > 0 and sum(row.moved for row in segments) <= SETTLED_FRACTION * sum(row.size for row in segments):
+            break
+        means = {row.segment: [part * _SHARE_UNIT / row.size for part in row.sums] for row in segments}
+        # An empty segment starts again from the buyer that fits its own segment worst.
+        if means and (empty := set(_SEGMENTS) - set(means)):
+            misfit = assigned.orderBy(F.desc("now.distance"), *SHARE_COLUMNS).first()
+            if misfit.now.distance > _SHARE_UNIT:
+                means[min(empty)] = [misfit[name] for name in SHARE_COLUMNS]
+        previous, centres = centres, [means.get(segment, centres[segment]) for segment in _SEGMENTS]
+    return previous
 
 
 def buyer_segments(orders: DataFrame) -> DataFrame:
@@ -38,36 +58,12 @@ def buyer_segments(orders: DataFrame) -> DataFrame:
 
     This is k-means, started from the five pure buyers. The first pass thus groups buyers by their
     largest share, and every later one tightens that grouping. MLlib's DataFrame k-means cannot be
-    given its starting points, so each pass is one aggregation that returns five rows.
+    given its starting points, so each pass is one aggregation.
     """
-    in_category = [F.count_if(F.col("category") == category) for category in COMPUTER_CATEGORIES]
-    buyers = checkpoint(
-        having(active_orders(orders), "entity_ruc")
-        .where(F.col("category").isin(*COMPUTER_CATEGORIES))
-        .groupBy("entity_ruc")
-        .agg(
-            F.count("*").alias("order_count"),
-            *((count / F.count("*")).alias(name) for name, count in zip(SHARE_COLUMNS, in_category)),
-        )
-    )
-    axes = range(len(SHARE_COLUMNS))
-    previous = centres = [[float(axis == segment) for axis in axes] for segment in axes]
-    segment = F.col("current.segment").alias("segment")
-    statistics = [
-        F.count("*").alias("buyers"),
-        F.count_if(F.col("current.segment") != F.col("previous.segment")).alias("moved"),
-        # Decimal sums do not depend on the order of addition, so neither do the segments.
-        F.array(*(F.avg(F.col(name).cast("decimal(16,15)")).cast("double") for name in SHARE_COLUMNS)).alias("mean"),
-        F.max(F.struct("current.distance", F.array(*SHARE_COLUMNS).alias("shares"))).alias("farthest"),
+    shares = [
+        (F.count_if(F.col("category") == category) / F.count("*")).alias(name)
+        for name, category in zip(SHARE_COLUMNS, COMPUTER_CATEGORIES)
     ]
-    for number in range(MAX_PASSES):
-        assigned = _assign(buyers, previous=previous, current=centres).groupBy(segment)
-        segments = {row.segment: row for row in assigned.agg(*statistics).collect()}
-        moved, total = (sum(row[name] for row in segments.values()) for name in ("moved", "buyers"))
-        if number > 0 and moved <= SETTLED_FRACTION * total:
-            break
-        previous, centres = centres, [segments[axis].mean if axis in segments else centres[axis] for axis in axes]
-        # An empty segment starts again from the buyer that fits its own segment worst.
-        if segments and (empty := set(axes) - set(segments)):
-            centres[min(empty)] = max(row.farthest for row in segments.values()).shares
-    return _assign(buyers, current=previous).select(*buyers.columns, segment)
+    computers = active_orders(orders).where(F.col("category").isin(*COMPUTER_CATEGORIES))
+    buyers = checkpoint(named_groups(computers, ["entity_ruc"], F.count("*").alias("order_count"), *shares))
+    return buyers.withColumn("segment", _nearest(_settled_centres(buyers))["segment"])

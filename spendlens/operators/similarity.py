@@ -9,7 +9,9 @@ from spendlens.operators.joins import fan_out, lookup
 from spendlens.storage import checkpoint
 
 MAX_EDITS = 2
-MAX_BUCKET_SIZE = 200
+
+# The most texts that one lookup is compared with. Fuller buckets are matched through deletions.
+MAX_BUCKET_SIZE = 1_000
 
 _PARTS = MAX_EDITS + 1
 
@@ -24,21 +26,28 @@ def near_pairs(texts: DataFrame, max_bucket_size: int = MAX_BUCKET_SIZE) -> Data
     two deletions (Bocek et al., "FastSS", 2007), which costs more per text but pairs only near ones.
     Neither way loses a pair.
     """
-    texts = texts.toDF("text")
-    entries = _bucket_entries(texts)
+    entries = _bucket_entries(texts.toDF("text").withColumn("parity", _letter_parity("text")))
     sizes = entries.where("is_member").groupBy("bucket").agg((F.count("*") > max_bucket_size).alias("is_crowded"))
     entries = checkpoint(lookup(entries, sizes, ["bucket"]))
 
-    roomy = entries.where(~F.col("is_crowded"))
+    roomy = fan_out(entries.where(~F.col("is_crowded")), "bucket")
     pairs = _verified_pairs(roomy.where("is_member"), roomy)
-    crowded = entries.where("is_crowded").select("text")
+    crowded = entries.where("is_crowded").select("text", "parity")
     if not crowded.isEmpty():
-        # Spark's size estimate does not see the rows multiply, and must not lead it to a broadcast.
-        remnants = _deletion_entries(crowded.distinct()).hint("merge")
+        remnants = _deletion_entries(fan_out(crowded, "text").distinct())
         pairs = pairs.union(_verified_pairs(remnants, remnants))
     return pairs.distinct()
 
 
+def _letter_parity(text: str) -> Column:
+    """A bit per character, set if it occurs an odd number of times. An edit flips two bits at most."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character) % 64))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), flip)
+
+
 def _bucket_entries(texts: DataFrame) -> DataFrame:
     """``text, bucket, is_member``: a text's own thirds, and those it may share with a text no longer."""
     # An intact third moves by the edits before it, and those after it make up the rest of the length.
@@ -53,10 +62,11 @@ def _bucket_entries(texts: DataFrame) -> DataFrame:
     length = F.length("text") - shorter_by
     start, end = (F.floor(length * boundary / _PARTS).cast("int") for boundary in (part, part + 1))
     return (
-        texts.select("text", F.inline(F.expr(f"array({', '.join(lookups)})")))
+        texts.select("*", F.inline(F.expr(f"array({', '.join(lookups)})")))
         .where((length >= 0) & (start + shift >= 0))
         .select(
             "text",
+            "parity",
             F.xxhash64(length, part, F.substr("text", start + shift + 1, end - start)).alias("bucket"),
             ((shorter_by == 0) & (shift == 0)).alias("is_member"),
         )
@@ -71,21 +81,23 @@ def _deletion_entries(texts: DataFrame) -> DataFrame:
 
     later, earlier = F.col("later"), F.col("earlier")
     return (
-        fan_out(texts, "text")
-        .withColumn("later", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        texts.withColumn("later", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .withColumn("shortened", without(F.col("text"), later))
         .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
-        .select("text", F.xxhash64(without(F.col("shortened"), earlier)).alias("bucket"))
+        .select("text", "parity", F.xxhash64(without(F.col("shortened"), earlier)).alias("bucket"))
     )
 
 
 def _verified_pairs(members: DataFrame, visitors: DataFrame) -> DataFrame:
     """The pairs that share a bucket and are truly near, possibly more than once each."""
-    one, other = F.col("one"), F.col("other")
+    one, other = F.col("member.text"), F.col("visitor.text")
+    in_order = F.struct(F.length(one), one) < F.struct(F.length(other), other)
+    may_be_near = F.bit_count(F.col("member.parity").bitwiseXOR(F.col("visitor.parity"))) <= 2 * MAX_EDITS
     distance = F.levenshtein(one, other, MAX_EDITS)
+    # Spark's size estimates do not see that entries multiply, and must not lead it to a broadcast.
     return (
-        members.select("bucket", F.col("text").alias("one"))
-        .join(visitors.select("bucket", F.col("text").alias("other")), "bucket")
-        .where((one != other) & (distance > 0))
+        members.alias("member")
+        .join(visitors.hint("merge").alias("visitor"), "bucket")
+        .where(may_be_near & in_order & (distance > 0))
         .select(F.least(one, other).alias("text_a"), F.greatest(one, other).alias("text_b"), distance.alias("distance"))
     )

@@ -8,28 +8,29 @@ expressions. A quote opens a quoted field only at the start of a field; elsewher
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendlens.config import PREAMBLE_LINES
-from spendlens.operators.joins import lookup
+from spendlens.operators.joins import broadcast_if_small, lookup
 from spendlens.sources.landing import MAX_WHOLE_FILE_BYTES, OVERSIZED_PATH, is_snapshot, literal_path, scanned_file_name
 from spendlens.storage import checkpoint
 
 RECORDS_PER_PAGE = 2_000
+MAX_BROADCAST_HEADERS = 50_000
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _OPENING_QUOTE = r'(?<![^,\n])"'
-_RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_QUOTED_TEXT}"?|"|\r(?!\n))++'
-_FIELD = rf'((?:"{_QUOTED_TEXT}"?)?+[^,]*+)(?:,|\z)'
+_RECORD = rf'(?:[^"\r\n]+|{_OPENING_QUOTE}{_QUOTED_TEXT}"?|"|\r(?!\n))++'
+_FIELD = rf'((?:"{_QUOTED_TEXT}"?)?+[^,]*)(?:,|\z)'
 
 # A quoted field is a chain of quoted stretches; where two of them touch, a quote is meant.
 _QUOTED_STRETCH = r'\G"([^"]*+)"?(?=("?))'
 
 # Whether a line ends outside quotes, given that it starts outside them, or inside them.
-_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?>[^,]*)'
 _CLOSED_IF_STARTED_CLOSED = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
-_CLOSED_IF_STARTED_OPEN = rf'\A{_QUOTED_TEXT}"[^,]*+(?:,{_CLOSED_FIELD})*+\z'
+_CLOSED_IF_STARTED_OPEN = rf'\A{_QUOTED_TEXT}"(?>[^,]*)(?:,{_CLOSED_FIELD})*+\z'
 
 # The suffixes of the columns that assume a start outside quotes (0) and inside them (1).
 _CASES = (0, 1)
@@ -43,7 +44,7 @@ def csv_pages(
         oversized = F.col(OVERSIZED_PATH).isNotNull()
         # A part of the listing that the application holds already, with a path per 16 MB at most.
         paths = [literal_path(path) for (path,) in files.where(oversized).select(OVERSIZED_PATH).collect()]
-        more = _split_file_pages(files.sparkSession.read.text(paths, lineSep="\n"), records_per_page) if paths else None
+        more = _split_file_pages(files.sparkSession, paths, records_per_page) if paths else None
     else:
         oversized = F.length("content") > max_whole_bytes
         large = files.where(oversized)
@@ -109,14 +110,14 @@ def _dealt_out_pages(files: DataFrame, records_per_page: int) -> DataFrame:
     return _as_pages(pieces, F.col("header_text"), first_record)
 
 
-def _split_file_pages(text_scan: DataFrame, records_per_page: int) -> DataFrame:
+def _split_file_pages(spark: SparkSession, paths: list[str], records_per_page: int) -> DataFrame:
     """Pages of files that are read as lines, a byte range per task.
 
     Quotes, commas and line feeds are the same bytes in both encodings, so lines are regrouped into
     pages of whole records first and decoded once the encoding of the entire file is known.
     """
     lines = _number_records(
-        text_scan.select(
+        spark.read.text(paths, lineSep="\n").select(
             scanned_file_name(),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -137,6 +138,7 @@ def _split_file_pages(text_scan: DataFrame, records_per_page: int) -> DataFrame:
         _encoding(F.bool_and("is_utf8")).alias("encoding"),
         F.max(F.when(F.col("first_record") == 0, F.col("content"))).alias("header_content"),
     )
+    per_file = broadcast_if_small(per_file, len(paths), MAX_BROADCAST_HEADERS)
     texts = lookup(pieces, per_file, ["file_name"]).withColumn("texts", _records(_decoded(F.col("content"))))
     return _as_pages(texts, F.get(_records(_decoded(F.col("header_content"))), 0), F.col("first_record"))
 
@@ -151,15 +153,13 @@ def _number_records(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_name").orderBy("split")
     line, in_preamble = F.col("line"), F.col("in_preamble")
 
+    leaves_open = {"leaves_open_0": _CLOSED_IF_STARTED_CLOSED, "leaves_open_1": _CLOSED_IF_STARTED_OPEN}
     lines = (
-        lines.withColumn("in_preamble", (F.col("split") == 0) & (F.row_number().over(in_split) <= _preamble_lines()))
-        .withColumns(
-            {
-                "leaves_open_0": ~in_preamble & ~line.rlike(_CLOSED_IF_STARTED_CLOSED),
-                "leaves_open_1": ~in_preamble & ~line.rlike(_CLOSED_IF_STARTED_OPEN),
-                "skippable": in_preamble | line.isin("", "\r"),
-            }
-        )
+        lines.withColumns({name: ~line.rlike(closed) for name, closed in leaves_open.items()})
+        .withColumn("is_empty", line.isin("", "\r"))
+        .withColumn("in_preamble", (F.col("split") == 0) & (F.row_number().over(in_split) <= _preamble_lines()))
+        .withColumns({name: F.col(name) & ~in_preamble for name in leaves_open})
+        .withColumn("skippable", in_preamble | F.col("is_empty"))
         .transform(_follow_quotes, in_split)
     )
     for case in _CASES:
