@@ -186,7 +186,7 @@ def spec_distribution(view: DataFrame, spec: str, limit: int = 10) -> DataFrame:
     return named_groups(view, [spec], _order_count()).orderBy(F.desc("order_count"), spec).limit(limit)
 
 
-def for_display(table: DataFrame, *amounts: str, ascending_by: str | None = None) -> DataFrame:
-    """A table with ``amounts`` as text in soles, optionally sorted upwards as bar charts draw it."""
-    ordered = table.orderBy(ascending_by, *table.columns) if ascending_by else table
-    return ordered.withColumns({name: format_soles(F.col(name)) for name in amounts})
+def bar_chart(ranking: DataFrame, name: str, amount: str) -> DataFrame:
+    """A ranking's top fifteen as a bar chart draws them: from the bottom up, labelled in whole soles."""
+    leaders = ranking.where("in_top_15").orderBy(F.desc("rank"))
+    return leaders.select(name, amount, format_soles(F.col(amount)).alias("label"))

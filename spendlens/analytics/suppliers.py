@@ -9,7 +9,7 @@ from spendlens.functions.dates import seconds_between
 from spendlens.functions.money import mean, percent, total
 from spendlens.functions.text import letters_and_digits
 from spendlens.operators.dedup import first_rows
-from spendlens.operators.filters import active_orders, having, named_groups
+from spendlens.operators.filters import having, named_groups, purchases
 from spendlens.operators.graphs import bipartite_page_rank, connected_components
 from spendlens.operators.joins import lookup
 from spendlens.operators.ordered import exact_quantiles
@@ -19,14 +19,10 @@ from spendlens.storage import checkpoint
 SECONDS_PER_HOUR = 3_600
 
 
-def _sales(orders: DataFrame) -> DataFrame:
-    return active_orders(orders).where(F.col("subtotal_pen") > 0)
-
-
 def market_concentration(orders: DataFrame) -> DataFrame:
     """Per department and year: the leading supplier, the top five's share and the Herfindahl index."""
     market = ["delivery_department", "order_year"]
-    suppliers = named_groups(_sales(orders), [*market, "supplier_name"], total().alias("spend"))
+    suppliers = named_groups(purchases(orders), [*market, "supplier_name"], total().alias("spend"))
     markets = suppliers.groupBy(*market).agg(
         F.count("supplier_name").alias("supplier_count"),
         total("spend").alias("total_spend"),
@@ -91,7 +87,7 @@ def identity_groups(orders: DataFrame) -> DataFrame:
 
 def network_rank(orders: DataFrame) -> DataFrame:
     """The PageRank of every supplier and buyer in the network of spend between them."""
-    ranks = bipartite_page_rank(named_groups(_sales(orders), ["supplier_ruc", "entity_ruc"], total().alias("spend")))
+    ranks = bipartite_page_rank(named_groups(purchases(orders), ["supplier_ruc", "entity_ruc"], total().alias("spend")))
     role = F.when(F.col("side") == "left", "supplier").otherwise("entity")
     return ranks.select(role.alias("role"), F.col("node").alias("ruc"), F.col("degree").alias("partner_count"), "score")
 

@@ -11,7 +11,7 @@ from spendlens.analytics.summaries import load_summary
 from spendlens.config import DEFAULT_RULES, Rules
 from spendlens.jobs.reports import run_reports
 from spendlens.jobs.workspace import Workspace
-from spendlens.sources.tables import read_stage
+from spendlens.sources.stages import read_stage
 from spendlens.warehouse.loading import load_batches, prepare
 
 
@@ -43,7 +43,7 @@ def run_load(
     reports afterwards. ``today`` and ``rules`` serve a stage that lacks the derived columns.
     ``exports`` lists batches to audit even if they have no rows.
     """
-    rows = read_stage(workspace.spark, workspace.transformed.folder if stage is None else stage, made_by="transform")
+    rows = read_stage(workspace.transformed, stage, made_by="transform")
     warehouse = workspace.warehouse
     if reset:
         warehouse.reset()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from spendlens import storage
 from spendlens.session import tune
 from spendlens.sources.snapshots import SnapshotStore
 from spendlens.sources.tables import Table, TableSet
@@ -25,3 +26,9 @@ class Workspace:
         self.column_profile = Table(spark, f"{folder}/quality/column_profile", file_format="csv")
         self.reports = TableSet(spark, f"{folder}/reports")
         self.dashboard = TableSet(spark, f"{folder}/dashboard")
+
+    def require_outside(self, landing_folder: str) -> None:
+        """Refuse a landing folder that holds this workspace, whose outputs would be taken for exports."""
+        own, landing = (storage.qualified(self.spark, path).rstrip("/") + "/" for path in (self.folder, landing_folder))
+        if own.startswith(landing):
+            raise ValueError(f"The workspace {self.folder} must lie outside the landing folder {landing_folder}")

@@ -55,6 +55,11 @@ def active_orders(orders: DataFrame) -> DataFrame:
     return orders.where(is_active())
 
 
+def purchases(orders: DataFrame) -> DataFrame:
+    """The active orders with a positive value, for measures that a negative one would distort."""
+    return active_orders(orders).where(F.col("subtotal_pen") > 0)
+
+
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all ``columns``. Unlike ``dropna``, this reaches the Parquet scan."""
     condition = F.lit(True)

@@ -76,6 +76,11 @@ def supplier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.supplier_ranking(_view(spark, data_dir))
 
 
+def top_supplier_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the top fifteen suppliers, smallest first, labelled in whole soles."""
+    return dashboard.bar_chart(supplier_ranking(spark, data_dir), "supplier_name", "total_value")
+
+
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of all spend the five largest suppliers take."""
     return dashboard.supplier_concentration(_view(spark, data_dir))

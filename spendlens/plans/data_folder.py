@@ -10,7 +10,8 @@ from spendlens import schema
 from spendlens.jobs.workspace import Workspace
 from spendlens.operators.enrichment import enrich
 from spendlens.session import tune
-from spendlens.sources.tables import Table, spread
+from spendlens.sources.stages import spread
+from spendlens.sources.tables import Table
 from spendlens.storage import scratch_folder
 
 # The day that queries take for today unless given another, so that their results are reproducible.

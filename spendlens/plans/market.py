@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.analytics import prices, products, suppliers, trends
+from spendlens.analytics import buyers, prices, products, suppliers, trends
 from spendlens.plans.data_folder import read_orders
 
 
@@ -71,3 +71,13 @@ def trading_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of supplier names that are probably spellings of one firm."""
     return suppliers.similar_names(read_orders(spark, data_dir))
+
+
+def supplier_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each buyer's spend goes to its main supplier."""
+    return buyers.supplier_dependence(read_orders(spark, data_dir))
+
+
+def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a buyer's small orders with one supplier add up to a medium one or more."""
+    return buyers.split_purchases(read_orders(spark, data_dir))

@@ -49,7 +49,8 @@ SPEC_COLUMNS = (
 )
 DERIVED_COLUMNS = (*CALENDAR_COLUMNS, "value_tier", "is_cancelled", *FLAG_COLUMNS, "product_category", *SPEC_COLUMNS)
 
-_TYPES = {
+# The type of every cleaned column that is not text.
+COLUMN_TYPES = {
     **dict.fromkeys(DATE_COLUMNS, T.TimestampNTZType()),
     **dict.fromkeys((*WHOLE_NUMBER_COLUMNS, "line_id", "line_no", "staged_id"), T.LongType()),
     **dict.fromkeys(AMOUNT_COLUMNS, AMOUNT),
@@ -65,7 +66,7 @@ def _struct(**types: T.DataType) -> T.StructType:
 
 
 def _order_struct(*names: str, as_text: Iterable[str] = ()) -> T.StructType:
-    types = {**_TYPES, **dict.fromkeys(as_text, T.StringType())}
+    types = {**COLUMN_TYPES, **dict.fromkeys(as_text, T.StringType())}
     return _struct(**{name: types.get(name, T.StringType()) for name in names})
 
 

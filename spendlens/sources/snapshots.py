@@ -30,7 +30,7 @@ class SnapshotStore:
     def save(self, lines: DataFrame, run_time: datetime) -> str:
         """Keep extracted lines under a name made of the UTC run time, and return that name."""
         name = f"{SNAPSHOT_PREFIX}{run_time.astimezone(timezone.utc):%Y%m%d_%H%M%S_%f}"
-        self.table.add_partition(parse_numbers(parse_dates(lines)), snapshot=name)
+        self.table.append_partition(parse_numbers(parse_dates(lines)), snapshot=name)
         return name
 
     def import_files(self, files: DataFrame, run_time: datetime) -> None:

@@ -1,35 +1,32 @@
-"""Tables as folders of Parquet or CSV files that can be replaced safely.
+"""Tables as folders of Parquet or CSV files that are safe to replace and to append to.
 
 Overwriting a folder in place loses the old rows if the write fails, and breaks queries that are
 reading it. A replacement is therefore written to the next numbered subfolder (``v000001``,
 ``v000002``, ...) and marked when complete; readers take the highest marked one. Earlier versions are
 never deleted here. :meth:`Table.superseded` names them for whoever manages retention.
+
+Within a version, each write has a folder of its own. In a common folder, Hadoop's committer would
+publish what a crashed application left behind together with the next append, doubling those rows.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlens import storage
 from spendlens.operators.cleaning import conform
 from spendlens.session import run_together
 
-_CLAIMED, _COMPLETE = "_CLAIMED", "_COMPLETE"
-
-_TRIVIAL_BYTES = 512 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_LARGEST_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 # With these, every value survives a round trip except empty text, which comes back as null.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -45,29 +42,36 @@ _CSV_OPTIONS = {
     # One task reads each multi-line CSV file, so the files are kept small.
     "maxRecordsPerFile": 200_000,
 }
-_FORMAT_OPTIONS = {"parquet": {}, "csv": _CSV_OPTIONS}
+_FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+
+_CLAIMED, _COMPLETE = "_CLAIMED", "_COMPLETE"
+_WRITE_ID = "write_id"
 
 
 def _versions(spark: SparkSession, folder: str) -> list[str]:
-    return sorted(name for name in storage.child_names(spark, folder) if re.fullmatch(r"v\d{6}", name))
+    """The paths of all versions in ``folder``, complete or not, oldest first."""
+    return sorted(f"{folder}/{name}" for name in storage.child_names(spark, folder) if re.fullmatch(r"v\d{6}", name))
 
 
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """The path of the newest complete version in ``folder``."""
-    paths = (f"{folder}/{name}" for name in reversed(_versions(spark, folder)))
-    return next((path for path in paths if storage.exists(spark, f"{path}/{_COMPLETE}")), None)
+def _current_version(spark: SparkSession, folder: str) -> str | None:
+    newest_first = reversed(_versions(spark, folder))
+    return next((path for path in newest_first if storage.exists(spark, f"{path}/{_COMPLETE}")), None)
 
 
 @contextmanager
-def next_version(spark: SparkSession, folder: str) -> Iterator[str]:
+def _next_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """A new version's path. It becomes the current one if the block ends without an error."""
-    number = max((int(name[1:]) for name in _versions(spark, folder)), default=0) + 1
+    number = max((int(path.rpartition("/v")[2]) for path in _versions(spark, folder)), default=0) + 1
     path = f"{folder}/v{number:06d}"
     storage.create_marker(spark, f"{path}/{_CLAIMED}")
     yield path
     storage.create_marker(spark, f"{path}/{_COMPLETE}")
 
 
+def _write_folder(version: str) -> str:
+    return f"{version}/{_WRITE_ID}={uuid.uuid4()}"
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with one writer at a time and any number of readers.
@@ -83,11 +87,11 @@ class Table:
     sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return current_version(self.spark, self.folder) is not None
+        return _current_version(self.spark, self.folder) is not None
 
     def location(self) -> str:
-        """The folder of the table's current files, which any Parquet or CSV reader can open."""
-        path = current_version(self.spark, self.folder)
+        """The folder of the table's current files, which any reader of partitioned data can open."""
+        path = _current_version(self.spark, self.folder)
         if path is None:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
         return path
@@ -95,7 +99,7 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which no new reader will open."""
         current = self.location()
-        return [path for name in _versions(self.spark, self.folder) if (path := f"{self.folder}/{name}") < current]
+        return [path for path in _versions(self.spark, self.folder) if path < current]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -108,38 +112,42 @@ class Table:
 
     def clear(self) -> None:
         """Start the table again, empty."""
-        with next_version(self.spark, self.folder):
+        with _next_version(self.spark, self.folder):
             pass
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, creating the table if need be."""
         self.create()
         self._write(rows, self.location())
 
-    def add_partition(self, rows: DataFrame, **values: str) -> None:
-        """Write ``rows``, without a shuffle, as the new partition with the given plain values."""
+    def append_partition(self, rows: DataFrame, **values: str) -> None:
+        """Add ``rows``, without a shuffle, to the one partition with the given plain values."""
         self.create()
-        path = "/".join([self.location(), *(f"{name}={values[name]}" for name in self.partition_by)])
-        rows = conform(rows, self.schema or rows.schema).drop(*self.partition_by)
-        rows.write.options(**_FORMAT_OPTIONS[self.file_format]).save(path, self.file_format)
+        path = "/".join([_write_folder(self.location()), *(f"{name}={values[name]}" for name in self.partition_by)])
+        self._writer(self._fitted(rows).drop(*self.partition_by)).save(path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and read them back. They may be computed from the table."""
-        with next_version(self.spark, self.folder) as path:
-            self._write(rows, path)
-        return self._read(path, self.schema or rows.schema)
+        with _next_version(self.spark, self.folder) as version:
+            self._write(rows, version)
+        return self._read(version, self.schema or rows.schema)
 
-    def _read(self, path: str, schema: StructType | None) -> DataFrame:
-        rows = self.spark.read.load(path, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
-        return rows.select(*schema.names) if schema and self.partition_by else rows
+    def _read(self, version: str, schema: StructType | None) -> DataFrame:
+        rows = self.spark.read.load(version, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
+        return rows.select(*schema.names) if schema and self.partition_by else rows.drop(_WRITE_ID)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        if self.schema:
-            rows = conform(rows, self.schema)
+    def _write(self, rows: DataFrame, version: str) -> None:
+        rows = self._fitted(rows)
         if self.partition_by:
             # Unlike repartition, rebalance shares a large partition value among many tasks.
             rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format]).partitionBy(*self.partition_by)
-        writer.save(path, self.file_format, mode="append")
+        self._writer(rows).partitionBy(*self.partition_by).save(_write_folder(version))
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema) if self.schema else rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
 
 
 @dataclass(frozen=True)
@@ -155,36 +163,11 @@ class TableSet:
     def replace(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write the tables side by side, and read them back."""
 
-        def save(name: str) -> DataFrame:
-            rows = builders[name]()
-            rows.write.parquet(f"{path}/{name}")
-            return self.spark.read.schema(rows.schema).parquet(f"{path}/{name}")
-
-        with next_version(self.spark, self.folder) as path:
-            return dict(zip(builders, run_together(self.spark, *(partial(save, name) for name in builders))))
-
+        def save(path: str, build: Callable[[], DataFrame]) -> DataFrame:
+            rows = build()
+            rows.write.parquet(path)
+            return self.spark.read.schema(rows.schema).parquet(path)
 
-def read_stage(spark: SparkSession, stage: DataFrame | str, made_by: str) -> DataFrame:
-    """A job's input: a DataFrame, the folder of a :class:`Table`, or any Parquet file or folder."""
-    if isinstance(stage, DataFrame):
-        return stage
-    path = current_version(spark, stage) if _versions(spark, stage) else stage
-    if path is None or not storage.exists(spark, path):
-        raise FileNotFoundError(f"There is no stage at {stage}; run the {made_by} job first")
-    return spark.read.parquet(path)
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a small table among all cores, by its unique ``key``, if its scan would leave most idle.
-
-    A Parquet row group is read by one task, so that pays before costly parsing. A table large enough
-    to have a row group per core is returned as it is, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if not _TRIVIAL_BYTES < size < cores * _LARGEST_ROW_GROUP_BYTES:
-        return scan
-    busy_cores = size / _SMALLEST_SPLIT_BYTES
-    if busy_cores > cores / 2:
-        busy_cores = scan.select(F.spark_partition_id()).distinct().count()
-    return scan if busy_cores > cores / 2 else scan.repartition(cores, key)
+        with _next_version(self.spark, self.folder) as version:
+            writes = [partial(save, f"{version}/{name}", build) for name, build in builders.items()]
+            return dict(zip(builders, run_together(self.spark, *writes)))

@@ -51,6 +51,11 @@ class Warehouse:
             raise FileNotFoundError(f"There is no order table at {self.orders.folder}; run the load job first")
         return self.orders.read()
 
+    def register_views(self) -> None:
+        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+
     def rebuild_orders(self, orders: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Replace the order table by ``orders`` with freshly derived columns, and read it back.
 

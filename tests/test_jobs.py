@@ -171,6 +171,8 @@ def test_extract_fails_clearly_without_an_export(workspace, tmp_path):
         run_all(workspace, f"{landing}/gone.csv", today=TODAY)
     with pytest.raises(ValueError, match="not an export"):
         run_extract(workspace, f"{landing}/notes.txt")
+    with pytest.raises(ValueError, match="outside the landing folder"):
+        run_extract(workspace, str(tmp_path))
     with pytest.raises(NoReadableExport):
         run_extract(workspace, landing, latest_only=True)
     assert not workspace.extracted.exists() and not workspace.warehouse.orders.exists()
@@ -197,12 +199,26 @@ def test_transform_skips_rules_without_input_and_writes_the_profile(spark, works
         ("B", "refund", False, None),
     ]
     assert result.counts["unparsed_subtotal_pen"] == 1
-    assert result.profile.count() == 48 and list(Path(workspace.column_profile.location()).glob("*.csv"))
+    assert result.profile.count() == 48 and list(Path(workspace.column_profile.location()).glob("*/*.csv"))
 
     run_load(workspace, today=TODAY)
     assert audit_trail(workspace.warehouse) == [(1, "unknown", 2, 0, "success")]
 
 
+def test_a_csv_stage_from_another_tool_is_typed_by_its_column_names(spark, workspace, tmp_path):
+    stage = tmp_path / "extracted.csv"
+    stage.write_bytes(
+        b"row_number,order_id,part_number,published_date,delivery_quantity,subtotal_pen,_extracted_at\r\n"
+        b"9,A,007,03/04/2024,1.0,1.5,2024-01-02T00:00:00+00:00\r\n"
+        b"10,A,007,03/04/2024,3.0,1234.5,2024-01-02T00:00:00+00:00\r\n"
+    )
+    run_transform(workspace, str(stage), today=TODAY)
+    run_load(workspace, workspace.transformed.folder, today=TODAY)
+    workspace.warehouse.register_views()
+    found = spark.sql("SELECT part_number, order_ym, delivery_quantity, subtotal_pen, _extracted_at FROM stored_orders")
+    assert tuples(found) == [("007", "2024-04", 3, Decimal("1234.5"), at(1))]
+
+
 def test_an_empty_load_is_a_success_and_a_reset_happens_only_on_request(spark, workspace):
     run_load(workspace, staged_of(spark, [order("A")]), today=TODAY, reset=True)
     run_load(workspace, staged_of(spark, []), today=TODAY)

@@ -15,7 +15,7 @@ from spendlens.operators.joins import lookup
 from spendlens.plans import dashboard as dashboard_queries
 from spendlens.plans import ingestion, market, quality, reports
 from spendlens.session import TUNING, tune
-from spendlens.sources import tables
+from spendlens.sources import stages, tables
 from tests.support import final_plan, order, orders_of
 
 SMALL_PARTITIONS = {
@@ -48,7 +48,7 @@ def test_a_large_partition_is_written_by_many_tasks(spark, skewed, tmp_path, con
     configure(SMALL_PARTITIONS)
     table = tables.Table(spark, str(tmp_path), partition_by=("hot",))
     table.replace(skewed.withColumn("hot", (F.col("order_id") == 0).cast("int")))
-    assert len(list(Path(table.location()).glob("hot=1/*.parquet"))) > 4
+    assert len(list(Path(table.location()).glob("*/hot=1/*.parquet"))) > 4
 
 
 def test_a_selection_prunes_partitions_rows_and_columns(spark, workspace):
@@ -89,9 +89,9 @@ def test_a_spec_report_parses_each_description_once_and_only_for_that_spec(spark
 
 def test_only_a_table_with_too_few_row_groups_is_spread(spark, data_root, monkeypatch):
     scan = spark.read.parquet(f"{data_root}/sf0.1/stored_orders.parquet")
-    assert tables.spread(scan, "order_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(tables, "_LARGEST_ROW_GROUP_BYTES", 1_000)
-    assert tables.spread(scan, "order_id") is scan
+    assert stages.spread(scan, "order_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(stages, "_LARGEST_ROW_GROUP_BYTES", 1_000)
+    assert stages.spread(scan, "order_id") is scan
 
 
 def test_a_very_long_chain_needs_few_passes(spark, monkeypatch):

@@ -303,7 +303,7 @@ def test_a_csv_stage_returns_every_value_intact(spark, tmp_path, configure):
     table.replace(staged)
     configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
     assert_same_rows(tuples(table.read()), tuples(staged_of(spark, [*items, {}, {}])))
-    assert next(Path(table.location()).glob("*.csv")).read_bytes().startswith(b"staged_id,row_number,")
+    assert next(Path(table.location()).glob("*/*.csv")).read_bytes().startswith(b"staged_id,row_number,")
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
@@ -318,6 +318,16 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     assert [Path(path).name for path in table.superseded()] == ["v000001", "v000002"]
 
 
+def test_an_append_does_not_publish_what_a_crashed_write_left_behind(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(3))
+    # The made-up remains of a task that finished just before its application died.
+    for folder in [Path(table.location()), *Path(table.location()).glob("*=*")]:
+        spark.range(3, 5).write.parquet(str(folder / "_temporary" / "0" / "task_202401010000_0001_m_000000"))
+    table.append(spark.range(3, 5))
+    assert sorted(tuples(table.read())) == [(0,), (1,), (2,), (3,), (4,)]
+
+
 def test_a_table_set_is_replaced_whole_or_not_at_all(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     tables.replace({"a": lambda: spark.range(1), "b": lambda: spark.range(0)})
