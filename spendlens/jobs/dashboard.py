@@ -11,7 +11,22 @@ from pyspark.sql import functions as F
 from spendlens.analytics import dashboard, facets, quality
 from spendlens.jobs.workspace import Workspace
 from spendlens.operators.cleaning import conform
-from spendlens.schema import LOAD_LOG
+from spendlens.schema import DERIVED_COLUMNS, LOAD_LOG
+
+# All that the dashboard reads of an order.
+SHOWN_COLUMNS = (
+    "order_id",
+    "framework_code",
+    "supplier_name",
+    "entity_name",
+    "order_status",
+    "published_date",
+    "product_brand",
+    "delivery_department",
+    "delivery_quantity",
+    "subtotal_pen",
+    *DERIVED_COLUMNS,
+)
 
 
 def dashboard_pages(

@@ -18,6 +18,9 @@ from spendlens.storage import checkpoint
 VOCABULARY_SIZE = 1_000
 RIDGE_PENALTY = 0.002
 
+# Logarithms are rounded to this step, a tenth of a percent. Its multiples add up exactly in any order.
+_LOG_STEP = 2**-10
+
 # The range of a positive decimal(18,4).
 _LOWEST_PRICE, _HIGHEST_PRICE = 1e-4, 1e14
 
@@ -52,9 +55,8 @@ def expected_prices(orders: DataFrame, cutoff: date) -> DataFrame:
     """
     priced = having(orders, "order_id", "published_date").where(F.col("unit_price_pen") > 0)
     is_past = F.col("published_date") < midnight(cutoff)
-    kinds = priced.where(is_past).groupBy(*_INPUTS).agg(
-        F.avg(F.log("unit_price_pen")).alias("label"), F.count("*").alias("orders")
-    )
+    mean_log_price = F.round(F.avg(F.round(F.log("unit_price_pen") / _LOG_STEP))) * _LOG_STEP
+    kinds = priced.where(is_past).groupBy(*_INPUTS).agg(mean_log_price.alias("label"), F.count("*").alias("orders"))
     training = checkpoint(_describe(kinds, cutoff).select(TRAITS, "years", "label", "orders"))
     recent = priced.where(~is_past)
 

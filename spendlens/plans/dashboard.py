@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import storage
 from spendlens.analytics import dashboard, facets
-from spendlens.jobs.dashboard import refresh_dashboard
+from spendlens.jobs.dashboard import SHOWN_COLUMNS, refresh_dashboard
 from spendlens.plans.data_folder import AS_OF, new_workspace, read_orders, read_table, save_result, table_path
 
 
@@ -29,8 +29,10 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, today: date = A
     """Run the dashboard job, and list the 19 tables it saved with their pages and sizes."""
     has_log = storage.exists(spark, table_path(data_dir, "load_log"))
     load_log = read_table(spark, data_dir, "load_log") if has_log else None
-    orders = read_orders(spark, data_dir, today)
-    return refresh_dashboard(new_workspace(spark), _selections(spark, data_dir), orders, load_log)
+    # The folder's orders lack their derived columns. Saving those once spares each table the parsing.
+    with storage.temporary_tables(spark, "dashboard_orders") as save:
+        orders = save(read_orders(spark, data_dir, today, to_parse=True).select(*SHOWN_COLUMNS))
+        return refresh_dashboard(new_workspace(spark), _selections(spark, data_dir), orders, load_log)
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:

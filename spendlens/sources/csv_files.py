@@ -19,6 +19,7 @@ from spendlens.storage import checkpoint
 RECORDS_PER_PAGE = 2_000
 MAX_BROADCAST_HEADERS = 50_000
 
+# A record runs to a line end outside quotes, and a field to a comma outside quotes.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _OPENING_QUOTE = r'(?<![^,\n])"'
 _RECORD = rf'(?:[^"\r\n]+|{_OPENING_QUOTE}{_QUOTED_TEXT}"?|"|\r(?!\n))++'
@@ -125,6 +126,7 @@ def _split_file_pages(spark: SparkSession, paths: list[str], records_per_page: i
             F.col("value").alias("line"),
         )
     )
+    # The header is a page by itself, and no group below has more than a page of records.
     record = F.col("record")
     first_record = F.when(record <= 0, record).otherwise(record - (record - 1) % records_per_page)
     lines_in_order = F.array_sort(F.collect_list(F.when(~F.col("skipped"), F.struct("split", "position", "line"))))
