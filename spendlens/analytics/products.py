@@ -9,7 +9,7 @@ from spendlens.config import DEFAULT_RULES, SHEET_LABELS, Rules
 from spendlens.functions import sheets
 from spendlens.functions.money import ratio
 from spendlens.functions.orders import is_active
-from spendlens.functions.text import capture, remove_accents
+from spendlens.functions.text import capture, remove_accents, upper_case
 from spendlens.operators.filters import having
 from spendlens.operators.joins import lookup
 from spendlens.storage import checkpoint
@@ -26,7 +26,7 @@ def attribute_counts(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return (
         orders.groupBy("product_description")
         .count()
-        .select(F.inline(sheets.sheet_fields(F.upper("product_description"), rules.labels)), "count")
+        .select(F.inline(sheets.sheet_fields(upper_case("product_description"), rules.labels)), "count")
         .groupBy("label", "value")
         .agg(F.sum("count").alias("order_count"))
     )
@@ -72,7 +72,7 @@ def equivalent_products(orders: DataFrame) -> DataFrame:
         having(orders, "product_description")
         .groupBy("product_description", "product_brand")
         .agg(F.count("*").alias("order_count"), F.sum(price).alias("price_sum"), F.count(price).alias("prices"))
-        .withColumn("sheet", remove_accents(F.upper("product_description")))
+        .withColumn("sheet", remove_accents(upper_case("product_description")))
         .withColumn("fields", sheets.sheet_fields(F.col("sheet"), _COMPARED_LABELS))
         .withColumns(configuration)
         .withColumns({"group_id": F.md5(identity), "is_comparable": stated})

@@ -68,8 +68,8 @@ def watch(workspace: Workspace, options: argparse.Namespace) -> None:
 
 
 def rebuild(workspace: Workspace, options: argparse.Namespace) -> None:
-    """Compact the order table and derive its columns anew."""
-    workspace.warehouse.rebuild_orders(workspace.warehouse.read_orders(), options.today)
+    """Compact the warehouse and derive the orders' columns anew."""
+    workspace.warehouse.compact(options.today)
 
 
 def reports(workspace: Workspace, options: argparse.Namespace) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendlens.config import CANCELLATION_MARK, DEFAULT_RULES, Rules
+from spendlens.functions.text import upper_case
 from spendlens.schema import flag_columns
 
 
@@ -28,7 +29,7 @@ def value_tier(subtotal: Column, rules: Rules = DEFAULT_RULES) -> Column:
 
 def is_cancelled(status: Column) -> Column:
     """Whether a status, in any case, marks a cancellation. A missing status does not."""
-    return holds(F.upper(status).contains(CANCELLATION_MARK))
+    return holds(upper_case(status).contains(CANCELLATION_MARK))
 
 
 def has_any_flag(columns: Iterable[str]) -> Column:

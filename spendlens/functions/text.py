@@ -32,9 +32,14 @@ def strip(text: Column) -> Column:
     return F.ltrim(F.when(ends_visibly, text).otherwise(F.rtrim(text, white_space)), white_space)
 
 
+def upper_case(text: Column | str) -> Column:
+    """Upper case by Unicode's own rules. Plain ``upper`` follows the locale of the executor's JVM."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def standard_form(text: Column) -> Column:
     """Trimmed and upper-cased, so that spellings group together."""
-    return F.upper(strip(text))
+    return upper_case(strip(text))
 
 
 def normalize_text(text: Column) -> Column:
@@ -63,4 +68,4 @@ def remove_accents(text: Column) -> Column:
 
 def letters_and_digits(text: Column) -> Column:
     """Only A-Z and 0-9: what is left of a name when case, accents, spacing and punctuation go."""
-    return F.regexp_replace(remove_accents(F.upper(text)), "[^A-Z0-9]", "")
+    return F.regexp_replace(remove_accents(upper_case(text)), "[^A-Z0-9]", "")

@@ -17,6 +17,8 @@ from spendlens.jobs.workspace import Workspace
 
 @dataclass(frozen=True)
 class FullRun:
+    """The results of the three jobs."""
+
     extraction: Extraction
     transformation: Transformation
     load: Load

@@ -24,6 +24,7 @@ class Load:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
     def summary(self) -> DataFrame:
+        """The rows loaded and skipped, and the table's size and active spend."""
         return load_summary(self.batches, self.table)
 
 

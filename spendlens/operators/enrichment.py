@@ -17,6 +17,7 @@ from spendlens.config import DEFAULT_RULES, SPEC_LABELS, Rules
 from spendlens.functions import sheets
 from spendlens.functions.dates import midnight, year_month
 from spendlens.functions.orders import holds, is_cancelled, value_tier
+from spendlens.functions.text import upper_case
 
 
 def add_calendar(orders: DataFrame) -> DataFrame:
@@ -72,9 +73,9 @@ def add_specs(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     values = {name: sheets.labelled_value(sheet, label, rules.labels) for name, label in SPEC_LABELS.items()}
     brand, sku = sheets.brand_and_sku(F.col("spec_processor"), rules.processor_brands)
     # Every dashboard view needs the kind. Cutting it out first spares upper-casing the whole sheet.
-    kind = F.upper(sheets.product_kind(description))
+    kind = upper_case(sheets.product_kind(description))
     return (
-        orders.withColumn("_sheet", F.upper(description))
+        orders.withColumn("_sheet", upper_case(description))
         .withColumns({"product_category": kind, **values, "spec_model": sheets.model_name(sheet)})
         .withColumns({"spec_processor_brand": brand, "spec_processor_sku": sku})
         .drop("_sheet")

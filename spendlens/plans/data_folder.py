@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from spendlens.sources.stages import spread
 from spendlens.sources.tables import Table
 from spendlens.storage import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # The day that queries take for today unless given another, so that their results are reproducible.
 AS_OF = date(2024, 7, 1)
 
@@ -53,9 +56,16 @@ def read_orders(spark: SparkSession, data_dir: str, today: date = AS_OF, to_pars
     return enrich(read_table(spark, data_dir, "stored_orders", to_parse), today)
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for what a query writes. Its path is logged."""
+    folder = scratch_folder(spark, name)
+    log.info("Writing %s to %s", name, folder)
+    return folder
+
+
 def new_workspace(spark: SparkSession) -> Workspace:
     """An empty workspace for one run of a job."""
-    return Workspace(spark, scratch_folder(spark, "workspace"))
+    return Workspace(spark, output_folder(spark, "workspace"))
 
 
 def restored_workspace(spark: SparkSession, data_dir: str, today: date = AS_OF) -> Workspace:
@@ -68,4 +78,4 @@ def restored_workspace(spark: SparkSession, data_dir: str, today: date = AS_OF)
 
 def save_result(rows: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
     """Write ``rows`` as a new table and read them back."""
-    return Table(rows.sparkSession, scratch_folder(rows.sparkSession, name), file_format=file_format).replace(rows)
+    return Table(rows.sparkSession, output_folder(rows.sparkSession, name), file_format=file_format).replace(rows)

@@ -16,6 +16,7 @@ from spendlens.operators.enrichment import add_quality_flags, enrich
 from spendlens.plans.data_folder import (
     AS_OF,
     new_workspace,
+    output_folder,
     read_archive,
     read_orders,
     read_table,
@@ -25,7 +26,6 @@ from spendlens.plans.data_folder import (
 from spendlens.schema import STORED_ORDERS
 from spendlens.session import run_together
 from spendlens.sources.tables import Table
-from spendlens.storage import scratch_folder
 from spendlens.warehouse.audit import batch_flag_counts
 from spendlens.warehouse.loading import insert_if_absent, upsert_latest
 
@@ -89,7 +89,7 @@ def exports_to_warehouse(spark: SparkSession, data_dir: str, today: date = AS_OF
 
 def insert_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after adding the first waiting version of every order that it lacked."""
-    orders = Table(spark, scratch_folder(spark, "stored_orders"), STORED_ORDERS)
+    orders = Table(spark, output_folder(spark, "stored_orders"), STORED_ORDERS)
     orders.replace(_stored(spark, data_dir))
     insert_if_absent(orders, _staged(spark, data_dir))
     return orders.read()
@@ -97,7 +97,7 @@ def insert_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after later versions, such as cancellations, have replaced the stored ones."""
-    orders = Table(spark, scratch_folder(spark, "stored_orders"))
+    orders = Table(spark, output_folder(spark, "stored_orders"))
     return upsert_latest(orders, _staged(spark, data_dir), stored=_stored(spark, data_dir))
 
 

@@ -81,7 +81,10 @@ def open_landing(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOL
 
 
 def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Add the zero-length files, the usual trace of a failed download. Spark lists them but gives no row."""
+    """Add the zero-length files, the usual trace of a failed download. Spark lists them but gives no row.
+
+    This handles names only, from the listing that the application holds in any case to plan the scan.
+    """
     spark = files.sparkSession
     listing = {path.rpartition("/")[2]: path for path in map(unquote, files.inputFiles())}
     listed = spark.createDataFrame(pa.table({"file_name": pa.array(listing, pa.string())}))

@@ -19,22 +19,23 @@ _LARGEST_ROW_GROUP_BYTES = 128 * 1024 * 1024
 def read_stage(own: Table, other: DataFrame | str | None, made_by: str) -> DataFrame:
     """A job's input: the workspace's ``own`` stage, unless an ``other`` is given.
 
-    That may be a DataFrame, the folder of a Parquet :class:`Table`, a Parquet file or folder, or a
-    ``.csv`` file with column names for headers and numbers with a decimal point.
+    That may be a DataFrame or the path of a file, a folder or a :class:`Table`. A path that ends in
+    ``.csv`` holds CSV with column names for headers and a decimal point; any other holds Parquet.
     """
     spark = own.spark
     if isinstance(other, DataFrame):
         return other
     table = own if other is None else Table(spark, other)
-    if table.exists():
-        return table.read()
-    if other is None or not storage.exists(spark, other):
+    is_table = table.exists()
+    if not is_table and (other is None or not storage.exists(spark, other)):
         raise FileNotFoundError(f"There is no stage at {table.folder}; run the {made_by} job first")
-    return _read_csv_stage(spark, other) if other.lower().endswith(".csv") else spark.read.parquet(other)
+    if table.folder.lower().endswith(".csv"):
+        return _read_csv_stage(spark, table.location() if is_table else other)
+    return table.read() if is_table else spark.read.parquet(other)
 
 
 def _read_csv_stage(spark: SparkSession, path: str) -> DataFrame:
-    """A stage that another tool wrote. Its columns get their declared types, whichever of them it has."""
+    """Whichever columns the stage has, each with its declared type."""
 
     def typed(name: str) -> Column:
         value = F.col(name).try_cast(schema.COLUMN_TYPES[name])

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,15 +21,20 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="spendlens-")
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    folder = folder or _own_temporary_folder().name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
+@cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    """A new folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="spendlens-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -93,6 +99,7 @@ def is_empty_folder(spark: SparkSession, path: str) -> bool:
 
 
 def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
     file_system, location = _resolve(spark, path)
     return file_system.getFileStatus(location).getModificationTime()
 

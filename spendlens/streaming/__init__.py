@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files and batches arrive.
 
 None has a watermark: exports repeat orders of any age, so nothing is ever too late. Each resumes
-from its checkpoint, and each sink gives the same table if a micro-batch is delivered twice.
+from its checkpoint, and its results are the same if a micro-batch is delivered twice.
 """

@@ -66,6 +66,7 @@ class MonthlySpendTracker:
             self._publish(_contributions(stored), batch_id=-1)
 
     def start(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of cleaned orders at the interval ``every``, or until it is caught up."""
         return start(first_arrivals(staged), self._add, self.folder, "update", every)
 
     def read(self) -> DataFrame:

@@ -47,6 +47,7 @@ class Warehouse:
             table.clear()
 
     def read_orders(self) -> DataFrame:
+        """The stored orders with all 48 columns."""
         if not self.orders.exists():
             raise FileNotFoundError(f"There is no order table at {self.orders.folder}; run the load job first")
         return self.orders.read()
@@ -57,17 +58,25 @@ class Warehouse:
             table.read().createOrReplaceTempView(name)
 
     def rebuild_orders(self, orders: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        """Replace the order table by ``orders`` with freshly derived columns, and read it back.
-
-        Given the table's own rows, this applies changed rules and compacts the files of many loads.
-        """
+        """Replace the order table by ``orders`` with freshly derived columns, and read it back."""
         return self.orders.replace(enrich(orders, today, rules))
 
-    def restore(self, orders: DataFrame, load_log: DataFrame, quality_flags: DataFrame, today: date) -> None:
+    def compact(self, today: date, rules: Rules = DEFAULT_RULES) -> None:
+        """Rewrite the files of many loads as few, deriving the orders' columns anew."""
+        self.restore(self.read_orders(), self.load_log.read(), self.quality_flags.read(), today, rules)
+
+    def restore(
+        self,
+        orders: DataFrame,
+        load_log: DataFrame,
+        quality_flags: DataFrame,
+        today: date,
+        rules: Rules = DEFAULT_RULES,
+    ) -> None:
         """Fill all three tables from copies kept elsewhere, which stay untouched."""
         run_together(
             self.spark,
-            lambda: self.rebuild_orders(orders, today),
+            lambda: self.rebuild_orders(orders, today, rules),
             lambda: self.load_log.replace(load_log),
             lambda: self.quality_flags.replace(quality_flags),
         )

@@ -33,6 +33,16 @@ def test_free_text_is_trimmed_upper_cased_and_blanks_become_null(spark):
     check(spark, text.normalize_text, cases | dict.fromkeys(["nan", " None ", "  ", "", None]))
 
 
+def test_upper_case_ignores_the_machines_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        check(spark, text.normalize_text, {"piña": "PIÑA"})
+    finally:
+        locales.setDefault(usual)
+
+
 def test_cleaning_twice_equals_cleaning_once(spark):
     values = jumbles([*text.WHITE_SPACE, *"ñÉß\"'", "nan", "none", "x"], 5)
     expected = [brute_force.free_text(value) for value in values]

@@ -14,6 +14,7 @@ from spendlens.plans import ingestion
 from spendlens.sources import archive, landing
 from spendlens.sources.csv_files import csv_pages
 from spendlens.sources.exports import decode_files, export_records, validate_files
+from spendlens.sources.stages import read_stage
 from spendlens.sources.tables import Table, TableSet
 from spendlens.sources.workbooks import workbook_pages
 from tests import brute_force
@@ -297,12 +298,13 @@ def test_a_csv_stage_returns_every_value_intact(spark, tmp_path, configure):
     }
     items = [order(value, _pipeline_version=value, **extremes) for value in texts]
     staged = staged_of(spark, [*items, {}, {"catalog": ""}])
-    table = Table(spark, str(tmp_path), schema.STAGED_ORDERS, "csv")
+    table = Table(spark, str(tmp_path / "staged.csv"), schema.STAGED_ORDERS, "csv")
     configure({"spark.sql.session.timeZone": "America/New_York"})
     table.replace(staged)
     table.replace(staged)
     configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
     assert_same_rows(tuples(table.read()), tuples(staged_of(spark, [*items, {}, {}])))
+    assert_same_rows(tuples(read_stage(table, table.folder, "test"), *staged.columns), tuples(table.read()))
     assert next(Path(table.location()).glob("*/*.csv")).read_bytes().startswith(b"staged_id,row_number,")
 
 

@@ -116,8 +116,8 @@ def test_each_landed_export_is_loaded_and_audited_once(workspace, tmp_path):
     logged = tuples(warehouse.load_log.read().orderBy("id"), "source_file", "records_loaded", "records_skipped")
     assert logged == [("z.csv", 1, 0), ("b.csv", 1, 1), ("late [1].csv", 1, 1), ("none.csv", 0, 0)]
     assert warehouse.quality_flags.read().count() == 4
-    report = IncrementalLoader(workspace).file_report.read()
-    assert set(tuples(report.where("status = 'unreadable'"), "file_name")) == {("cut.xlsx",)}
+    report = IncrementalLoader(workspace).file_report()
+    assert tuples(report.where("status = 'unreadable'"), "file_name") == [("cut.xlsx",)]
 
 
 def test_an_archive_is_streamed_by_rows_where_files_cannot_keep_their_times(spark, workspace, monkeypatch):
