@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from spendlens.config import DEFAULT_RULES, Rules
 from spendlens.functions.money import in_cents, rounded_quotient, sum_or_zero, total
 from spendlens.functions.orders import has_any_flag, is_active
-from spendlens.operators.cleaning import clean, parse_dates, parse_numbers
+from spendlens.operators.cleaning import clean
 from spendlens.operators.dedup import first_rows
 from spendlens.operators.enrichment import add_quality_flags, add_specs
 from spendlens.operators.filters import fate, having
 from spendlens.operators.joins import lookup
 from spendlens.operators.merge import new_orders
-from spendlens.schema import AMOUNT_COLUMNS, BATCH_KEY, DATE_COLUMNS, SPEC_COLUMNS, flag_columns
+from spendlens.schema import AMOUNT_COLUMNS, BATCH_KEY, DATE_COLUMNS, FLAG_INPUTS, SPEC_COLUMNS, flag_columns
 
 # The parsed fields whose losses are worth watching; running numbers are not.
 WATCHED_FIELDS = (*DATE_COLUMNS, *AMOUNT_COLUMNS, "delivery_quantity", "supplier_ruc", "entity_ruc")
@@ -30,7 +30,7 @@ def name_batches(per_batch: DataFrame) -> DataFrame:
 def extract_summary(lines: DataFrame) -> DataFrame:
     """Per batch and uncleaned status, its lines, with the batch's size, parties, dates and spend."""
     batches = (
-        parse_numbers(parse_dates(lines))
+        clean(lines, ["published_date", "subtotal_pen"])
         .groupBy(*BATCH_KEY)
         .agg(
             F.count("*").alias("record_count"),
@@ -52,7 +52,7 @@ def _watched(lines: DataFrame) -> list[str]:
 def _judged(lines: DataFrame, rules: Rules) -> DataFrame:
     """Cleaned lines with their ``fate`` at the row filters and, per field, whether a value was given."""
     given = {f"given_{name}": F.isnotnull(name) for name in _watched(lines)}
-    return clean(lines.withColumns({"fate": fate(lines, rules), **given}))
+    return clean(lines.withColumns({"fate": fate(lines, rules), **given}), WATCHED_FIELDS + FLAG_INPUTS)
 
 
 def line_counts(lines: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.config import DEFAULT_RULES, Rules
 from spendlens.functions.sheets import product_kind
 from spendlens.functions.text import is_blank, letters_and_digits, remove_accents
-from spendlens.operators.cleaning import normalize_free_text
+from spendlens.operators.cleaning import clean
 from spendlens.operators.filters import having
 from spendlens.operators.joins import lookup
 from spendlens.storage import checkpoint
@@ -40,10 +40,10 @@ def propose_categories(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     gets their commonest label. Any other is classified by naive Bayes over all its words. Both work
     on distinct descriptions, so a sheet on millions of lines is read once.
     """
-    unlabelled = normalize_free_text(lines.where(is_blank(F.col("category"))))
+    unlabelled = clean(lines.where(is_blank(F.col("category"))))
     plain = remove_accents(F.col("category"))
     label = F.when(plain.isin(*rules.categories), plain).when(plain.isNotNull(), OTHER)
-    spellings = normalize_free_text(lines.groupBy(_SHEET, "category").count())
+    spellings = clean(lines.groupBy(_SHEET, "category").count())
     votes = checkpoint(spellings.groupBy(_SHEET, label.alias("name")).agg(F.sum("count").alias("lines")))
     votes = having(votes, _SHEET)
     training = having(votes, "name")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import midnight
+from spendlens.functions.money import ratio
 from spendlens.functions.sheets import gigabytes
 from spendlens.models.features import TRAITS, trait_encoder, traits
 from spendlens.operators.filters import having
@@ -18,7 +19,8 @@ from spendlens.storage import checkpoint
 VOCABULARY_SIZE = 1_000
 RIDGE_PENALTY = 0.002
 
-# Logarithms are rounded to this step, a tenth of a percent. Its multiples add up exactly in any order.
+# The solver sees logarithms rounded to this step, whose multiples add up exactly in any order.
+# The mean of what that rounds away is added back to the predictions.
 _LOG_STEP = 2**-10
 
 # The range of a positive decimal(18,4).
@@ -55,9 +57,10 @@ def expected_prices(orders: DataFrame, cutoff: date) -> DataFrame:
     """
     priced = having(orders, "order_id", "published_date").where(F.col("unit_price_pen") > 0)
     is_past = F.col("published_date") < midnight(cutoff)
-    mean_log_price = F.round(F.avg(F.round(F.log("unit_price_pen") / _LOG_STEP))) * _LOG_STEP
-    kinds = priced.where(is_past).groupBy(*_INPUTS).agg(mean_log_price.alias("label"), F.count("*").alias("orders"))
-    training = checkpoint(_describe(kinds, cutoff).select(TRAITS, "years", "label", "orders"))
+    log_price = F.avg(F.log("unit_price_pen").cast("decimal(11,9)")).alias("log_price")
+    kinds = priced.where(is_past).groupBy(*_INPUTS).agg(log_price, F.count("*").alias("orders"))
+    label = (F.round(F.col("log_price") / _LOG_STEP) * _LOG_STEP).alias("label")
+    training = checkpoint(_describe(kinds, cutoff).select(TRAITS, "years", "log_price", label, "orders"))
     recent = priced.where(~is_past)
 
     encoder = trait_encoder(training, "orders", VOCABULARY_SIZE, "encoded")
@@ -67,6 +70,10 @@ def expected_prices(orders: DataFrame, cutoff: date) -> DataFrame:
     regression = LinearRegression(weightCol="orders", solver="normal", regParam=RIDGE_PENALTY)
     model = regression.fit(assembler.transform(encoder.transform(training)))
 
+    remainder = (F.col("log_price") - F.col("label")).cast("decimal(11,9)")
+    [rounded_away] = training.agg(ratio(F.sum(remainder * F.col("orders")), F.sum("orders"))).first()
+
     scored = model.transform(assembler.transform(encoder.transform(_describe(recent, cutoff))))
-    price = F.least(F.greatest(F.round(F.exp("prediction"), 2), F.lit(_LOWEST_PRICE)), F.lit(_HIGHEST_PRICE))
+    price = F.round(F.exp(F.col("prediction") + rounded_away), 2)
+    price = F.least(F.greatest(price, F.lit(_LOWEST_PRICE)), F.lit(_HIGHEST_PRICE))
     return scored.select("order_id", "unit_price_pen", price.alias("predicted_price"))

@@ -1,13 +1,14 @@
 """Turning the text of an export into typed, standardised values.
 
-Exports may be partial, so each step applies to whichever of its columns are present. Columns that
+Exports may be partial, so cleaning applies to whichever columns are present. Columns that
 are typed already, as in a replayed snapshot, pass through.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,30 +21,21 @@ from spendlens.functions.numbers import Notation, parse_amount, parse_whole_numb
 from spendlens.functions.text import normalize_text
 
 
-def _convert(lines: DataFrame, names: Iterable[str], convert: Callable[[Column], Column]) -> DataFrame:
-    types = dict(lines.dtypes)
-    return lines.withColumns({name: convert(F.col(name)) for name in names if types.get(name) == "string"})
-
-
-def parse_dates(lines: DataFrame) -> DataFrame:
-    """Parse the publication and acceptance dates."""
-    return _convert(lines, schema.DATE_COLUMNS, parse_local_time)
-
-
-def parse_numbers(lines: DataFrame, notation: Notation = Notation.DECIMAL_COMMA) -> DataFrame:
-    """Parse the amounts, quantities, running numbers and tax ids."""
-    amounts = _convert(lines, schema.AMOUNT_COLUMNS, lambda text: parse_amount(text, notation))
-    return _convert(amounts, schema.WHOLE_NUMBER_COLUMNS, lambda text: parse_whole_number(text, notation))
-
-
-def normalize_free_text(lines: DataFrame) -> DataFrame:
-    """Standardise names, places and descriptions. Ids and codes stay exactly as exported."""
-    return _convert(lines, schema.FREE_TEXT_COLUMNS, normalize_text)
-
-
-def clean(lines: DataFrame) -> DataFrame:
-    """Parse dates and numbers and standardise free text."""
-    return lines.transform(parse_dates).transform(parse_numbers).transform(normalize_free_text)
+def clean(
+    lines: DataFrame, columns: Iterable[str] = schema.SOURCE_COLUMNS, notation: Notation = Notation.DECIMAL_COMMA
+) -> DataFrame:
+    """Parse the dates and numbers and standardise the free text among ``columns``.
+
+    Ids and codes stay exactly as exported.
+    """
+    cleaners = {
+        **dict.fromkeys(schema.DATE_COLUMNS, parse_local_time),
+        **dict.fromkeys(schema.AMOUNT_COLUMNS, partial(parse_amount, notation=notation)),
+        **dict.fromkeys(schema.WHOLE_NUMBER_COLUMNS, partial(parse_whole_number, notation=notation)),
+        **dict.fromkeys(schema.FREE_TEXT_COLUMNS, normalize_text),
+    }
+    texts = {name for name, data_type in lines.dtypes if data_type == "string"}.intersection(columns)
+    return lines.withColumns({name: cleaner(F.col(name)) for name, cleaner in cleaners.items() if name in texts})
 
 
 def stamp_lineage(lines: DataFrame, run_time: datetime) -> DataFrame:

@@ -1,16 +1,17 @@
 """The 18 derived columns of an order: calendar, size, cancellation, quality flags and specs.
 
-Each step skips a rule whose input column is absent. They are plain projections, so Spark computes
-only the derived columns that a query goes on to use.
+A rule whose input column is absent is skipped. All are plain projections, so Spark computes only the
+derived columns that a query goes on to use.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT_RULES, SPEC_LABELS, Rules
@@ -20,29 +21,25 @@ from spendlens.functions.orders import holds, is_cancelled, value_tier
 from spendlens.functions.text import upper_case
 
 
-def add_calendar(orders: DataFrame) -> DataFrame:
-    """Year, month, quarter and ``yyyy-MM`` of publication; all null for an undated order."""
-    if "published_date" not in orders.columns:
-        return orders
-    published = F.col("published_date")
-    return orders.withColumns(
-        {
-            "order_year": F.year(published),
-            "order_month": F.month(published),
-            "order_quarter": F.quarter(published),
-            "order_ym": year_month(published),
-        }
-    )
+def enrich(orders: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add all derived columns to cleaned orders."""
+    return add_specs(add_order_facts(orders, today, rules), rules)
 
 
-def add_tier_and_cancellation(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``value_tier`` from the subtotal and ``is_cancelled`` from the status."""
-    derived = {}
-    if "subtotal_pen" in orders.columns:
+def add_order_facts(orders: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the derived columns that need no description: calendar, tier, cancellation and flags."""
+    present = orders.columns
+    derived = _calendar(present)
+    if "subtotal_pen" in present:
         derived["value_tier"] = value_tier(F.col("subtotal_pen"), rules)
-    if "order_status" in orders.columns:
+    if "order_status" in present:
         derived["is_cancelled"] = is_cancelled(F.col("order_status"))
-    return orders.withColumns(derived)
+    return orders.withColumns(derived | _quality_flags(present, today))
+
+
+def add_calendar(orders: DataFrame) -> DataFrame:
+    """Year, month, quarter and ``yyyy-MM`` of publication; all null for an undated order."""
+    return orders.withColumns(_calendar(orders.columns))
 
 
 def add_quality_flags(orders: DataFrame, today: date) -> DataFrame:
@@ -51,42 +48,49 @@ def add_quality_flags(orders: DataFrame, today: date) -> DataFrame:
     A date is in the future from just after midnight of ``today``. A party is missing only if it has
     neither a name nor a tax id.
     """
-    present = set(orders.columns)
-    flags = {}
-    if "subtotal_pen" in present:
-        subtotal = F.col("subtotal_pen")
-        flags["flag_zero_value"] = subtotal.isNull() | (subtotal == 0)
-        flags["flag_negative_value"] = holds(subtotal < 0)
-    if "published_date" in present:
-        flags["flag_future_date"] = holds(F.col("published_date") > midnight(today))
-    for party in ("supplier", "entity"):
-        if identifiers := sorted(present & {f"{party}_name", f"{party}_ruc"}):
-            flags[f"flag_missing_{party}"] = reduce(and_, map(F.isnull, identifiers))
-    return orders.withColumns(flags)
+    return orders.withColumns(_quality_flags(orders.columns, today))
 
 
 def add_specs(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Product kind, processor, memory, storage and model from the description, whatever its case."""
     if "product_description" not in orders.columns:
         return orders
-    description, sheet = F.col("product_description"), F.col("_sheet")
+    sheet = upper_case("product_description")
     values = {name: sheets.labelled_value(sheet, label, rules.labels) for name, label in SPEC_LABELS.items()}
     brand, sku = sheets.brand_and_sku(F.col("spec_processor"), rules.processor_brands)
-    # Every dashboard view needs the kind. Cutting it out first spares upper-casing the whole sheet.
-    kind = upper_case(sheets.product_kind(description))
     return (
-        orders.withColumn("_sheet", upper_case(description))
-        .withColumns({"product_category": kind, **values, "spec_model": sheets.model_name(sheet)})
+        add_product_kind(orders)
+        .withColumns({**values, "spec_model": sheets.model_name(sheet)})
         .withColumns({"spec_processor_brand": brand, "spec_processor_sku": sku})
-        .drop("_sheet")
     )
 
 
-def enrich(orders: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add all derived columns to cleaned orders."""
-    return (
-        orders.transform(add_calendar)
-        .transform(add_tier_and_cancellation, rules)
-        .transform(add_quality_flags, today)
-        .transform(add_specs, rules)
-    )
+def add_product_kind(orders: DataFrame) -> DataFrame:
+    """Only ``product_category``, which every dashboard view needs and which opens the description."""
+    return orders.withColumn("product_category", upper_case(sheets.product_kind(F.col("product_description"))))
+
+
+def _calendar(present: Collection[str]) -> dict[str, Column]:
+    if "published_date" not in present:
+        return {}
+    published = F.col("published_date")
+    return {
+        "order_year": F.year(published),
+        "order_month": F.month(published),
+        "order_quarter": F.quarter(published),
+        "order_ym": year_month(published),
+    }
+
+
+def _quality_flags(present: Collection[str], today: date) -> dict[str, Column]:
+    flags = {}
+    if "subtotal_pen" in present:
+        subtotal = F.col("subtotal_pen")
+        flags["flag_zero_value"] = subtotal.isNull() | (subtotal == 0)
+        flags["flag_negative_value"] = holds(subtotal < 0)
+    if "published_date" in present:
+        flags["flag_future_date"] = holds(F.col("published_date") > midnight(today))
+    for party in ("supplier", "entity"):
+        if identifiers := [name for name in (f"{party}_name", f"{party}_ruc") if name in present]:
+            flags[f"flag_missing_{party}"] = reduce(and_, map(F.isnull, identifiers))
+    return flags

@@ -23,24 +23,25 @@ def transform_orders(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's two dates, parsed day first, and the calendar columns of its publication."""
-    dated = enrichment.add_calendar(cleaning.parse_dates(read_lines(spark, data_dir)))
+    dated = enrichment.add_calendar(cleaning.clean(read_lines(spark, data_dir), schema.DATE_COLUMNS))
     return dated.select("line_id", *schema.DATE_COLUMNS, *schema.CALENDAR_COLUMNS)
 
 
 def parse_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's amounts, quantity, running numbers and tax ids as exact numbers."""
-    parsed = cleaning.parse_numbers(read_lines(spark, data_dir))
-    return parsed.select("line_id", *schema.WHOLE_NUMBER_COLUMNS, *schema.AMOUNT_COLUMNS)
+    numbers = read_lines(spark, data_dir).select("line_id", *schema.WHOLE_NUMBER_COLUMNS, *schema.AMOUNT_COLUMNS)
+    return cleaning.clean(numbers)
 
 
 def normalize_order_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's free text, trimmed and upper-cased so that spellings group together."""
-    return cleaning.normalize_free_text(read_lines(spark, data_dir)).select("line_id", *schema.FREE_TEXT_COLUMNS)
+    return cleaning.clean(read_lines(spark, data_dir).select("line_id", *schema.FREE_TEXT_COLUMNS))
 
 
 def flag_order_lines(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Each line's value tier, cancellation mark and five quality flags."""
-    enriched = enrichment.enrich(cleaning.clean(read_lines(spark, data_dir)), today)
+    cleaned = cleaning.clean(read_lines(spark, data_dir), ["order_status", *schema.FLAG_INPUTS])
+    enriched = enrichment.add_order_facts(cleaned, today)
     return enriched.select("line_id", "value_tier", "is_cancelled", *schema.FLAG_COLUMNS)
 
 
@@ -74,4 +75,4 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders with several deliveries, and the spend that keeping only their last line leaves out."""
     lines = filters.computing_lines(read_table(spark, data_dir, "export_lines"))
-    return versions.multi_delivery_totals(cleaning.clean(lines))
+    return versions.multi_delivery_totals(cleaning.clean(lines, schema.TYPED_COLUMNS))

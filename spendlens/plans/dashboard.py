@@ -18,7 +18,7 @@ def _view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _spec_view(spark: SparkSession, data_dir: str) -> DataFrame:
     vacant = facets.vacant_facets(read_orders(spark, data_dir))
-    return read_orders(spark, data_dir, to_parse=True).where(facets.DEFAULT_SELECTION.condition(vacant))
+    return read_orders(spark, data_dir, specs=True).where(facets.DEFAULT_SELECTION.condition(vacant))
 
 
 def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, today: date = A
     load_log = read_table(spark, data_dir, "load_log") if has_log else None
     # The folder's orders lack their derived columns. Saving those once spares each table the parsing.
     with storage.temporary_tables(spark, "dashboard_orders") as save:
-        orders = save(read_orders(spark, data_dir, today, to_parse=True).select(*SHOWN_COLUMNS))
+        orders = save(read_orders(spark, data_dir, today, specs=True).select(*SHOWN_COLUMNS))
         return refresh_dashboard(new_workspace(spark), _selections(spark, data_dir), orders, load_log)
 
 

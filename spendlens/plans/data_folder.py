@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import schema
 from spendlens.jobs.workspace import Workspace
-from spendlens.operators.enrichment import enrich
+from spendlens.operators.enrichment import add_order_facts, add_product_kind, enrich
 from spendlens.session import tune
 from spendlens.sources.stages import spread
 from spendlens.sources.tables import Table
@@ -51,9 +51,10 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_files", to_parse=True)
 
 
-def read_orders(spark: SparkSession, data_dir: str, today: date = AS_OF, to_parse: bool = False) -> DataFrame:
-    """The stored orders with their derived columns. Set ``to_parse`` when the specs will be used."""
-    return enrich(read_table(spark, data_dir, "stored_orders", to_parse), today)
+def read_orders(spark: SparkSession, data_dir: str, today: date = AS_OF, specs: bool = False) -> DataFrame:
+    """The stored orders with their derived columns. Those named ``spec_*`` are added only if asked for."""
+    stored = read_table(spark, data_dir, "stored_orders", to_parse=specs)
+    return enrich(stored, today) if specs else add_product_kind(add_order_facts(stored, today))
 
 
 def output_folder(spark: SparkSession, name: str) -> str:

@@ -12,7 +12,7 @@ from spendlens.analytics import summaries, versions
 from spendlens.functions.money import total
 from spendlens.jobs.full_run import run_all
 from spendlens.jobs.load import run_load
-from spendlens.operators.enrichment import add_quality_flags, enrich
+from spendlens.operators.enrichment import add_order_facts, add_quality_flags
 from spendlens.plans.data_folder import (
     AS_OF,
     new_workspace,
@@ -118,7 +118,7 @@ def batch_quality_audit(spark: SparkSession, data_dir: str, today: date = AS_OF)
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the waiting batches would add and skip, and the table's size and spend afterwards."""
-    return summaries.preview_load(enrich(_staged(spark, data_dir), AS_OF), read_orders(spark, data_dir))
+    return summaries.preview_load(add_order_facts(_staged(spark, data_dir), AS_OF), read_orders(spark, data_dir))
 
 
 def stage_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ def monthly_spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processor_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each processor brand's share of units per computer category, quarter by quarter."""
-    return trends.processor_share_trend(read_orders(spark, data_dir, to_parse=True))
+    return trends.processor_share_trend(read_orders(spark, data_dir, specs=True))
 
 
 def hardware_capacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memory and storage bought per category and year, in gigabytes per computer."""
-    return trends.capacity_trend(read_orders(spark, data_dir, to_parse=True))
+    return trends.capacity_trend(read_orders(spark, data_dir, specs=True))
 
 
 def approx_party_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.analytics import facets, profiles, quality, summaries
-from spendlens.jobs.transform import to_orders
+from spendlens.jobs.transform import DECIDING_COLUMNS, to_orders
 from spendlens.plans.data_folder import AS_OF, read_lines, read_orders, read_table, save_result
-from spendlens.schema import LINEAGE_COLUMNS, SOURCE_COLUMNS
+from spendlens.schema import FLAG_INPUTS, LINEAGE_COLUMNS, SOURCE_COLUMNS
 from spendlens.storage import checkpoint
 
 
@@ -69,7 +69,9 @@ def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_summary(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The count, spend, years, leading departments, sizes and flags of the transformed orders."""
-    return summaries.transform_summary(to_orders(read_table(spark, data_dir, "export_lines"), today))
+    summarised = ("delivery_department", *FLAG_INPUTS)
+    lines = read_table(spark, data_dir, "export_lines").select("line_id", *DECIDING_COLUMNS, *summarised)
+    return summaries.transform_summary(to_orders(lines, today))
 
 
 def parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

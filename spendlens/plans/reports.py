@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.analytics.reports import REPORTS, combine_reports
 from spendlens.jobs.reports import run_reports
-from spendlens.jobs.transform import to_orders
+from spendlens.jobs.transform import DECIDING_COLUMNS, to_orders
+from spendlens.operators.enrichment import enrich
 from spendlens.plans.data_folder import AS_OF, new_workspace, read_orders, read_table
 
 
@@ -37,19 +38,22 @@ def spend_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten computer models that draw the most spend, with their mean unit price."""
-    return REPORTS["top_products_by_spend"](read_orders(spark, data_dir, to_parse=True))
+    return REPORTS["top_products_by_spend"](read_orders(spark, data_dir, specs=True))
 
 
 def processor_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders and spend divide between the processor brands."""
-    return REPORTS["processor_brand_share"](read_orders(spark, data_dir, to_parse=True))
+    return REPORTS["processor_brand_share"](read_orders(spark, data_dir, specs=True))
 
 
 def run_spend_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job, and return the rows of all seven saved reports in one layout."""
-    return combine_reports(run_reports(new_workspace(spark), read_orders(spark, data_dir)))
+    orders = enrich(read_table(spark, data_dir, "stored_orders"), AS_OF)
+    return combine_reports(run_reports(new_workspace(spark), orders))
 
 
 def raw_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report straight from uncleaned lines, to preview it before anything is loaded."""
-    return REPORTS["monthly_spend_trend"](to_orders(read_table(spark, data_dir, "export_lines"), AS_OF))
+    reported = ("order_status", "published_date", "subtotal_pen")
+    lines = read_table(spark, data_dir, "export_lines").select("line_id", *DECIDING_COLUMNS, *reported)
+    return REPORTS["monthly_spend_trend"](to_orders(lines, AS_OF))

@@ -39,6 +39,7 @@ FLAG_COLUMNS = (
     "flag_missing_supplier",
     "flag_missing_entity",
 )
+FLAG_INPUTS = ("supplier_ruc", "supplier_name", "entity_ruc", "entity_name", "published_date", "subtotal_pen")
 SPEC_COLUMNS = (
     "spec_processor",
     "spec_ram",

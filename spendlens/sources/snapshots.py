@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from spendlens.config import SNAPSHOT_PREFIX
 from spendlens.functions.numbers import Notation
-from spendlens.operators.cleaning import parse_dates, parse_numbers, stamp_lineage
-from spendlens.schema import SNAPSHOT_LINES
+from spendlens.operators.cleaning import clean, stamp_lineage
+from spendlens.schema import SNAPSHOT_LINES, TYPED_COLUMNS
 from spendlens.sources.csv_files import csv_pages
 from spendlens.sources.exports import export_records
 from spendlens.sources.landing import has_format, is_snapshot
@@ -30,7 +30,7 @@ class SnapshotStore:
     def save(self, lines: DataFrame, run_time: datetime) -> str:
         """Keep extracted lines under a name made of the UTC run time, and return that name."""
         name = f"{SNAPSHOT_PREFIX}{run_time.astimezone(timezone.utc):%Y%m%d_%H%M%S_%f}"
-        self.table.append_partition(parse_numbers(parse_dates(lines)), snapshot=name)
+        self.table.append_partition(clean(lines, TYPED_COLUMNS), snapshot=name)
         return name
 
     def import_files(self, files: DataFrame, run_time: datetime) -> None:
@@ -41,7 +41,7 @@ class SnapshotStore:
         wanted = files.where(is_snapshot() & has_format("csv"))
         if self.table.exists():
             wanted = wanted.join(self.names(), F.col("file_name") == F.col("snapshot"), "left_anti")
-        lines = parse_numbers(parse_dates(export_records(csv_pages(wanted))), Notation.DECIMAL_POINT)
+        lines = clean(export_records(csv_pages(wanted)), TYPED_COLUMNS, Notation.DECIMAL_POINT)
         self.table.append(stamp_lineage(lines, run_time).withColumn("snapshot", F.col("_source_file")))
 
     def names(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens import schema, storage
 from spendlens.functions.dates import parse_local_time
 from spendlens.functions.numbers import Notation
-from spendlens.operators.cleaning import parse_numbers
+from spendlens.operators.cleaning import clean
 from spendlens.sources.tables import CSV_OPTIONS, Table
 
 _TRIVIAL_BYTES = 512 * 1024
@@ -42,7 +42,8 @@ def _read_csv_stage(spark: SparkSession, path: str) -> DataFrame:
         return F.coalesce(parse_local_time(F.col(name)), value) if name in schema.DATE_COLUMNS else value
 
     options = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
-    lines = parse_numbers(spark.read.options(**options).csv(path), Notation.DECIMAL_POINT)
+    numbers = schema.WHOLE_NUMBER_COLUMNS + schema.AMOUNT_COLUMNS
+    lines = clean(spark.read.options(**options).csv(path), numbers, Notation.DECIMAL_POINT)
     return lines.withColumns({name: typed(name) for name in lines.columns if name in schema.COLUMN_TYPES})
 
 

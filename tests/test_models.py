@@ -35,7 +35,7 @@ def stored(sample):
 
 @pytest.fixture(scope="module")
 def odd_orders(spark, tmp_path_factory):
-    return read_orders(spark, odd_data.write_odd_folder(tmp_path_factory.mktemp("odd")))
+    return read_orders(spark, odd_data.write_odd_folder(tmp_path_factory.mktemp("odd")), specs=True)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
