@@ -9,6 +9,7 @@ from spendlens.functions.money import ratio
 from spendlens.operators.filters import active_orders, having
 from spendlens.operators.joins import lookup
 from spendlens.operators.ordered import exact_quantiles
+from spendlens.schema import AMOUNT
 
 PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -21,17 +22,21 @@ def _priced(orders: DataFrame) -> DataFrame:
 
 
 def estimated_price_range(orders: DataFrame) -> DataFrame:
-    """Per category and year, the exact extremes and estimated quantiles of active orders' unit prices."""
-    quantiles = F.percentile_approx("unit_price_pen", list(PRICE_QUANTILES.values()), round(1 / QUANTILE_RANK_ERROR))
+    """Per category and year, the exact extremes and estimated quantiles of active orders' unit prices.
+
+    Each estimate is a price that was paid, to the fifteen digits that the sketch keeps.
+    """
+    price = F.col("unit_price_pen")
+    lowest, highest = F.min(price), F.max(price)
+    sketch = F.percentile_approx(price.cast("double"), list(PRICE_QUANTILES.values()), round(1 / QUANTILE_RANK_ERROR))
+    quantiles = [
+        F.greatest(F.least(sketch[index].try_cast(AMOUNT), highest), lowest).alias(name)
+        for index, name in enumerate(PRICE_QUANTILES)
+    ]
     return (
         having(_priced(orders), "category", "published_date")
         .groupBy("category", "order_year")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.min("unit_price_pen").alias("min_price"),
-            *(quantiles[index].alias(name) for index, name in enumerate(PRICE_QUANTILES)),
-            F.max("unit_price_pen").alias("max_price"),
-        )
+        .agg(F.count("*").alias("order_count"), lowest.alias("min_price"), *quantiles, highest.alias("max_price"))
     )
 
 

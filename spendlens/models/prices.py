@@ -43,8 +43,8 @@ def _describe(orders: DataFrame, cutoff: date) -> DataFrame:
         "storage": gigabytes(F.col("spec_storage")),
     }
     words = [_words(name, f"spec_{name}") for name in ("processor", "ram", "storage")]
-    # The yearly drift is not carried beyond the cutoff's year, since later dates are usually typos.
-    years = F.least(F.col("order_year") - cutoff.year, F.lit(0))
+    # The yearly drift spans only the decade up to the cutoff, since dates outside it are usually typos.
+    years = F.greatest(F.least(F.col("order_year") - cutoff.year, F.lit(0)), F.lit(-10))
     return orders.withColumns({TRAITS: F.concat(traits(whole_values), *words), "years": years})
 
 

@@ -145,6 +145,7 @@ def test_every_file_gets_a_status(spark):
         "ok.xlsx": good,
         "cut.xlsx": good[:-40],
         "broken_late.xlsx": workbook(text_row(6, ["Nro"]) + text_row(7, ["1"]) + "<row>"),
+        "too_wide.xlsx": workbook('<row r="6"><c r="ZZZZZZZZ6"/></row>'),
         "blank.xlsx": workbook(""),
         "empty.csv": b"",
         "page.csv": b"<html>\n" * 9,
@@ -160,6 +161,7 @@ def test_every_file_gets_a_status(spark):
             ("ok.xlsx", None, "ok", 1, 20, []),
             ("cut.xlsx", None, "unreadable", 0, None, None),
             ("broken_late.xlsx", None, "unreadable", 0, None, None),
+            ("too_wide.xlsx", None, "unreadable", 0, None, None),
             ("blank.xlsx", None, "no_header", 0, None, None),
             ("empty.csv", "utf-8", "no_header", 0, None, None),
             ("page.csv", "utf-8", "no_header", 0, None, None),
