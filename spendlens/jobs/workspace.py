@@ -29,6 +29,5 @@ class Workspace:
 
     def require_outside(self, landing_folder: str) -> None:
         """Refuse a landing folder that holds this workspace, whose outputs would be taken for exports."""
-        own, landing = (storage.qualified(self.spark, path).rstrip("/") + "/" for path in (self.folder, landing_folder))
-        if own.startswith(landing):
+        if storage.is_within(self.spark, self.folder, landing_folder):
             raise ValueError(f"The workspace {self.folder} must lie outside the landing folder {landing_folder}")

@@ -11,14 +11,14 @@ from spendlens import schema
 from spendlens.analytics import versions
 from spendlens.jobs.transform import run_transform
 from spendlens.operators import cleaning, dedup, enrichment, filters
-from spendlens.plans.data_folder import AS_OF, new_workspace, read_lines, read_table
+from spendlens.plans.data_folder import AS_OF, new_workspace, read_lines, read_table, table_path
 
 log = logging.getLogger(__name__)
 
 
 def transform_orders(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Run the transform job: one cleaned, enriched row with 48 columns per order of a computer."""
-    return run_transform(new_workspace(spark), read_lines(spark, data_dir), today=today).orders
+    return run_transform(new_workspace(spark), table_path(data_dir, "export_lines"), today=today).orders
 
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ _NEW_SESSION = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MIN_LISTING_TASKS = 32
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -45,7 +46,8 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those of :data:`TUNING` that the session's owner has left unset."""
     # A stream lists each new file by its path, and by default would start a task for every one.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    listing_tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
     for name, value in (TUNING | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

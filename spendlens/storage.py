@@ -23,10 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    folder = folder or _own_temporary_folder().name
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    return folder or _own_temporary_folder().name
 
 
 @cache
@@ -42,7 +39,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if not in_use or not is_within(spark, in_use, folder):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
@@ -131,3 +131,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI with its scheme."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies somewhere inside it."""
+    inner, outer = (qualified(spark, location).rstrip("/") + "/" for location in (path, folder))
+    return inner.startswith(outer)

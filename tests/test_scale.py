@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,14 @@ def test_a_large_partition_is_written_by_many_tasks(spark, skewed, tmp_path, con
     assert len(list(Path(table.location()).glob("*/hot=1/*.parquet"))) > 4
 
 
+def test_the_files_of_the_order_table_are_sorted_by_department(spark, workspace):
+    departments = ["PUNO", "CUSCO", "TACNA", "LIMA", "ICA"]
+    table = workspace.warehouse.orders
+    table.append(orders_of(spark, [order(name, delivery_department=name) for name in departments]))
+    [file] = Path(table.location()).glob("*/order_year=2024/order_quarter=1/*.parquet")
+    assert pq.ParquetFile(file).read()["delivery_department"].to_pylist() == sorted(departments)
+
+
 def test_a_selection_prunes_partitions_rows_and_columns(spark, workspace):
     items = [order("A"), order("B", published_date=datetime(2023, 5, 1)), order("C", published_date=None)]
     table = workspace.warehouse.orders.replace(orders_of(spark, items))
