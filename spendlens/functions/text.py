@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import unicodedata
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +15,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_BLANK = rf"(?i)\A(?U:\s)*+(?:{'|'.join(BLANK_TEXTS)})(?U:\s)*+\z"
+
 # Every letter whose canonical decomposition starts with an ASCII letter; the last is U+212B.
 _BASE_LETTERS = {
     letter: base
@@ -42,17 +43,14 @@ def standard_form(text: Column) -> Column:
     return upper_case(strip(text))
 
 
-def normalize_text(text: Column) -> Column:
-    """The :func:`standard_form`, or null if the text is blank.
-
-    Filter on :func:`standard_form` or :func:`is_blank` instead: a filter would compute this repeatedly.
-    """
-    return reduce(F.nullif, map(F.lit, BLANK_TEXTS), standard_form(text))
+def is_blank(text: Column) -> Column:
+    """Whether ``text`` is null or, apart from case and padding, says that there is no value."""
+    return text.isNull() | text.rlike(_BLANK)
 
 
-def is_blank(text: Column) -> Column:
-    """Whether :func:`normalize_text` gives null."""
-    return text.isNull() | standard_form(text).isin(*BLANK_TEXTS)
+def normalize_text(text: Column) -> Column:
+    """The :func:`standard_form`, or null if the text is blank."""
+    return F.when(~text.rlike(_BLANK), standard_form(text))
 
 
 def capture(text: Column, pattern: str, group: int = 1) -> Column:

@@ -55,13 +55,15 @@ def add_specs(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Product kind, processor, memory, storage and model from the description, whatever its case."""
     if "product_description" not in orders.columns:
         return orders
-    sheet = upper_case("product_description")
+    sheet = F.col("_sheet")
     values = {name: sheets.labelled_value(sheet, label, rules.labels) for name, label in SPEC_LABELS.items()}
     brand, sku = sheets.brand_and_sku(F.col("spec_processor"), rules.processor_brands)
     return (
         add_product_kind(orders)
+        .withColumn("_sheet", upper_case("product_description"))
         .withColumns({**values, "spec_model": sheets.model_name(sheet)})
         .withColumns({"spec_processor_brand": brand, "spec_processor_sku": sku})
+        .drop("_sheet")
     )
 
 

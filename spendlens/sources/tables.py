@@ -45,7 +45,7 @@ CSV_OPTIONS = {
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 _CLAIMED, _COMPLETE = "_CLAIMED", "_COMPLETE"
-_WRITE_ID = "write_id"
+_WRITE_ID = "spendlens_write"
 
 
 def _versions(spark: SparkSession, folder: str) -> list[str]:

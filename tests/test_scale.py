@@ -13,8 +13,8 @@ from spendlens import storage
 from spendlens.analytics import dashboard, facets
 from spendlens.operators import dedup, graphs
 from spendlens.operators.joins import lookup
+from spendlens.plans import cleaning, ingestion, market, quality, reports
 from spendlens.plans import dashboard as dashboard_queries
-from spendlens.plans import ingestion, market, quality, reports
 from spendlens.session import TUNING, tune
 from spendlens.sources import stages, tables
 from tests.support import final_plan, order, orders_of
@@ -96,6 +96,11 @@ def test_a_spec_report_parses_each_description_once_and_only_for_that_spec(spark
     assert plan.count("(?U)RAM") == 1 and "(?U)PROCESADOR" not in plan
 
 
+def test_a_description_is_upper_cased_once_for_all_its_specs(spark, data_root):
+    plan = final_plan(cleaning.parse_product_specs(spark, f"{data_root}/sf0.001"))
+    assert plan.count("upper(collate(product_description") == 1
+
+
 def test_only_a_table_with_too_few_row_groups_is_spread(spark, data_root, monkeypatch):
     scan = spark.read.parquet(f"{data_root}/sf0.1/stored_orders.parquet")
     assert stages.spread(scan, "order_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
