@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 # Written into the lineage of every extracted row and into the load log.
 PIPELINE_VERSION = "1.0.0"
@@ -127,13 +128,16 @@ SPEC_LABELS = {"spec_processor": "PROCESADOR", "spec_ram": "RAM", "spec_storage"
 class Rules:
     """The business rules a deployment may change.
 
-    ``fallback_tier`` labels subtotals below the first tier, that is, negative ones.
+    ``fallback_tier`` labels subtotals below the first tier, that is, negative ones. ``headers`` may
+    give a column several spellings.
     """
 
+    headers: Mapping[str, str] = field(default_factory=EXPORT_HEADERS.copy)
     tiers: tuple[tuple[str, int], ...] = VALUE_TIERS
     fallback_tier: str = "mega"
     categories: tuple[str, ...] = COMPUTER_CATEGORIES
     labels: tuple[str, ...] = SHEET_LABELS
+    spec_labels: Mapping[str, str] = field(default_factory=SPEC_LABELS.copy)
     processor_brands: tuple[str, ...] = PROCESSOR_BRANDS
 
 

@@ -43,7 +43,7 @@ def run_all(
     The stored orders and the audit counts are those of loading the exports one at a time, in the
     order in which they landed.
     """
-    extraction = run_extract(workspace, source, snapshot=snapshot)
+    extraction = run_extract(workspace, source, snapshot=snapshot, rules=rules)
     transformation = run_transform(workspace, extraction.lines, today=today, rules=rules, per_batch=True)
     load = run_load(workspace, transformation.orders, today=today, reports=reports, exports=extraction.exports)
     return FullRun(extraction, transformation, load)

@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.config import DEFAULT_RULES, SPEC_LABELS, Rules
+from spendlens.config import DEFAULT_RULES, Rules
 from spendlens.functions import sheets
 from spendlens.functions.dates import midnight, year_month
 from spendlens.functions.orders import holds, is_cancelled, value_tier
@@ -56,7 +56,7 @@ def add_specs(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     if "product_description" not in orders.columns:
         return orders
     sheet = F.col("_sheet")
-    values = {name: sheets.labelled_value(sheet, label, rules.labels) for name, label in SPEC_LABELS.items()}
+    values = {name: sheets.labelled_value(sheet, label, rules.labels) for name, label in rules.spec_labels.items()}
     brand, sku = sheets.brand_and_sku(F.col("spec_processor"), rules.processor_brands)
     return (
         add_product_kind(orders)

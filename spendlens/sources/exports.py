@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.config import EXPORT_HEADERS, MISSING_VALUE_MARKS
+from spendlens.config import DEFAULT_RULES, MISSING_VALUE_MARKS, Rules
 from spendlens.functions.literals import constant
 from spendlens.functions.text import strip
 from spendlens.schema import ABSENT_COLUMNS, LANDED_AT, SOURCE_COLUMNS
@@ -42,17 +42,17 @@ def decode_files(files: DataFrame, read_twice: bool = False) -> DataFrame:
     )
 
 
-def _column_for(header: Column) -> Column:
-    """The column that a header fills, or null. Headers may already be column names."""
-    known = {**EXPORT_HEADERS, **{name: name for name in SOURCE_COLUMNS}}
-    return F.try_element_at(constant(known, "map<string,string>"), strip(header))
+def _header_columns(rules: Rules) -> Column:
+    """For each cell of ``header``, the column it fills, or null. Headers may already be column names."""
+    known = constant({**rules.headers, **{name: name for name in SOURCE_COLUMNS}}, "map<string,string>")
+    return F.transform("header", lambda cell: F.try_element_at(known, strip(cell)))
 
 
-def _absent(columns: Column | str) -> Column:
-    return F.array_except(constant(SOURCE_COLUMNS), columns)
+def _absent_columns() -> Column:
+    return F.array_except(constant(SOURCE_COLUMNS), "columns")
 
 
-def export_records(pages: DataFrame) -> DataFrame:
+def export_records(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per data record: ``line_no``, the 27 source columns as uncleaned text, and its file.
 
     Unknown columns are dropped, and of two alike the first counts. Absent columns, missing fields
@@ -61,8 +61,8 @@ def export_records(pages: DataFrame) -> DataFrame:
     positions = F.transform(constant(SOURCE_COLUMNS), lambda name: F.array_position("columns", name).cast("int") - 1)
     has_header = F.array_size(ABSENT_COLUMNS) < len(SOURCE_COLUMNS)
     return (
-        pages.withColumn("columns", F.transform("header", _column_for))
-        .withColumns({"positions": positions, ABSENT_COLUMNS: _absent("columns")})
+        pages.withColumn("columns", _header_columns(rules))
+        .withColumns({"positions": positions, ABSENT_COLUMNS: _absent_columns()})
         # A plain explode makes Spark test for emptiness first, which would decode each file twice.
         .select("*", F.posexplode_outer(F.when(has_header, F.col("records"))).alias("offset", "fields"))
         .where(F.col("offset").isNotNull())
@@ -77,7 +77,7 @@ def export_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def file_report(pages: DataFrame, undecoded: DataFrame) -> DataFrame:
+def file_report(pages: DataFrame, undecoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per file of ``pages`` or named in ``undecoded``: what it is and whether it can be read.
 
     ``status`` is the first that applies of ``unsupported``, ``unreadable`` (see ``error``),
@@ -88,7 +88,9 @@ def file_report(pages: DataFrame, undecoded: DataFrame) -> DataFrame:
         F.sum("record_count").alias("record_count")
     )
     has_header = F.col("absent").isNotNull() & (F.size("absent") < len(SOURCE_COLUMNS))
-    unknown = F.filter(F.transform("header", strip), lambda header: (header != "") & _column_for(header).isNull())
+    unknown = F.filter(
+        F.transform("header", strip), lambda cell, index: (cell != "") & F.get("columns", index).isNull()
+    )
     status = (
         F.when(format_name() == "other", "unsupported")
         .when(F.col("error").isNotNull(), "unreadable")
@@ -98,7 +100,8 @@ def file_report(pages: DataFrame, undecoded: DataFrame) -> DataFrame:
     )
     return (
         files.unionByName(undecoded.select("file_name"), allowMissingColumns=True)
-        .withColumn("absent", _absent(F.transform("header", _column_for)))
+        .withColumn("columns", _header_columns(rules))
+        .withColumn("absent", _absent_columns())
         .select(
             "file_name",
             format_name().alias("file_format"),
@@ -114,9 +117,9 @@ def file_report(pages: DataFrame, undecoded: DataFrame) -> DataFrame:
     )
 
 
-def validate_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The :func:`file_report` of every file, snapshots included, without extracting anything."""
-    return file_report(decode_files(files), files.where(format_name() == "other"))
+    return file_report(decode_files(files), files.where(format_name() == "other"), rules)
 
 
 def is_readable() -> Column:
@@ -137,10 +140,10 @@ def log_troubled_files(report: DataFrame) -> None:
         log.warning("More files had problems; the file report lists them all")
 
 
-def read_workbooks(files: DataFrame) -> DataFrame:
+def read_workbooks(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The :func:`export_records` of workbooks. Unreadable ones are logged and give none."""
     pages = checkpoint(workbook_pages(files))
     unreadable = pages.where(F.col("error").isNotNull()).select("file_name", "error").orderBy("file_name")
     for name, error in unreadable.limit(MAX_LOGGED_FILES).collect():
         log.warning("%s: skipped as unreadable (%s)", name, error)
-    return export_records(pages)
+    return export_records(pages, rules)

@@ -7,11 +7,24 @@ from pyspark.sql import functions as F
 from spendlens import schema
 from spendlens.analytics import dashboard, facets, quality, summaries
 from spendlens.analytics.reports import REPORTS
-from spendlens.config import SHEET_LABELS, Rules
+from spendlens.config import EXPORT_HEADERS, SHEET_LABELS, Rules
+from spendlens.jobs.extract import extract_files
 from spendlens.jobs.transform import to_orders
 from spendlens.sources.tables import Table
 from spendlens.warehouse.loading import insert_if_absent
-from tests.support import TODAY, at, frame, numbered, order, orders_of, record, staged_of, tuples
+from tests.support import (
+    TODAY,
+    archive_of,
+    at,
+    csv_export,
+    frame,
+    numbered,
+    order,
+    orders_of,
+    record,
+    staged_of,
+    tuples,
+)
 
 
 def lines_of(spark, records):
@@ -80,6 +93,13 @@ def test_categories_labels_and_brands_can_be_changed(spark):
     assert tuples(orders, "order_id", "spec_processor_brand", "spec_processor_sku") == [("A", "ZETA", "Z3")]
 
 
+def test_another_spelling_of_a_header_can_be_taught(spark):
+    files = archive_of(spark, {"a.csv": csv_export([record("A", CATALOGO="Equipos", Moneda="PEN")])})
+    extraction = extract_files(files, at(1), Rules(headers=EXPORT_HEADERS | {"CATALOGO": "catalog"}))
+    assert tuples(extraction.lines, "catalog") == [("Equipos",)]
+    assert tuples(extraction.files, "unknown_headers") == [(["Moneda"],)]
+
+
 def test_a_flag_of_ones_own_is_picked_up_by_its_name(spark):
     orders = orders_of(spark, [order("A")]).withColumn("flag_no_area_code", F.isnull("supplier_ubigeo"))
     rates = quality.flag_rates(orders, facets.Selection().as_table(spark), frozenset())
