@@ -14,8 +14,16 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from spendlens.session import default_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WHILE_SAVING = {
+    # Once rows are in the shared folder, nothing reads the shuffle files that led to them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a single-machine session may leave it unset."""
@@ -57,6 +65,18 @@ def checkpoint_with_metrics(rows: DataFrame, *extremes: Column) -> tuple[DataFra
     return saved, observation.get
 
 
+def save_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a new table in the shared folder, and read them from there."""
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with default_settings(spark, _WHILE_SAVING):
+        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that writes rows to the shared folder and reads them back, valid within the block.
@@ -65,14 +85,8 @@ def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Da
     tables lie in a folder made here, which is removed when the block ends.
     """
     folder = scratch_folder(spark, purpose)
-
-    def save(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
     try:
-        yield save
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         file_system, location = _resolve(spark, folder)
         file_system.delete(location, True)
