@@ -28,9 +28,9 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def fan_out(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` before a step that multiplies the rows.
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` before a step that multiplies the rows.
 
     Naming the number of partitions keeps adaptive execution from merging them while they are small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
