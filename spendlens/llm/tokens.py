@@ -8,7 +8,9 @@ several times faster than tokenising every text.
 from __future__ import annotations
 
 import os
-from functools import cached_property, lru_cache
+from functools import lru_cache
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,9 @@ _BYTE_CLASSES = {
     **{byte: _ALPHANUMERIC for byte in range(0x80) if chr(byte).isalnum()},
     **{byte: _PUNCTUATION for byte in b'.,;:!?")#$%&*'},
 }
-_CLASS_OF_BYTE = bytes(_BYTE_CLASSES.get(byte, _OTHER) for byte in range(256))
+_CLASSES = np.array([_BYTE_CLASSES.get(byte, _OTHER) for byte in range(256)], np.uint8)
 
-# A noncharacter that parts the words of one call to the tokenizer.
-_SEPARATOR = chr(0xFDD0)
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 _PROBE = "It's a  probe,\n\nof 12.50 words... (naïve) I'LL\tsay  so! "
 
 
@@ -58,13 +58,15 @@ class Encoder:
     """
 
     def __init__(self, path: str, memory_bytes: int = MEMORY_BYTES) -> None:
-        self._path, self._memory_bytes = path, memory_bytes
-        self._joining = _read_tokenizer(path)
-        self.vocabulary_size = self._joining.get_vocab_size()
-        expected = self._joining.encode(_PROBE, add_special_tokens=False).ids
-        self._joining.add_special_tokens([_SEPARATOR])
+        self._tokenizer, self._memory_bytes = Tokenizer.from_file(path), memory_bytes
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # Without special tokens to add, a post-processor would only shift the tokens' offsets.
+        self._tokenizer.post_processor = None
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._forget()
-        self._splits_words = self._encode_by_word(pa.array([_PROBE]))[0].tolist() == expected
+        probe = pa.array([_PROBE])
+        self._splits_words = np.array_equal(self._encode_by_word(probe)[0], self._encode_each(probe)[0])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of non-null texts, each followed by ``end_id``, and the texts' offsets."""
@@ -92,12 +94,15 @@ class Encoder:
 
         is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)[order]
         new = order[is_new]
-        entries[new] = len(self._words) + np.arange(len(new))
+        spaced = _starts_word(*(_CLASSES[data.take(offsets[new] + ahead, mode="clip")] for ahead in (0, 1)))
+        spaced &= np.diff(offsets)[new] > 1
+        learned = np.append(new[spaced], new[~spaced])
+        entries[learned] = len(self._words) + np.arange(len(new))
         self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
         self._entries = np.insert(self._entries, places[is_new], entries[new])
-        new_words = words.take(new)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, to_lists(*self._encode_joined(new_words))])
+        self._words = pa.concat_arrays([self._words, words.take(learned)])
+        new_ids = self._encode_joined(words.take(new[spaced])), self._encode_each(words.take(new[~spaced]))
+        self._ids = pa.concat_arrays([self._ids, *(to_lists(*ids) for ids in new_ids)])
         return self._ids.take(entries)
 
     def _forget(self) -> None:
@@ -106,41 +111,33 @@ class Encoder:
         self._hashes, self._entries = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Tokenise many words per call, and tell them apart by the separator's id."""
-        if not len(words) or pc.any(pc.match_substring(words, _SEPARATOR)).as_py():
-            return self._encode_each(words)
-        groups = to_lists(words, np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words)))
-        calls = pc.binary_join(groups, _SEPARATOR).to_pylist()
-        ids = np.concatenate([_ids(self._joining, call + _SEPARATOR) for call in calls])
-        separators = ids == self._joining.token_to_id(_SEPARATOR)
-        return ids[~separators], np.append(0, np.flatnonzero(separators) - np.arange(len(words)))
+        """Tokenise words that each have a leading space, many per call, and part them by the tokens' offsets."""
+        characters = offsets_of(pc.utf8_length(words).to_numpy())
+        firsts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        ids, starts, counts = [], [], []
+        for text in pc.binary_join(to_lists(words, firsts), "").to_pylist():
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            starts += map(itemgetter(0), encoding.offsets)
+            counts.append(len(encoding))
+        places = np.array(starts, np.int64) + np.repeat(characters[firsts[:-1]], counts)
+        return np.array(ids, np.uint32), np.searchsorted(places, characters)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [_ids(self._plain, text) for text in texts.to_pylist()]
-        return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of([len(own) for own in ids])
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(own) for own in ids])
 
-    @cached_property
-    def _plain(self) -> Tokenizer:
-        return _read_tokenizer(self._path)
 
-
-def _read_tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+def _starts_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether bytes of these classes are the last space before a word, and that word's beginning."""
+    return (first == _SPACE) & (second > _MAYBE_SPACE)
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Where no token can span: between texts, before a word's leading space and before its trailing marks."""
-    classes = np.frombuffer(data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
-    before, after = classes[:-1], classes[1:]
+    classes = np.frombuffer(data.tobytes().translate(_CLASSES.tobytes()), np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (before == _SPACE) & (after > _MAYBE_SPACE)
-    is_cut[1:-1] |= (before == _ALPHANUMERIC) & (after == _PUNCTUATION)
+    is_cut[:-2] = _starts_word(classes[:-1], classes[1:])
+    is_cut[1:-1] |= (classes[:-1] == _ALPHANUMERIC) & (classes[1:] == _PUNCTUATION)
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
