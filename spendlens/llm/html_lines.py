@@ -3,33 +3,34 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from enum import Enum, auto
+from functools import lru_cache
 from html import unescape
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^<>]*/>|.*?(?:</(?P=raw)\s*>|\Z))
-      | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)
+      | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
       | <[!?/][^>]*+(?:>|\Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|itemprop|role|style)\b", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to read the thousands of digits that a broken character reference may have.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_LAYOUT_TAGS = set("article body center div main section".split())
+LAYOUT_TAGS = set("article body center div main section".split())
 _CLUTTER_BLOCKS = set("aside dialog footer form menu nav".split())
 _CLUTTER_TAGS = _CLUTTER_BLOCKS | set("audio button canvas object select svg template video".split())
 _TEXT_BLOCKS = set(
     """address blockquote br caption dd details dl dt fieldset figcaption figure header hr li ol p pre summary
     table td th tr ul""".split()
 )
-_BLOCK_TAGS = _HEADINGS | _LAYOUT_TAGS | _CLUTTER_BLOCKS | _TEXT_BLOCKS
+_BLOCK_TAGS = _HEADINGS | LAYOUT_TAGS | _CLUTTER_BLOCKS | _TEXT_BLOCKS
 # The open elements that a start tag ends, besides a paragraph, where their end tags were left out.
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SIBLINGS["tr"] = {"tr", "td", "th"}
@@ -44,128 +45,118 @@ _CLUTTER_NAMES = set(
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 _BODY_NAMES = {"body", "content", "text"}
 
-
-class Role(Enum):
-    PLAIN = auto()
-    ARTICLE = auto()
-    CLUTTER = auto()
+PLAIN, ARTICLE, CLUTTER = range(3)
 
 
 @dataclass(slots=True)
 class Element:
-    """An element and the range of lines inside it."""
+    """An element, the role its markup gives it, and the range of lines inside it."""
 
     tag: str
-    role: Role
+    role: int
     first_line: int
     end_line: int = 0
 
-    @property
-    def lays_out(self) -> bool:
-        """Whether it arranges the page, as opposed to structuring a text."""
-        return self.tag in _LAYOUT_TAGS
 
+class Page:
+    """A page's non-empty ``lines``, their ``link_chars``, and the ``elements`` that tell something about them.
 
-@dataclass(slots=True)
-class Line:
-    """The text of one block, and how many of its characters are inside links."""
-
-    text: str
-    link_chars: int
-
-
-def strip_markup(html: str) -> tuple[list[Line], list[Element]]:
-    """A page's non-empty lines and its block elements, both in page order. Broken markup is tolerated."""
-    page, position = _Page(), 0
-    for markup in _MARKUP.finditer(html):
-        page.add_text(html[position : markup.start()])
-        position = markup.end()
-        if markup["closing"]:
-            page.close(markup["tag"].lower())
-        elif markup["tag"]:
-            page.open(markup["tag"].lower(), markup["attributes"])
-    page.add_text(html[position:])
-    page.close_from(0)
-    page.end_line()
-    return page.lines, page.elements
-
-
-class _Page:
-    """The lines so far, and the elements that are still open."""
-
-    def __init__(self) -> None:
-        self.lines: list[Line] = []
+    Broken markup is tolerated: an end tag also ends whatever was left open inside its element.
+    """
+
+    def __init__(self, html: str) -> None:
+        self.lines: list[str] = []
+        self.link_chars: list[int] = []
         self.elements: list[Element] = []
         self._stack: list[Element] = []
-        self._block_depths: list[int] = []
-        self._open: Counter[str | Role] = Counter()
-        self._inline_clutter = 0
+        self._blocks: list[str] = []
+        self._open: dict[str | int, int] = defaultdict(int)
         self._pieces: list[str] = []
-        self._link_chars = 0
-
-    def add_text(self, text: str) -> None:
-        if text and not self._inline_clutter:
-            self._pieces.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+        self._inline_clutter = self._pending_link_chars = 0
+
+        parts = _MARKUP.split(html)
+        for text, _, closing, tag, attributes in zip(*[iter(parts)] * (_MARKUP.groups + 1)):
+            if text:
+                self._add_text(text)
+            if closing:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
+        self._add_text(parts[-1])
+        self._end_line()
+        while self._stack:
+            self._end(self._stack[-1].tag)
+
+    def _add_text(self, text: str) -> None:
+        if not self._inline_clutter:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+            self._pieces.append(text)
             if self._open["a"]:
-                self._link_chars += len(text.strip())
+                self._pending_link_chars += len(text.strip())
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+            self.lines.append(text)
+            self.link_chars.append(min(self._pending_link_chars, len(text)))
+        self._pieces, self._pending_link_chars = [], 0
 
-    def open(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK_TAGS
-        if is_block:
-            self.end_line()
-        is_anchor = tag == "a" and "href" not in attributes.lower()
-        if tag in _VOID_TAGS or is_anchor or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+        if is_block and self._pieces:
+            self._end_line()
+        if tag in _VOID_TAGS or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+            return
+        if tag == "a" and "href" not in attributes.lower():
             return
-        while is_block and self._block_depths and self._is_ended_by(tag):
-            self.close_from(self._block_depths[-1])
-        element = Element(tag, self._role(tag, attributes), len(self.lines))
+        while is_block and self._blocks and (self._blocks[-1] == "p" or self._blocks[-1] in _SIBLINGS.get(tag, ())):
+            self._end(self._blocks[-1])
+
+        telling = attributes if attributes and _TELLING_ATTRIBUTE.search(attributes) else ""
+        role = _role(tag, telling, self._open[ARTICLE] > 0, self._open["pre"] + self._open["code"] > 0)
         if is_block:
-            self.elements.append(element)
-            self._block_depths.append(len(self._stack))
-        self._inline_clutter += not is_block and element.role is Role.CLUTTER
-        self._stack.append(element)
-        self._open.update((tag, element.role))
-
-    def close(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_line()
-        if self._open[tag]:
-            self.close_from(next(depth for depth in reversed(range(len(self._stack))) if self._stack[depth].tag == tag))
-
-    def close_from(self, depth: int) -> None:
-        while len(self._stack) > depth:
+            self._blocks.append(tag)
+        elif role == CLUTTER:
+            self._inline_clutter += 1
+        self._stack.append(Element(tag, role, len(self.lines)))
+        self._open[tag] += 1
+        self._open[role] += 1
+
+    def _end(self, tag: str) -> None:
+        if self._pieces and tag in _BLOCK_TAGS:
+            self._end_line()
+        remaining = self._open[tag] - 1
+        while 0 <= remaining < self._open[tag]:
             element = self._stack.pop()
-            self._open.subtract((element.tag, element.role))
-            if element.tag in _BLOCK_TAGS:
-                self.end_line()
-                self._block_depths.pop()
-                element.end_line = len(self.lines)
-            else:
-                self._inline_clutter -= element.role is Role.CLUTTER
-
-    def _is_ended_by(self, tag: str) -> bool:
-        innermost = self._stack[self._block_depths[-1]].tag
-        return innermost == "p" or innermost in _SIBLINGS.get(tag, ())
-
-    def _role(self, tag: str, attributes: str) -> Role:
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")) if values else ""
-        names = {part.lower() for part in _NAME_PART.findall(naming)}
-        if tag in ("html", "body"):
-            return Role.PLAIN
-        if tag in _CLUTTER_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return Role.CLUTTER
-        if tag in _HEADINGS or self._open["pre"] or self._open["code"]:
-            return Role.PLAIN
-        if names & _CLUTTER_NAMES:
-            return Role.CLUTTER
-        if tag == "header" or "header" in names:
-            return Role.PLAIN if self._open[Role.ARTICLE] or names & _ARTICLE_NAMES else Role.CLUTTER
-        is_named_article = names & _ARTICLE_NAMES and (names & _BODY_NAMES or names <= _ARTICLE_NAMES)
-        is_article = tag in ("article", "main") or values.get("role") == "main" or is_named_article
-        return Role.ARTICLE if is_article and tag in _LAYOUT_TAGS else Role.PLAIN
+            self._open[element.tag] -= 1
+            self._open[element.role] -= 1
+            if element.tag not in _BLOCK_TAGS:
+                self._inline_clutter -= element.role == CLUTTER
+                continue
+            if self._pieces:
+                self._end_line()
+            self._blocks.pop()
+            element.end_line = len(self.lines)
+            is_telling = element.role != PLAIN or element.tag in LAYOUT_TAGS or element.tag == "h1"
+            if is_telling and element.first_line < element.end_line:
+                self.elements.append(element)
+
+
+@lru_cache(maxsize=1024)
+def _role(tag: str, attributes: str, in_article: bool, in_code: bool) -> int:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    names = {part.lower() for part in _NAME_PART.findall(naming)}
+    if tag in ("html", "body"):
+        return PLAIN
+    if tag in _CLUTTER_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        return CLUTTER
+    # Headings take their ids from their text, and highlighted code has classes such as "comment".
+    if tag in _HEADINGS or in_code:
+        return PLAIN
+    if names & _CLUTTER_NAMES:
+        return CLUTTER
+    if tag == "header" or "header" in names:
+        return PLAIN if in_article or names & _ARTICLE_NAMES else CLUTTER
+    is_named_article = names & _ARTICLE_NAMES and (names & _BODY_NAMES or names <= _ARTICLE_NAMES)
+    is_article = tag in ("article", "main") or values.get("role") == "main" or is_named_article
+    return ARTICLE if is_article and tag in LAYOUT_TAGS else PLAIN

@@ -11,17 +11,18 @@ Each page is handled alone, in time linear in its length, so the plan is one sca
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.arrays import offsets_of
 from spendlens.llm.batches import chunked_function, text_of
-from spendlens.llm.html_lines import Element, Role, strip_markup
+from spendlens.llm.html_lines import ARTICLE, CLUTTER, LAYOUT_TAGS, Element, Page
 
 
 @dataclass(frozen=True)
@@ -54,96 +55,104 @@ def _main_texts(pages: pa.Array, blocks: LineBlocks) -> pa.Array:
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The main text of one page."""
-    lines, elements = strip_markup(html)
-    elements = [element for element in elements if element.first_line < element.end_line]
-    lengths = np.array([len(line.text) for line in lines], np.int64)
-    weights = lengths - np.array([line.link_chars for line in lines], np.int64)
-
-    clutter = _clutter(elements, weights)
-    stripped = _depth(clutter, len(lines)) > 0
-    stripped |= _in_runs(~stripped & (3 * weights < lengths))
-    weights[stripped] = 0
-    articles = _marked_articles(elements, weights)
+    page = Page(html)
+    weights = _weights(page)
+    articles = _marked_articles(page, weights)
     if articles:
-        stripped |= _depth(articles, len(lines)) == 0
-        weights[stripped] = 0
-    if not weights.any():
+        weights = [weight if inside else 0 for weight, inside in zip(weights, _depths(page, articles))]
+    hills = _hills(weights, _blank_lines(page, weights, articles, blocks.window), blocks.window)
+    if not hills:
         return ""
 
-    places = _line_numbers(elements, articles, stripped, blocks.window)
-    headline = _depth([element for element in elements if element.tag == "h1"], len(lines)) > 0
-    kept = _between_surge_and_dive(places, weights, headline, blocks) & ~stripped
-    return "\n".join(line.text for line, keep in zip(lines, kept) if keep)
-
-
-def _between_surge_and_dive(
-    places: np.ndarray, weights: np.ndarray, headline: np.ndarray, blocks: LineBlocks
-) -> np.ndarray:
-    """Which lines lie on a hill of the distribution that surges, or on the headline's just before one."""
-    distribution = np.convolve(np.bincount(places, weights), np.ones(blocks.window))
-    rises, dives = np.flatnonzero(np.diff(distribution > 0, prepend=False, append=False)).reshape(-1, 2).T
-    # A link that opens the text, such as a linked headline, lies in the window that ends at the rise.
-    hill = np.maximum(np.searchsorted(rises, places + blocks.window - 1, "right") - 1, 0)
-    on_hill = (places > rises[hill] - blocks.window) & (places < dives[hill])
-
-    peaks, masses = np.maximum.reduceat(distribution, rises), np.bincount(hill, weights)
-    surges = (peaks >= min(blocks.surge_chars, peaks[masses.argmax()])) & (masses >= blocks.min_share * masses.max())
-    surges[:-1] |= surges[1:] & (np.bincount(hill, headline * weights)[:-1] > 0)
-    return on_hill & surges[hill]
-
-
-def _clutter(elements: list[Element], weights: np.ndarray) -> list[Element]:
-    """The elements marked as clutter, but for wrappers around the headline and most of the page's text."""
-    before = offsets_of(weights)
-    landmarks = offsets_of(_depth([element for element in elements if element.tag in ("h1", "main")], len(weights)))
+    largest = max(hills, key=lambda hill: hill.mass)
+    least_peak, least_mass = min(blocks.surge_chars, largest.peak), blocks.min_share * largest.mass
+    surges = [hill.peak >= least_peak and hill.mass >= least_mass for hill in hills]
+    headlines = {element.first_line for element in page.elements if element.tag == "h1"}
+    return "\n".join(
+        page.lines[line]
+        for hill, surge, before_surge in zip(hills, surges, [*surges[1:], False])
+        if surge or (before_surge and not headlines.isdisjoint(hill.lines))
+        for line in hill.lines
+    )
+
+
+@dataclass
+class _Hill:
+    """The lines from where the distribution leaves zero to where it dives back, its height and their weight."""
+
+    lines: list[int] = field(default_factory=list)
+    peak: int = 0
+    mass: int = 0
+
+
+def _hills(weights: list[int], blanks: list[int], window: int) -> list[_Hill]:
+    """Slide the window over the lines that have weight and the ``blanks`` before each line."""
+    hills, block = [], deque([0], maxlen=window)
+    for line, weight in enumerate(weights):
+        block.extend([0] * min(blanks[line], window))
+        if weight:
+            if sum(block) == 0:
+                hills.append(_Hill())
+            block.append(weight)
+            hills[-1].lines.append(line)
+            hills[-1].peak = max(hills[-1].peak, sum(block))
+            hills[-1].mass += weight
+    return hills
+
+
+def _weights(page: Page) -> list[int]:
+    """Each line's characters outside links, at least 1; and 0 for the lines of clutter and of menus."""
+    plain = [max(len(line) - linked, 1) for line, linked in zip(page.lines, page.link_chars)]
+    text_before = [0, *accumulate(plain)]
+    landmarks = _depths(page, (element for element in page.elements if element.tag in ("h1", "main")))
+    landmarks_before = [0, *accumulate(landmarks)]
+
+    def is_clutter(element: Element) -> bool:
+        # A form or a "has-sidebar" box around the headline and most of the text is only a wrapper.
+        holds_page = _within(landmarks_before, element) and 2 * _within(text_before, element) > text_before[-1]
+        return element.role == CLUTTER and not (holds_page and element.tag in (*LAYOUT_TAGS, "form"))
+
+    clutter = _depths(page, filter(is_clutter, page.elements))
+    # Lines of links form a menu only in company; a lone one belongs to the text around it.
+    links = [False, *(not out and 3 * own < len(line) for out, own, line in zip(clutter, plain, page.lines)), False]
+    menus = (own and (before or after) for before, own, after in zip(links, links[1:], links[2:]))
+    return [0 if out or in_menu else weight for weight, out, in_menu in zip(plain, clutter, menus)]
+
+
+def _marked_articles(page: Page, weights: list[int]) -> list[Element]:
+    """The elements with text that the page calls its content; ``article`` tags if those hold most of it."""
+    before = [0, *accumulate(weights)]
+    marked = [element for element in page.elements if element.role == ARTICLE and _within(before, element)]
+    tagged = [element for element in marked if element.tag == "article"]
 
-    def wraps_page(element: Element) -> bool:
-        return _within(landmarks, element) > 0 and 2 * _within(before, element) > before[-1]
+    def mass(elements: list[Element]) -> int:
+        return sum(weight for weight, inside in zip(weights, _depths(page, elements)) if inside)
 
-    may_wrap = ("article", "div", "form", "main", "section")
-    marked = (element for element in elements if element.role is Role.CLUTTER)
-    return [element for element in marked if not (element.tag in may_wrap and wraps_page(element))]
+    return tagged if len(tagged) == len(marked) or 2 * mass(tagged) > mass(marked) else marked
 
 
-def _marked_articles(elements: list[Element], weights: np.ndarray) -> list[Element]:
-    """The elements with text that the page calls its content; ``article`` tags if those hold most of it."""
-    before = offsets_of(weights)
-    marked = [element for element in elements if element.role is Role.ARTICLE and _within(before, element)]
-    tagged = [element for element in marked if element.tag == "article"]
-    tagged_text, marked_text = (weights[_depth(group, len(weights)) > 0].sum() for group in (tagged, marked))
-    return tagged if 2 * tagged_text > marked_text else marked
+def _blank_lines(page: Page, weights: list[int], articles: list[Element], window: int) -> list[int]:
+    """How many blank lines the layout tags leave before each line. A marked article is never broken up."""
+    shown_before = [0, *accumulate(weight > 0 for weight in weights)]
+    blanks = [0] * len(shown_before)
+    for element in page.elements:
+        if element.tag in LAYOUT_TAGS and (shown := _within(shown_before, element)):
+            # A box of several lines stands apart, unlike one that merely serves as a paragraph.
+            gap = 1 if element.role != ARTICLE and (shown == 1 or element.tag == "section") else window
+            blanks[element.first_line] += gap
+            blanks[element.end_line] += gap
+    interiors = (Element(article.tag, ARTICLE, article.first_line + 1, article.end_line) for article in articles)
+    return [0 if inside else count for count, inside in zip(blanks, _depths(page, interiors))]
 
 
-def _line_numbers(elements: list[Element], articles: list[Element], stripped: np.ndarray, window: int) -> np.ndarray:
-    """Each line's place once every layout tag has left a blank line. A marked article is never broken up."""
-    shown = offsets_of(~stripped)
-    blanks, inside = np.zeros((2, len(stripped) + 1), np.int64)
-    for element in elements:
-        if element.lays_out and _within(shown, element):
-            # A box of several lines stands further apart than one that merely serves as a paragraph.
-            blanks[[element.first_line, element.end_line]] += 1 if _within(shown, element) == 1 else window - 1
-    for article in articles:
-        blanks[[article.first_line, article.end_line]] += window
-        inside[article.first_line + 1] += 1
-        inside[article.end_line] -= 1
-    blanks[np.cumsum(inside) > 0] = 0
-    return np.cumsum(blanks[:-1] + ~stripped)
-
-
-def _depth(elements: list[Element], line_count: int) -> np.ndarray:
+def _depths(page: Page, elements: Iterable[Element]) -> list[int]:
     """How many of ``elements`` enclose each line."""
-    changes = np.zeros(line_count + 1, np.int64)
+    changes = [0] * (len(page.lines) + 1)
     for element in elements:
         changes[element.first_line] += 1
         changes[element.end_line] -= 1
-    return np.cumsum(changes[:-1])
+    return list(accumulate(changes[:-1]))
 
 
-def _within(running_totals: np.ndarray, element: Element) -> int:
+def _within(running_totals: list[int], element: Element) -> int:
     return running_totals[element.end_line] - running_totals[element.first_line]
-
-
-def _in_runs(marks: np.ndarray) -> np.ndarray:
-    """The marks that have a marked neighbour. Lines of links form a menu only in company."""
-    padded = np.concatenate([[False], marks, [False]])
-    return marks & (padded[:-2] | padded[2:])
