@@ -24,10 +24,10 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A worker forgets the words it knows once they take so many bytes.
 MEMORY_BYTES = 64 << 20
 
-_SPACE, _MAYBE_SPACE, _ALPHANUMERIC, _PUNCTUATION, _OTHER = range(5)
-# Control characters and the first bytes of the white space beyond ASCII may belong to a run of spaces.
+_SPACE, _UNCERTAIN, _ALPHANUMERIC, _PUNCTUATION, _OTHER = range(5)
+# A space may not lead a word if a control character, a special token or white space beyond ASCII follows.
 _BYTE_CLASSES = {
-    **{byte: _MAYBE_SPACE for byte in (*range(0x20), 0xC2, 0xE1, 0xE2, 0xE3)},
+    **{byte: _UNCERTAIN for byte in (*range(0x20), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3)},
     **{byte: _SPACE for byte in b" \n"},
     **{byte: _ALPHANUMERIC for byte in range(0x80) if chr(byte).isalnum()},
     **{byte: _PUNCTUATION for byte in b'.,;:!?")#$%&*'},
@@ -130,7 +130,7 @@ class Encoder:
 
 def _starts_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Whether bytes of these classes are the last space before a word, and that word's beginning."""
-    return (first == _SPACE) & (second > _MAYBE_SPACE)
+    return (first == _SPACE) & (second > _UNCERTAIN)
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
