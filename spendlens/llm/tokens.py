@@ -138,6 +138,8 @@ def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     classes = np.frombuffer(data.tobytes().translate(_CLASSES.tobytes()), np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = _starts_word(classes[:-1], classes[1:])
+    # A space at the end of a text does not lead the first word of the next.
+    is_cut[text_offsets - 1] = False
     is_cut[1:-1] |= (classes[:-1] == _ALPHANUMERIC) & (classes[1:] == _PUNCTUATION)
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
