@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.config import DEFAULT_RULES, Rules
 from spendlens.jobs.extract import Extraction, run_extract
 from spendlens.jobs.load import Load, run_load
-from spendlens.jobs.transform import Transformation, run_transform
+from spendlens.jobs.transform import Scope, Transformation, run_transform
 from spendlens.jobs.workspace import Workspace
 
 
@@ -44,6 +44,7 @@ def run_all(
     order in which they landed.
     """
     extraction = run_extract(workspace, source, snapshot=snapshot, rules=rules)
-    transformation = run_transform(workspace, extraction.lines, today=today, rules=rules, per_batch=True)
-    load = run_load(workspace, transformation.orders, today=today, reports=reports, exports=extraction.exports)
+    transformation = run_transform(workspace, extraction.lines, today=today, rules=rules, scope=Scope.FOR_LOADING)
+    exports = extraction.exports
+    load = run_load(workspace, transformation.orders, today=today, reports=reports, rules=rules, exports=exports)
     return FullRun(extraction, transformation, load)

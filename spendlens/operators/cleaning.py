@@ -28,6 +28,13 @@ def clean(
 
     Ids and codes stay exactly as exported.
     """
+    return lines.withColumns(cleaned_values(lines, columns, notation))
+
+
+def cleaned_values(
+    lines: DataFrame, columns: Iterable[str] = schema.SOURCE_COLUMNS, notation: Notation = Notation.DECIMAL_COMMA
+) -> dict[str, Column]:
+    """What :func:`clean` puts into each column that it changes."""
     cleaners = {
         **dict.fromkeys(schema.DATE_COLUMNS, parse_local_time),
         **dict.fromkeys(schema.AMOUNT_COLUMNS, partial(parse_amount, notation=notation)),
@@ -35,7 +42,7 @@ def clean(
         **dict.fromkeys(schema.FREE_TEXT_COLUMNS, normalize_text),
     }
     texts = {name for name, data_type in lines.dtypes if data_type == "string"}.intersection(columns)
-    return lines.withColumns({name: cleaner(F.col(name)) for name, cleaner in cleaners.items() if name in texts})
+    return {name: cleaner(F.col(name)) for name, cleaner in cleaners.items() if name in texts}
 
 
 def stamp_lineage(lines: DataFrame, run_time: datetime) -> DataFrame:

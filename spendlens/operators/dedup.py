@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.schema import BATCH_KEY, LANDED_AT
+from spendlens.schema import LANDED_AT
 
 # The names under which a stage may carry the file position of its rows.
 POSITION_COLUMNS = ("line_id", "line_no", "staged_id")
@@ -91,8 +91,6 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*compared).agg(F.max(position).alias(position)).select(*lines.columns)
 
 
-def deduplicate(lines: DataFrame, per_batch: bool = False) -> DataFrame:
-    """One line per order, or per order and batch; without an order id column, the distinct lines."""
-    if "order_id" not in lines.columns:
-        return distinct_lines(lines)
-    return last_lines(lines, ["order_id", *(BATCH_KEY if per_batch else ())])
+def deduplicate(lines: DataFrame) -> DataFrame:
+    """One line per order; without an order id column, the distinct lines."""
+    return last_lines(lines) if "order_id" in lines.columns else distinct_lines(lines)

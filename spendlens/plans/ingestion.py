@@ -10,26 +10,20 @@ from spendlens import storage
 from spendlens.functions.dates import utc_now
 from spendlens.jobs.extract import run_extract
 from spendlens.operators.cleaning import conform
-from spendlens.plans.data_folder import new_workspace, read_archive, read_table
+from spendlens.plans.data_folder import new_workspace, output_folder, read_archive, read_table
 from spendlens.schema import EXTRACTED_LINES, SOURCE_COLUMNS
 from spendlens.sources import archive, landing
 from spendlens.sources.csv_files import csv_pages
 from spendlens.sources.exports import export_records, read_workbooks, validate_files
+from spendlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 _RECORD_COLUMNS = ("_source_file", "line_no", *SOURCE_COLUMNS)
 
 
-def _as_landing_folder(files: DataFrame) -> DataFrame:
-    """The archived files, unpacked into a real folder and read from there, if a folder can hold them."""
-    spark = files.sparkSession
-    folder = storage.scratch_folder(spark, "landing")
-    if not archive.can_restore(files, folder):
-        return files
-    storage.create_marker(spark, f"{folder}/_RESTORED")
-    archive.unpack(files, storage.qualified(spark, folder))
-    return landing.open_landing(spark, folder)
+def _unpacked(files: DataFrame) -> landing.LandingFolder:
+    return archive.unpack(files, storage.scratch_folder(files.sparkSession, "landing"))
 
 
 def _exports(files: DataFrame, file_format: str) -> DataFrame:
@@ -38,7 +32,7 @@ def _exports(files: DataFrame, file_format: str) -> DataFrame:
 
 def extract_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract job on the whole landing folder: a row per record of every readable export."""
-    files = _as_landing_folder(read_table(spark, data_dir, "export_files"))
+    files = landing.all_files(_unpacked(read_table(spark, data_dir, "export_files")))
     return conform(run_extract(new_workspace(spark), files).lines, EXTRACTED_LINES)
 
 
@@ -54,13 +48,14 @@ def extract_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a folder of CSV exports, whatever each file's encoding and column layout."""
-    files = _as_landing_folder(_exports(read_table(spark, data_dir, "export_files"), "csv"))
+    files = _unpacked(_exports(read_table(spark, data_dir, "export_files"), "csv")).read()
     return export_records(csv_pages(files)).select(*_RECORD_COLUMNS)
 
 
 def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all workbook exports, as the text that CSV exports would hold."""
-    return read_workbooks(_exports(read_archive(spark, data_dir), "xlsx")).select(*_RECORD_COLUMNS)
+    """The records of all workbook exports, as the text that CSV exports would hold. Unreadable ones are reported."""
+    unreadable = Table(spark, output_folder(spark, "unreadable_workbooks"))
+    return read_workbooks(_exports(read_archive(spark, data_dir), "xlsx"), unreadable).select(*_RECORD_COLUMNS)
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

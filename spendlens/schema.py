@@ -84,6 +84,19 @@ STAGED_ORDERS = _order_struct("staged_id", *SOURCE_COLUMNS, *LINEAGE_COLUMNS)
 STORED_ORDERS = _order_struct("order_id", *(name for name in SOURCE_COLUMNS if name != "order_id"), *LINEAGE_COLUMNS)
 ORDERS = _order_struct(*SOURCE_COLUMNS, *LINEAGE_COLUMNS, *DERIVED_COLUMNS)
 
+FILE_REPORT = _struct(
+    file_name=T.StringType(),
+    file_format=T.StringType(),
+    is_snapshot=T.BooleanType(),
+    encoding=T.StringType(),
+    status=T.StringType(),
+    record_count=T.LongType(),
+    missing_columns=T.ArrayType(T.StringType()),
+    unknown_headers=T.ArrayType(T.StringType()),
+    modified_at=T.TimestampType(),
+    error=T.StringType(),
+)
+
 LOAD_LOG = _struct(
     id=T.LongType(),
     run_id=T.StringType(),

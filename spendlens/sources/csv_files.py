@@ -8,16 +8,15 @@ expressions. A quote opens a quoted field only at the start of a field; elsewher
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendlens.config import PREAMBLE_LINES
 from spendlens.operators.joins import broadcast_if_small, lookup
-from spendlens.sources.landing import MAX_WHOLE_FILE_BYTES, OVERSIZED_PATH, is_snapshot, literal_path, scanned_file_name
+from spendlens.sources.landing import MAX_BROADCAST_FILES, MAX_WHOLE_FILE_BYTES, OVERSIZED, is_snapshot, oversized_lines
 from spendlens.storage import checkpoint
 
 RECORDS_PER_PAGE = 2_000
-MAX_BROADCAST_HEADERS = 50_000
 
 # A record runs to a line end outside quotes, and a field to a comma outside quotes.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
@@ -41,17 +40,15 @@ def csv_pages(
     files: DataFrame, records_per_page: int = RECORDS_PER_PAGE, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Pages of CSV files: one for a file of ordinary size, and many, in many tasks, for a larger one."""
-    if OVERSIZED_PATH in files.columns:
-        oversized = F.col(OVERSIZED_PATH).isNotNull()
-        # A part of the listing that the application holds already, with a path per 16 MB at most.
-        paths = [literal_path(path) for (path,) in files.where(oversized).select(OVERSIZED_PATH).collect()]
-        more = _split_file_pages(files.sparkSession, paths, records_per_page) if paths else None
+    if OVERSIZED in files.columns:
+        oversized = F.col(OVERSIZED).isNotNull()
+        lines, count = oversized_lines(files)
     else:
         oversized = F.length("content") > max_whole_bytes
-        large = files.where(oversized)
-        more = _dealt_out_pages(large, records_per_page) if large.count() else None
-    pages = _as_pages(_with_record_texts(files.where(~oversized)), F.get("texts", 0), first_record=F.lit(0))
-    return pages if more is None else pages.unionByName(more)
+        count = files.where(oversized).count()
+        lines = _archived_lines(files.where(oversized), max_whole_bytes) if count else None
+    pages = _as_pages(_with_record_texts(files.where(~oversized)), F.col("header_text"), first_record=F.lit(0))
+    return pages.unionByName(_split_file_pages(lines, count, records_per_page)) if count else pages
 
 
 def _preamble_lines() -> Column:
@@ -95,37 +92,32 @@ def _with_record_texts(files: DataFrame) -> DataFrame:
     content = F.col("content")
     preamble = F.format_string(r"\A\x{FEFF}?(?:[^\n]*+\n?){%d}", _preamble_lines())
     encoded = files.withColumn("encoding", _encoding(F.is_valid_utf8(content.cast("string"))))
-    return encoded.withColumn("texts", _records(F.regexp_replace(_decoded(content), preamble, "")))
-
-
-def _dealt_out_pages(files: DataFrame, records_per_page: int) -> DataFrame:
-    """Pages of large archived files. The task that reads the cell only cuts it; all tasks share the rest."""
-    first_record = F.col("first_record")
-    starts = F.sequence(F.lit(0), F.size("texts"), F.lit(records_per_page))
-    pieces = (
-        _with_record_texts(files)
-        .withColumn("first_record", F.explode(starts))
-        .withColumns({"header_text": F.get("texts", 0), "texts": F.slice("texts", first_record + 1, records_per_page)})
-        .hint("rebalance", "file_name", "first_record")
+    bodies = encoded.withColumn("body", F.regexp_replace(_decoded(content), preamble, ""))
+    # The header is found on its own, so that a query for headers alone does not cut out the records.
+    return bodies.withColumns({"header_text": F.regexp_substr("body", F.lit(_RECORD)), "texts": _records(F.col("body"))})
+
+
+def _archived_lines(files: DataFrame, split_bytes: int) -> DataFrame:
+    """The lines of large archived files. The task that reads a cell only cuts it at line ends."""
+    # Latin-1 maps bytes to characters and back one to one, whatever the file's true encoding.
+    without_bom = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+    splits = F.regexp_extract_all(without_bom, F.lit(rf"(?s).{{1,{split_bytes}}}+[^\n]*+\n?"), 0)
+    lines = F.split(F.regexp_replace("text", r"\n\z", ""), "\n")
+    return (
+        files.select("file_name", "modified_at", F.posexplode(splits).alias("split", "text"))
+        .hint("rebalance", "file_name", "split")
+        .select("file_name", "modified_at", "split", F.posexplode(lines).alias("position", "line"))
+        .withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
     )
-    return _as_pages(pieces, F.col("header_text"), first_record)
 
 
-def _split_file_pages(spark: SparkSession, paths: list[str], records_per_page: int) -> DataFrame:
-    """Pages of files that are read as lines, a byte range per task.
+def _split_file_pages(lines: DataFrame, file_count: int, records_per_page: int) -> DataFrame:
+    """Pages of files that come as a ``line`` per row, at a ``position`` within a ``split``.
 
     Quotes, commas and line feeds are the same bytes in both encodings, so lines are regrouped into
     pages of whole records first and decoded once the encoding of the entire file is known.
     """
-    lines = _number_records(
-        spark.read.text(paths, lineSep="\n").select(
-            scanned_file_name(),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-    )
+    lines = _number_records(lines)
     # The header is a page by itself, and no group below has more than a page of records.
     record = F.col("record")
     first_record = F.when(record <= 0, record).otherwise(record - (record - 1) % records_per_page)
@@ -140,7 +132,7 @@ def _split_file_pages(spark: SparkSession, paths: list[str], records_per_page: i
         _encoding(F.bool_and("is_utf8")).alias("encoding"),
         F.max(F.when(F.col("first_record") == 0, F.col("content"))).alias("header_content"),
     )
-    per_file = broadcast_if_small(per_file, len(paths), MAX_BROADCAST_HEADERS)
+    per_file = broadcast_if_small(per_file, file_count, MAX_BROADCAST_FILES)
     texts = lookup(pieces, per_file, ["file_name"]).withColumn("texts", _records(_decoded(F.col("content"))))
     return _as_pages(texts, F.get(_records(_decoded(F.col("header_content"))), 0), F.col("first_record"))
 

@@ -16,10 +16,11 @@ from spendlens.config import DEFAULT_RULES, MISSING_VALUE_MARKS, Rules
 from spendlens.functions.literals import constant
 from spendlens.functions.text import strip
 from spendlens.schema import ABSENT_COLUMNS, LANDED_AT, SOURCE_COLUMNS
+from spendlens.session import run_together
 from spendlens.sources.csv_files import csv_pages
 from spendlens.sources.landing import format_name, has_format, is_snapshot
+from spendlens.sources.tables import Table
 from spendlens.sources.workbooks import workbook_pages
-from spendlens.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -30,16 +31,14 @@ READABLE_STATUSES = ("ok", "no_records")
 MAX_LOGGED_FILES = 100
 
 
-def decode_files(files: DataFrame, read_twice: bool = False) -> DataFrame:
-    """The pages of all CSV files and workbooks among ``files``.
-
-    Set ``read_twice`` to take both records and a report from them. Workbooks are then decoded once and
-    checkpointed; scanning a CSV file again costs less than keeping a copy.
-    """
-    workbooks = workbook_pages(files.where(has_format("xlsx")))
-    return csv_pages(files.where(has_format("csv"))).unionByName(
-        checkpoint(workbooks) if read_twice else workbooks, allowMissingColumns=True
+def decode_files(files: DataFrame) -> DataFrame:
+    """The pages of all CSV files and workbooks among ``files``."""
+    text, workbooks = run_together(
+        files.sparkSession,
+        lambda: csv_pages(files.where(has_format("csv"))),
+        lambda: workbook_pages(files.where(has_format("xlsx"))),
     )
+    return text.unionByName(workbooks, allowMissingColumns=True)
 
 
 def _header_columns(rules: Rules) -> Column:
@@ -84,6 +83,27 @@ def file_report(pages: DataFrame, undecoded: DataFrame, rules: Rules = DEFAULT_R
     ``no_header``, ``no_records`` and ``ok``. For the last two, ``missing_columns`` and
     ``unknown_headers`` show how the header has drifted.
     """
+    return _tell_empty_files(_report(pages, undecoded, rules))
+
+
+def header_report(pages: DataFrame, undecoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What :func:`file_report` can say from the headers alone. :func:`with_record_counts` completes it."""
+    return _report(pages, undecoded, rules).withColumn("record_count", F.lit(0))
+
+
+def with_record_counts(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The :func:`file_report`, with the records counted in the extracted ``lines`` instead of in the files."""
+    counts = lines.groupBy(F.col("_source_file").alias("file_name")).count()
+    counted = headers.join(counts, "file_name", "left").withColumn("record_count", F.coalesce("count", F.lit(0)))
+    return _tell_empty_files(counted.drop("count"))
+
+
+def _tell_empty_files(report: DataFrame) -> DataFrame:
+    is_empty = (F.col("status") == "ok") & (F.col("record_count") == 0)
+    return report.withColumn("status", F.when(is_empty, "no_records").otherwise(F.col("status")))
+
+
+def _report(pages: DataFrame, undecoded: DataFrame, rules: Rules) -> DataFrame:
     files = pages.groupBy("file_name", "modified_at", "encoding", "error", "header").agg(
         F.sum("record_count").alias("record_count")
     )
@@ -95,7 +115,6 @@ def file_report(pages: DataFrame, undecoded: DataFrame, rules: Rules = DEFAULT_R
         F.when(format_name() == "other", "unsupported")
         .when(F.col("error").isNotNull(), "unreadable")
         .when(~has_header, "no_header")
-        .when(F.col("record_count") == 0, "no_records")
         .otherwise("ok")
     )
     return (
@@ -140,10 +159,10 @@ def log_troubled_files(report: DataFrame) -> None:
         log.warning("More files had problems; the file report lists them all")
 
 
-def read_workbooks(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The :func:`export_records` of workbooks. Unreadable ones are logged and give none."""
-    pages = checkpoint(workbook_pages(files))
-    unreadable = pages.where(F.col("error").isNotNull()).select("file_name", "error").orderBy("file_name")
-    for name, error in unreadable.limit(MAX_LOGGED_FILES).collect():
-        log.warning("%s: skipped as unreadable (%s)", name, error)
+def read_workbooks(files: DataFrame, unreadable: Table, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The :func:`export_records` of workbooks. Every one that gives none for an error is saved in ``unreadable``."""
+    pages = workbook_pages(files)
+    errors = unreadable.replace(pages.where(F.col("error").isNotNull()).select("file_name", "modified_at", "error"))
+    if count := errors.count():
+        log.warning("Skipped %d unreadable workbooks; %s lists them with their errors", count, unreadable.folder)
     return export_records(pages, rules)

@@ -1,26 +1,41 @@
 """The landing folder as a DataFrame of files: ``file_name``, ``modified_at`` and ``content``.
 
 Files come from a real folder or from an archive, a table with those three columns, which suits
-very many small files better. A folder adds ``oversized_path``, set instead of ``content`` for CSV
-files too large for one task.
+very many small files better. A file's name is its path below the folder, so no two files share one.
+A folder adds ``oversized``, which says where to find a CSV file that is too large for one task and
+therefore has no ``content``.
 """
 
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from collections.abc import Callable
+from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import storage
 from spendlens.config import SNAPSHOT_PREFIX
+from spendlens.operators.joins import broadcast_if_small
 
-OVERSIZED_PATH = "oversized_path"
+OVERSIZED = "oversized"
 MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_FILES = 50_000
 EXPORT_FORMATS = ("csv", "xlsx")
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_PLACE = "struct<folder: string, uri: string, bytes: bigint, listed_at: timestamp>"
+
+# Landed files have no checksum files, and Hadoop fails to even name one for a file with a colon in its name.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
+# A stream would otherwise ignore a new file that is dated over a week before the newest one.
+_MAX_FILE_AGE = "36500d"
+
 
 class NoReadableExport(ValueError):
     """The file that a job was to extract is not an export that can be read."""
@@ -38,71 +53,144 @@ def format_name() -> Column:
 
 def is_snapshot() -> Column:
     """Whether the file is a saved extraction instead of a fresh export."""
-    return F.col("file_name").startswith(SNAPSHOT_PREFIX)
+    return F.col("file_name").rlike(rf"(?:\A|/){SNAPSHOT_PREFIX}")
 
 
-def scanned_file_name() -> Column:
-    """The name of the file that a scanned row is from. Spark gives it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+def as_listed(path: Column, modified_at: Column) -> dict[str, Column]:
+    """A file's name and time are those that the folder's listing shows."""
+    return {"file_name": path, "modified_at": modified_at}
 
 
-def literal_path(path: str) -> str:
-    """``path`` with its wildcards escaped, because Spark's readers take every path for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder of exports, or one export, on any file system that Spark can read.
 
-def read_files(spark: SparkSession, paths: list[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
-    """The non-empty files at ``paths``, each of which is a file or a folder.
-
-    A filter on ``file_name`` is applied to the listing, so files it excludes are never opened.
+    As everywhere in Spark, names that start with a dot or an underscore are not seen. Upload under
+    such a name, and rename the file when it is complete. Lists of files never leave Spark.
     """
-    scan = spark.read.format("binaryFile").load([literal_path(path) for path in paths])
-    scan = scan.select("*", scanned_file_name(), F.col("modificationTime").alias("modified_at"))
-    oversized = has_format("csv") & (F.col("_metadata.file_size") > max_whole_bytes)
-    whole = scan.where(~oversized).select("file_name", "modified_at", "content")
-    in_parts = scan.where(oversized).select("file_name", "modified_at", F.col("path").alias(OVERSIZED_PATH))
-    return whole.unionByName(in_parts, allowMissingColumns=True)
 
+    spark: SparkSession
+    path: str
+    with_subfolders: bool = False
+    identify: Callable[[Column, Column], dict[str, Column]] = as_listed
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+
+    def read(self) -> DataFrame:
+        """The non-empty files. Those that a filter on ``file_name`` excludes are never opened."""
+        return self._as_files(self._scan())
+
+    def read_stream(self) -> DataFrame:
+        """The non-empty files, each once, as they land."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**_WITHOUT_CHECKSUMS)
+        options = {"recursiveFileLookup": self.with_subfolders, "maxFileAge": _MAX_FILE_AGE}
+        return self._as_files(reader.load(_literal_path(self.path), **options))
+
+    def empty_files(self) -> DataFrame:
+        """The zero-length files, the usual trace of a failed download. Spark lists them but gives no row."""
+        scan, uri = self._scan(), F.col("uri")
+        scanned = scan.select(self._below_folder(F.col("_metadata.file_path")).alias("scanned"))
+        empty = storage.listed_files(scan).join(scanned, self._below_folder(uri) == F.col("scanned"), "left_anti")
+        identity = self.identify(self._below_folder(uri), _modification_time(uri))
+        return empty.withColumns({**identity, "content": F.lit(b"")}).drop("uri")
+
+    def _scan(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").options(**_WITHOUT_CHECKSUMS)
+        return reader.load(_literal_path(self.path), recursiveFileLookup=self.with_subfolders)
+
+    def _as_files(self, scan: DataFrame) -> DataFrame:
+        uri, size, listed_at = (F.col(f"_metadata.file_{name}") for name in ("path", "size", "modification_time"))
+        identity = self.identify(self._below_folder(uri), listed_at)
+        place = F.struct(F.lit(self.path), uri, size, listed_at).cast(_PLACE)
+        is_oversized = has_format("csv") & (size > self.max_whole_bytes)
+        files = scan.withColumns(identity)
+        whole = files.where(~is_oversized).select(*identity, "content")
+        in_parts = files.where(is_oversized).select(*identity, place.alias(OVERSIZED))
+        return whole.unionByName(in_parts, allowMissingColumns=True)
+
+    def _below_folder(self, uri: Column) -> Column:
+        """The part of a file's path that follows the folder's. Spark gives URIs percent-encoded."""
+        own_path = unquote(urlsplit(storage.qualified(self.spark, self.path)).path)
+        folder = own_path.rpartition("/")[0] if storage.is_file(self.spark, self.path) else own_path.rstrip("/")
+        path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(folder) + 2))
 
-def open_landing(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
-    """The files of a landing folder, or one named export.
 
-    As everywhere in Spark, names that start with a dot or an underscore are not seen. Upload under
-    such a name, and rename the file when it is complete.
-    """
+def open_landing(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """The files of a landing folder, or one named export."""
     suffixes = tuple(f".{name}" for name in EXPORT_FORMATS)
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No landing folder or export at {path}")
-    if storage.is_file(spark, path) and not path.lower().endswith(suffixes):
-        raise NoReadableExport(f"{path} is not an export: its name must end in {' or '.join(suffixes)}")
-    if storage.is_empty_folder(spark, path):
+    if storage.is_file(spark, path):
+        if not path.lower().endswith(suffixes):
+            raise NoReadableExport(f"{path} is not an export: its name must end in {' or '.join(suffixes)}")
+    elif storage.is_empty_folder(spark, path):
         raise FileNotFoundError(f"The landing folder {path} is empty")
-    return _with_empty_files(read_files(spark, [path], max_whole_bytes))
+    return all_files(LandingFolder(spark, path, max_whole_bytes=max_whole_bytes))
+
+
+def all_files(folder: LandingFolder) -> DataFrame:
+    """Every file of ``folder``, the zero-length ones included."""
+    return folder.read().unionByName(storage.checkpoint(folder.empty_files()).coalesce(1), allowMissingColumns=True)
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Add the zero-length files, the usual trace of a failed download. Spark lists them but gives no row.
+def oversized_lines(files: DataFrame) -> tuple[DataFrame | None, int]:
+    """The lines of the oversized among one folder's ``files``, a byte range per task, and how many files those are.
 
-    This handles names only, from the listing that the application holds in any case to plan the scan.
+    The folder is scanned again, narrowed by size and time while it is listed and then matched by full path.
     """
-    spark = files.sparkSession
-    listing = {path.rpartition("/")[2]: path for path in map(unquote, files.inputFiles())}
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(listing, pa.string())}))
-    names = [name for (name,) in listed.join(files, "file_name", "left_anti").collect()]
-    if not names:
-        return files
-    times = pa.array([storage.modified_millis(spark, listing[name]) for name in names], pa.timestamp("ms", "UTC"))
-    empty = spark.createDataFrame(pa.table({"file_name": names, "modified_at": times, "content": [b""] * len(names)}))
-    return files.unionByName(empty.coalesce(1), allowMissingColumns=True)
+    oversized = files.where(F.col(OVERSIZED).isNotNull()).select("file_name", "modified_at", f"{OVERSIZED}.*")
+    micros = F.unix_micros("listed_at")
+    bounds = [F.max("folder"), F.min("bytes"), F.min(micros), F.max(micros)]
+    count, folder, least_bytes, *period = oversized.agg(F.count("*"), *bounds).first()
+    if not count:
+        return None, 0
+    reader = files.sparkSession.read.options(**_WITHOUT_CHECKSUMS)
+    in_period = F.col("_metadata.file_modification_time").between(*(F.timestamp_micros(F.lit(end)) for end in period))
+    lines = (
+        reader.text(_literal_path(folder), lineSep="\n", recursiveFileLookup=True)
+        .where(in_period & (F.col("_metadata.file_size") >= least_bytes))
+        .where(F.col("_metadata.file_name").rlike(r"(?i)\.csv\z"))
+        .select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
+    )
+    names = broadcast_if_small(oversized.select("uri", "file_name", "modified_at"), count, MAX_BROADCAST_FILES)
+    return lines.join(names, "uri").drop("uri"), count
 
 
 def newest_export(files: DataFrame) -> DataFrame:
     """The last modified export with a lower-case suffix. Ties go to the first name.
 
-    The choice is made on names and times alone, before any content is read.
+    The choice is made on names and times alone, before any content is read. A file of unknown age
+    may be the newest, so it is taken for that.
     """
     candidates = files.where(F.col("file_name").rlike(rf"\.(?:{'|'.join(EXPORT_FORMATS)})\z") & ~is_snapshot())
-    newest = candidates.orderBy(F.desc("modified_at"), "file_name").select("file_name").first()
+    newest = candidates.orderBy(F.desc_nulls_first("modified_at"), "file_name").select("file_name").first()
     if newest is None:
         raise NoReadableExport("None of the landed files is an export")
     return files.where(F.col("file_name") == newest.file_name)
+
+
+def _literal_path(path: str) -> str:
+    """``path`` with its wildcards escaped, because Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _modification_time(uri: Column) -> Column:
+    """When each file was last changed, as the executors find it; null on a file system that Arrow cannot reach."""
+
+    def look_up(uris: pa.Array) -> pa.Array:
+        times = []
+        for own in uris.to_pylist():
+            try:
+                file_system, path = fs.FileSystem.from_uri(own)
+                times.append(file_system.get_file_info(path).mtime)
+            except (pa.ArrowException, OSError):
+                times.append(None)
+        return pa.array(times, pa.timestamp("us", "UTC"))
+
+    # The mark keeps filters from moving the lookup to before the few empty files are singled out.
+    return F.arrow_udf(look_up, "timestamp").asNondeterministic()(storage.arrow_uri(uri))

@@ -8,11 +8,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.session import default_settings
 
@@ -112,10 +113,32 @@ def is_empty_folder(spark: SparkSession, path: str) -> bool:
     return not file_system.listStatusIterator(location).hasNext()
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When a file was last changed, in milliseconds since 1970."""
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for ``scan``, as a table made inside the JVM."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
+def arrow_uri(uri: Column) -> Column:
+    """A Hadoop URI in the spelling of Arrow's file systems, through which Python tasks reach files."""
+    return F.regexp_replace(uri, r"\As3[an]:", "s3:")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a very small file; empty if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

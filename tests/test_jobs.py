@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens import schema
-from spendlens.config import Rules
+from spendlens.config import SPEC_LABELS, Rules
 from spendlens.jobs.dashboard import refresh_dashboard
 from spendlens.jobs.extract import run_extract
 from spendlens.jobs.full_run import run_all
@@ -205,6 +205,24 @@ def test_transform_skips_rules_without_input_and_writes_the_profile(spark, works
     assert audit_trail(workspace.warehouse) == [(1, "unknown", 2, 0, "success")]
 
 
+def test_an_export_without_an_id_column_keeps_its_distinct_lines(workspace, tmp_path):
+    lines = [{"subtotal_pen": amount, "catalog": "pc"} for amount in "12345"] + [{"subtotal_pen": "5,0", "catalog": " PC"}]
+    files = {"a.csv": csv_export(lines), "b.csv": csv_export([record(None), record(None, subtotal_pen="9")])}
+    run_extract(workspace, land(tmp_path / "landing", files), snapshot=False)
+    result = run_transform(workspace, today=TODAY)
+    assert sorted(amount for (amount,) in tuples(result.orders, "subtotal_pen")) == [1, 2, 3, 4, 5, 9]
+    assert result.counts["dropped_duplicate"] == 2
+
+
+def test_a_spec_and_a_flag_of_ones_own_reach_the_transformed_stage(spark, workspace):
+    columns = "line_no bigint, order_id string, product_description string, flag_mine boolean, note string"
+    rules = Rules(spec_labels={**SPEC_LABELS, "spec_warranty": "G. F"})
+    result = run_transform(workspace, frame(spark, columns, [(1, "A", DESKTOP, True, "x")]), today=TODAY, rules=rules)
+    assert workspace.transformed.read().columns == [*schema.ORDERS.names, "flag_mine", "spec_warranty"]
+    assert tuples(result.orders, "flag_mine", "spec_warranty") == [(True, "36 MESES")]
+    assert result.counts["flag_mine"] == result.counts["found_spec_warranty"] == 1
+
+
 def test_a_csv_stage_from_another_tool_is_typed_by_its_column_names(spark, workspace, tmp_path):
     stage = tmp_path / "extracted.csv"
     stage.write_bytes(

@@ -13,10 +13,10 @@ from spendlens.config import MISSING_VALUE_MARKS
 from spendlens.plans import ingestion
 from spendlens.sources import archive, landing
 from spendlens.sources.csv_files import csv_pages
-from spendlens.sources.exports import decode_files, export_records, validate_files
+from spendlens.sources.exports import decode_files, export_records, read_workbooks, validate_files
 from spendlens.sources.stages import read_stage
 from spendlens.sources.tables import Table, TableSet
-from spendlens.sources.workbooks import workbook_pages
+from spendlens.sources.workbooks import sheet_pages, workbook_pages
 from tests import brute_force
 from tests.support import (
     PREAMBLE,
@@ -36,7 +36,6 @@ from tests.support import (
     tuples,
     workbook,
     workbook_export,
-    write_data_folder,
 )
 
 RECORD_COLUMNS = ("_source_file", "line_no", *schema.SOURCE_COLUMNS)
@@ -180,19 +179,43 @@ def test_the_newest_export_is_never_a_snapshot_and_ties_go_to_the_first_name(spa
         landing.newest_export(files.where("file_name = 'd.txt'"))
 
 
-def test_an_unpacked_archive_reads_back_with_its_names_times_and_empty_files(spark, tmp_path):
-    files = archive_of(spark, {"a b+ñ%20[1].csv": b"one", "c.gz": b"two", "empty +ñ%20.csv": b""})
-    assert archive.can_restore(files, str(tmp_path))
-    archive.unpack(files, str(tmp_path))
-    assert_same_rows(tuples(landing.open_landing(spark, str(tmp_path)), *files.columns), tuples(files))
+def test_a_folder_reads_back_with_its_names_times_and_empty_files(spark, tmp_path):
+    files = {"a b+ñ%20[1].csv": b"one", "c.gz": b"two", "empty +ñ%20.csv": b"", "ordenes 10:30.csv": b"three"}
+    folder, columns = land(tmp_path / "landing ñ+%[1]", files), schema.EXPORT_FILES.names
+    assert_same_rows(tuples(landing.open_landing(spark, folder), *columns), tuples(archive_of(spark, files)))
+    alone = landing.open_landing(spark, f"{folder}/ordenes 10:30.csv")
+    assert tuples(alone, "file_name", "content") == [("ordenes 10:30.csv", b"three")]
 
 
-def test_a_file_that_no_folder_can_hold_is_not_unpacked_but_still_read(spark, tmp_path):
-    files = {"../a.csv": csv_export([record("A")]), "_b.csv": csv_export([record("B")])}
-    with pytest.raises(Exception, match="cannot be the name"):
-        archive.unpack(archive_of(spark, files), str(tmp_path / "landing"))
-    records = ingestion.read_csv_exports(spark, write_data_folder(tmp_path, export_files=archive_rows(files)))
-    assert sorted(tuples(records, "_source_file", "order_id")) == [("../a.csv", "A"), ("_b.csv", "B")]
+def test_an_archive_is_restored_whatever_its_names_and_times(spark, tmp_path):
+    names = ["../a.csv", "_b.csv", ".c", "a:b\n.CSV", "", "ñ" * 400, "d._COPYING_", "x" * 100]
+    files = archive_of(spark, {name: name.encode() for name in names})
+    files = files.withColumn("modified_at", F.timestamp_micros(F.length("file_name") - 7))
+    restored = landing.all_files(archive.unpack(files, str(tmp_path / "landing")))
+    assert_same_rows(tuples(restored, *files.columns), tuples(files))
+    assert [path.name for path in tmp_path.iterdir()] == ["landing"]
+
+
+def test_a_filter_on_names_leaves_other_files_unopened(spark, tmp_path):
+    folder = archive.unpack(archive_of(spark, {"a.csv": b"one", "b.xlsx": b"two"}), str(tmp_path))
+    files = folder.read().where(landing.has_format("csv"))
+    next(tmp_path.glob("*/*.xlsx")).unlink()
+    assert tuples(files, "content") == [(b"one",)]
+
+
+def test_every_unreadable_workbook_is_reported_and_gives_no_records(spark, tmp_path):
+    rows = text_row(6, ["Nro"]) + "".join(text_row(number, ["1"]) for number in range(7, 2_100))
+    files = {f"{number}.xlsx": b"PK" for number in range(150)}
+    files |= {"late.xlsx": workbook(rows + "<row>"), "good.xlsx": workbook_export([record("A")])}
+    unreadable = Table(spark, str(tmp_path))
+    assert tuples(read_workbooks(archive_of(spark, files), unreadable), "_source_file") == [("good.xlsx",)]
+    assert sorted(name for (name,) in tuples(unreadable.read(), "file_name")) == sorted(set(files) - {"good.xlsx"})
+
+
+def test_pages_are_handed_on_before_the_sheet_is_parsed_to_its_end():
+    rows = text_row(1, ["Nro"]) + "".join(text_row(number, ["1"]) for number in range(2, 1_000))
+    pages = list(sheet_pages(workbook(rows + "<row>"), header_row=1, records_per_page=400))
+    assert [(len(page["records"]), "error" in page) for page in pages] == [(400, False), (400, False), (0, True)]
 
 
 @pytest.mark.parametrize(

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from spendlens import schema
 from spendlens.plans import streams
+from spendlens.sources.landing import LandingFolder
 from spendlens.sources.tables import Table
 from spendlens.streaming import replay
 from spendlens.streaming.flag_monitor import FlagMonitor
@@ -120,8 +121,28 @@ def test_each_landed_export_is_loaded_and_audited_once(workspace, tmp_path):
     assert tuples(report.where("status = 'unreadable'"), "file_name") == [("cut.xlsx",)]
 
 
-def test_an_archive_is_streamed_by_rows_where_files_cannot_keep_their_times(spark, workspace, monkeypatch):
-    monkeypatch.setattr(replay.archive, "can_restore", lambda files, folder: False)
+@pytest.mark.parametrize("max_whole_bytes", [10, 10_000])
+def test_files_of_one_name_in_two_subfolders_stay_apart(spark, workspace, tmp_path, max_whole_bytes):
+    folder = Path(land(tmp_path / "landing", {}))
+    land(folder / "jan", {"orders 10:30.csv": csv_export([record("A"), record("B")])})
+    land(folder / "feb", {"orders 10:30.csv": csv_export([{"catalog": "ñ", **record(name)} for name in "CD"], "latin-1")})
+    landing = LandingFolder(spark, str(folder), with_subfolders=True, max_whole_bytes=max_whole_bytes)
+    IncrementalLoader(workspace, TODAY).watch(landing).awaitTermination()
+    found = sorted(tuples(workspace.warehouse.read_orders(), "order_id", "catalog"))
+    assert found == [("A", None), ("B", None), ("C", "Ñ"), ("D", "Ñ")]
+    logged = sorted(tuples(workspace.warehouse.load_log.read(), "source_file", "records_loaded"))
+    assert logged == [("feb/orders 10:30.csv", 2), ("jan/orders 10:30.csv", 2)]
+
+
+def test_an_arrival_of_nothing_but_zero_length_files_is_reported(workspace, tmp_path):
+    loader = IncrementalLoader(workspace, TODAY)
+    loader.watch(land(tmp_path / "landing", {"a.xlsx": b"", "b.csv": b""})).awaitTermination()
+    report = sorted(tuples(loader.file_report(), "file_name", "status", "modified_at"))
+    assert report == [("a.xlsx", "unreadable", at(0)), ("b.csv", "no_header", at(1))]
+    assert workspace.warehouse.load_log.read().isEmpty()
+
+
+def test_a_replayed_archive_and_its_rows_are_the_same_exports(spark, workspace):
     files, loader = archive_of(spark, {"a.csv": csv_export([record("A")])}), IncrementalLoader(workspace, TODAY)
     replay.replay_archive(files, loader)
     loader.load_files(files, at(400))
