@@ -3,7 +3,8 @@
 Overwriting a folder in place loses the old rows if the write fails, and breaks queries that are
 reading it. A replacement is therefore written to the next numbered subfolder (``v000001``,
 ``v000002``, ...) and marked when complete; readers take the highest marked one. Earlier versions are
-never deleted here. :meth:`Table.superseded` names them for whoever manages retention.
+never deleted here. :meth:`Table.superseded` names them for whoever manages retention. A note of the
+last completed number spares readers and writers a listing of them all.
 
 Within a version, each write has a folder of its own. In a common folder, Hadoop's committer would
 publish what a crashed application left behind together with the next append, doubling those rows.
@@ -11,6 +12,7 @@ publish what a crashed application left behind together with the next append, do
 
 from __future__ import annotations
 
+import itertools
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -44,28 +46,41 @@ CSV_OPTIONS = {
 }
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
-_CLAIMED, _COMPLETE = "_CLAIMED", "_COMPLETE"
+_CLAIMED, _COMPLETE, _LATEST = "_CLAIMED", "_COMPLETE", "_LATEST"
 _WRITE_ID = "spendlens_write"
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of all versions in ``folder``, complete or not, oldest first."""
-    return sorted(f"{folder}/{name}" for name in storage.child_names(spark, folder) if re.fullmatch(r"v\d{6}", name))
+def _version_path(folder: str, number: int) -> str:
+    return f"{folder}/v{number:06d}"
+
+
+def _all_versions(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of all versions in ``folder``, complete or not, oldest first."""
+    return sorted(int(name[1:]) for name in storage.child_names(spark, folder) if re.fullmatch(r"v[0-9]{6,}", name))
+
+
+def _recent_versions(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers from the noted version on. A note may lag, or be missing, after a crash."""
+    note = storage.read_note(spark, f"{folder}/{_LATEST}")
+    noted = itertools.count(int(note)) if note.isdecimal() else ()
+    recent = itertools.takewhile(lambda number: storage.exists(spark, _version_path(folder, number)), noted)
+    return list(recent) or _all_versions(spark, folder)
 
 
 def _current_version(spark: SparkSession, folder: str) -> str | None:
-    newest_first = reversed(_versions(spark, folder))
+    newest_first = (_version_path(folder, number) for number in reversed(_recent_versions(spark, folder)))
     return next((path for path in newest_first if storage.exists(spark, f"{path}/{_COMPLETE}")), None)
 
 
 @contextmanager
 def _next_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """A new version's path. It becomes the current one if the block ends without an error."""
-    number = max((int(path.rpartition("/v")[2]) for path in _versions(spark, folder)), default=0) + 1
-    path = f"{folder}/v{number:06d}"
+    number = max(_recent_versions(spark, folder), default=0) + 1
+    path = _version_path(folder, number)
     storage.create_marker(spark, f"{path}/{_CLAIMED}")
     yield path
     storage.create_marker(spark, f"{path}/{_COMPLETE}")
+    storage.write_note(spark, f"{folder}/{_LATEST}", str(number))
 
 
 def _write_folder(version: str) -> str:
@@ -99,7 +114,8 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which no new reader will open."""
         current = self.location()
-        return [path for path in _versions(self.spark, self.folder) if path < current]
+        paths = [_version_path(self.folder, number) for number in _all_versions(self.spark, self.folder)]
+        return paths[: paths.index(current)]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""

@@ -8,10 +8,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,12 +128,12 @@ def arrow_uri(uri: Column) -> Column:
 
 
 def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a very small file; empty if there is none."""
+    """The text of a very small file; empty if there is none, or it is just being rewritten."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return ""
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    if file_system.exists(location):
+        with suppress(Py4JJavaError), closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    return ""
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens import schema
+from spendlens import schema, storage
 from spendlens.config import MISSING_VALUE_MARKS
 from spendlens.plans import ingestion
 from spendlens.sources import archive, landing
@@ -345,6 +345,18 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     assert [Path(path).name for path in table.superseded()] == ["v000001", "v000002"]
 
 
+def test_versions_go_past_six_digits_and_are_found_without_a_listing(spark, tmp_path, monkeypatch):
+    storage.create_marker(spark, f"{tmp_path}/v999999/_COMPLETE")
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(2))
+    assert [Path(path).name for path in (*table.superseded(), table.location())] == ["v999999", "v1000000"]
+
+    monkeypatch.delattr(storage, "child_names")
+    table.replace(spark.range(3))
+    storage.write_note(spark, f"{tmp_path}/_LATEST", "999999")
+    assert table.read().count() == 3
+
+
 def test_an_append_does_not_publish_what_a_crashed_write_left_behind(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(spark.range(3))
