@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import total
+from spendlens.functions.orders import not_cancelled
 from spendlens.operators.filters import having
 from spendlens.operators.joins import fan_out, lookup
 from spendlens.schema import FILTER_SETS
@@ -35,6 +36,10 @@ EXCLUSIONS = {"exclude_cancelled": "is_cancelled", "exclude_zero": "flag_zero_va
 SELECTION_COLUMNS = (*FACET_COLUMNS, *EXCLUSIONS.values())
 
 
+def _passes(exclusion_column: str) -> Column:
+    return not_cancelled() if exclusion_column == "is_cancelled" else ~F.col(exclusion_column)
+
+
 @dataclass(frozen=True)
 class Selection:
     """What a user has picked in the sidebar. The defaults are the view the dashboard opens with."""
@@ -57,7 +62,7 @@ class Selection:
                 condition &= F.col(column).isNotNull()
         for switch, column in EXCLUSIONS.items():
             if getattr(self, switch):
-                condition &= ~F.col(column)
+                condition &= _passes(column)
         return condition
 
     def without_exclusions(self) -> Selection:
@@ -116,7 +121,7 @@ def match_selections(rows: DataFrame, selections: DataFrame, vacant: frozenset[s
         value = F.col(FACETS[facet])
         by_default = F.lit(True) if FACETS[facet] in vacant else value.isNotNull()
         conditions.append(F.when(nothing_picked(facet), by_default).otherwise(F.array_contains(facet, value)))
-    conditions += [~(F.col(switch) & F.col(column)) for switch, column in EXCLUSIONS.items()]
+    conditions += [~F.col(switch) | _passes(column) for switch, column in EXCLUSIONS.items()]
     return probes.join(index, conditions).select("filter_id", *rows.columns)
 
 

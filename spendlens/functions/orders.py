@@ -37,6 +37,11 @@ def has_any_flag(columns: Iterable[str]) -> Column:
     return reduce(or_, map(F.col, flag_columns(columns)), F.lit(False))
 
 
+def not_cancelled() -> Column:
+    """Whether an enriched order stands. One from an export without a status column does."""
+    return ~F.col("is_cancelled").eqNullSafe(True)
+
+
 def is_active() -> Column:
     """Whether an enriched order counts as spend. Negative and future-dated orders do."""
-    return ~F.col("is_cancelled") & ~F.col("flag_zero_value")
+    return not_cancelled() & ~F.col("flag_zero_value")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens import schema
+from spendlens.analytics import facets
 from spendlens.config import SPEC_LABELS, Rules
 from spendlens.jobs.dashboard import refresh_dashboard
 from spendlens.jobs.extract import run_extract
@@ -205,6 +206,15 @@ def test_transform_skips_rules_without_input_and_writes_the_profile(spark, works
     assert audit_trail(workspace.warehouse) == [(1, "unknown", 2, 0, "success")]
 
 
+def test_a_stage_without_a_status_column_counts_as_spend(spark, workspace):
+    lines = staged_of(spark, [order("A")]).drop("order_status")
+    load = run_load(workspace, run_transform(workspace, lines, today=TODAY).orders, today=TODAY, reports=True)
+    assert tuples(load.summary()) == [(1, 0, 1, 100)]
+    assert tuples(load.reports["monthly_spend_trend"]) == [("2024-01", 1, 100, 100)]
+    saved = facets.match_selections(load.table, facets.DEFAULT_SELECTION.as_table(spark), frozenset())
+    assert facets.select_orders(load.table).count() == saved.count() == 1
+
+
 def test_an_export_without_an_id_column_keeps_its_distinct_lines(workspace, tmp_path):
     lines = [{"subtotal_pen": amount, "catalog": "pc"} for amount in "12345"] + [{"subtotal_pen": "5,0", "catalog": " PC"}]
     files = {"a.csv": csv_export(lines), "b.csv": csv_export([record(None), record(None, subtotal_pen="9")])}
