@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from spendlens import storage
-from spendlens.session import tune
 from spendlens.sources.snapshots import SnapshotStore
 from spendlens.sources.tables import Table, TableSet
 from spendlens.warehouse.tables import Warehouse
@@ -15,7 +14,7 @@ class Workspace:
     """The stages, snapshots, warehouse and outputs under one folder, apart from the landing folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = folder = folder.rstrip("/")
         self.extracted = Table(spark, f"{folder}/stages/extracted")
         self.transformed = Table(spark, f"{folder}/stages/transformed")

@@ -12,14 +12,17 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Settings that change how fast the jobs run, never what they return.
-TUNING = {
+# These settings change how fast the jobs run, never what they return. A session that was not made or
+# tuned here gets them only while a table is written or a stream is started.
+WRITING = {
     # Split a hot join key even if the next operator then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, which cleaning 27 columns at once would produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default type, this one has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+STREAMING = {
     # State with a row per order must be able to outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,12 +47,16 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of :data:`TUNING` that the session's owner has left unset."""
+def tuning(spark: SparkSession) -> dict[str, str]:
+    """All the settings that suit these jobs."""
     # A stream lists each new file by its path, and by default would start a task for every one.
     listing_tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for name, value in (TUNING | listing).items():
+    return WRITING | STREAMING | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply for good those of the :func:`tuning` settings that the session's owner has left unset."""
+    for name, value in tuning(spark).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

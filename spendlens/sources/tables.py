@@ -20,12 +20,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlens import storage
 from spendlens.operators.cleaning import conform
-from spendlens.session import run_together
+from spendlens.session import WRITING, default_settings, run_together
 
 # With these, every value survives a round trip except empty text, which comes back as null.
 CSV_OPTIONS = {
@@ -140,7 +140,7 @@ class Table:
         """Add ``rows``, without a shuffle, to the one partition with the given plain values."""
         self.create()
         path = "/".join([_write_folder(self.location()), *(f"{name}={values[name]}" for name in self.partition_by)])
-        self._writer(self._fitted(rows).drop(*self.partition_by)).save(path)
+        self._save(self._fitted(rows).drop(*self.partition_by), path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and read them back. They may be computed from the table."""
@@ -157,13 +157,14 @@ class Table:
         if self.partition_by:
             # Unlike repartition, rebalance shares a large partition value among many tasks.
             rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        self._writer(rows).partitionBy(*self.partition_by).save(_write_folder(version))
+        self._save(rows, _write_folder(version), *self.partition_by)
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema) if self.schema else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
+    def _save(self, rows: DataFrame, path: str, *partition_by: str) -> None:
+        with default_settings(rows.sparkSession, WRITING):
+            rows.write.partitionBy(*partition_by).save(path, self.file_format, **_FORMAT_OPTIONS[self.file_format])
 
 
 @dataclass(frozen=True)
@@ -184,6 +185,6 @@ class TableSet:
             rows.write.parquet(path)
             return self.spark.read.schema(rows.schema).parquet(path)
 
-        with _next_version(self.spark, self.folder) as version:
+        with _next_version(self.spark, self.folder) as version, default_settings(self.spark, WRITING):
             writes = [partial(save, f"{version}/{name}", build) for name, build in builders.items()]
             return dict(zip(builders, run_together(self.spark, *writes)))

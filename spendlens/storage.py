@@ -16,15 +16,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.session import default_settings
+from spendlens.session import WRITING, default_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_WHILE_SAVING = {
-    # Once rows are in the shared folder, nothing reads the shuffle files that led to them.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# Once rows are in the shared folder, nothing reads the shuffle files that led to them.
+_WHILE_SAVING = WRITING | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:

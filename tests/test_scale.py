@@ -13,9 +13,9 @@ from spendlens import storage
 from spendlens.analytics import dashboard, facets
 from spendlens.operators import dedup, graphs
 from spendlens.operators.joins import lookup
-from spendlens.plans import cleaning, ingestion, market, quality, reports
+from spendlens.plans import cleaning, ingestion, loading, market, quality, reports, streams
 from spendlens.plans import dashboard as dashboard_queries
-from spendlens.session import TUNING, tune
+from spendlens.session import tune, tuning
 from spendlens.sources import stages, tables
 from tests.support import final_plan, order, orders_of
 
@@ -133,4 +133,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_tuning_leaves_chosen_settings_alone(spark, configure):
     name = "spark.sql.codegen.hugeMethodLimit"
     configure({name: "9000"})
-    assert name in TUNING and tune(spark).conf.get(name) == "9000"
+    assert name in tuning(spark) and tune(spark).conf.get(name) == "9000"
+
+
+@pytest.mark.parametrize("query", [reports.top_suppliers, loading.insert_new_orders, streams.stream_flag_monitor])
+def test_a_query_leaves_the_settings_of_the_session_as_they_were(spark, data_root, query):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    assert query(session, f"{data_root}/sf0.001").count() and session.conf.getAll == settings
