@@ -48,5 +48,5 @@ def run_load(
     warehouse = workspace.warehouse
     if reset:
         warehouse.reset()
-    batches = load_batches(warehouse, prepare(rows, today, rules), exports)
+    batches = load_batches(warehouse, prepare(rows, today, rules), exports, rules=rules)
     return Load(batches, warehouse.read_orders(), run_reports(workspace) if reports else {})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_orders(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Run the load job on the waiting batches, and return each batch as the audit tables record it."""
     workspace = restored_workspace(spark, data_dir, today)
-    batches = run_load(workspace, _staged(spark, data_dir, to_parse=True), today=today).batches
+    batches = run_load(workspace, _staged(spark, data_dir), today=today).batches
     return (
         batches.select(F.col("_extracted_at").alias("extracted_at"), "run_id")
         .where(F.col("extracted_at").isNotNull())
@@ -62,10 +62,15 @@ def load_orders(spark: SparkSession, data_dir: str, today: date = AS_OF) -> Data
 
 def reset_and_reload(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Run the load job with a reset, and return each table's size before and after with a control total."""
-    workspace = restored_workspace(spark, data_dir, today)
+    workspace = new_workspace(spark)
     tables = workspace.warehouse.tables
-    sizes = run_together(spark, *(table.read().count for table in tables.values()))
-    run_load(workspace, _staged(spark, data_dir, to_parse=True), today=today, reset=True)
+
+    def copy(name: str) -> int:
+        # The copies are only counted and dropped, so they need neither derived columns nor a layout.
+        return Table(spark, tables[name].folder).replace(read_table(spark, data_dir, name)).count()
+
+    sizes = run_together(spark, *(partial(copy, name) for name in tables))
+    run_load(workspace, _staged(spark, data_dir), today=today, reset=True)
 
     summed = {"stored_orders": "subtotal_pen", "load_log": "records_loaded", "quality_flags": "total_records"}
     rows = [

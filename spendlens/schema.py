@@ -48,7 +48,8 @@ SPEC_COLUMNS = (
     "spec_processor_brand",
     "spec_processor_sku",
 )
-DERIVED_COLUMNS = (*CALENDAR_COLUMNS, "value_tier", "is_cancelled", *FLAG_COLUMNS, "product_category", *SPEC_COLUMNS)
+FACT_COLUMNS = (*CALENDAR_COLUMNS, "value_tier", "is_cancelled", *FLAG_COLUMNS)
+DERIVED_COLUMNS = (*FACT_COLUMNS, "product_category", *SPEC_COLUMNS)
 
 # The type of every cleaned column that is not text.
 COLUMN_TYPES = {

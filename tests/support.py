@@ -4,7 +4,9 @@ import csv
 import io
 import math
 import os
+import re
 import zipfile
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from unittest import mock
@@ -169,6 +171,46 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that receives the final plan of every query run within the block, checkpoints and writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    def as_text(graph):
+        nodes = {node.id(): node.desc() for node in _elements(graph.allNodes())}
+        edges = [(edge.fromId(), edge.toId()) for edge in _elements(graph.edges())]
+
+        def subtree(node, depth):
+            children = (subtree(child, depth + 1) for child, parent in edges if parent == node)
+            return f"{' ' * depth}{' '.join(nodes[node].split())}\n{''.join(children)}"
+
+        roots = {parent for _, parent in edges} - {child for child, _ in edges}
+        return "".join(subtree(root, 0) for root in roots)
+
+    first = newest_id() + 1
+    yield plans
+    plans += [as_text(store.planGraph(number)) for number in range(first, newest_id() + 1)]
+
+
+def _elements(sequence):
+    return map(sequence.apply, range(sequence.size()))
+
+
+def ancestors_of(plan, pattern):
+    """For each node of an executed plan that matches ``pattern``, the nodes that its rows pass through."""
+    path, found = [], []
+    for line in plan.splitlines():
+        path[len(line) - len(line.lstrip()) :] = [line.lstrip()]
+        if re.search(pattern, line):
+            found.append(path[:-1])
+    return found
+
+
 def failing_appends(table_name):
     """A context in which appending to the named table fails."""
     append = Table.append

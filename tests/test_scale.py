@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from spendlens import storage
 from spendlens.analytics import dashboard, facets
+from spendlens.jobs.load import run_load
 from spendlens.operators import dedup, graphs
 from spendlens.operators.joins import lookup
 from spendlens.plans import cleaning, ingestion, loading, market, quality, reports, streams
 from spendlens.plans import dashboard as dashboard_queries
+from spendlens.plans.data_folder import read_table
 from spendlens.session import tune, tuning
 from spendlens.sources import stages, tables
-from tests.support import final_plan, order, orders_of
+from tests.support import TODAY, ancestors_of, executed_plans, final_plan, order, orders_of
 
 SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -45,6 +47,21 @@ def test_deduplication_thins_out_a_hot_order_before_the_shuffle(skewed):
     assert re.search(r"WindowGroupLimit .*Partial", below_shuffle) and "Final" in above_shuffle
 
 
+def test_a_small_upsert_shuffles_none_of_the_stored_rows(spark, data_root, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with executed_plans(spark) as plans:
+        loading.upsert_latest_orders(spark, f"{data_root}/sf0.01")
+    scans = [ancestors for plan in plans for ancestors in ancestors_of(plan, "Scan parquet .*stored_orders")]
+    assert scans and not any(re.search("Exchange hashpartitioning|Sort", node) for node in scans[-1])
+
+
+def test_a_load_parses_specs_only_after_it_has_dropped_known_orders(spark, data_root, workspace):
+    with executed_plans(spark) as plans:
+        run_load(workspace, read_table(spark, f"{data_root}/sf0.001", "staged_orders"), today=TODAY)
+    parsing = [plan for plan in plans if "PROCESADOR" in plan]
+    assert len(parsing) == 1 and parsing[0].rindex("PROCESADOR") < parsing[0].index("WindowGroupLimit")
+
+
 def test_a_large_partition_is_written_by_many_tasks(spark, skewed, tmp_path, configure):
     configure(SMALL_PARTITIONS)
     table = tables.Table(spark, str(tmp_path), partition_by=("hot",))
@@ -76,7 +93,6 @@ def test_a_selection_prunes_partitions_rows_and_columns(spark, workspace):
     "query",
     [
         reports.raw_monthly_spend,
-        ingestion.read_csv_exports,
         dashboard_queries.facet_slice,
         dashboard_queries.facet_values,
         dashboard_queries.overview_kpis,
@@ -87,8 +103,18 @@ def test_a_selection_prunes_partitions_rows_and_columns(spark, workspace):
     ],
 )
 def test_no_python_no_cross_join_and_no_single_task(spark, data_root, query):
-    plan = final_plan(query(spark, f"{data_root}/sf0.001"))
-    assert not re.search("Python|MapInArrow|Cartesian|NestedLoop|SinglePartition", plan)
+    with executed_plans(spark) as plans:
+        query(spark, f"{data_root}/sf0.001").collect()
+    assert plans and not re.search("Python|MapInArrow|Cartesian|NestedLoop", "".join(plans))
+    # A single task may only add up the one row that each task has made of its own.
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", "".join(plans))
+    assert all("Aggregate(keys=[], functions=[partial_" in below for below in gathered)
+
+
+def test_csv_exports_meet_python_only_to_be_unpacked(spark, data_root):
+    with executed_plans(spark) as plans:
+        ingestion.read_csv_exports(spark, f"{data_root}/sf0.001").collect()
+    assert re.findall(r"(?:Python|Arrow) \w+", "".join(plans)) == ["Arrow write"]
 
 
 def test_a_spec_report_parses_each_description_once_and_only_for_that_spec(spark, data_root):
