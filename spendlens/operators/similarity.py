@@ -10,7 +10,7 @@ from spendlens.storage import checkpoint
 
 MAX_EDITS = 2
 
-# The most texts that one lookup is compared with. Fuller buckets are matched through deletions.
+# A bucket may take as many comparisons as so many texts need among themselves.
 MAX_BUCKET_SIZE = 1_000
 
 _PARTS = MAX_EDITS + 1
@@ -21,13 +21,14 @@ def near_pairs(texts: DataFrame, max_bucket_size: int = MAX_BUCKET_SIZE) -> Data
 
     Two edits leave one third of a text intact, so texts are put in a bucket per third and looked up
     by the substrings that could be such a third (Li et al., "Pass-Join", 2011). A common third, such
-    as a legal form, would fill its bucket with unrelated texts. Buckets above ``max_bucket_size`` are
-    therefore not joined; the texts that meet there are matched by what is left of them after up to
-    two deletions (Bocek et al., "FastSS", 2007), which costs more per text but pairs only near ones.
-    Neither way loses a pair.
+    as a legal form, would fill its bucket with unrelated texts. A bucket whose members times lookups
+    exceed the square of ``max_bucket_size`` is therefore not joined; the texts that meet there are
+    matched by what is left of them after up to two deletions (Bocek et al., "FastSS", 2007), which
+    costs more per text but pairs only near ones. Neither way loses a pair.
     """
     entries = _bucket_entries(texts.toDF("text").withColumn("parity", _letter_parity("text")))
-    sizes = entries.where("is_member").groupBy("bucket").agg((F.count("*") > max_bucket_size).alias("is_crowded"))
+    comparisons = entries.groupBy("bucket").agg((F.count_if("is_member") * F.count("*").cast("double")).alias("work"))
+    sizes = comparisons.where("work > 0").select("bucket", (F.col("work") > max_bucket_size**2).alias("is_crowded"))
     entries = checkpoint(lookup(entries, sizes, ["bucket"]))
 
     roomy = fan_out(entries.where(~F.col("is_crowded")), "bucket")
@@ -74,7 +75,7 @@ def _bucket_entries(texts: DataFrame) -> DataFrame:
 
 
 def _deletion_entries(texts: DataFrame) -> DataFrame:
-    """``text, bucket`` for every way of deleting up to two characters. Position 0 deletes nothing."""
+    """``text, bucket`` for each distinct remnant of deleting up to two characters. Position 0 deletes nothing."""
 
     def without(text: Column, position: Column) -> Column:
         return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
@@ -85,6 +86,7 @@ def _deletion_entries(texts: DataFrame) -> DataFrame:
         .withColumn("shortened", without(F.col("text"), later))
         .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
         .select("text", "parity", F.xxhash64(without(F.col("shortened"), earlier)).alias("bucket"))
+        .distinct()
     )
 
 

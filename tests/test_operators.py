@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens import schema
-from spendlens.operators import dedup, graphs, merge, ordered
+from spendlens.operators import dedup, graphs, merge, ordered, similarity
 from spendlens.operators.cleaning import conform
 from spendlens.operators.periods import validity_periods
-from spendlens.operators.similarity import near_pairs
 from tests.brute_force import edit_distance
 from tests.support import assert_same_rows, at, final_plan, frame, order, staged_of, tuples
 
@@ -166,5 +165,12 @@ def test_all_near_pairs_are_found_however_crowded_the_buckets(spark, generator,
         for one, other in itertools.combinations(texts, 2)
         if abs(len(one) - len(other)) < 3
     )
-    found = near_pairs(frame(spark, "text string", zip(texts)), max_bucket_size)
+    found = similarity.near_pairs(frame(spark, "text string", zip(texts)), max_bucket_size)
     assert_same_rows(tuples(found), [pair for pair in distances if pair[2] <= 2])
+
+
+def test_a_repetitive_name_in_a_crowded_bucket_makes_few_remnants_and_loses_no_pair(spark):
+    names = frame(spark, "text string", [("A" * length,) for length in (97, 99, 100)])
+    assert similarity._deletion_entries(names.withColumn("parity", F.lit(0))).count() == 9
+    pairs = similarity.near_pairs(names, max_bucket_size=0)
+    assert sorted(tuples(pairs, F.length("text_a"), F.length("text_b"), "distance")) == [(97, 99, 2), (99, 100, 1)]
