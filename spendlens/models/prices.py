@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import midnight
 from spendlens.functions.money import ratio
 from spendlens.functions.sheets import gigabytes
-from spendlens.models.features import TRAITS, trait_encoder, traits
+from spendlens.models.features import EFFECT, TABLED, TRAITS, tabled_traits, trait_encoder, traits, with_tabled_effect
 from spendlens.operators.filters import having
 from spendlens.storage import checkpoint
 
-VOCABULARY_SIZE = 1_000
+SOLVED_TRAITS = 1_000
 RIDGE_PENALTY = 0.002
+TABLE_PASSES = 3
 
 # The solver sees logarithms rounded to this step, whose multiples add up exactly in any order.
 # The mean of what that rounds away is added back to the predictions.
@@ -48,12 +49,13 @@ def _describe(orders: DataFrame, cutoff: date) -> DataFrame:
     return orders.withColumns({TRAITS: F.concat(traits(whole_values), *words), "years": years})
 
 
-def expected_prices(orders: DataFrame, cutoff: date) -> DataFrame:
+def expected_prices(orders: DataFrame, cutoff: date, solved_traits: int = SOLVED_TRAITS) -> DataFrame:
     """``predicted_price`` for the priced orders published from ``cutoff`` on, learned from earlier ones.
 
     A ridge regression of the logarithm of the price, so each trait acts as a factor and a mistyped
     price does little harm. Orders with the same inputs train as one weighted row, and the normal
-    equations are solved from a single pass. Without earlier orders the predictions are null.
+    equations of the ``solved_traits`` commonest traits are solved from a single pass. Any further traits
+    are fitted to what those leave unexplained. Without earlier orders the predictions are null.
     """
     priced = having(orders, "order_id", "published_date").where(F.col("unit_price_pen") > 0)
     is_past = F.col("published_date") < midnight(cutoff)
@@ -63,7 +65,7 @@ def expected_prices(orders: DataFrame, cutoff: date) -> DataFrame:
     training = checkpoint(_describe(kinds, cutoff).select(TRAITS, "years", "log_price", label, "orders"))
     recent = priced.where(~is_past)
 
-    encoder = trait_encoder(training, "orders", VOCABULARY_SIZE, "encoded")
+    encoder = trait_encoder(training, "orders", solved_traits, "encoded")
     if encoder is None:
         return recent.select("order_id", "unit_price_pen", F.lit(None).cast("double").alias("predicted_price"))
     assembler = VectorAssembler(inputCols=["encoded", "years"], outputCol="features")
@@ -73,7 +75,25 @@ def expected_prices(orders: DataFrame, cutoff: date) -> DataFrame:
     remainder = (F.col("log_price") - F.col("label")).cast("decimal(11,9)")
     [rounded_away] = training.agg(ratio(F.sum(remainder * F.col("orders")), F.sum("orders"))).first()
 
-    scored = model.transform(assembler.transform(encoder.transform(_describe(recent, cutoff))))
-    price = F.round(F.exp(F.col("prediction") + rounded_away), 2)
+    def predicted(rows: DataFrame) -> DataFrame:
+        scored = model.transform(assembler.transform(encoder.transform(rows))).drop("encoded", "features")
+        return scored.withColumns({"prediction": F.col("prediction") + rounded_away, TABLED: tabled_traits(encoder)})
+
+    scored, log_price = predicted(_describe(recent, cutoff)), F.col("prediction")
+    if len(encoder.vocabulary) == solved_traits:
+        scored, log_price = with_tabled_effect(scored, _tabled_effects(predicted(training))), log_price + F.col("effect")
+    price = F.round(F.exp(log_price), 2)
     price = F.least(F.greatest(price, F.lit(_LOWEST_PRICE)), F.lit(_HIGHEST_PRICE))
     return scored.select("order_id", "unit_price_pen", price.alias("predicted_price"))
+
+
+def _tabled_effects(training: DataFrame) -> DataFrame:
+    """The ``effect`` of each tabled ``trait``. Every pass shares each row's error among its tabled traits."""
+    rows = checkpoint(training.where(F.size(TABLED) > 0).select(TABLED, "orders", "log_price", "prediction"))
+    share = ((F.col("log_price") - F.col("prediction") - F.col("effect")) / F.size(TABLED)).cast(EFFECT)
+    step = ratio(F.sum(share * F.col("orders")), F.sum("orders")).cast(EFFECT).alias("effect")
+    effects = rows.sparkSession.createDataFrame([], f"trait string, effect {EFFECT}")
+    for _ in range(TABLE_PASSES):
+        steps = with_tabled_effect(rows, effects).withColumn("trait", F.explode(TABLED)).groupBy("trait").agg(step)
+        effects = checkpoint(effects.union(steps).groupBy("trait").agg(F.sum("effect").cast(EFFECT).alias("effect")))
+    return effects

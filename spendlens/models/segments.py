@@ -10,7 +10,7 @@ from spendlens.operators.filters import active_orders, named_groups
 from spendlens.storage import checkpoint
 
 SHARE_COLUMNS = ("desktop_share", "laptop_share", "all_in_one_share", "workstation_share", "mobile_workstation_share")
-MAX_PASSES = 100
+MAX_PASSES = 1_000
 
 # The segments count as settled when no more than this fraction of the buyers would still move.
 SETTLED_FRACTION = 0.002
@@ -42,7 +42,7 @@ def _settled_centres(buyers: DataFrame) -> list[list[float]]:
         # One row per segment.
         segments = assigned.groupBy("now.segment").agg(*statistics).collect()
         if number > 0 and sum(row.moved for row in segments) <= SETTLED_FRACTION * sum(row.size for row in segments):
-            break
+            return previous
         means = {row.segment: [part * _SHARE_UNIT / row.size for part in row.sums] for row in segments}
         # An empty segment starts again from the buyer that fits its own segment worst.
         if means and (empty := set(_SEGMENTS) - set(means)):
@@ -50,7 +50,7 @@ def _settled_centres(buyers: DataFrame) -> list[list[float]]:
             if misfit.now.distance > _SHARE_UNIT:
                 means[min(empty)] = [misfit[name] for name in SHARE_COLUMNS]
         previous, centres = centres, [means.get(segment, centres[segment]) for segment in _SEGMENTS]
-    return previous
+    raise RuntimeError(f"The segments did not settle in {MAX_PASSES} passes")
 
 
 def buyer_segments(orders: DataFrame) -> DataFrame:

@@ -81,6 +81,26 @@ def test_cancellation_risk_ranks_held_out_orders_and_is_calibrated(spark, sample
     assert scored.risk.sum() == pytest.approx(cancelled, rel=0.15)
 
 
+def test_every_trained_maker_sets_its_own_price_however_many_there_are(spark):
+    makers = [{"product_brand": f"M{number}", "unit_price_pen": 1_000 + number % 2 * 7_000} for number in range(1_500)]
+    items = [order(f"old{number}", published_date=LAST_YEAR, **maker) for number, maker in enumerate(makers)]
+    items += [order(f"new{number}", **maker) for number, maker in enumerate(makers)]
+    predictions = tuples(expected_prices(orders_of(spark, items), CUTOFF), "unit_price_pen", "predicted_price")
+    assert len(predictions) == 1_500 and all(abs(found / float(paid) - 1) < 0.02 for paid, found in predictions)
+
+
+def test_a_trait_beyond_the_regression_still_moves_the_risk(spark):
+    outcomes = {"RISKY": "ANULADO", "SAFE": "PAGADA"}
+    items = [
+        order(f"{name}{number}", published_date=LAST_YEAR, procedure=name, order_status=status, subtotal_pen=999 * number)
+        for name, status in outcomes.items()
+        for number in range(30)
+    ]
+    orders = orders_of(spark, items + [order(name, procedure=name) for name in outcomes])
+    risks = dict(tuples(cancellation_risk(orders, CUTOFF, solved_traits=2), "order_id", "risk"))
+    assert risks["SAFE"] < 0.2 and risks["RISKY"] > 0.6
+
+
 def test_known_descriptions_get_their_commonest_category(spark):
     lines = [
         ("Estación de Trabajo", "pc a"),
@@ -175,3 +195,9 @@ def test_buyers_with_equal_shares_share_a_segment(spark):
         (10, 1, 1, 0, 0, 0, 0, 0),
         (11, 2, 1, 0, 0, 0, 0, 0),
     ]
+
+
+def test_unsettled_segments_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr("spendlens.models.segments.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        buyer_segments(orders_of(spark, [order("A")]))
