@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -186,7 +186,7 @@ def _modification_time(uri: Column) -> Column:
         times = []
         for own in uris.to_pylist():
             try:
-                file_system, path = fs.FileSystem.from_uri(own)
+                file_system, path = fs.FileSystem.from_uri(quote(own, safe="%:/@"))
                 times.append(file_system.get_file_info(path).mtime)
             except (pa.ArrowException, OSError):
                 times.append(None)
