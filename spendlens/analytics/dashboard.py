@@ -1,39 +1,56 @@
 """The tables behind the overview, supplier, buyer and product pages of the dashboard.
 
 Unlike the reports, these leave out null groups, round nothing, know a party by its name alone, and
-count only orders that have an id.
+count only orders that have an id. Each takes the view of one selection or of all saved ones; ranks,
+cuts and shares apply within a selection.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.analytics.facets import SELECTION_COLUMNS, match_selections
+from spendlens.analytics.facets import SELECTION_COLUMNS, View, match_selections, view_key, view_totals
 from spendlens.config import DEFAULT_RULES, Rules
-from spendlens.functions.money import format_soles, mean, percent, ratio, sum_or_zero, total
-from spendlens.operators.filters import named_groups
+from spendlens.functions.money import format_soles, percent, ratio, sum_or_zero, total
+from spendlens.operators.dedup import first_rows
+from spendlens.operators.joins import lookup
 from spendlens.operators.ordered import number_rows
 from spendlens.schema import TOTAL
 from spendlens.storage import checkpoint
 
 SKU, MAKER = "spec_processor_sku", "product_brand"
+CHART_BARS = 15
 
 
-def _order_count() -> Column:
-    return F.count("order_id").alias("order_count")
-
-
-def _unit_count() -> Column:
-    return sum_or_zero("delivery_quantity").alias("unit_count")
+def _totals(view: View, keys: Sequence[str], *measures: str, optional: Sequence[str] = ()) -> DataFrame:
+    known = {
+        "count": F.count("*"),
+        "order_count": F.count("order_id"),
+        "valued": F.count("subtotal_pen"),
+        "unit_count": sum_or_zero("delivery_quantity"),
+        "total_spend": total(),
+    }
+    return view_totals(view, keys, {name: known[name] for name in measures}, optional)
 
 
-def _spend() -> Column:
-    return total().alias("total_spend")
+def _top(view: View, rows: DataFrame, measure: str, keys: Sequence[str], limit: int) -> DataFrame:
+    """Each selection's ``limit`` rows with the greatest ``measure``, in that order. Ties go by ``keys``."""
+    order, key = [F.desc(measure), *keys], view_key(view)
+    if not key:
+        return rows.orderBy(*order).limit(limit)
+    return first_rows(rows, key, order, limit).sortWithinPartitions(*key, *order)
 
 
-def _ranked(parties: DataFrame, measure: str, name: str) -> DataFrame:
-    return number_rows(parties, [F.desc(measure), name], "rank").withColumn("in_top_15", F.col("rank") <= 15)
+def _ranked(view: View, parties: DataFrame, measure: str, name: str) -> DataFrame:
+    key, rank = view_key(view), F.col("rank")
+    ranked = number_rows(parties, [*key, F.desc(measure), name], "rank")
+    if key:
+        earlier = ranked.groupBy(*key).agg((F.min(rank) - 1).alias("earlier"))
+        ranked = lookup(ranked, earlier, key).withColumn("rank", rank - F.col("earlier")).drop("earlier")
+    return ranked.withColumn("in_top_15", rank <= CHART_BARS)
 
 
 def overview_kpis(orders: DataFrame, selections: DataFrame, vacant: frozenset[str]) -> DataFrame:
@@ -54,102 +71,127 @@ def overview_kpis(orders: DataFrame, selections: DataFrame, vacant: frozenset[st
     )
 
 
-def monthly_spend(view: DataFrame) -> DataFrame:
+def monthly_spend(view: View) -> DataFrame:
     """Spend per month, in calendar order. Months without orders are not filled in."""
-    return named_groups(view, ["order_ym"], _spend()).orderBy("order_ym")
+    return _totals(view, ["order_ym"], "total_spend").orderBy(*view_key(view), "order_ym")
 
 
-def status_counts(view: DataFrame) -> DataFrame:
+def status_counts(view: View) -> DataFrame:
     """Orders per status, the most frequent first."""
-    statuses = view.select(F.col("order_status").alias("status"))
-    return named_groups(statuses, ["status"], F.count("*").alias("count")).orderBy(F.desc("count"), "status")
+    statuses = _totals(view, ["order_status"], "count").withColumnRenamed("order_status", "status")
+    return statuses.orderBy(*view_key(view), F.desc("count"), "status")
 
 
-def tier_counts(view: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def tier_counts(view: View, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Orders per size, from the smallest tier to the largest."""
     tier_order = F.array_position(F.lit([name for name, _ in rules.tiers]), F.col("value_tier")).cast("int")
     return (
-        named_groups(view, ["value_tier"], F.count("*").alias("count"))
-        .select(F.col("value_tier").alias("tier"), tier_order.alias("tier_order"), "count")
-        .orderBy("tier_order")
+        _totals(view, ["value_tier"], "count")
+        .select(*view_key(view), F.col("value_tier").alias("tier"), tier_order.alias("tier_order"), "count")
+        .orderBy(*view_key(view), "tier_order")
     )
 
 
-def supplier_ranking(view: DataFrame) -> DataFrame:
+def supplier_ranking(view: View) -> DataFrame:
     """All suppliers with their order count, total and mean value, ranked by total value."""
-    measures = _order_count(), total().alias("total_value"), mean().alias("avg_value")
-    suppliers = named_groups(view, ["supplier_name"], *measures)
-    return _ranked(suppliers, "total_value", "supplier_name")
+    suppliers = (
+        _totals(view, ["supplier_name"], "order_count", "total_spend", "valued")
+        .withColumn("valued", ratio(F.col("total_spend"), F.col("valued")))
+        .withColumnsRenamed({"total_spend": "total_value", "valued": "avg_value"})
+    )
+    return _ranked(view, suppliers, "total_value", "supplier_name")
 
 
-def supplier_concentration(view: DataFrame) -> DataFrame:
+def supplier_chart(view: View) -> DataFrame:
+    """The leading suppliers as a bar chart draws them: from the bottom up, labelled in whole soles."""
+    suppliers = _totals(view, ["supplier_name"], "total_spend").withColumnRenamed("total_spend", "total_value")
+    return (
+        _top(view, suppliers, "total_value", ["supplier_name"], CHART_BARS)
+        .withColumn("label", format_soles(F.col("total_value")))
+        .orderBy(*view_key(view), "total_value", F.desc("supplier_name"))
+    )
+
+
+def supplier_concentration(view: View) -> DataFrame:
     """How the spend on named suppliers divides between the five largest and all others."""
-    suppliers = named_groups(view, ["supplier_name"], total().alias("spend")).select("spend")
-    leaders = suppliers.orderBy(F.desc("spend")).limit(5).select(F.col("spend").alias("leader_spend"))
+    key, is_named = view_key(view), F.col("supplier_name").isNotNull()
+    suppliers = _totals(view, ["supplier_name"], "total_spend", optional=["supplier_name"])
+    spends = suppliers.select(*key, F.when(is_named, F.col("total_spend")).alias("spend"))
+    leaders = _top(view, spends, "spend", [], 5).withColumnRenamed("spend", "leader_spend")
     top, overall = total("leader_spend"), total("spend")
-    return suppliers.unionByName(leaders, allowMissingColumns=True).agg(
-        top.alias("top5_spend"),
-        (overall - top).cast(TOTAL).alias("other_spend"),
-        overall.alias("total_spend"),
-        F.coalesce(percent(top, overall), F.lit(0.0)).alias("top5_pct"),
+    return (
+        spends.unionByName(leaders, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            top.alias("top5_spend"),
+            (overall - top).cast(TOTAL).alias("other_spend"),
+            overall.alias("total_spend"),
+            F.coalesce(percent(top, overall), F.lit(0.0)).alias("top5_pct"),
+        )
     )
 
 
-def entity_ranking(view: DataFrame) -> DataFrame:
+def entity_ranking(view: View) -> DataFrame:
     """All buyers with their order count, spend and number of suppliers, ranked by spend."""
-    suppliers_used = F.count_distinct("supplier_name").alias("n_suppliers")
-    buyers = named_groups(view, ["entity_name"], _order_count(), _spend(), mean().alias("avg_value"), suppliers_used)
-    return _ranked(buyers, "total_spend", "entity_name")
+    pair, measures = ["entity_name", "supplier_name"], ["order_count", "total_spend", "valued"]
+    buyers = (
+        _totals(view, pair, *measures, optional=["supplier_name"])
+        .groupBy(*view_key(view), "entity_name")
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            total("total_spend").alias("total_spend"),
+            ratio(F.sum("total_spend"), F.sum("valued")).alias("avg_value"),
+            F.count("supplier_name").alias("n_suppliers"),
+        )
+    )
+    return _ranked(view, buyers, "total_spend", "entity_name")
 
 
-def top_departments(view: DataFrame, limit: int = 10) -> DataFrame:
+def top_departments(view: View, limit: int = 10) -> DataFrame:
     """The delivery departments with the most spend."""
-    departments = named_groups(view, ["delivery_department"], _spend())
-    return departments.orderBy(F.desc("total_spend"), "delivery_department").limit(limit)
+    keys = ["delivery_department"]
+    return _top(view, _totals(view, keys, "total_spend"), "total_spend", keys, limit)
 
 
-def cpu_brand_mix(view: DataFrame) -> DataFrame:
+def cpu_brand_mix(view: View) -> DataFrame:
     """Orders and spend per processor brand, with its share of the orders that have a brand."""
     # The window spans one row per configured brand.
-    branded_orders = F.sum("order_count").over(Window.partitionBy())
+    branded_orders = F.sum("order_count").over(Window.partitionBy(*view_key(view)))
     return (
-        named_groups(view, ["spec_processor_brand"], _order_count(), _spend())
+        _totals(view, ["spec_processor_brand"], "order_count", "total_spend")
         .withColumn("pct_of_orders", percent(F.col("order_count"), branded_orders))
-        .orderBy(F.desc("order_count"), "spec_processor_brand")
+        .orderBy(*view_key(view), F.desc("order_count"), "spec_processor_brand")
     )
 
 
-def top_cpu_skus(view: DataFrame, limit: int = 15) -> DataFrame:
+def top_cpu_skus(view: View, limit: int = CHART_BARS) -> DataFrame:
     """The processors bought in the most units."""
     keys = ["spec_processor_brand", SKU]
-    return (
-        named_groups(view, keys, _unit_count(), _spend())
-        .withColumn("label", F.concat_ws(" ", *keys))
-        .orderBy(F.desc("unit_count"), *keys)
-        .limit(limit)
-    )
+    processors = _totals(view, keys, "unit_count", "total_spend").withColumn("label", F.concat_ws(" ", *keys))
+    return _top(view, processors, "unit_count", keys, limit)
 
 
-def brand_sku_units(view: DataFrame) -> DataFrame:
+def brand_sku_units(view: View) -> DataFrame:
     """Units bought of every pairing of computer maker and processor."""
-    return named_groups(view, [MAKER, SKU], _unit_count())
+    return _totals(view, [MAKER, SKU], "unit_count")
 
 
-def brand_sku_matrix(view: DataFrame, size: int = 10) -> DataFrame:
+def brand_sku_matrix(view: View, size: int = 10) -> DataFrame:
     """The heat map of the leading processors and makers: a row per cell, with 0 in the gaps.
 
     Both top lists are ranked over all pairings before either one narrows them.
     """
-    cells = checkpoint(brand_sku_units(view))
+    cells, key = checkpoint(brand_sku_units(view)), view_key(view)
 
     def leaders(column: str) -> DataFrame:
-        units = cells.groupBy(column).agg(F.sum("unit_count").alias("units"))
-        return F.broadcast(units.orderBy(F.desc("units"), column).limit(size))
+        return _top(view, cells.groupBy(*key, column).agg(F.sum("unit_count").alias("units")), "units", [column], size)
 
-    # No more than size * size cells are left, so they can be laid out as a grid in one row.
+    # A selection has no more than size * size cells left, so they can be laid out as a grid in one row.
+    units = F.coalesce(F.try_element_at("units", F.array(SKU, MAKER)), F.lit(0)).alias("unit_count")
     return (
-        cells.join(leaders(SKU), SKU, "left_semi")
-        .join(leaders(MAKER), MAKER, "left_semi")
+        cells.join(leaders(SKU), [*key, SKU], "left_semi")
+        .join(leaders(MAKER), [*key, MAKER], "left_semi")
+        .groupBy(*key)
         .agg(
             F.collect_set(SKU).alias("skus"),
             F.collect_set(MAKER).alias("makers"),
@@ -157,7 +199,7 @@ def brand_sku_matrix(view: DataFrame, size: int = 10) -> DataFrame:
         )
         .withColumn(SKU, F.explode("skus"))
         .withColumn(MAKER, F.explode("makers"))
-        .select(SKU, MAKER, F.coalesce(F.try_element_at("units", F.array(SKU, MAKER)), F.lit(0)).alias("unit_count"))
+        .select(*key, SKU, MAKER, units)
     )
 
 
@@ -175,18 +217,12 @@ def widen_matrix(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy(SKU).pivot(MAKER, makers).sum("unit_count").toDF(*names).orderBy(SKU)
 
 
-def top_models(view: DataFrame, limit: int = 15) -> DataFrame:
+def top_models(view: View, limit: int = CHART_BARS) -> DataFrame:
     """The computer models with the most spend."""
     keys = ["product_category", "spec_model"]
-    return named_groups(view, keys, _order_count(), _spend()).orderBy(F.desc("total_spend"), *keys).limit(limit)
+    return _top(view, _totals(view, keys, "order_count", "total_spend"), "total_spend", keys, limit)
 
 
-def spec_distribution(view: DataFrame, spec: str, limit: int = 10) -> DataFrame:
+def spec_distribution(view: View, spec: str, limit: int = 10) -> DataFrame:
     """The most often ordered texts of a spec column, such as ``spec_ram``, exactly as written."""
-    return named_groups(view, [spec], _order_count()).orderBy(F.desc("order_count"), spec).limit(limit)
-
-
-def bar_chart(ranking: DataFrame, name: str, amount: str) -> DataFrame:
-    """A ranking's top fifteen as a bar chart draws them: from the bottom up, labelled in whole soles."""
-    leaders = ranking.where("in_top_15").orderBy(F.desc("rank"))
-    return leaders.select(name, amount, format_soles(F.col(amount)).alias("label"))
+    return _top(view, _totals(view, [spec], "order_count"), "order_count", [spec], limit)

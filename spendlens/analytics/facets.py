@@ -6,7 +6,7 @@ hidden by default. The exception is a *vacant* facet, one that no order has; it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import total
 from spendlens.functions.orders import not_cancelled
-from spendlens.operators.filters import having
+from spendlens.operators.filters import having, named_groups
 from spendlens.operators.joins import fan_out, lookup
 from spendlens.schema import FILTER_SETS
 from spendlens.storage import checkpoint
@@ -125,6 +125,52 @@ def match_selections(rows: DataFrame, selections: DataFrame, vacant: frozenset[s
     return probes.join(index, conditions).select("filter_id", *rows.columns)
 
 
+@dataclass(frozen=True)
+class SavedViews:
+    """The views of any number of saved selections. Tables made from them have a ``filter_id``."""
+
+    orders: DataFrame
+    selections: DataFrame
+    vacant: frozenset[str]
+
+
+# What a dashboard table is made from: the orders of one selection, or all saved ones.
+View = DataFrame | SavedViews
+
+
+def view_orders(view: View) -> DataFrame:
+    """The orders behind a view, for looking at their columns."""
+    return view.orders if isinstance(view, SavedViews) else view
+
+
+def view_key(view: View) -> list[str]:
+    """The columns that tell the selections of a view apart."""
+    return ["filter_id"] if isinstance(view, SavedViews) else []
+
+
+def view_rows(view: View, condition: Column) -> DataFrame:
+    """The orders of each selection that meet ``condition``."""
+    rows = view_orders(view).where(condition)
+    return match_selections(rows, view.selections, view.vacant) if isinstance(view, SavedViews) else rows
+
+
+def view_totals(view: View, keys: Sequence[str], sums: Mapping[str, Column], optional: Sequence[str] = ()) -> DataFrame:
+    """Named counts and ``sums`` per selection and ``keys``. Only the ``optional`` keys may be null.
+
+    For saved selections, the orders are first added up into cells that no selection tells apart, so
+    the number of selections does not multiply the orders.
+    """
+    is_saved = isinstance(view, SavedViews)
+    cell = list(dict.fromkeys([*keys, *(SELECTION_COLUMNS if is_saved else ())]))
+    required = [key for key in keys if key not in optional]
+    measures, orders = [measure.alias(name) for name, measure in sums.items()], view_orders(view)
+    cells = named_groups(orders, cell, *measures, required=required) if required else orders.groupBy(cell).agg(*measures)
+    if not is_saved:
+        return cells
+    added = [F.sum(name).cast(cells.schema[name].dataType).alias(name) for name in sums]
+    return match_selections(cells, view.selections, view.vacant).groupBy("filter_id", *keys).agg(*added)
+
+
 def facet_choices(orders: DataFrame, selections: DataFrame) -> DataFrame:
     """The values that each selection's sidebar offers: ``filter_id, facet, value``.
 

@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.analytics.facets import SELECTION_COLUMNS, match_selections
+from spendlens.analytics.facets import (
+    SELECTION_COLUMNS,
+    View,
+    match_selections,
+    view_key,
+    view_orders,
+    view_rows,
+    view_totals,
+)
 from spendlens.functions.money import percent, ratio, sum_or_zero
+from spendlens.functions.orders import has_any_flag
 from spendlens.operators.dedup import first_rows
 from spendlens.operators.filters import having
 from spendlens.operators.ordered import trailing_sums
@@ -38,20 +47,22 @@ def flag_rates(orders: DataFrame, selections: DataFrame, vacant: frozenset[str])
     )
 
 
-def flag_trend(view: DataFrame) -> DataFrame:
+def flag_trend(view: View) -> DataFrame:
     """Per month and flag, the number of flagged orders, zeros included."""
-    flags = flag_columns(view.columns)
-    months = having(view, "order_ym").groupBy("order_ym").agg(*(F.count_if(flag).alias(flag) for flag in flags))
-    return months.unpivot("order_ym", flags, "variable", "value")
+    flags = flag_columns(view_orders(view).columns)
+    months = view_totals(view, ["order_ym"], {f"_{flag}": F.count_if(flag) for flag in flags})
+    counts = [F.col(f"_{flag}").alias(flag) for flag in flags]
+    return months.unpivot([*view_key(view), "order_ym"], counts, "variable", "value")
 
 
-def anomaly_rows(view: DataFrame, limit: int = 100) -> DataFrame:
+def anomaly_rows(view: View, limit: int = 100) -> DataFrame:
     """For each flag, the first orders by id that have it."""
-    raised = F.array(*(F.when(F.col(flag), flag) for flag in flag_columns(view.columns)))
-    flagged = view.select(
-        F.explode(raised).alias("flag"), "order_id", "entity_name", "supplier_name", "subtotal_pen", "published_date"
+    flags, key = flag_columns(view_orders(view).columns), view_key(view)
+    raised = F.explode(F.array(*(F.when(F.col(flag), flag) for flag in flags))).alias("flag")
+    flagged = view_rows(view, has_any_flag(flags)).select(
+        *key, raised, "order_id", "entity_name", "supplier_name", "subtotal_pen", "published_date"
     )
-    return first_rows(having(flagged, "flag"), ["flag"], [F.asc_nulls_last("order_id")], limit)
+    return first_rows(having(flagged, "flag"), [*key, "flag"], [F.asc_nulls_last("order_id")], limit)
 
 
 def recent_runs(load_log: DataFrame, limit: int = 20) -> DataFrame:

@@ -29,21 +29,10 @@ SHOWN_COLUMNS = (
 )
 
 
-def dashboard_pages(
-    orders: DataFrame, selections: DataFrame, load_log: DataFrame, shown: facets.Selection = facets.DEFAULT_SELECTION
-) -> dict[str, dict[str, Callable[[], DataFrame]]]:
-    """For each page, its tables by name, each as a function that computes it.
-
-    The tables with a ``filter_id`` cover all saved ``selections``. The others show the one selection
-    ``shown``, which the quality page takes without its two exclusions.
-    """
-    vacant = facets.vacant_facets(orders)
-    view = orders.where(shown.condition(vacant))
-    quality_view = orders.where(shown.without_exclusions().condition(vacant))
+def view_pages(view: facets.View, quality_view: facets.View) -> dict[str, dict[str, Callable[[], DataFrame]]]:
+    """For each page, the tables that follow the selection, each as a function that computes it."""
     return {
-        "sidebar": {"facet_values": partial(facets.facet_choices, orders, selections)},
         "overview": {
-            "overview_kpis": partial(dashboard.overview_kpis, orders, selections, vacant),
             "monthly_spend": partial(dashboard.monthly_spend, view),
             "status_counts": partial(dashboard.status_counts, view),
             "tier_counts": partial(dashboard.tier_counts, view),
@@ -65,14 +54,43 @@ def dashboard_pages(
             "storage_distribution": partial(dashboard.spec_distribution, view, "spec_storage"),
         },
         "data_quality": {
-            "flag_rates": partial(quality.flag_rates, orders, selections, vacant),
             "flag_trend": partial(quality.flag_trend, quality_view),
-            "recent_runs": partial(quality.recent_runs, load_log),
             "anomaly_rows": partial(quality.anomaly_rows, quality_view),
         },
     }
 
 
+def dashboard_pages(
+    orders: DataFrame, selections: DataFrame, load_log: DataFrame, shown: facets.Selection = facets.DEFAULT_SELECTION
+) -> dict[str, dict[str, Callable[[], DataFrame]]]:
+    """The :func:`view_pages` of the one selection ``shown``, with the sidebar and the remaining tables.
+
+    The quality page takes that selection without its two exclusions. The tables with a ``filter_id``
+    cover all saved ``selections``.
+    """
+    vacant = facets.vacant_facets(orders)
+    pages = view_pages(*(orders.where(own.condition(vacant)) for own in (shown, shown.without_exclusions())))
+    pages["sidebar"] = {"facet_values": partial(facets.facet_choices, orders, selections)}
+    pages["overview"]["overview_kpis"] = partial(dashboard.overview_kpis, orders, selections, vacant)
+    pages["data_quality"]["flag_rates"] = partial(quality.flag_rates, orders, selections, vacant)
+    pages["data_quality"]["recent_runs"] = partial(quality.recent_runs, load_log)
+    return pages
+
+
+def refresh_selection_pages(
+    workspace: Workspace, selections: DataFrame, orders: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Replace, all at once, the fifteen tables that hold the pages of every saved selection, and read them back.
+
+    ``orders`` defaults to the workspace's order table, without which the job fails. Its files are listed
+    once, so all tables show the same state of it. The number of scans does not depend on the selections.
+    """
+    orders = workspace.warehouse.read_orders() if orders is None else orders
+    views = facets.SavedViews(orders, selections, facets.vacant_facets(orders))
+    pages = view_pages(views, views).values()
+    return workspace.selection_pages.replace({name: build for tables in pages for name, build in tables.items()})
+
+
 def refresh_dashboard(
     workspace: Workspace,
     selections: DataFrame | None = None,

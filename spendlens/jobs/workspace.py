@@ -6,18 +6,23 @@ from pyspark.sql import SparkSession
 
 from spendlens import storage
 from spendlens.sources.snapshots import SnapshotStore
+from spendlens.sources.stages import CsvStage
 from spendlens.sources.tables import Table, TableSet
 from spendlens.warehouse.tables import Warehouse
 
 
 class Workspace:
-    """The stages, snapshots, warehouse and outputs under one folder, apart from the landing folder."""
+    """The stages, snapshots, warehouse and outputs under one folder, apart from the landing folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The two stages are Parquet, or with ``csv_stages`` CSV files that other tools can take over.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, csv_stages: bool = False):
         self.spark = spark
         self.folder = folder = folder.rstrip("/")
-        self.extracted = Table(spark, f"{folder}/stages/extracted")
-        self.transformed = Table(spark, f"{folder}/stages/transformed")
+        stage = CsvStage if csv_stages else Table
+        self.extracted = stage(spark, f"{folder}/stages/extracted")
+        self.transformed = stage(spark, f"{folder}/stages/transformed")
         self.snapshots = SnapshotStore(spark, f"{folder}/snapshots")
         self.warehouse = Warehouse(spark, f"{folder}/warehouse")
         self.file_report = Table(spark, f"{folder}/quality/file_report")
@@ -25,6 +30,7 @@ class Workspace:
         self.column_profile = Table(spark, f"{folder}/quality/column_profile", file_format="csv")
         self.reports = TableSet(spark, f"{folder}/reports")
         self.dashboard = TableSet(spark, f"{folder}/dashboard")
+        self.selection_pages = TableSet(spark, f"{folder}/selection_pages")
 
     def require_outside(self, landing_folder: str) -> None:
         """Refuse a landing folder that holds this workspace, whose outputs would be taken for exports."""

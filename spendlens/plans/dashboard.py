@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import storage
-from spendlens.analytics import dashboard, facets
-from spendlens.jobs.dashboard import SHOWN_COLUMNS, refresh_dashboard
+from spendlens.analytics import dashboard, display, facets
+from spendlens.jobs.dashboard import SHOWN_COLUMNS, refresh_dashboard, refresh_selection_pages
 from spendlens.plans.data_folder import AS_OF, new_workspace, read_orders, read_table, save_result, table_path
 
 
@@ -35,6 +35,20 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, today: date = A
         return refresh_dashboard(new_workspace(spark), _selections(spark, data_dir), orders, load_log)
 
 
+def selection_pages(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """Save all five pages for every saved selection, and return each of their figures as a row."""
+    with storage.temporary_tables(spark, "dashboard_orders") as save:
+        orders = save(read_orders(spark, data_dir, today, specs=True).select(*SHOWN_COLUMNS))
+        return display.all_figures(refresh_selection_pages(new_workspace(spark), _selections(spark, data_dir), orders))
+
+
+def dashboard_display_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formatted party tables, the bar charts and the quarter labels of every saved selection."""
+    vacant = facets.vacant_facets(read_orders(spark, data_dir))
+    orders = read_orders(spark, data_dir, specs=True)
+    return display.displayed_lines(facets.SavedViews(orders, _selections(spark, data_dir), vacant))
+
+
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices that the five filters offer under each saved selection."""
     return facets.facet_choices(read_orders(spark, data_dir), _selections(spark, data_dir))
@@ -80,7 +94,7 @@ def supplier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_supplier_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the top fifteen suppliers, smallest first, labelled in whole soles."""
-    return dashboard.bar_chart(supplier_ranking(spark, data_dir), "supplier_name", "total_value")
+    return dashboard.supplier_chart(_view(spark, data_dir))
 
 
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,37 @@
-"""Opening the input of a job."""
+"""The stages through which jobs hand their rows on."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendlens import schema, storage
 from spendlens.functions.dates import parse_local_time
 from spendlens.functions.numbers import Notation
 from spendlens.operators.cleaning import clean
-from spendlens.sources.tables import CSV_OPTIONS, Table
+from spendlens.sources.tables import CSV_OPTIONS, WRITE_ID, Table
 
 _TRIVIAL_BYTES = 512 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _LARGEST_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
+class CsvStage(Table):
+    """A stage as UTF-8 CSV files with a header. A column's name decides its type when it is read."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}.csv", file_format="csv")
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        if schema.ABSENT_COLUMNS not in rows.columns:
+            return rows
+        return rows.withColumn(schema.ABSENT_COLUMNS, F.array_join(schema.ABSENT_COLUMNS, " "))
+
+    def _read(self, version: str, known_schema: StructType | None) -> DataFrame:
+        return _read_csv_stage(self.spark, version, known_schema).drop(WRITE_ID)
+
+
 def read_stage(own: Table, other: DataFrame | str | None, made_by: str) -> DataFrame:
     """A job's input: the workspace's ``own`` stage, unless an ``other`` is given.
 
@@ -30,21 +46,30 @@ def read_stage(own: Table, other: DataFrame | str | None, made_by: str) -> DataF
     if not is_table and (other is None or not storage.exists(spark, other)):
         raise FileNotFoundError(f"There is no stage at {table.folder}; run the {made_by} job first")
     if table.folder.lower().endswith(".csv"):
-        return _read_csv_stage(spark, table.location() if is_table else other)
+        return _read_csv_stage(spark, table.location() if is_table else other).drop(WRITE_ID)
     return table.read() if is_table else spark.read.parquet(other)
 
 
-def _read_csv_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Whichever columns the stage has, each with its declared type."""
+def _read_csv_stage(spark: SparkSession, path: str, known_schema: StructType | None = None) -> DataFrame:
+    """Whichever columns the stage has, each with its declared type.
+
+    Only the extract job notes the absent columns. Its values are the exports' own text, and stay so.
+    """
 
     def typed(name: str) -> Column:
-        value = F.col(name).try_cast(schema.COLUMN_TYPES[name])
+        if name == schema.ABSENT_COLUMNS:
+            return F.regexp_extract_all(F.coalesce(name, F.lit("")), F.lit(r"\w+"), 0)
+        value = F.col(name).try_cast(types[name])
         return F.coalesce(parse_local_time(F.col(name)), value) if name in schema.DATE_COLUMNS else value
 
     options = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
-    numbers = schema.WHOLE_NUMBER_COLUMNS + schema.AMOUNT_COLUMNS
-    lines = clean(spark.read.options(**options).csv(path), numbers, Notation.DECIMAL_POINT)
-    return lines.withColumns({name: typed(name) for name in lines.columns if name in schema.COLUMN_TYPES})
+    as_text = known_schema and ", ".join(f"`{name}` string" for name in known_schema.names)
+    lines = spark.read.options(**options).csv(path, as_text)
+    types = schema.COLUMN_TYPES | dict.fromkeys(schema.flag_columns(lines.columns), "boolean")
+    untyped = schema.SOURCE_COLUMNS if schema.ABSENT_COLUMNS in lines.columns else ()
+    if not untyped:
+        lines = clean(lines, schema.WHOLE_NUMBER_COLUMNS + schema.AMOUNT_COLUMNS, Notation.DECIMAL_POINT)
+    return lines.withColumns({name: typed(name) for name in lines.columns if name in types and name not in untyped})
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -47,7 +47,7 @@ CSV_OPTIONS = {
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 _CLAIMED, _COMPLETE, _LATEST = "_CLAIMED", "_COMPLETE", "_LATEST"
-_WRITE_ID = "spendlens_write"
+WRITE_ID = "spendlens_write"
 
 
 def _version_path(folder: str, number: int) -> str:
@@ -84,7 +84,7 @@ def _next_version(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def _write_folder(version: str) -> str:
-    return f"{version}/{_WRITE_ID}={uuid.uuid4()}"
+    return f"{version}/{WRITE_ID}={uuid.uuid4()}"
 
 
 @dataclass(frozen=True)
@@ -150,7 +150,7 @@ class Table:
 
     def _read(self, version: str, schema: StructType | None) -> DataFrame:
         rows = self.spark.read.load(version, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
-        return rows.select(*schema.names) if schema and self.partition_by else rows.drop(_WRITE_ID)
+        return rows.select(*schema.names) if schema and self.partition_by else rows.drop(WRITE_ID)
 
     def _write(self, rows: DataFrame, version: str) -> None:
         rows = self._fitted(rows)
@@ -163,8 +163,9 @@ class Table:
         return conform(rows, self.schema) if self.schema else rows
 
     def _save(self, rows: DataFrame, path: str, *partition_by: str) -> None:
+        writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
         with default_settings(rows.sparkSession, WRITING):
-            rows.write.partitionBy(*partition_by).save(path, self.file_format, **_FORMAT_OPTIONS[self.file_format])
+            writer.partitionBy(*partition_by).save(path)
 
 
 @dataclass(frozen=True)
