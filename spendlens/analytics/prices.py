@@ -1,11 +1,12 @@
-"""Comparing unit prices: within a category, and for one article."""
+"""Comparing unit prices: within a category, for one article, and over time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import ratio
+from spendlens.functions.dates import month_index, month_of_index
+from spendlens.functions.money import mean, ratio
 from spendlens.operators.filters import active_orders, having
 from spendlens.operators.joins import lookup
 from spendlens.operators.ordered import exact_quantiles
@@ -57,3 +58,35 @@ def price_outliers(orders: DataFrame, min_peers: int = 5, factor: int = 2) -> Da
             ratio(price, median).alias("price_ratio"),
         )
     )
+
+
+def price_index(orders: DataFrame) -> DataFrame:
+    """A chained monthly index of the prices of articles that were bought in two consecutive months.
+
+    An article's price in a month is its exact median, and ``price_change`` the geometric mean of the
+    articles' changes. The index starts at 100 and carries over months without a match. ``mix_change``
+    is the rest of the change in the mean price: what came from buying other articles.
+    """
+    priced = having(_priced(orders), "part_number", "published_date").select(
+        "part_number", month_index(F.col("published_date")).alias("index"), "unit_price_pen"
+    )
+    # Every window here spans calendar months, of one article or of all.
+    article_before = Window.partitionBy("part_number").orderBy("index").rangeBetween(-1, -1)
+    by_month = Window.orderBy("index")
+    median, log_change, average = F.col("median"), F.col("log_change"), F.col("avg_unit_price")
+    changes = (
+        exact_quantiles(priced, ["part_number", "index"], "unit_price_pen", {"median": 0.5})
+        .withColumn("log_change", F.log(ratio(median, F.max(median).over(article_before))))
+        .groupBy("index")
+        .agg(F.count("*"), F.count(log_change), F.avg(log_change))
+        .toDF("index", "article_count", "matched_count", "log_change")
+    )
+    averages = priced.groupBy("index").agg(mean("unit_price_pen").alias("avg_unit_price"))
+    return changes.join(averages, "index").select(
+        month_of_index(F.col("index")).alias("month"),
+        *("article_count", "matched_count"),
+        F.exp(log_change).alias("price_change"),
+        (100 * F.exp(F.coalesce(F.sum(log_change).over(by_month), F.lit(0.0)))).alias("price_index"),
+        average,
+        (average / F.lag(average).over(by_month) / F.exp(log_change)).alias("mix_change"),
+    )

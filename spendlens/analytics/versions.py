@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.functions.dates import utc_clock, year_month
 from spendlens.functions.money import total
 from spendlens.functions.orders import is_cancelled
 from spendlens.operators.dedup import batch_order, first_rows, last_lines, newest_versions, position_column
@@ -42,6 +43,41 @@ def missed_cancellations(orders: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def spend_restatements(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each month's active orders and spend as of every UTC month end at which either changed, with the changes.
+
+    At a month end an order stands as its newest version so far; at equal times the stored one counts.
+    Each such version adds itself and takes back the one before, so no state is built per month. Both
+    windows run over calendar months, however many versions an order has.
+    """
+    columns = ["order_id", "order_status", "published_date", "subtotal_pen", "_extracted_at", "_source_file"]
+    waiting = staged.select(*columns, F.col(position_column(staged)).alias("position"))
+    sightings = stored.select(*columns, F.lit(True).alias("is_stored")).unionByName(waiting, allowMissingColumns=True)
+    dated = having(sightings, "order_id", "_extracted_at").withColumn(
+        "as_of_month", year_month(utc_clock(F.col("_extracted_at")))
+    )
+    precedence = [F.desc(name) for name in ("_extracted_at", "is_stored", "_source_file", "position")]
+    superseded_in = F.lead("as_of_month").over(Window.partitionBy("order_id").orderBy("as_of_month"))
+    effects = F.stack(F.lit(2), "as_of_month", F.lit(1), "superseded_in", F.lit(-1)).alias("as_of_month", "sign")
+    spend, so_far = F.col("subtotal_pen"), Window.partitionBy("month").orderBy("as_of_month")
+    return (
+        first_rows(dated, ["order_id", "as_of_month"], precedence)
+        .withColumn("superseded_in", superseded_in)
+        .where(F.col("published_date").isNotNull() & (spend != 0) & ~is_cancelled(F.col("order_status")))
+        .select(year_month(F.col("published_date")).alias("month"), spend, effects)
+        .transform(having, "as_of_month")
+        .groupBy("month", "as_of_month")
+        .agg(F.sum("sign").alias("count_change"), total(spend * F.col("sign")).alias("spend_change"))
+        .where((F.col("count_change") != 0) | (F.col("spend_change") != 0))
+        .select(
+            *("month", "as_of_month"),
+            F.sum("count_change").over(so_far).alias("order_count"),
+            F.sum("spend_change").over(so_far).cast(TOTAL).alias("total_spend"),
+            *("count_change", "spend_change"),
+        )
+    )
+
+
 def multi_delivery_totals(lines: DataFrame) -> DataFrame:
     """Orders with several deliveries in their first batch, and the spend that their last line omits.
 

@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame
 
 from spendlens.analytics.facets import FACETS, Selection
 from spendlens.functions.dates import utc_now
-from spendlens.jobs.dashboard import refresh_dashboard
+from spendlens.jobs.dashboard import refresh_dashboard, refresh_selection_pages
 from spendlens.jobs.extract import run_extract
 from spendlens.jobs.full_run import run_all
 from spendlens.jobs.load import Load, run_load
 from spendlens.jobs.reports import run_reports
-from spendlens.jobs.transform import run_transform
+from spendlens.jobs.transform import Scope, run_transform
 from spendlens.jobs.workspace import Workspace
 from spendlens.schema import FILTER_SETS
 from spendlens.session import create_session
 from spendlens.sources.landing import NoReadableExport
+from spendlens.sources.stages import read_stage
 from spendlens.streaming.incremental_load import IncrementalLoader
+from spendlens.warehouse.rollback import roll_back
 
 log = logging.getLogger("spendlens")
 
@@ -47,7 +49,8 @@ def extract(workspace: Workspace, options: argparse.Namespace) -> None:
 def transform(workspace: Workspace, options: argparse.Namespace) -> None:
     """Clean the extracted stage, or a snapshot, into the transformed stage."""
     stage = workspace.snapshots.replay(utc_now(), options.replay) if options.replay else options.stage
-    result = run_transform(workspace, stage, today=options.today, report=options.profile)
+    scope = Scope.EACH_EXPORT if options.each_export else Scope.ALL_EXPORTS
+    result = run_transform(workspace, stage, today=options.today, report=options.profile, scope=scope)
     _show({"transform_summary": result.summary().orderBy("section", "item")})
 
 
@@ -72,6 +75,12 @@ def rebuild(workspace: Workspace, options: argparse.Namespace) -> None:
     workspace.warehouse.compact(options.today)
 
 
+def rollback(workspace: Workspace, options: argparse.Namespace) -> None:
+    """Quarantine the orders of poor exports, and store their versions from the transformed stage instead."""
+    waiting = read_stage(workspace.transformed, options.stage, made_by="transform")
+    _show({"rollback": roll_back(workspace.warehouse, waiting, options.today).groupBy("action").count()})
+
+
 def reports(workspace: Workspace, options: argparse.Namespace) -> None:
     """Save and print the seven spend reports."""
     _show(run_reports(workspace))
@@ -88,8 +97,17 @@ def dashboard(workspace: Workspace, options: argparse.Namespace) -> None:
     _show({"dashboard": refresh_dashboard(workspace, saved, shown=shown)})
 
 
+def pages(workspace: Workspace, options: argparse.Namespace) -> None:
+    """Refresh the dashboard's pages for every saved selection."""
+    refresh_selection_pages(workspace, workspace.spark.read.schema(FILTER_SETS).parquet(options.selections))
+    log.info("Wrote the pages to %s", workspace.selection_pages.folder)
+
+
 _OPTIONS = {
     "source": {"help": "the landing folder, or one export"},
+    "selections": {"help": "a Parquet table of saved selections"},
+    "--csv-stages": {"action": "store_true", "help": "keep the stages as CSV instead of Parquet"},
+    "--each-export": {"action": "store_true", "help": "deduplicate within each export, not across them"},
     "--latest": {"action": "store_true", "help": "take only the newest export"},
     "--no-snapshot": {"action": "store_false", "dest": "snapshot", "help": "do not keep a snapshot"},
     "--stage": {"help": "read this stage instead of the workspace's"},
@@ -112,13 +130,15 @@ _OPTIONS = {
 }
 
 _COMMANDS: dict[Callable[[Workspace, argparse.Namespace], None], Sequence[str]] = {
-    extract: ("source", "--latest", "--no-snapshot"),
-    transform: ("--stage", "--replay", "--today", "--profile"),
-    load: ("--stage", "--today", "--reset", "--reports"),
-    run: ("source", "--today", "--no-snapshot", "--reports"),
+    extract: ("source", "--latest", "--no-snapshot", "--csv-stages"),
+    transform: ("--stage", "--replay", "--today", "--profile", "--each-export", "--csv-stages"),
+    load: ("--stage", "--today", "--reset", "--reports", "--csv-stages"),
+    run: ("source", "--today", "--no-snapshot", "--reports", "--csv-stages"),
     watch: ("source", "--every"),
     rebuild: ("--today",),
+    rollback: ("--stage", "--today", "--csv-stages"),
     reports: (),
+    pages: ("selections",),
     dashboard: ("--selections", *(f"--{facet}" for facet in FACETS), "--include-cancelled", "--include-zero"),
 }
 
@@ -131,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("workspace", help="the folder for stages, snapshots, the warehouse and outputs")
         for name in option_names:
             command.add_argument(name, **_OPTIONS[name])
-        command.set_defaults(job=job, today=utc_now().date())
+        command.set_defaults(job=job, today=utc_now().date(), csv_stages=False)
     return parser
 
 
@@ -141,7 +161,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.job(Workspace(create_session(), options.workspace), options)
+        options.job(Workspace(create_session(), options.workspace, options.csv_stages), options)
     except (FileNotFoundError, NoReadableExport) as error:
         log.error("%s", error)
         return 1

@@ -23,6 +23,8 @@ GIGABYTES_PER_TERABYTE = 1000
 _MODEL_START = r"UNIDAD(?!\s++OPTICA)"
 _MODEL_END = r"SIST\. MANEJO RAEE"
 
+_PROCESSOR_COUNT = r"(?:\d++\s*+X\s*+)?+"
+
 _SIZE = r"(?U)\A([0-9]++(?:[.,][0-9]++)?)\s*+([GT])B"
 
 
@@ -66,10 +68,22 @@ def brand_and_sku(processor: Column, brands: Sequence[str] = PROCESSOR_BRANDS) -
 
     Both are null unless the name opens with one of ``brands``.
     """
-    pattern = rf"(?Us)\A(?:\d++\s*+X\s*+)?({'|'.join(map(re.escape, brands))})\s++(.+)"
+    pattern = rf"(?Us)\A{_PROCESSOR_COUNT}({'|'.join(map(re.escape, brands))})\s++(.+)"
     return capture(processor, pattern, 1), capture(processor, pattern, 2)
 
 
+def unknown_brand(processor: Column, brands: Sequence[str] = PROCESSOR_BRANDS) -> Column:
+    """The first word, after any count, of a processor for which :func:`brand_and_sku` finds no brand."""
+    return capture(processor, rf"(?U)\A{_PROCESSOR_COUNT}(?!(?:{'|'.join(map(re.escape, brands))})\s++\S)(\S++)")
+
+
+def unknown_labels(sheet: Column, labels: Sequence[str] = SHEET_LABELS) -> Column:
+    """The distinct words before those colons that neither end the product kind nor open a known field."""
+    after_kind = F.substr(sheet, F.instr(sheet, ":") + 1)
+    before_colon = rf"(?U)(?<=\s){_any_label(labels)}\s*+:|(?<![^\s:])([^\s:]++)\s*+:"
+    return F.array_except(F.regexp_extract_all(after_kind, F.lit(before_colon), 1), F.array(F.lit("")))
+
+
 def sheet_fields(sheet: Column, labels: Sequence[str] = SHEET_LABELS) -> Column:
     """All distinct ``(label, value)`` pairs of a sheet, in sheet order.
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import storage
 from spendlens.functions.dates import utc_now
 from spendlens.jobs.extract import run_extract
+from spendlens.jobs.transform import Scope, run_transform
+from spendlens.jobs.workspace import Workspace
 from spendlens.operators.cleaning import conform
-from spendlens.plans.data_folder import new_workspace, output_folder, read_archive, read_table
-from spendlens.schema import EXTRACTED_LINES, SOURCE_COLUMNS
+from spendlens.plans.data_folder import AS_OF, new_workspace, output_folder, read_archive, read_table
+from spendlens.schema import EXTRACTED_LINES, ORDERS, SOURCE_COLUMNS
 from spendlens.sources import archive, landing
 from spendlens.sources.csv_files import csv_pages
 from spendlens.sources.exports import export_records, read_workbooks, validate_files
@@ -46,6 +49,13 @@ def extract_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(lines, EXTRACTED_LINES)
 
 
+def exports_to_csv_stages(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """Extract and transform every export on its own, partial ones too, handing both stages on as CSV files."""
+    workspace = Workspace(spark, output_folder(spark, "workspace"), csv_stages=True)
+    run_extract(workspace, read_archive(spark, data_dir), snapshot=False)
+    return run_transform(workspace, today=today, scope=Scope.EACH_EXPORT).orders.select("line_no", *ORDERS.names)
+
+
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a folder of CSV exports, whatever each file's encoding and column layout."""
     files = _unpacked(_exports(read_table(spark, data_dir, "export_files"), "csv")).read()

@@ -28,6 +28,7 @@ from spendlens.session import run_together
 from spendlens.sources.tables import Table
 from spendlens.warehouse.audit import batch_flag_counts
 from spendlens.warehouse.loading import insert_if_absent, upsert_latest
+from spendlens.warehouse.rollback import roll_back
 
 
 def _staged(spark: SparkSession, data_dir: str, to_parse: bool = False) -> DataFrame:
@@ -106,6 +107,20 @@ def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_latest(orders, _staged(spark, data_dir), stored=_stored(spark, data_dir))
 
 
+def roll_back_poor_loads(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """Quarantine the orders of poor exports, put waiting versions in their place, and tell each order's fate."""
+    warehouse = restored_workspace(spark, data_dir, today).warehouse
+    return roll_back(warehouse, _staged(spark, data_dir), today).select(
+        *("order_id", "action", "previous_source_file", "order_status", "published_date"),
+        *("supplier_ruc", "entity_ruc", "subtotal_pen", "_source_file", "_extracted_at"),
+    )
+
+
+def spend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's spend as it was known at every month end at which late exports or amendments changed it."""
+    return versions.spend_restatements(_stored(spark, data_dir), _staged(spark, data_dir))
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each order's statuses across all exports as periods of validity."""
     return save_result(versions.status_history(_staged(spark, data_dir), _stored(spark, data_dir)), "status_history")

@@ -48,6 +48,11 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_outliers(read_orders(spark, data_dir))
 
 
+def unit_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly price index over articles bought in consecutive months, and the change that is due to the mix."""
+    return prices.price_index(read_orders(spark, data_dir))
+
+
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier concentration in every department and year."""
     return suppliers.market_concentration(read_orders(spark, data_dir))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.analytics import facets, profiles, quality, summaries
+from spendlens.analytics import facets, profiles, quality, summaries, terms
 from spendlens.jobs.transform import DECIDING_COLUMNS, to_orders
 from spendlens.plans.data_folder import AS_OF, read_lines, read_orders, read_table, save_result
 from spendlens.schema import FLAG_INPUTS, LINEAGE_COLUMNS, SOURCE_COLUMNS
@@ -82,3 +82,8 @@ def parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_funnel(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Every line of each export accounted for: flagged, filtered out, a duplicate, or kept."""
     return summaries.row_funnel(read_lines(spark, data_dir), today)
+
+
+def unlisted_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories, processor brands and description labels of incoming lines that the fixed lists lack."""
+    return terms.unlisted_terms(read_table(spark, data_dir, "export_lines"))

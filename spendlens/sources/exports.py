@@ -146,15 +146,23 @@ def is_readable() -> Column:
     return F.col("status").isin(*READABLE_STATUSES)
 
 
+def lacks_order_ids() -> Column:
+    """Whether a file report's row is of an export without an order id column."""
+    return is_readable() & F.array_contains("missing_columns", "order_id")
+
+
 def log_troubled_files(report: DataFrame) -> None:
-    """Log the files of a report that were skipped, then those that had unknown columns dropped."""
-    troubled = report.where(~is_readable() | (F.size("unknown_headers") > 0)).orderBy(is_readable(), "file_name")
-    files = troubled.limit(MAX_LOGGED_FILES + 1).collect()
+    """Log the files of a report that were skipped, then those with unknown columns or without order ids."""
+    troubled = report.where(~is_readable() | (F.size("unknown_headers") > 0) | lacks_order_ids())
+    files = troubled.orderBy(is_readable(), "file_name").limit(MAX_LOGGED_FILES + 1).collect()
     for file in files[:MAX_LOGGED_FILES]:
-        if file.status in READABLE_STATUSES:
-            log.info("%s: dropped unknown columns %s", file.file_name, ", ".join(file.unknown_headers))
-        else:
+        if file.status not in READABLE_STATUSES:
             log.warning("%s: skipped as %s%s", file.file_name, file.status, f" ({file.error})" if file.error else "")
+            continue
+        if file.unknown_headers:
+            log.info("%s: dropped unknown columns %s", file.file_name, ", ".join(file.unknown_headers))
+        if "order_id" in file.missing_columns:
+            log.warning("%s: has no order id column", file.file_name)
     if len(files) > MAX_LOGGED_FILES:
         log.warning("More files had problems; the file report lists them all")
 

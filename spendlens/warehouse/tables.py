@@ -31,6 +31,8 @@ class Warehouse:
         )
         self.load_log = Table(spark, f"{folder}/load_log", schema.LOAD_LOG)
         self.quality_flags = Table(spark, f"{folder}/quality_flags", schema.QUALITY_FLAGS)
+        # Holds the orders of loads that were rolled back. It exists only once there are any.
+        self.quarantine = Table(spark, f"{folder}/quarantine", schema.ORDERS)
 
     @property
     def tables(self) -> dict[str, Table]:

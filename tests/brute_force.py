@@ -184,6 +184,23 @@ def cleaned(record):
     }
 
 
+def computing_lines(name, content):
+    """The number and the cleaned values of each record of a file that passes the filters."""
+    for line_no, record in enumerate(file_records(name, content), 1):
+        line = cleaned(record)
+        is_priced = "unit_price_pen" not in record or line["unit_price_pen"]
+        if is_priced and ("category" not in record or line["category"] in config.COMPUTER_CATEGORIES):
+            yield line_no, {**line, "_source_file": name}, "order_id" in record
+
+
+def transformed_alone(name, content):
+    """The last line of each order of a file, or its distinct lines if it has no order id column."""
+    return {
+        line["order_id"] if has_ids else tuple(line.values()): {"line_no": line_no, **line}
+        for line_no, line, has_ids in computing_lines(name, content)
+    }.values()
+
+
 def load_one_by_one(files, stored_ids):
     """The orders that loading ``files`` adds, and each readable export's loaded and skipped counts."""
     known, added, audit = set(stored_ids), [], {}
@@ -192,12 +209,7 @@ def load_one_by_one(files, stored_ids):
         grid = is_export(name) and file_grid(name, file["content"])
         if not grid or not header_columns(grid[0]):
             continue
-        survivors = {}
-        for record in file_records(name, file["content"]):
-            line = cleaned(record)
-            is_priced = "unit_price_pen" not in record or line["unit_price_pen"]
-            if is_priced and ("category" not in record or line["category"] in config.COMPUTER_CATEGORIES):
-                survivors[line["order_id"]] = {**line, "_source_file": name}
+        survivors = {line["order_id"]: line for _, line, _ in computing_lines(name, file["content"])}
         new = [line for order_id, line in survivors.items() if order_id not in known]
         audit[name] = (len(new), len(survivors) - len(new))
         known |= set(survivors)

@@ -4,6 +4,7 @@ import logging
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from spendlens.jobs.dashboard import refresh_dashboard
 from spendlens.jobs.extract import run_extract
 from spendlens.jobs.full_run import run_all
 from spendlens.jobs.load import run_load
-from spendlens.jobs.transform import run_transform
+from spendlens.jobs.transform import Scope, run_transform
 from spendlens.jobs.workspace import Workspace
-from spendlens.plans import loading, sql
+from spendlens.plans import ingestion, loading, sql
 from spendlens.plans.data_folder import read_table, restored_workspace
 from spendlens.sources.landing import NoReadableExport
+from spendlens.sources.tables import Table
 from spendlens.warehouse.loading import upsert_latest
+from spendlens.warehouse.rollback import roll_back
 from tests import brute_force, odd_data
 from tests.support import (
     DESKTOP,
@@ -283,6 +286,54 @@ def test_an_upsert_lands_cancellations_and_a_failed_one_loses_nothing(spark, wor
     assert sorted(tuples(upsert_latest(table, later), "order_id", "is_cancelled")) == [("A", True), ("B", False)]
 
 
+def test_a_rollback_can_fail_and_be_repeated_without_losing_or_doubling_a_row(spark, workspace):
+    poor = [order("A", subtotal_pen=0, _source_file="poor.csv"), order("B", _source_file="poor.csv")]
+    run_load(workspace, staged_of(spark, [*poor, order("C")]), today=TODAY)
+    waiting = staged_of(spark, [*poor, order("A", subtotal_pen=7, _source_file="z.csv"), order("D")])
+    warehouse, before = workspace.warehouse, tuples(workspace.warehouse.read_orders())
+    with mock.patch.object(Table, "replace", side_effect=OSError("made-up failure")), pytest.raises(OSError):
+        roll_back(warehouse, waiting, TODAY)
+    assert_same_rows(tuples(warehouse.read_orders()), before)
+
+    outcomes = roll_back(warehouse, waiting, TODAY)
+    assert sorted(tuples(outcomes, "order_id", "action", "previous_source_file", "subtotal_pen", "spec_ram")) == [
+        ("A", "replaced", "poor.csv", 7, "16 GB DDR5"),
+        ("B", "withdrawn", "poor.csv", None, None),
+        ("C", "kept", "a.csv", 100, "16 GB DDR5"),
+    ]
+    assert sorted(tuples(roll_back(warehouse, waiting, TODAY), "order_id", "action")) == [("A", "kept"), ("C", "kept")]
+    assert_same_rows(tuples(warehouse.quarantine.read()), [row for row in before if "poor.csv" in row])
+    assert len(audit_trail(warehouse)) == 2
+
+
+def test_csv_stages_change_no_value_and_keep_exports_apart(spark, workspace, tmp_path):
+    files = {
+        "a.csv": csv_export([record("A"), record("A", product_description=f'"{DESKTOP}"\r\n15", ñ', subtotal_pen="1.234")]),
+        "b.xlsx": workbook_export([record("A", part_number=" 007 "), record(None), record(None, subtotal_pen="0,0001")]),
+        "c.csv": csv_export([{"subtotal_pen": amount} for amount in ("1", "2", "1,0")]),
+    }
+    landing, as_csv = land(tmp_path / "landing", files), Workspace(spark, str(tmp_path / "csv"), csv_stages=True)
+    stages = []
+    for own in (workspace, as_csv, as_csv):
+        assert tuples(run_extract(own, landing, snapshot=False).without_ids, "file_name") == [("c.csv",)]
+        assert run_transform(own, today=TODAY, scope=Scope.EACH_EXPORT).counts["dropped_duplicate"] == 3
+        stages.append(own.transformed.read().drop("_extracted_at").orderBy("_source_file", "line_no"))
+    assert stages[2].dtypes == stages[0].dtypes and tuples(stages[2]) == tuples(stages[0])
+    assert tuples(stages[2], "line_no", "subtotal_pen") == [(2, 1234), (1, 3000), (3, Decimal("0.0001")), (2, 2), (3, 1)]
+    assert next(Path(as_csv.extracted.location()).glob("*/*.csv")).read_bytes().startswith(b"line_no,row_number,")
+
+
+def test_the_csv_stages_of_the_sample_files_equal_transforming_each_alone(spark, data_root):
+    expected = [
+        line
+        for file in table_rows(f"{data_root}/sf0.01", "export_files")
+        if brute_force.is_export(file["file_name"])
+        for line in brute_force.transformed_alone(file["file_name"], file["content"])
+    ]
+    found = ingestion.exports_to_csv_stages(spark, f"{data_root}/sf0.01")
+    assert_same_rows(tuples(found, *expected[0]), [tuple(line.values()) for line in expected])
+
+
 def test_the_whole_run_on_sample_files_equals_loading_them_one_by_one(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     stored_ids = [row["order_id"] for row in table_rows(data_dir, "stored_orders")]
