@@ -55,7 +55,8 @@ def test_a_small_upsert_shuffles_none_of_the_stored_rows(spark, data_root, confi
     assert scans and not any(re.search("Exchange hashpartitioning|Sort", node) for node in scans[-1])
 
 
-def test_a_load_parses_specs_only_after_it_has_dropped_known_orders(spark, data_root, workspace):
+def test_a_load_parses_specs_only_after_it_has_dropped_known_orders(spark, data_root, workspace, configure):
+    configure({"spark.sql.debug.maxToStringFields": 100})
     with executed_plans(spark) as plans:
         run_load(workspace, read_table(spark, f"{data_root}/sf0.001", "staged_orders"), today=TODAY)
     parsing = [plan for plan in plans if "PROCESADOR" in plan]
