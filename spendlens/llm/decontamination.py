@@ -76,7 +76,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> Data
     are those of :func:`find_contamination`.
     """
     found = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, **options)
-    cleaned = F.col("row").withField("text", replace_spans(F.col("text"), F.col("removal_spans"), ""))
+    spans = F.col("removal_spans")
+    cleaned = F.col("row").withField("text", replace_spans(F.col("text"), spans["start"], spans["end"], ""))
     return found.where(~F.col("contaminated")).select(cleaned.alias("row")).select("row.*")
 
 

@@ -1,14 +1,32 @@
-"""Rewriting texts at given spans, with built-in expressions."""
+"""Rewriting texts at given spans."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendlens.llm.batches import chunked_function
 
-def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """``text`` with each of its ascending, disjoint ``start, end`` code-point spans replaced."""
-    kept_from = F.concat(F.array(F.lit(0).cast("bigint")), spans["end"])
-    kept_to = F.concat(spans["start"], F.array(F.length(text).cast("bigint")))
-    kept = F.zip_with(kept_from, kept_to, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
+
+def replace_spans(text: Column, starts: Column, ends: Column, replacement: str) -> Column:
+    """``text`` with each span of code points replaced, once for spans that touch or overlap.
+
+    The time is linear in the text however many spans it has. Texts without any stay in the JVM.
+    """
+
+    def replace(texts: pa.Array, own_starts: pa.Array, own_ends: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), own_starts.to_pylist(), own_ends.to_pylist())
+        return pa.array([own and replacement.join(_outside(own, *spans)) for own, *spans in rows], pa.string())
+
+    return F.coalesce(chunked_function(replace, "string")(F.when(F.size(starts) > 0, text), starts, ends), text)
+
+
+def _outside(text: str, starts: list[int], ends: list[int]) -> list[str]:
+    """The parts of ``text`` before, between and after the merged spans."""
+    parts, reached = [], 0
+    for start, end in sorted(zip(starts, ends)):
+        if start > reached or not parts:
+            parts.append(text[reached:start])
+        reached = max(reached, end)
+    return [*parts, text[reached:]]

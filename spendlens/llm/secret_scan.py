@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.batches import SPANS, chunked_function, text_of, unused_name
+from spendlens.llm.batches import chunked_function, text_of, unused_name
 from spendlens.llm.editing import replace_spans
 from spendlens.operators.joins import lookup
 from spendlens.storage import save_table, temporary_tables
@@ -125,9 +125,8 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER, keep_example
     """
     name = unused_name()
     findings = F.filter(name, lambda finding: finding["verdict"] != "example") if keep_examples else F.col(name)
-    values = F.transform(findings, lambda finding: _span(finding["value_start"], finding["value_end"]))
-    found = find_secrets(docs, output=name, **options).withColumn(name, _merged(F.sort_array(values)))
-    return found.withColumn("text", replace_spans(F.col("text"), F.col(name), placeholder)).drop(name)
+    redacted = replace_spans(F.col("text"), findings["value_start"], findings["value_end"], placeholder)
+    return find_secrets(docs, output=name, **options).withColumn("text", redacted).drop(name)
 
 
 def count_holders(occurrences: DataFrame) -> DataFrame:
@@ -184,19 +183,3 @@ def _entropy(value: str) -> float:
     if _FILLER.search(value):
         return 0.0
     return sum(count * math.log2(len(value) / count) for count in Counter(value).values()) / len(value)
-
-
-def _span(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))
-
-
-def _merged(spans: Column) -> Column:
-    """The union of spans that are sorted by start."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        widened = _span(last["start"], F.greatest(last["end"], span["end"]))
-        joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), widened)
-        return F.when(span["start"] <= last["end"], joined).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(spans, F.array().cast(SPANS), add)
