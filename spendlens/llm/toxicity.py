@@ -6,8 +6,8 @@ test ties to the label (Yang and Pedersen, "A Comparative Study on Feature Selec
 Categorization", 1997). In that space the search is exact.
 
 Terms are tested on a bounded sample of labelled documents, and their document frequencies are
-counted over the whole corpus. The index is bounded by the sample and the vocabulary, so it is
-broadcast, and scoring is one scan without a shuffle.
+counted over the whole corpus. The index has a bounded number of postings, some tens of megabytes at
+most, so it is broadcast, and scoring is one scan without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,14 +15,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.arrays import distinct_per_row, owners_of, row_sums, to_lists, to_struct
+from spendlens.llm.arrays import distinct_per_row, offsets_of, owners_of, row_sums, to_lists, to_struct
 from spendlens.llm.batches import (
     batch_chunks,
     chunked_function,
@@ -41,11 +40,12 @@ from spendlens.storage import temporary_tables
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 4096
+MAX_POSTINGS = 2_000_000
 NEIGHBOURS = 15
 MIN_SCORE = 0.5
 
 # Besides each word, its first so many bytes are terms, so that inflected forms meet.
-_STEM_BYTES = (4, 6, 7)
+_STEM_BYTES = range(3, 9)
 # An example is a near copy if this many of its least shingles also lead an earlier example.
 _SKETCH_SIZE, _SKETCH_MATCHES = 8, 3
 # Votes are weighed against one for "harmless" by an example of this similarity.
@@ -102,7 +102,7 @@ class ToxicityModel:
         evidence = to_struct(doc_id=self.example_ids[found], label=self.labels[found], similarity=cosines[used])
         return to_struct(
             score=sigmoid(self.intercept + self.slope * self.toxic_share(examples, cosines)),
-            evidence=to_lists(evidence, np.append(0, used.sum(axis=1).cumsum())),
+            evidence=to_lists(evidence, offsets_of(used.sum(axis=1))),
         )
 
 
@@ -112,10 +112,12 @@ def fit_toxicity_model(
     label: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
+    max_postings: int = MAX_POSTINGS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` documents that have a 0 or 1 in ``labels[label]``.
+    """Index a sample of the documents that have a 0 or 1 in ``labels[label]``.
 
+    The sample has at most ``max_examples`` documents, and their vectors at most ``max_postings`` entries.
     The scores are calibrated on the votes that each example gets from the others. Without a usable
     label, or a term that tells the labels apart, every text gets the same score and no evidence.
     """
@@ -123,7 +125,7 @@ def fit_toxicity_model(
         sample = save(_without_near_copies(save(labelled_sample(docs, labels, label, max_examples))))
         hashes = _telling_terms(save(_term_counts(sample)), sample, max_terms)
         vocabulary = Vocabulary(hashes, _inverse_document_frequencies(docs, hashes))
-        example_ids, example_labels, vectors = _collect_vectors(sample, vocabulary)
+        example_ids, example_labels, vectors = _collect(save(_example_vectors(sample, vocabulary)), max_postings)
 
     model = ToxicityModel(vocabulary, BlockMaxIndex(vectors, len(hashes)), example_ids, example_labels, neighbours)
     examples, cosines = model.search(vectors, neighbours + 1)
@@ -230,20 +232,24 @@ def _inverse_document_frequencies(docs: DataFrame, hashes: np.ndarray) -> np.nda
     return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
 
 
-def _collect_vectors(sample: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, SparseVectors]:
-    """The examples' ids in ascending order, their labels and their vectors."""
-    entry_list = "array<struct<term: bigint, weight: double>>"
-    vector = chunked_function(partial(_vector_entries, vocabulary=vocabulary), entry_list)
-    table = sample.select(F.col("doc_id").cast("bigint"), "label", vector("text").alias("vector")).toArrow()
-    ids, labels, lists = (column.combine_chunks() for column in table.sort_by("doc_id").columns)
-    terms, weights = (field.to_numpy() for field in lists.flatten().flatten())
-    offsets = np.append(0, lists.value_lengths().to_numpy().cumsum())
-    return ids.to_numpy(), labels.to_numpy(), SparseVectors(terms, weights, offsets)
+def _example_vectors(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def entries(texts: pa.Array) -> pa.Array:
+        vectors = vocabulary.vectors(texts)
+        return to_lists(to_struct(term=vectors.terms, weight=vectors.weights), vectors.offsets)
+
+    vector = chunked_function(entries, "array<struct<term: bigint, weight: double>>")
+    return sample.select(F.col("doc_id").cast("bigint"), "label", vector("text").alias("vector"))
 
 
-def _vector_entries(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    vectors = vocabulary.vectors(texts)
-    return to_lists(to_struct(term=vectors.terms, weight=vectors.weights), vectors.offsets)
+def _collect(examples: DataFrame, max_postings: int) -> tuple[np.ndarray, np.ndarray, SparseVectors]:
+    """The ascending ids, labels and vectors of as many examples as fit, taken in the order they were drawn."""
+    postings = F.sum(F.size("vector")).over(Window.orderBy(F.xxhash64("doc_id")))
+    fitting = examples.select("doc_id", postings.alias("postings")).where(F.col("postings") <= max_postings)
+    table = examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    ids, labels, lists = (column.combine_chunks() for column in table.columns)
+    terms, weights = (field.to_numpy() for field in lists.flatten().flatten())
+    offsets = offsets_of(lists.value_lengths().to_numpy())
+    return ids.to_numpy(), labels.to_numpy(), SparseVectors(terms, weights, offsets)
 
 
 def _fit_logistic_curve(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

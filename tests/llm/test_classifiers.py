@@ -70,6 +70,13 @@ def test_document_frequencies_come_from_the_whole_corpus(toxic_corpus):
     assert len(terms) and model.vocabulary.idf[terms] == pytest.approx(1 + np.log(601 / (1 + holders)))
 
 
+def test_the_index_stays_within_its_postings(spark, toxic_corpus):
+    texts, docs, _ = toxic_corpus
+    labels = spark.createDataFrame([(number, None, int(number % 8 == 0)) for number in range(400)], LABELS)
+    model = fit_toxicity_model(docs, labels, max_postings=100)
+    assert 80 < len(model.vocabulary.vectors(pa.array(texts).take(model.example_ids)).terms) <= 100
+
+
 def test_toxicity_of_odd_rows(spark, toxic_corpus):
     docs = documents(spark, [*ODD_TEXTS, f"{LONG_TEXT} MUDGEON"]).withColumn("score", F.lit("old"))
     scored = score_toxicity(docs.union(docs), toxic_corpus[2]).collect()
