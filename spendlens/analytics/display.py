@@ -63,13 +63,14 @@ def displayed_lines(views: SavedViews) -> DataFrame:
     processors = dashboard.top_cpu_skus(views).withColumnsRenamed({"spec_processor_brand": "series"})
     models = dashboard.top_models(views).withColumnsRenamed({"product_category": "series", "spec_model": "label"})
     quarters = facet_choices(views.orders, views.selections).where(F.col("facet") == "quarter")
+    quarters = quarters.withColumn("label", quarter_label(F.col("value")))
     tables = {
         "supplier_table": _party_table(suppliers, "supplier_name", "total_value"),
         "entity_table": _party_table(buyers, "entity_name", "total_spend"),
         "entity_chart": _chart(buyers.where("in_top_15").withColumnRenamed("entity_name", "label"), "total_spend"),
         "sku_chart": _chart(processors, "unit_count", "series"),
         "model_chart": _chart(models, "total_spend", "series"),
-        "quarter_choices": quarters.withColumns({"position": _position("value"), "label": quarter_label(F.col("value"))}),
+        "quarter_choices": quarters.withColumn("position", _position("value")),
     }
     layout = StructType.fromDDL(_DISPLAYED_LINE)
     lines = (conform(rows.withColumn("table_name", F.lit(name)), layout) for name, rows in tables.items())

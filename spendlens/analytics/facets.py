@@ -164,7 +164,10 @@ def view_totals(view: View, keys: Sequence[str], sums: Mapping[str, Column], opt
     cell = list(dict.fromkeys([*keys, *(SELECTION_COLUMNS if is_saved else ())]))
     required = [key for key in keys if key not in optional]
     measures, orders = [measure.alias(name) for name, measure in sums.items()], view_orders(view)
-    cells = named_groups(orders, cell, *measures, required=required) if required else orders.groupBy(cell).agg(*measures)
+    if required:
+        cells = named_groups(orders, cell, *measures, required=required)
+    else:
+        cells = orders.groupBy(cell).agg(*measures)
     if not is_saved:
         return cells
     added = [F.sum(name).cast(cells.schema[name].dataType).alias(name) for name in sums]

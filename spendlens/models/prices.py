@@ -81,7 +81,8 @@ def expected_prices(orders: DataFrame, cutoff: date, solved_traits: int = SOLVED
 
     scored, log_price = predicted(_describe(recent, cutoff)), F.col("prediction")
     if len(encoder.vocabulary) == solved_traits:
-        scored, log_price = with_tabled_effect(scored, _tabled_effects(predicted(training))), log_price + F.col("effect")
+        scored = with_tabled_effect(scored, _tabled_effects(predicted(training)))
+        log_price += F.col("effect")
     price = F.round(F.exp(log_price), 2)
     price = F.least(F.greatest(price, F.lit(_LOWEST_PRICE)), F.lit(_HIGHEST_PRICE))
     return scored.select("order_id", "unit_price_pen", price.alias("predicted_price"))

@@ -94,7 +94,8 @@ def _with_record_texts(files: DataFrame) -> DataFrame:
     encoded = files.withColumn("encoding", _encoding(F.is_valid_utf8(content.cast("string"))))
     bodies = encoded.withColumn("body", F.regexp_replace(_decoded(content), preamble, ""))
     # The header is found on its own, so that a query for headers alone does not cut out the records.
-    return bodies.withColumns({"header_text": F.regexp_substr("body", F.lit(_RECORD)), "texts": _records(F.col("body"))})
+    header = F.regexp_substr("body", F.lit(_RECORD))
+    return bodies.withColumns({"header_text": header, "texts": _records(F.col("body"))})
 
 
 def _archived_lines(files: DataFrame, split_bytes: int) -> DataFrame:

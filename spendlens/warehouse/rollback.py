@@ -16,6 +16,7 @@ from spendlens.operators.filters import having
 from spendlens.operators.joins import broadcast_if_small, lookup
 from spendlens.schema import BATCH_KEY, FLAG_COLUMNS, ORDERS
 from spendlens.sources.landing import MAX_BROADCAST_FILES
+from spendlens.sources.tables import Table
 from spendlens.storage import checkpoint
 from spendlens.warehouse.audit import SUCCESS
 from spendlens.warehouse.loading import prepare, with_specs
@@ -57,15 +58,20 @@ def roll_back(
     count = removed.count()
     origins = broadcast_if_small(removed.select("order_id", F.col("_source_file").alias("previous_source_file")), count)
     if count:
-        warehouse.quarantine.create()
-        identity = ["order_id", *BATCH_KEY]
-        warehouse.quarantine.append(lookup(removed, warehouse.quarantine.read().select(identity), identity, "left_anti"))
+        _quarantine(removed, warehouse.quarantine)
         sound = prepare(waiting, today, rules).join(poor, "_source_file", "left_anti")
         replacements = with_specs(first_versions(lookup(sound, origins, ["order_id"], "left_semi")), rules)
-        warehouse.orders.replace(stored.join(poor, "_source_file", "left_anti").unionByName(conform(replacements, ORDERS)))
+        kept = stored.join(poor, "_source_file", "left_anti")
+        warehouse.orders.replace(kept.unionByName(conform(replacements, ORDERS)))
     return _outcomes(warehouse.read_orders(), origins)
 
 
+def _quarantine(removed: DataFrame, table: Table) -> None:
+    identity = ["order_id", *BATCH_KEY]
+    table.create()
+    table.append(lookup(removed, table.read().select(identity), identity, "left_anti"))
+
+
 def _outcomes(repaired: DataFrame, origins: DataFrame) -> DataFrame:
     previous = F.col("previous_source_file")
     action = F.when(previous.isNull(), "kept").otherwise("replaced")

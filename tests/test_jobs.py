@@ -219,7 +219,8 @@ def test_a_stage_without_a_status_column_counts_as_spend(spark, workspace):
 
 
 def test_an_export_without_an_id_column_keeps_its_distinct_lines(workspace, tmp_path):
-    lines = [{"subtotal_pen": amount, "catalog": "pc"} for amount in "12345"] + [{"subtotal_pen": "5,0", "catalog": " PC"}]
+    lines = [{"subtotal_pen": amount, "catalog": "pc"} for amount in "12345"]
+    lines.append({"subtotal_pen": "5,0", "catalog": " PC"})
     files = {"a.csv": csv_export(lines), "b.csv": csv_export([record(None), record(None, subtotal_pen="9")])}
     run_extract(workspace, land(tmp_path / "landing", files), snapshot=False)
     result = run_transform(workspace, today=TODAY)
@@ -307,9 +308,10 @@ def test_a_rollback_can_fail_and_be_repeated_without_losing_or_doubling_a_row(sp
 
 
 def test_csv_stages_change_no_value_and_keep_exports_apart(spark, workspace, tmp_path):
+    quoted, tiny = f'"{DESKTOP}"\r\n15", ñ', "0,0001"
     files = {
-        "a.csv": csv_export([record("A"), record("A", product_description=f'"{DESKTOP}"\r\n15", ñ', subtotal_pen="1.234")]),
-        "b.xlsx": workbook_export([record("A", part_number=" 007 "), record(None), record(None, subtotal_pen="0,0001")]),
+        "a.csv": csv_export([record("A"), record("A", product_description=quoted, subtotal_pen="1.234")]),
+        "b.xlsx": workbook_export([record("A", part_number=" 007 "), record(None), record(None, subtotal_pen=tiny)]),
         "c.csv": csv_export([{"subtotal_pen": amount} for amount in ("1", "2", "1,0")]),
     }
     landing, as_csv = land(tmp_path / "landing", files), Workspace(spark, str(tmp_path / "csv"), csv_stages=True)
@@ -319,7 +321,8 @@ def test_csv_stages_change_no_value_and_keep_exports_apart(spark, workspace, tmp
         assert run_transform(own, today=TODAY, scope=Scope.EACH_EXPORT).counts["dropped_duplicate"] == 3
         stages.append(own.transformed.read().drop("_extracted_at").orderBy("_source_file", "line_no"))
     assert stages[2].dtypes == stages[0].dtypes and tuples(stages[2]) == tuples(stages[0])
-    assert tuples(stages[2], "line_no", "subtotal_pen") == [(2, 1234), (1, 3000), (3, Decimal("0.0001")), (2, 2), (3, 1)]
+    kept = tuples(stages[2], "line_no", "subtotal_pen")
+    assert kept == [(2, 1234), (1, 3000), (3, Decimal("0.0001")), (2, 2), (3, 1)]
     assert next(Path(as_csv.extracted.location()).glob("*/*.csv")).read_bytes().startswith(b"line_no,row_number,")
 
 

@@ -19,8 +19,8 @@ from tests.support import LAPTOP, assert_same_rows, frame, numbered, order, orde
 @pytest.fixture(scope="module")
 def refreshed(spark, tmp_path_factory):
     data_dir = odd_data.write_odd_folder(tmp_path_factory.mktemp("odd"))
-    workspace = restored_workspace(spark, data_dir)
-    return workspace.warehouse.read_orders(), refresh_selection_pages(workspace, read_table(spark, data_dir, "filter_sets"))
+    workspace, selections = restored_workspace(spark, data_dir), read_table(spark, data_dir, "filter_sets")
+    return workspace.warehouse.read_orders(), refresh_selection_pages(workspace, selections)
 
 
 @pytest.mark.parametrize("filter_id", [1, 2, 5])
@@ -42,8 +42,9 @@ def test_every_figure_has_its_own_row_and_empty_selections_have_none(refreshed):
     _, saved = refreshed
     figures = {row[:5]: row[5] for row in tuples(display.all_figures(saved))}
     assert {key[0] for key in figures} == {1, 2, 3, 4, 5}
-    assert {key[4] for key in figures if key[1] == "supplier_ranking"} == {"order_count", "total_value", "avg_value", "rank"}
-    for filter_id, flag, order_id, amount in tuples(saved["anomaly_rows"], "filter_id", "flag", "order_id", "subtotal_pen"):
+    measures = {key[4] for key in figures if key[1] == "supplier_ranking"}
+    assert measures == {"order_count", "total_value", "avg_value", "rank"}
+    for filter_id, flag, order_id, _, _, amount, _ in tuples(saved["anomaly_rows"]):
         assert figures[filter_id, "anomaly_rows", flag, order_id, "subtotal_pen"] == (amount and float(amount))
     assert (1, "supplier_concentration", None, None, "top5_pct") in figures
 

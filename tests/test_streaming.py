@@ -125,7 +125,8 @@ def test_each_landed_export_is_loaded_and_audited_once(workspace, tmp_path):
 def test_files_of_one_name_in_two_subfolders_stay_apart(spark, workspace, tmp_path, max_whole_bytes):
     folder = Path(land(tmp_path / "landing", {}))
     land(folder / "jan", {"orders 10:30.csv": csv_export([record("A"), record("B")])})
-    land(folder / "feb", {"orders 10:30.csv": csv_export([{"catalog": "ñ", **record(name)} for name in "CD"], "latin-1")})
+    other_layout = [{"catalog": "ñ", **record(name)} for name in "CD"]
+    land(folder / "feb", {"orders 10:30.csv": csv_export(other_layout, "latin-1")})
     landing = LandingFolder(spark, str(folder), with_subfolders=True, max_whole_bytes=max_whole_bytes)
     IncrementalLoader(workspace, TODAY).watch(landing).awaitTermination()
     found = sorted(tuples(workspace.warehouse.read_orders(), "order_id", "catalog"))

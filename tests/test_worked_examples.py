@@ -45,8 +45,8 @@ def on(year, month, day=1, **values):
 
 
 def sheet(number, **values):
-    text = f"PC : PROCESADOR: AMD Z{number} RAM: {number}GB ALMACENAMIENTO: {number}TB UNIDAD M{number} SIST. MANEJO RAEE"
-    return {"product_description": text, **values}
+    text = f"PC : PROCESADOR: AMD Z{number} RAM: {number}GB ALMACENAMIENTO: {number}TB"
+    return {"product_description": f"{text} UNIDAD M{number} SIST. MANEJO RAEE", **values}
 
 
 def test_monthly_spend_is_in_calendar_order_and_leaves_gaps(run):
@@ -70,7 +70,8 @@ def test_a_tie_adds_no_sixth_supplier_and_unnamed_ones_count_nowhere(run):
 
 
 def test_buyers_tie_by_name_and_an_order_without_an_id_is_not_counted(run):
-    orders = [{"order_id": None}, {"supplier_name": None}, {"entity_name": "ESTE", "subtotal_pen": 200}, {"entity_name": None}]
+    orders = [{"order_id": None}, {"supplier_name": None}, {"entity_name": "ESTE", "subtotal_pen": 200}]
+    orders.append({"entity_name": None})
     expected = [("ESTE", 1, 200, 200, 1, 1, True), ("NORTE", 1, 200, 100, 1, 2, True)]
     assert run(dashboard.entity_ranking, orders) == expected
 
@@ -116,7 +117,8 @@ def test_the_cube_counts_a_supplier_once_in_each_subtotal(run):
 def test_the_flag_trend_keeps_zeros_and_cancelled_orders(run):
     trend = run(quality.flag_trend, [on(2024, 1, subtotal_pen=0, order_status="ANULADO"), on(2024, 8), on(2024, 8)])
     assert len(trend) == 10
-    assert sorted(row for row in trend if row[2]) == [("2024-01", "flag_zero_value", 1), ("2024-08", "flag_future_date", 2)]
+    raised = sorted(row for row in trend if row[2])
+    assert raised == [("2024-01", "flag_zero_value", 1), ("2024-08", "flag_future_date", 2)]
 
 
 def test_anomalies_are_the_first_hundred_ids_with_a_missing_id_last(run):
@@ -143,9 +145,11 @@ def test_the_log_is_reconciled_per_file_with_missing_names_as_unknown(run):
 def test_the_drift_baseline_spans_twenty_non_empty_loads(run):
     counts = [(10, 5), (0, 0), (30, 3), *[(10, None)] * 20]
     loads = [{"loaded_at": at(0), "total_records": total, "flag_zero_value": zeros} for total, zeros in counts]
-    drift = {row[0]: row[3:] for row in run(quality.flag_rate_drift, quality_flags=loads) if row[1] == "flag_zero_value"}
+    rows = run(quality.flag_rate_drift, quality_flags=loads)
+    drift = {row[0]: row[3:] for row in rows if row[1] == "flag_zero_value"}
     assert 2 not in drift
-    assert [drift[load] for load in (1, 3, 22, 23)] == [(0.5, None, None), (0.1, 0.5, 0.2), (0, 8 / 220, 0), (0, 3 / 220, 0)]
+    assert [drift[1], drift[3]] == [(0.5, None, None), (0.1, 0.5, 0.2)]
+    assert [drift[22], drift[23]] == [(0, 8 / 220, 0), (0, 3 / 220, 0)]
 
 
 def test_the_profile_counts_empty_text_and_shows_the_first_value(run):
@@ -166,7 +170,8 @@ def test_parsing_loses_only_values_that_were_given(run):
 
 
 def test_the_funnel_blames_the_price_first_and_takes_missing_ids_for_one(run):
-    lines = [line(None), line(None, subtotal_pen="-1"), line("A", unit_price_pen="0", category="X"), line("B", category="X")]
+    lines = [line(None), line(None, subtotal_pen="-1")]
+    lines += [line("A", unit_price_pen="0", category="X"), line("B", category="X")]
     assert sorted(run(quality.row_funnel, export_lines=[*lines, line(None, day=1)])) == [
         (at(0), "a.csv", 4, 0, 1, 0, 0, 4, 1, 1, 1, 1),
         (at(1), "a.csv", 1, 0, 0, 0, 0, 1, 0, 0, 0, 1),
@@ -174,27 +179,31 @@ def test_the_funnel_blames_the_price_first_and_takes_missing_ids_for_one(run):
 
 
 def test_the_last_line_of_the_first_batch_is_kept(run):
-    lines = [line("A", 1), line("A", 0, "b.csv"), line("A", 0, "B.csv"), line("A", 0, "B.csv"), line("a"), line(None), line(None)]
+    lines = [line("A", 1), line("A", 0, "b.csv"), line("A", 0, "B.csv"), line("A", 0, "B.csv")]
+    lines += [line("a"), line(None), line(None)]
     kept = run(cleaning.dedup_keep_last, columns=["order_id", "line_id", "lines_dropped"], export_lines=lines)
     assert_same_rows(kept, [("A", 4, 3), ("a", 5, 0), (None, 7, 1)])
 
 
 def test_deliveries_count_once_each_and_only_in_the_first_batch(run):
     deliveries = [("1", "5"), ("2", "20"), ("1,0", "300"), (None, None)]
-    lines = [line("A", delivery_number=number, subtotal_pen=amount, delivery_quantity="2") for number, amount in deliveries]
+    lines = [line("A", delivery_number=no, subtotal_pen=amount, delivery_quantity="2") for no, amount in deliveries]
     lines += [line("A", 1, delivery_number="3"), line("B"), line("B")]
     assert run(cleaning.multi_delivery_totals, export_lines=lines) == [("A", 3, 6, 320, 0, 320)]
 
 
 def test_a_cancellation_is_missed_only_if_it_is_the_newest_and_later(run):
     sightings = [("O000", 21, "anulada"), ("O001", 20, "ANULADO"), ("O002", 21, "ANULADO"), ("O002", 22, "PAGADA")]
-    staged = [order(name, _extracted_at=at(day), order_status=status) for name, day, status in [*sightings, ("O003", 0, "ANUL")]]
-    missed = run(loading.missed_cancellations, [{}, {}, {}, {"_extracted_at": None}], ["order_id", "seen_at"], staged_orders=staged)
+    sightings.append(("O003", 0, "ANUL"))
+    staged = [order(name, _extracted_at=at(day), order_status=status) for name, day, status in sightings]
+    stored = [{}, {}, {}, {"_extracted_at": None}]
+    missed = run(loading.missed_cancellations, stored, ["order_id", "seen_at"], staged_orders=staged)
     assert sorted(missed) == [("O000", at(21)), ("O003", at(0))]
 
 
 def test_growth_looks_back_by_calendar_months(run):
-    orders = [on(2023, 1), on(2023, 11, subtotal_pen=-50), on(2023, 12, subtotal_pen=200), on(2024, 1, subtotal_pen=150)]
+    orders = [on(2023, 1), on(2023, 11, subtotal_pen=-50)]
+    orders += [on(2023, 12, subtotal_pen=200), on(2024, 1, subtotal_pen=150)]
     assert sorted(row[1:] for row in run(market.monthly_spend_growth, orders)) == [
         ("2023-01", 100, 0, 0, None, None, 100),
         ("2023-11", -50, 0, 0, None, None, 50),
@@ -231,7 +240,8 @@ def test_concentration_of_a_market_whose_leaders_tie(run):
 
 
 def test_lead_times_are_interpolated_and_impossible_pairs_only_counted(run):
-    orders = [on(2024, 1, accepted_date=datetime(2024, 1, 1) + timedelta(hours=wait)) for wait in (0, 1.5, 2.5, 12.5, -1)]
+    waits = (0, 1.5, 2.5, 12.5, -1)
+    orders = [on(2024, 1, accepted_date=datetime(2024, 1, 1) + timedelta(hours=wait)) for wait in waits]
     found = run(market.acceptance_lead_times, [*orders, {}, {"supplier_ruc": 2}, {"supplier_ruc": None}])
     assert_same_rows(found, [(1, 6, 1, 1, 4, 4.125, 2, 9.5), (2, 1, 1, 0, 0, None, None, None)])
 
@@ -243,11 +253,13 @@ def test_of_two_equal_suppliers_the_lesser_tax_id_is_the_main_one(run):
 
 def test_a_split_purchase_spans_seven_days_at_most(run):
     orders = [*(on(2024, 1, day, subtotal_pen=50_000) for day in (1, 8, 14)), on(2024, 1, 9, subtotal_pen=100_000)]
-    assert [row[3:] for row in run(market.split_purchases, orders)] == [(date(2024, 1, 8), date(2024, 1, 14), 2, 100_000)]
+    runs = [row[3:] for row in run(market.split_purchases, orders)]
+    assert runs == [(date(2024, 1, 8), date(2024, 1, 14), 2, 100_000)]
 
 
 def test_the_price_index_chains_matched_articles_and_carries_over_a_gap(run):
-    paid = [(1, "a", 90), (1, "a", 110), (1, "b", 100), (2, "a", 800), (2, "b", 50), (2, "c", 350), (4, "a", 1), (5, "a", 3)]
+    paid = [(1, "a", 90), (1, "a", 110), (1, "b", 100), (2, "a", 800), (2, "b", 50), (2, "c", 350)]
+    paid += [(4, "a", 1), (5, "a", 3)]
     orders = [on(2024, month, part_number=part, unit_price_pen=price) for month, part, price in paid]
     assert_same_rows(
         run(market.unit_price_index, orders),
@@ -262,7 +274,8 @@ def test_the_price_index_chains_matched_articles_and_carries_over_a_gap(run):
 
 def test_an_order_that_moves_and_is_cancelled_restates_both_months(run):
     versions = [(20, {"subtotal_pen": 1}), (35, {}), (65, {"subtotal_pen": 2}), (70, on(2024, 2, subtotal_pen=30))]
-    staged = [order("O000", _extracted_at=at(day), **own) for day, own in [*versions, (130, {"order_status": "ANULADO"})]]
+    versions.append((130, {"order_status": "ANULADO"}))
+    staged = [order("O000", _extracted_at=at(day), **own) for day, own in versions]
     assert sorted(run(loading.spend_restatements, [{}], staged_orders=staged)) == [
         ("2024-01", "2024-01", 1, 100, 1, 100),
         ("2024-01", "2024-03", 0, 0, -1, -100),
