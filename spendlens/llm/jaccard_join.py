@@ -125,7 +125,7 @@ def _link(prefixed: DataFrame, percent: int, block_tokens: int, save: Callable[[
     tile = [F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high")]
     visits = placed.join(routes, ["block", "anchor"]).select("set_id", "block", *tile)
 
-    travellers = prefixed.select("set_id", "size", "copies", "matches", "tokens", F.size("prefix").alias("prefix_length"))
+    travellers = prefixed.withColumn("prefix_length", F.size("prefix")).drop("prefix", "anchor", "n_shared")
     tiles = fan_out(travellers.join(visits, "set_id"), "low", "high").groupBy("low", "high")
     return tiles.applyInArrow(lambda rows: link_tile(rows, percent), TILE_LINKS)
 
@@ -134,7 +134,7 @@ def _classes(members: DataFrame, sets: DataFrame, forests: DataFrame) -> DataFra
     """Carry the sets' components and link counts over to their documents."""
     components = connected_components(forests.select("set_id", "root")).withColumnRenamed("node", "set_id")
     links = forests.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    per_set = sets.select("signature", "set_id", "copies").join(components, "set_id", "left").join(links, "set_id", "left")
+    per_set = sets.drop("size", "shingles").join(components, "set_id", "left").join(links, "set_id", "left")
     return members.join(per_set, "signature", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),

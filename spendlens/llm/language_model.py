@@ -118,7 +118,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return save_table(_score(encoded, model), "text-scores")
 
 
-def _shards(docs: DataFrame, is_training: Column, save: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _shards(
+    docs: DataFrame, is_training: Column, save: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
     """The texts as slots of their shard's words, and those words with their training counts."""
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(is_training, F.lit(False)), text_of())
     rows = save(map_batches(texts.toDF("doc_id", "is_training", "text"), _number_words, _SHARD_ROWS))
@@ -143,7 +145,8 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         counts = np.bincount(slots[is_training], minlength=len(words))
 
         name = TaskContext.get().partitionId() << 32 | number
-        yield _shard_rows(name, doc_id=shard["doc_id"], is_training=shard["is_training"], slots=to_binary(slots, offsets))
+        texts = to_binary(slots, offsets)
+        yield _shard_rows(name, doc_id=shard["doc_id"], is_training=shard["is_training"], slots=texts)
         yield _shard_rows(name, slot=np.arange(len(words), dtype=np.int32), word=words, count=counts)
 
 

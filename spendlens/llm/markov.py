@@ -40,7 +40,8 @@ class HiddenMarkovModel:
     def from_counts(cls, counts: np.ndarray) -> HiddenMarkovModel:
         """The likeliest model for summed :meth:`expected_counts`, smoothed so that nothing is impossible."""
         start, transitions, emissions = np.split(counts + _PSEUDO_COUNT, [1, 1 + counts.shape[1]])
-        return cls(start[0] / start.sum(), transitions / transitions.sum(axis=1)[:, None], emissions / emissions.sum(axis=0))
+        transitions /= transitions.sum(axis=1, keepdims=True)
+        return cls(start[0] / start.sum(), transitions, emissions / emissions.sum(axis=0))
 
     @property
     def counts_shape(self) -> tuple[int, int]:

@@ -117,7 +117,9 @@ def find_secrets(
     return clean.union(judged).withColumn(output, F.col(name)).drop(name)
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER, keep_examples: bool = False, **options) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, placeholder: str = PLACEHOLDER, keep_examples: bool = False, **options
+) -> DataFrame:
     """Replace the value of every finding by ``placeholder``, once where several overlap.
 
     All rows and columns stay, and so does every text without a finding, null included. The ``options``

@@ -15,18 +15,18 @@ ARTICLE = f"Bridge\n{FIRST}\nYes.\n{SECOND}"
 COMMENT = "I have crossed that river for forty years, and I have opinions about it. " * 6
 
 LAYOUTS = {
-    "semantic": f"<header>Daily</header><nav>{MENU}</nav><article>{BODY}</article><aside>{FIRST}</aside><footer>c</footer>",
+    "semantic": f"<header>Daily</header><nav>{MENU}</nav><article>{BODY}</article><aside>{FIRST}</aside><footer>c",
     "named": f'<div id="cookieNotice">{SECOND}</div><div>{BODY}</div><div class="comments"><p>{COMMENT}</div>',
     "anonymous": f"<div>Daily</div><div><ul>{MENU}</ul></div><div>{BODY}</div><div>Made by us in 2024</div>",
     "form around all": f'<form action="/"><div><ul>{MENU}</ul></div><div>{BODY}</div></form>',
     "misleading wrapper": f'<div class="has-sidebar"><main>{BODY}</main><div class="sidebar">Archive</div></div>',
     "teasers": f"<main><article>{BODY}</article><article><p>More on bridges</p></article></main>",
     "comments in article": f'<article>{BODY}<section id="comments"><article>{COMMENT}</article></section></article>',
-    "advert in between": f'<div><h1>Bridge</h1><p>{FIRST}<div class="ad"><p>Buy</p><p>now</p></div><p>Yes.<p>{SECOND}</div>',
+    "advert": f'<div><h1>Bridge</h1><p>{FIRST}<div class="ad"><p>Buy</p><p>now</p></div><p>Yes.<p>{SECOND}</div>',
     "boxes as paragraphs": f"<div><h1>Bridge</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div><p>Imprint",
     "headline apart": f"<div><h1>Bridge</h1></div><div><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>",
     "cut off": f"<nav>{MENU}</nav><article>{BODY}<p><a hr",
-    "scripts": f'<title>T</title><style>p{{}}</style><SCRIPT>a="</p>"<b</SCRIPT><!-- <p>x</p> -->{BODY}<p hidden>no</p>',
+    "code": f'<title>T</title><style>p{{}}</style><SCRIPT>a="</p>"<b</SCRIPT><!-- <p>x</p> -->{BODY}<p hidden>no',
 }
 
 

@@ -13,7 +13,8 @@ from spendlens.llm.packing import assemble_sequences, cut_pieces, pack
 from spendlens.llm.tokens import Encoder, tokenizer_path
 from tests.llm.corpora import DOCUMENTS, LONG_TEXT, ODD_TEXTS, documents, random_texts
 
-FRAGMENTS = [*"aeZ9 \n\t\r.,!'\"<=é東🙂Σİß\x1f\x85\xa0\u2003\u3000\u0301\u0338\u1100\u1161", "  ", " ", " ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aeZ9 \n\t\r.,!'\"<=é東🙂Σİß\x1f\x85\xa0\u2003\u3000\u0301\u0338\u1100\u1161"]
+FRAGMENTS += ["  ", " ", " ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -66,7 +67,8 @@ def test_best_fit_on_a_histogram_equals_placing_items_one_by_one():
 
 
 def test_documents_can_be_read_back_from_their_sequences(spark, many_partitions):
-    path, texts = tokenizer_path("word_bpe_49k.json"), [*ODD_TEXTS, LONG_TEXT, *random_texts(150, (1, 70)), *["hot"] * 90]
+    path = tokenizer_path("word_bpe_49k.json")
+    texts = [*ODD_TEXTS, LONG_TEXT, *random_texts(150, (1, 70)), *["hot"] * 90]
     packed = pack(cut_pieces(documents(spark, texts), path, end_id=0, capacity=128), capacity=128)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
     restored = [[] for _ in texts]
