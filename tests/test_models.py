@@ -92,9 +92,9 @@ def test_every_trained_maker_sets_its_own_price_however_many_there_are(spark):
 def test_a_trait_beyond_the_regression_still_moves_the_risk(spark):
     outcomes = {"RISKY": "ANULADO", "SAFE": "PAGADA"}
     items = [
-        order(f"{name}{number}", published_date=LAST_YEAR, procedure=name, order_status=status, subtotal_pen=999 * number)
+        order(f"{name}{amount}", published_date=LAST_YEAR, procedure=name, order_status=status, subtotal_pen=amount)
         for name, status in outcomes.items()
-        for number in range(30)
+        for amount in range(0, 30_000, 1_000)
     ]
     orders = orders_of(spark, items + [order(name, procedure=name) for name in outcomes])
     risks = dict(tuples(cancellation_risk(orders, CUTOFF, solved_traits=2), "order_id", "risk"))
