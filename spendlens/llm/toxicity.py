@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,12 +127,9 @@ def fit_toxicity_model(
         hashes = _telling_terms(save(_term_counts(sample)), sample, max_terms)
         vocabulary = Vocabulary(hashes, _inverse_document_frequencies(docs, hashes))
         example_ids, example_labels, vectors = _collect(save(_example_vectors(sample, vocabulary)), max_postings)
-
-    model = ToxicityModel(vocabulary, BlockMaxIndex(vectors, len(hashes)), example_ids, example_labels, neighbours)
-    examples, cosines = model.search(vectors, neighbours + 1)
-    others = examples != np.arange(len(vectors))[:, None]
-    shares = model.toxic_share(examples, cosines * (others & (others.cumsum(axis=1) <= neighbours)))
-    intercept, slope = _fit_logistic_curve(shares, example_labels)
+        index = BlockMaxIndex(vectors, len(hashes))
+        model = ToxicityModel(vocabulary, index, example_ids, example_labels, neighbours)
+        intercept, slope = _fit_logistic_curve(*_votes_of_the_others(sample, model))
     return replace(model, intercept=intercept, slope=slope)
 
 
@@ -252,6 +250,21 @@ def _collect(examples: DataFrame, max_postings: int) -> tuple[np.ndarray, np.nda
     return ids.to_numpy(), labels.to_numpy(), SparseVectors(terms, weights, offsets)
 
 
+def _votes_of_the_others(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's toxic share of votes when its own is left out, and its label."""
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def shares(texts: pa.Array, doc_ids: pa.Array) -> pa.Array:
+        own = shared.value
+        examples, cosines = own.search(own.vocabulary.vectors(texts), own.neighbours + 1)
+        others = examples != pc.index_in(doc_ids, pa.array(own.example_ids)).fill_null(-1).to_numpy()[:, None]
+        return pa.array(own.toxic_share(examples, cosines * (others & (others.cumsum(axis=1) <= own.neighbours))))
+
+    share = chunked_function(shares, "double")("text", F.col("doc_id").cast("bigint")).alias("share")
+    votes = sample.select("doc_id", share, "label").toArrow().sort_by("doc_id")
+    return votes["share"].to_numpy(), votes["label"].to_numpy()
+
+
 def _fit_logistic_curve(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Platt scaling by Newton's method, drawn slightly towards the curve that trusts a majority of votes."""
     inputs, prior, pull = np.column_stack([np.ones(len(shares)), shares]), np.array([-2.0, 4.0]), 0.05
