@@ -33,6 +33,9 @@ _PLACE = "struct<folder: string, uri: string, bytes: bigint, listed_at: timestam
 # Landed files have no checksum files, and Hadoop fails to even name one for a file with a colon in its name.
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
+# A scan would otherwise take the path for a pattern.
+_LITERAL_SCAN = {**_WITHOUT_CHECKSUMS, "__globPaths__": False}
+
 # A stream would otherwise ignore a new file that is dated over a week before the newest one.
 _MAX_FILE_AGE = "36500d"
 
@@ -94,8 +97,8 @@ class LandingFolder:
         return empty.withColumns({**identity, "content": F.lit(b"")}).drop("uri")
 
     def _scan(self) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").options(**_WITHOUT_CHECKSUMS)
-        return reader.load(_literal_path(self.path), recursiveFileLookup=self.with_subfolders)
+        reader = self.spark.read.format("binaryFile").options(**_LITERAL_SCAN)
+        return reader.load(self.path, recursiveFileLookup=self.with_subfolders)
 
     def _as_files(self, scan: DataFrame) -> DataFrame:
         uri, size, listed_at = (F.col(f"_metadata.file_{name}") for name in ("path", "size", "modification_time"))
@@ -144,10 +147,10 @@ def oversized_lines(files: DataFrame) -> tuple[DataFrame | None, int]:
     count, folder, least_bytes, *period = oversized.agg(F.count("*"), *bounds).first()
     if not count:
         return None, 0
-    reader = files.sparkSession.read.options(**_WITHOUT_CHECKSUMS)
+    reader = files.sparkSession.read.options(**_LITERAL_SCAN)
     in_period = F.col("_metadata.file_modification_time").between(*(F.timestamp_micros(F.lit(end)) for end in period))
     lines = (
-        reader.text(_literal_path(folder), lineSep="\n", recursiveFileLookup=True)
+        reader.text(folder, lineSep="\n", recursiveFileLookup=True)
         .where(in_period & (F.col("_metadata.file_size") >= least_bytes))
         .where(F.col("_metadata.file_name").rlike(r"(?i)\.csv\z"))
         .select(
@@ -175,7 +178,7 @@ def newest_export(files: DataFrame) -> DataFrame:
 
 
 def _literal_path(path: str) -> str:
-    """``path`` with its wildcards escaped, because Spark's readers take every path for a pattern."""
+    """``path`` with its wildcards escaped, because a stream takes every path for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
