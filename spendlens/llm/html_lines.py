@@ -23,12 +23,12 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-LAYOUT_TAGS = set("article body center div main section".split())
+LAYOUT_TAGS = set("article body center div main section td".split())
 _CLUTTER_BLOCKS = set("aside dialog footer form menu nav".split())
 _CLUTTER_TAGS = _CLUTTER_BLOCKS | set("audio button canvas object select svg template video".split())
 _TEXT_BLOCKS = set(
     """address blockquote br caption dd details dl dt fieldset figcaption figure header hr li ol p pre summary
-    table td th tr ul""".split()
+    table th tr ul""".split()
 )
 _BLOCK_TAGS = _HEADINGS | LAYOUT_TAGS | _CLUTTER_BLOCKS | _TEXT_BLOCKS
 # The open elements that a start tag ends, besides a paragraph, where their end tags were left out.
@@ -45,7 +45,7 @@ _CLUTTER_NAMES = set(
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 _BODY_NAMES = {"body", "content", "text"}
 
-PLAIN, ARTICLE, CLUTTER = range(3)
+PLAIN, MAIN, ARTICLE, CLUTTER = range(4)
 
 
 @dataclass(slots=True)
@@ -113,6 +113,8 @@ class Page:
 
         telling = attributes if attributes and _TELLING_ATTRIBUTE.search(attributes) else ""
         role = _role(tag, telling, self._open[ARTICLE] > 0, self._open["pre"] + self._open["code"] > 0)
+        if tag == "article" and self._open["article"]:
+            role = CLUTTER  # An article within another is a comment on it or a teaser.
         if is_block:
             self._blocks.append(tag)
         elif role == CLUTTER:
@@ -158,5 +160,6 @@ def _role(tag: str, attributes: str, in_article: bool, in_code: bool) -> int:
     if tag == "header" or "header" in names:
         return PLAIN if in_article or names & _ARTICLE_NAMES else CLUTTER
     is_named_article = names & _ARTICLE_NAMES and (names & _BODY_NAMES or names <= _ARTICLE_NAMES)
-    is_article = tag in ("article", "main") or values.get("role") == "main" or is_named_article
-    return ARTICLE if is_article and tag in LAYOUT_TAGS else PLAIN
+    if tag == "article" or (is_named_article and tag in LAYOUT_TAGS):
+        return ARTICLE
+    return MAIN if tag == "main" or values.get("role") == "main" else PLAIN

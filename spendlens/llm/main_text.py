@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import chunked_function, text_of
-from spendlens.llm.html_lines import ARTICLE, CLUTTER, LAYOUT_TAGS, Element, Page
+from spendlens.llm.html_lines import ARTICLE, CLUTTER, LAYOUT_TAGS, MAIN, PLAIN, Element, Page
 
 
 @dataclass(frozen=True)
@@ -57,23 +57,16 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The main text of one page."""
     page = Page(html)
     weights = _weights(page)
-    articles = _marked_articles(page, weights)
-    if articles:
-        weights = [weight if inside else 0 for weight, inside in zip(weights, _depths(page, articles))]
-    hills = _hills(weights, _blank_lines(page, weights, articles, blocks.window), blocks.window)
-    if not hills:
-        return ""
-
-    largest = max(hills, key=lambda hill: hill.mass)
-    least_peak, least_mass = min(blocks.surge_chars, largest.peak), blocks.min_share * largest.mass
-    surges = [hill.peak >= least_peak and hill.mass >= least_mass for hill in hills]
-    headlines = {element.first_line for element in page.elements if element.tag == "h1"}
-    return "\n".join(
-        page.lines[line]
-        for hill, surge, before_surge in zip(hills, surges, [*surges[1:], False])
-        if surge or (before_surge and not headlines.isdisjoint(hill.lines))
-        for line in hill.lines
-    )
+    is_headline = _depths(page, (element for element in page.elements if element.tag == "h1"))
+    marked = _marked_content(page, weights, is_headline)
+    if marked:
+        inside = _depths(page, marked)
+        spared = inside if any(map(min, inside, is_headline)) else map(max, inside, is_headline)
+        weights = [weight if keep else 0 for weight, keep in zip(weights, spared)]
+    boxes = _boxes(page, weights)
+    hills = _hills(weights, _blank_lines(page, boxes, marked, blocks.window), blocks.window)
+    chosen = _main_hills(page, hills, boxes, is_headline, blocks) if hills else []
+    return "\n".join(page.lines[line] for hill in chosen for line in hill.lines)
 
 
 @dataclass
@@ -89,7 +82,7 @@ def _hills(weights: list[int], blanks: list[int], window: int) -> list[_Hill]:
     """Slide the window over the lines that have weight and the ``blanks`` before each line."""
     hills, block = [], deque([0], maxlen=window)
     for line, weight in enumerate(weights):
-        block.extend([0] * min(blanks[line], window))
+        block.extend([0] * blanks[line])
         if weight:
             if sum(block) == 0:
                 hills.append(_Hill())
@@ -100,6 +93,38 @@ def _hills(weights: list[int], blanks: list[int], window: int) -> list[_Hill]:
     return hills
 
 
+def _main_hills(
+    page: Page, hills: list[_Hill], boxes: list[Element], is_headline: list[int], blocks: LineBlocks
+) -> list[_Hill]:
+    """The hills that surge, the headline's, and those that only an inserted box parts from the largest.
+
+    They must lie in the smallest element around the largest hill and the headline before it.
+    """
+    largest, depths = max(hills, key=lambda hill: hill.mass), _depths(page, boxes)
+    first, last = largest.lines[0], largest.lines[-1]
+    headline = max((line for hill in hills for line in hill.lines if is_headline[line] and line <= last), default=None)
+    home = _enclosing(page, boxes, first, last)
+    if headline is None:
+        frame = _enclosing(page, (element for element in page.elements if element.role == MAIN), first, last)
+    else:
+        frame = _enclosing(page, boxes, min(headline, first), last)
+
+    def is_main(hill: _Hill) -> bool:
+        line = hill.lines[0]
+        surges = hill.peak >= min(blocks.surge_chars, largest.peak) and hill.mass >= blocks.min_share * largest.mass
+        continues = home.first_line <= line < home.end_line and depths[line] == depths[first]
+        is_framed = frame.first_line <= line < frame.end_line
+        return is_framed and (surges or continues or headline in hill.lines or frame.role == MAIN)
+
+    return list(filter(is_main, hills))
+
+
+def _enclosing(page: Page, elements: Iterable[Element], first: int, last: int) -> Element:
+    """The innermost of ``elements`` around two lines, or else the whole page."""
+    around = (element for element in elements if element.first_line <= first and last < element.end_line)
+    return next(around, Element("html", PLAIN, 0, len(page.lines)))
+
+
 def _weights(page: Page) -> list[int]:
     """Each line's characters outside links, at least 1; and 0 for the lines of clutter and of menus."""
     plain = [max(len(line) - linked, 1) for line, linked in zip(page.lines, page.link_chars)]
@@ -119,29 +144,40 @@ def _weights(page: Page) -> list[int]:
     return [0 if out or in_menu else weight for weight, out, in_menu in zip(plain, clutter, menus)]
 
 
-def _marked_articles(page: Page, weights: list[int]) -> list[Element]:
-    """The elements with text that the page calls its content; ``article`` tags if those hold most of it."""
-    before = [0, *accumulate(weights)]
-    marked = [element for element in page.elements if element.role == ARTICLE and _within(before, element)]
-    tagged = [element for element in marked if element.tag == "article"]
-
-    def mass(elements: list[Element]) -> int:
-        return sum(weight for weight, inside in zip(weights, _depths(page, elements)) if inside)
+def _marked_content(page: Page, weights: list[int], is_headline: list[int]) -> list[Element]:
+    """The elements that the page calls its article, or failing that its main part.
 
-    return tagged if len(tagged) == len(marked) or 2 * mass(tagged) > mass(marked) else marked
-
-
-def _blank_lines(page: Page, weights: list[int], articles: list[Element], window: int) -> list[int]:
-    """How many blank lines the layout tags leave before each line. A marked article is never broken up."""
-    shown_before = [0, *accumulate(weight > 0 for weight in weights)]
-    blanks = [0] * len(shown_before)
-    for element in page.elements:
-        if element.tag in LAYOUT_TAGS and (shown := _within(shown_before, element)):
-            # A box of several lines stands apart, unlike one that merely serves as a paragraph.
-            gap = 1 if element.role != ARTICLE and (shown == 1 or element.tag == "section") else window
-            blanks[element.first_line] += gap
-            blanks[element.end_line] += gap
-    interiors = (Element(article.tag, ARTICLE, article.first_line + 1, article.end_line) for article in articles)
+    Articles without a headline that hold little of the page's text are teasers, and do not count.
+    """
+    before, headlines_before = [0, *accumulate(weights)], [0, *accumulate(map(min, weights, is_headline))]
+    marked = [element for element in page.elements if element.role in (ARTICLE, MAIN) and _within(before, element)]
+    articles = [element for element in marked if element.role == ARTICLE]
+    if headed := [article for article in articles if _within(headlines_before, article)]:
+        return headed
+    mass = sum(weight for weight, inside in zip(weights, _depths(page, articles)) if inside)
+    return articles if 4 * mass > before[-1] else [element for element in marked if element.role == MAIN]
+
+
+def _boxes(page: Page, weights: list[int]) -> list[Element]:
+    """The elements that set their text apart. Table cells and boxes that serve as paragraphs do not."""
+    before, shown_before = [0, *accumulate(weights)], [0, *accumulate(weight > 0 for weight in weights)]
+    layout = (element for element in page.elements if element.tag in LAYOUT_TAGS and _within(before, element))
+    boxes = [element for element in layout if element.tag != "section" or element.role != PLAIN]
+
+    def is_paragraph(box: Element) -> bool:
+        return box.role == PLAIN and _within(shown_before, box) == 1
+
+    boxed = [weight for weight, inside in zip(weights, _depths(page, filter(is_paragraph, boxes))) if inside]
+    has_boxed_paragraphs = 4 * (sum(boxed) - max(boxed, default=0)) > before[-1] and 2 * sum(boxed) > before[-1]
+    return [box for box in boxes if not (is_paragraph(box) and (has_boxed_paragraphs or box.tag == "td"))]
+
+
+def _blank_lines(page: Page, boxes: list[Element], marked: list[Element], window: int) -> list[int]:
+    """How many blank lines the tags of the boxes leave before each line. An article is never broken up."""
+    blanks = [0] * (len(page.lines) + 1)
+    for box in boxes:
+        blanks[box.first_line] = blanks[box.end_line] = window
+    interiors = (Element(own.tag, own.role, own.first_line + 1, own.end_line) for own in marked if own.role == ARTICLE)
     return [0 if inside else count for count, inside in zip(blanks, _depths(page, interiors))]
 
 

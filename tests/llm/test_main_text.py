@@ -25,6 +25,15 @@ LAYOUTS = {
     "advert": f'<div><h1>Bridge</h1><p>{FIRST}<div class="ad"><p>Buy</p><p>now</p></div><p>Yes.<p>{SECOND}</div>',
     "boxes as paragraphs": f"<div><h1>Bridge</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div><p>Imprint",
     "headline apart": f"<div><h1>Bridge</h1></div><div><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>",
+    "table": f"<table><tr><td><ul>{MENU}</ul><td>{BODY}<td>{FIRST}<tr><td>Made by us in 2024</table>",
+    "unnamed comments": f"<div>{FIRST}</div><div>{BODY}</div><div><div><b>Ana</b><p>{FIRST}</p></div></div>",
+    "unnamed advert": f"<div><h1>Bridge</h1><p>{FIRST}<div><p>Buy<p>now</div><p>Yes.<div>Sale</div><p>{SECOND}</div>",
+    "flat": f"<div>Daily</div>{BODY}<div>Made by us in 2024</div>",
+    "nested articles": f"<article>{BODY}<article><p>{COMMENT}</article></article>",
+    "long comments in main": f"<main><article>{BODY}</article><div><p>{COMMENT}</div></main>",
+    "boxes in main": f"<main><h1>Bridge</h1><div><p>{FIRST}<p>Yes.</div><div><p>{SECOND}</div></main><p>Imprint",
+    "headline outside": f'<h1>Bridge</h1><div class="post-content"><p>{FIRST}<p>Yes.<p>{SECOND}</div><p>{FIRST}',
+    "only teasers marked": f"<div>{BODY}</div><div><article>More on bridges</article></div>",
     "cut off": f"<nav>{MENU}</nav><article>{BODY}<p><a hr",
     "code": f'<title>T</title><style>p{{}}</style><SCRIPT>a="</p>"<b</SCRIPT><!-- <p>x</p> -->{BODY}<p hidden>no',
 }
@@ -46,6 +55,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ('<pre><code><span class="comment"># note</span></code></pre>', "# note"),
         ("<article><header><h1>Title</h1></header><footer>Tags</footer></article>", "Title"),
         ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
+        (f"<p>{FIRST}<table><tr><td>a<td>1</table>", f"{FIRST}\na\n1"),
         ("no markup", "no markup"),
         (f"<nav>{MENU}</nav><article></article><footer>{FIRST}</footer>", ""),
     ],
