@@ -106,7 +106,7 @@ def _archived_lines(files: DataFrame, split_bytes: int) -> DataFrame:
     lines = F.split(F.regexp_replace("text", r"\n\z", ""), "\n")
     return (
         files.select("file_name", "modified_at", F.posexplode(splits).alias("split", "text"))
-        .hint("rebalance", "file_name", "split")
+        .repartition("file_name", "split")
         .select("file_name", "modified_at", "split", F.posexplode(lines).alias("position", "line"))
         .withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
     )
@@ -119,16 +119,28 @@ def _split_file_pages(lines: DataFrame, file_count: int, records_per_page: int)
     pages of whole records first and decoded once the encoding of the entire file is known.
     """
     lines = _number_records(lines)
-    # The header is a page by itself, and no group below has more than a page of records.
-    record = F.col("record")
-    first_record = F.when(record <= 0, record).otherwise(record - (record - 1) % records_per_page)
-    lines_in_order = F.array_sort(F.collect_list(F.when(~F.col("skipped"), F.struct("split", "position", "line"))))
-    pieces = checkpoint(
-        lines.groupBy("file_name", "modified_at", first_record.alias("first_record")).agg(
-            F.concat(F.array_join(lines_in_order["line"], "\n"), F.lit("\n")).cast("binary").alias("content"),
+
+    def page_of(record: Column) -> Column:
+        # The header is a page by itself, and no group below has more than a page of records.
+        return F.when(record <= 0, record).otherwise(record - (record - 1) % records_per_page)
+
+    first_record, first_in_split, last_in_split = (page_of(F.col(name)) for name in ("record", "before", "last"))
+    lines_in_order = F.array_sort(F.collect_list(F.when(~F.col("skipped"), F.struct("position", "line"))))
+    parts = checkpoint(
+        lines.groupBy("file_name", "split", "modified_at", first_record.alias("first_record")).agg(
+            F.concat(F.array_join(lines_in_order["line"], "\n"), F.lit("\n")).alias("content"),
             F.bool_and(F.is_valid_utf8("line")).alias("is_utf8"),
+            F.bool_or(first_record.isin(first_in_split, last_in_split)).alias("at_edge"),
         )
     )
+    # A split's lines are together already. Only its first and last page may go on in another, and move again.
+    edges = parts.where("at_edge").groupBy("file_name", "modified_at", "first_record")
+    stitched = F.array_join(F.array_sort(F.collect_list(F.struct("split", "content")))["content"], "")
+    pieces = (
+        edges.agg(stitched.alias("content"), F.bool_and("is_utf8").alias("is_utf8"))
+        .unionByName(parts.where("NOT at_edge").drop("split", "at_edge"))
+        .withColumn("content", F.col("content").cast("binary"))
+    )
     per_file = pieces.groupBy("file_name").agg(
         _encoding(F.bool_and("is_utf8")).alias("encoding"),
         F.max(F.when(F.col("first_record") == 0, F.col("content"))).alias("header_content"),
@@ -142,7 +154,8 @@ def _number_records(lines: DataFrame) -> DataFrame:
     """Add ``record``, the number of the record a line belongs to, and whether the line is ``skipped``.
 
     A task cannot know whether its split starts inside a quoted field, so it counts records for both
-    cases. One summary row per split then settles which case holds and how many records came before.
+    cases. One summary row per split then settles which case holds, the last record that starts ``before``
+    the split, and the ``last`` that starts before its end.
     """
     in_split = Window.partitionBy("file_name", "split").orderBy("position")
     in_file = Window.partitionBy("file_name").orderBy("split")
@@ -165,6 +178,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
         return F.when(F.col(starts_open), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
 
     started_in_split = settled("started", "open_before_0")
+    last_record = F.sum(started_in_split).over(in_file) - 1
     splits = (
         lines.groupBy("file_name", "split")
         .agg(
@@ -176,12 +190,13 @@ def _number_records(lines: DataFrame) -> DataFrame:
             "file_name",
             "split",
             F.col("open_before_0").alias("starts_open"),
-            (F.sum(started_in_split).over(in_file) - started_in_split).alias("started_earlier"),
+            (last_record - started_in_split).alias("before"),
+            last_record.alias("last"),
         )
     )
     return lines.join(splits, ["file_name", "split"]).withColumns(
         {
-            "record": F.col("started_earlier") + settled("started", "starts_open") - 1,
+            "record": F.col("before") + settled("started", "starts_open"),
             "skipped": F.col("skippable") & ~settled("open_before", "starts_open"),
         }
     )

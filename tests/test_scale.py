@@ -18,8 +18,9 @@ from spendlens.plans import cleaning, ingestion, loading, market, quality, repor
 from spendlens.plans import dashboard as dashboard_queries
 from spendlens.plans.data_folder import read_table
 from spendlens.session import tune, tuning
-from spendlens.sources import stages, tables
-from tests.support import TODAY, ancestors_of, executed_plans, final_plan, order, orders_of
+from spendlens.sources import landing, stages, tables
+from spendlens.sources.csv_files import csv_pages
+from tests.support import TODAY, ancestors_of, csv_export, executed_plans, final_plan, land, order, orders_of, record
 
 SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -63,6 +64,17 @@ def test_a_load_parses_specs_only_after_it_has_dropped_known_orders(spark, data_
     assert len(parsing) == 1 and parsing[0].rindex("PROCESADOR") < parsing[0].index("WindowGroupLimit")
 
 
+def test_the_lines_of_an_oversized_file_are_shuffled_once(spark, tmp_path, configure, many_partitions):
+    files = {"a.csv": csv_export([record("A")] * 2_000)}
+    configure({"spark.sql.files.maxPartitionBytes": 50_000})
+    landed = landing.open_landing(spark, land(tmp_path / "landing", files), max_whole_bytes=100)
+    with executed_plans(spark) as plans:
+        assert csv_pages(landed, records_per_page=50).agg(F.sum("record_count")).first()[0] == 2_000
+    [cutting] = [plan for plan in plans if "Scan text" in plan]
+    text_path, _ = ancestors_of(cutting, "Scan text")
+    assert sum(node.startswith("Exchange") for node in text_path) == 1
+
+
 def test_a_large_partition_is_written_by_many_tasks(spark, skewed, tmp_path, configure):
     configure(SMALL_PARTITIONS)
     table = tables.Table(spark, str(tmp_path), partition_by=("hot",))
