@@ -35,13 +35,19 @@ PLACEHOLDER = "[SECRET]"
 class Detector:
     """A kind of credential. Its value is the pattern's last group, or the whole match if it has none.
 
-    Patterns must suit both Python and RE2. A ``tentative`` kind is reported only where it looks live.
+    Patterns must suit both Python and RE2. A ``tentative`` kind is reported only where it looks live,
+    and a ``mixed`` one needs digits and letters of both cases.
     """
 
     kind: str
     pattern: str
     min_length: int = 0
     tentative: bool = False
+    mixed: bool = False
+
+    def accepts(self, value: str) -> bool:
+        classes = (str.isupper, str.islower, str.isdigit) if self.mixed else ()
+        return len(value) >= self.min_length and all(any(map(is_member, value)) for is_member in classes)
 
 
 DETECTORS = (
@@ -52,6 +58,7 @@ DETECTORS = (
     Detector("bearer", r"\bBearer +([A-Za-z0-9+/_.=-]{20,})", tentative=True),
     Detector("url_password", r"://[^\s:/@]+:([^\s:/@]{8,})@", tentative=True),
     Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]{32,})-----END", tentative=True),
+    Detector("random", r"[A-Za-z0-9+]{32,}", tentative=True, mixed=True),
 )
 
 
@@ -175,7 +182,7 @@ def _matches(text: str, detectors: tuple[Detector, ...]) -> Iterator[tuple]:
     for number, detector in enumerate(detectors):
         for match in re.finditer(detector.pattern, text, re.ASCII):
             value = match[match.re.groups]
-            if len(value) >= detector.min_length:
+            if detector.accepts(value):
                 digest = hashlib.sha256(value.encode()).hexdigest()
                 yield match.start(), number, match.end(), *match.span(match.re.groups), digest, _entropy(value)
 
