@@ -22,13 +22,13 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def text_of(column: str = "text") -> Column:
-    """A text column in which null has become the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column in which null has become the empty text, and any malformed bytes U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, from which operators derive how finely to divide their work."""
-    return docs.agg(F.sum(F.octet_length(text_of()))).first()[0] or 0
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

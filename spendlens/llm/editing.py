@@ -19,7 +19,8 @@ def replace_spans(text: Column, starts: Column, ends: Column, replacement: str)
         rows = zip(texts.to_pylist(), own_starts.to_pylist(), own_ends.to_pylist())
         return pa.array([own and replacement.join(_outside(own, *spans)) for own, *spans in rows], pa.string())
 
-    return F.coalesce(chunked_function(replace, "string")(F.when(F.size(starts) > 0, text), starts, ends), text)
+    affected = F.when(F.size(starts) > 0, F.make_valid_utf8(text))
+    return F.coalesce(chunked_function(replace, "string")(affected, starts, ends), text)
 
 
 def _outside(text: str, starts: list[int], ends: list[int]) -> list[str]:
