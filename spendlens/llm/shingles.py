@@ -45,7 +45,9 @@ def count_own_shingles(texts: DataFrame, width: int, bucket_bytes: int = BUCKET_
     """
     buckets = max(math.ceil(text_bytes(texts) / bucket_bytes), 1)
     claims = map_batches(texts, partial(_claim, width=width, buckets=buckets), _CLAIMS)
-    awards = claims.groupBy("bucket").applyInArrow(_award, _AWARDS)
+    # Dealing the equal buckets in turn is even, whereas hashing would give some tasks several and others none.
+    tasks = min(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    awards = claims.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(_award, _AWARDS)
     return awards.groupBy("chunk").applyInArrow(_tally, "doc_id bigint, n_shingles bigint, n_own bigint")
 
 
