@@ -49,7 +49,9 @@ def chunked_function(function: Callable[..., pa.Array], returns: str) -> Callabl
     _expose_package(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in chunks(columns[0])])
+        results = [function(*(column[rows] for column in columns)) for rows in chunks(columns[0])]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # The mark keeps the optimiser from evaluating the function once more for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
@@ -60,7 +62,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     _expose_package(rows.sparkSession)
-    return rows.mapInArrow(function, returns)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(apply, returns)
 
 
 def sum_over_partitions(
@@ -99,6 +106,12 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks, and would keep the most that any of them used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _expose_package(spark: SparkSession) -> None:
     """Let a local session's workers import this package from where it lies. Clusters use ``--py-files``."""
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])

@@ -35,7 +35,8 @@ MIN_HIT_PERCENT = 5
 # The phrases of a block take about ten times its text.
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
-_OVERLAP = f"n_words bigint, n_hit bigint, hit_words {SPANS}, removal_spans {SPANS}, item_ids array<string>"
+_OVERLAP = f"""n_words bigint, n_hit bigint, hit_words {SPANS}, removal_spans {SPANS}, remaining_text string,
+    item_ids array<string>"""
 
 
 def find_contamination(
@@ -52,6 +53,7 @@ def find_contamination(
 
     - ``n_words``, and ``n_hit``: how many of them lie in an occurrence of a phrase
     - ``hit_words``, ``removal_spans``: the merged occurrences, in words and in code points
+    - ``remaining_text``: the text without those spans; null if there are none
     - ``item_ids``: the items found, as distinct sorted strings
     - ``contaminated``: some words are hit, and they are ``min_hit_percent`` of all or more
 
@@ -76,8 +78,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> Data
     are those of :func:`find_contamination`.
     """
     found = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, **options)
-    spans = F.col("removal_spans")
-    cleaned = F.col("row").withField("text", replace_spans(F.col("text"), spans["start"], spans["end"], ""))
+    cleaned = F.col("row").withField("text", F.coalesce("remaining_text", "row.text"))
     return found.where(~F.col("contaminated")).select(cleaned.alias("row")).select("row.*")
 
 
@@ -153,10 +154,12 @@ def _search_shard(texts: pa.Array, earlier_hits: pa.Array, earlier_items: pa.Arr
         np.append(ends, origins + earlier.field("end").to_numpy()),
     )
     offsets, origins = np.searchsorted(starts, shard.offsets), shard.offsets[shard.text_of(starts)]
+    spans = shard.character_spans(starts, ends)
     return to_struct(
         n_words=shard.counts,
         n_hit=row_sums(ends - starts, offsets),
         hit_words=to_lists(to_struct(start=starts - origins, end=ends - origins), offsets),
-        removal_spans=shard.character_spans(starts, ends),
+        removal_spans=spans,
+        remaining_text=replace_spans(texts, spans, ""),
         item_ids=pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string())),
     )

@@ -3,31 +3,23 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from spendlens.llm.batches import chunked_function
 
+def replace_spans(texts: pa.Array, spans: pa.Array, replacement: str) -> pa.Array:
+    """Each text with its ``start, end`` spans of code points replaced; null for a text without any.
 
-def replace_spans(text: Column, starts: Column, ends: Column, replacement: str) -> Column:
-    """``text`` with each span of code points replaced, once for spans that touch or overlap.
-
-    The time is linear in the text however many spans it has. Texts without any stay in the JVM.
+    Spans that touch or overlap are replaced once. The time is linear in a text however many it has.
     """
-
-    def replace(texts: pa.Array, own_starts: pa.Array, own_ends: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), own_starts.to_pylist(), own_ends.to_pylist())
-        return pa.array([own and replacement.join(_outside(own, *spans)) for own, *spans in rows], pa.string())
-
-    affected = F.when(F.size(starts) > 0, F.make_valid_utf8(text))
-    return F.coalesce(chunked_function(replace, "string")(affected, starts, ends), text)
+    rows = zip(texts, spans.to_pylist())
+    edited = [replacement.join(_outside(text.as_py(), own)) if own else None for text, own in rows]
+    return pa.array(edited, pa.string())
 
 
-def _outside(text: str, starts: list[int], ends: list[int]) -> list[str]:
+def _outside(text: str, spans: list[dict[str, int]]) -> list[str]:
     """The parts of ``text`` before, between and after the merged spans."""
     parts, reached = [], 0
-    for start, end in sorted(zip(starts, ends)):
-        if start > reached or not parts:
-            parts.append(text[reached:start])
-        reached = max(reached, end)
+    for span in sorted(spans, key=lambda own: own["start"]):
+        if span["start"] > reached or not parts:
+            parts.append(text[reached : span["start"]])
+        reached = max(reached, span["end"])
     return [*parts, text[reached:]]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.arrays import offsets_of, ranges, to_binary, to_lists, to_struct
 from spendlens.llm.batches import chunked_function, text_of, unused_name
 from spendlens.llm.bin_packing import best_fit_decreasing, fix_dominant_bins
-from spendlens.llm.tokens import load_encoder
+from spendlens.llm.tokens import encode_texts
 from spendlens.operators.ordered import number_rows
 from spendlens.storage import temporary_tables
 
@@ -76,7 +76,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pieces(texts: pa.Array, tokenizer: str, end_id: int, capacity: int) -> pa.Array:
-    ids, offsets = load_encoder(tokenizer).encode(texts, end_id)
+    ids, offsets = encode_texts(texts, tokenizer, end_id)
     counts = -(-np.diff(offsets) // capacity)
     numbers = ranges(0, counts)
     cuts = np.append(np.repeat(offsets[:-1], counts) + numbers * capacity, len(ids))

@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.batches import chunked_function, text_of, unused_name
+from spendlens.llm.batches import SPANS, chunked_function, text_of, unused_name
 from spendlens.llm.editing import replace_spans
 from spendlens.operators.joins import lookup
 from spendlens.storage import save_table, temporary_tables
@@ -50,6 +51,8 @@ class Detector:
         return len(value) >= self.min_length and all(any(map(is_member, value)) for is_member in classes)
 
 
+Detectors = tuple[Detector, ...]
+
 DETECTORS = (
     Detector("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
     Detector("access", r"AKIA[A-Z0-9]{14,}"),
@@ -92,10 +95,9 @@ def find_secrets(
     owner: Column | str = "source",
     repository: Column | str = "doc_id",
     ownership: Ownership = Ownership(),
-    detectors: tuple[Detector, ...] = DETECTORS,
-    output: str = "secrets",
+    detectors: Detectors = DETECTORS,
 ) -> DataFrame:
-    """Add the list ``output`` of each text's findings, ordered by start and then as the ``detectors`` are.
+    """Add the list ``secrets`` of each text's findings, ordered by start and then as the ``detectors`` are.
 
     Each detector contributes its leftmost matches that do not overlap one another. A finding has its
     ``kind``; ``start, end`` of the match and ``value_start, value_end`` in code points; the value's
@@ -109,33 +111,44 @@ def find_secrets(
     Tentative kinds are reported if live or shared. Null and empty texts have no findings. A null owner
     or repository counts as one. Repeated rows each get the findings, and add nothing to the counts.
     """
-    is_suspect = chunked_function(lambda texts: _is_suspect(texts, detectors), "boolean")
-    candidates = chunked_function(lambda texts: _candidates(texts, detectors), _CANDIDATES)
-    scanned = docs.select(F.struct("*"), owner, repository, candidates(text_of()))
-    scanned = scanned.toDF("row", "owner", "repository", "candidates")
-    with temporary_tables(docs.sparkSession, "secrets") as save:
-        suspects = save(scanned.dropna(subset="candidates").withColumn("number", F.monotonically_increasing_id()))
-        judged = suspects.join(_findings(suspects, ownership, detectors), "number", "left")
-        judged = save_table(judged.select("row", "findings"), "secrets")
-
-    nothing, name = F.array().cast(judged.schema["findings"].dataType), unused_name()
-    judged = judged.select("row.*", F.coalesce("findings", nothing).alias(name))
-    clean = docs.where(~is_suspect(text_of())).withColumn(name, nothing)
-    return clean.union(judged).withColumn(output, F.col(name)).drop(name)
+    clean, suspects = _scan(docs, owner, repository, ownership, detectors)
+    nothing, name = F.array().cast(suspects.schema["findings"].dataType), unused_name()
+    both = clean.withColumn(name, nothing).union(suspects.select("row.*", F.coalesce("findings", nothing)))
+    return both.withColumn("secrets", F.col(name)).drop(name)
 
 
 def redact_secrets(
-    docs: DataFrame, placeholder: str = PLACEHOLDER, keep_examples: bool = False, **options
+    docs: DataFrame,
+    owner: Column | str = "source",
+    repository: Column | str = "doc_id",
+    ownership: Ownership = Ownership(),
+    detectors: Detectors = DETECTORS,
+    keep_examples: bool = False,
 ) -> DataFrame:
-    """Replace the value of every finding by ``placeholder``, once where several overlap.
+    """Replace the value of everything that :func:`find_secrets` finds by a placeholder, once where several overlap.
 
-    All rows and columns stay, and so does every text without a finding, null included. The ``options``
-    are those of :func:`find_secrets`.
+    All rows and columns stay, and so does every text without a finding, null included.
     """
-    name = unused_name()
-    findings = F.filter(name, lambda finding: finding["verdict"] != "example") if keep_examples else F.col(name)
-    redacted = replace_spans(F.col("text"), findings["value_start"], findings["value_end"], placeholder)
-    return find_secrets(docs, output=name, **options).withColumn("text", redacted).drop(name)
+    clean, suspects = _scan(docs, owner, repository, ownership, detectors)
+    findings = F.filter("findings", lambda own: own["verdict"] != "example") if keep_examples else F.col("findings")
+    values = F.transform(findings, lambda own: F.struct(own["value_start"], own["value_end"])).cast(SPANS)
+    redacted = chunked_function(partial(replace_spans, replacement=PLACEHOLDER), "string")(text_of("row.text"), values)
+    rows = suspects.select(F.col("row").withField("text", F.coalesce(redacted, "row.text")).alias("row"))
+    return clean.union(rows.select("row.*"))
+
+
+def _scan(
+    docs: DataFrame, owner: Column | str, repository: Column | str, ownership: Ownership, detectors: Detectors
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that no pattern matches, and each of the others as a ``row`` with its ``findings``, if any."""
+    is_suspect = chunked_function(partial(_is_suspect, detectors=detectors), "boolean")
+    candidates = chunked_function(partial(_candidates, detectors=detectors), _CANDIDATES)
+    scanned = docs.select(F.struct("*"), owner, repository, candidates(text_of()))
+    scanned = scanned.toDF("row", "owner", "repository", "candidates")
+    with temporary_tables(docs.sparkSession, "secrets") as save:
+        suspects = save(scanned.dropna(subset="candidates").withColumn("number", F.monotonically_increasing_id()))
+        judged = suspects.join(_findings(suspects, ownership, detectors), "number", "left")
+        return docs.where(~is_suspect(text_of())), save_table(judged.select("row", "findings"), "secrets")
 
 
 def count_holders(occurrences: DataFrame) -> DataFrame:
@@ -144,7 +157,7 @@ def count_holders(occurrences: DataFrame) -> DataFrame:
     return per_owner.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
 
 
-def _findings(suspects: DataFrame, ownership: Ownership, detectors: tuple[Detector, ...]) -> DataFrame:
+def _findings(suspects: DataFrame, ownership: Ownership, detectors: Detectors) -> DataFrame:
     """The sorted ``findings`` of each row ``number`` that has any."""
     occurrences = suspects.select("number", "owner", "repository", F.inline("candidates"))
     owners, repositories, detector = F.col("owners"), F.col("repositories"), F.col("detector")
@@ -165,12 +178,12 @@ def _findings(suspects: DataFrame, ownership: Ownership, detectors: tuple[Detect
     return reported.groupBy("number").agg(in_order.alias("findings"))
 
 
-def _is_suspect(texts: pa.Array, detectors: tuple[Detector, ...]) -> pa.Array:
+def _is_suspect(texts: pa.Array, detectors: Detectors) -> pa.Array:
     """Whether any pattern matches, decided by one automaton in a single pass over the bytes."""
     return pc.match_substring_regex(texts, "|".join(f"(?:{detector.pattern})" for detector in detectors))
 
 
-def _candidates(texts: pa.Array, detectors: tuple[Detector, ...]) -> pa.Array:
+def _candidates(texts: pa.Array, detectors: Detectors) -> pa.Array:
     """A list of candidates for each suspect text, and null for the others."""
     found = [None] * len(texts)
     for row in np.flatnonzero(_is_suspect(texts, detectors).to_numpy(zero_copy_only=False)):
@@ -178,7 +191,7 @@ def _candidates(texts: pa.Array, detectors: tuple[Detector, ...]) -> pa.Array:
     return pa.array(found, pa.list_(_CANDIDATE))
 
 
-def _matches(text: str, detectors: tuple[Detector, ...]) -> Iterator[tuple]:
+def _matches(text: str, detectors: Detectors) -> Iterator[tuple]:
     for number, detector in enumerate(detectors):
         for match in re.finditer(detector.pattern, text, re.ASCII):
             value = match[match.re.groups]

@@ -11,6 +11,7 @@ import os
 from functools import lru_cache
 from itertools import chain
 from operator import itemgetter
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from spendlens.llm.arrays import from_binary, offsets_of, to_binary, to_lists
+from spendlens.llm.batches import release_memory
 from spendlens.llm.words import hash_ranges
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# A worker forgets the words it knows once they take so many bytes.
+# A worker forgets the words it knows once they take so many bytes, or it has not needed them for so long.
 MEMORY_BYTES = 64 << 20
+IDLE_SECONDS = 3
 
 _SPACE, _UNCERTAIN, _ALPHANUMERIC, _PUNCTUATION, _OTHER = range(5)
 # A space may not lead a word if a control character, a special token or white space beyond ASCII follows.
@@ -37,20 +40,39 @@ _CLASSES = np.array([_BYTE_CLASSES.get(byte, _OTHER) for byte in range(256)], np
 _WORDS_PER_CALL = 64
 _PROBE = "It's a  probe,\n\nof 12.50 words... (naïve) I'LL\tsay  so! "
 
+_expiries: list[Timer] = []
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file, which every executor must have in the same place."""
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
-@lru_cache(maxsize=2)
-def load_encoder(path: str) -> Encoder:
-    """The encoder of this process for a ``tokenizers`` JSON file. It lasts from task to task."""
-    # Spark already runs a task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+def encode_texts(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """:meth:`Encoder.encode` by this worker's encoder, which lasts from task to task until it lies idle."""
+    while _expiries:
+        _expiries.pop().cancel()
+    encoded = _load_encoder(tokenizer).encode(texts, end_id)
+    _expiries.append(expiry := Timer(IDLE_SECONDS, _drop_encoder))
+    expiry.daemon = True
+    expiry.start()
+    return encoded
+
+
+def vocabulary_size(tokenizer: str) -> int:
+    return Tokenizer.from_file(tokenizer).get_vocab_size()
+
+
+@lru_cache(maxsize=1)
+def _load_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _drop_encoder() -> None:
+    _load_encoder.cache_clear()
+    release_memory()
+
+
 class Encoder:
     """Gives texts the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 

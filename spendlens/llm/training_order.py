@@ -23,7 +23,7 @@ from spendlens.llm.arrays import from_binary, offsets_of, ranges, to_binary, to_
 from spendlens.llm.batches import batch_chunks, map_batches, text_bytes, text_of
 from spendlens.llm.permutation import FeistelPermutation
 from spendlens.llm.shard_files import INDEX_FOLDER, Layout, new_file, shard_name, write_layout
-from spendlens.llm.tokens import load_encoder
+from spendlens.llm.tokens import encode_texts, vocabulary_size
 from spendlens.operators.joins import broadcast_if_small
 from spendlens.storage import exists, is_empty_folder, qualified, temporary_tables
 
@@ -60,7 +60,7 @@ def write_training_shards(
     if exists(spark, folder) and not is_empty_folder(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     address, index_path = qualified(spark, folder), f"{folder}/{INDEX_FOLDER}"
-    dtype = "<u2" if max(load_encoder(tokenizer).vocabulary_size - 1, end_id) < 2**16 else "<u4"
+    dtype = "<u2" if max(vocabulary_size(tokenizer) - 1, end_id) < 2**16 else "<u4"
     cut = partial(_cut_stream, tokenizer=tokenizer, end_id=end_id, length=sharding.sequence_length, dtype=dtype)
 
     with temporary_tables(spark, "training-order") as save:
@@ -96,7 +96,7 @@ def _cut_stream(
         if chunk is None:
             ids = np.append(ids, np.full(-len(ids) % length, end_id, dtype))
         else:
-            new_ids, offsets = load_encoder(tokenizer).encode(chunk["text"], end_id)
+            new_ids, offsets = encode_texts(chunk["text"], tokenizer, end_id)
             doc_ends = np.append(doc_ends, len(ids) + offsets[1:])
             doc_ids = pa.concat_arrays([doc_ids, chunk["doc_id"]])
             ids = np.append(ids, new_ids.astype(dtype))
