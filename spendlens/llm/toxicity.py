@@ -49,6 +49,8 @@ MIN_SCORE = 0.5
 _STEM_BYTES = range(3, 9)
 # An example is a near copy if this many of its least shingles also lead an earlier example.
 _SKETCH_SIZE, _SKETCH_MATCHES = 8, 3
+# In a large sample, even a term that barely changes the odds of the label passes a test of significance.
+_MIN_ODDS_RATIO = 3
 # Votes are weighed against one for "harmless" by an example of this similarity.
 _DOUBT_SIMILARITY = 0.3
 _FILTER_BITS = 18
@@ -202,7 +204,7 @@ def _term_counts(sample: DataFrame) -> DataFrame:
 
 
 def _telling_terms(counts: DataFrame, sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The hashes of the terms whose G statistic is beyond what chance gives any one of so many terms."""
+    """The hashes of the terms that move the odds, with a G statistic beyond what chance gives one of so many."""
     total, all_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     examples, toxic = F.col("examples"), F.col("toxic")
     cells = [
@@ -215,7 +217,9 @@ def _telling_terms(counts: DataFrame, sample: DataFrame, max_terms: int) -> np.n
         F.when(seen > 0, seen * F.log(seen * total / (row_total * column_total))).otherwise(0.0)
         for seen, row_total, column_total in cells
     )
-    tested = counts.withColumn("statistic", statistic).where(F.col("statistic") > 2 * math.log(counts.count() + 1))
+    agreeing, opposing = cells[0][0] * cells[3][0], cells[1][0] * cells[2][0]
+    strong = counts.where(F.greatest(agreeing, opposing) >= _MIN_ODDS_RATIO * F.least(agreeing, opposing))
+    tested = strong.withColumn("statistic", statistic).where(F.col("statistic") > 2 * math.log(counts.count() + 1))
     return np.sort(tested.orderBy(F.desc("statistic"), "term").limit(max_terms).toArrow()["term"].to_numpy())
 
 
