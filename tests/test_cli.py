@@ -1,5 +1,6 @@
 """The command line, job by job."""
 
+from spendlens.analytics.facets import DEFAULT_SELECTION
 from spendlens.cli import main
 from tests.support import csv_export, land, record, tuples
 
@@ -26,3 +27,14 @@ def test_the_jobs_hand_over_through_the_workspace(workspace, tmp_path, capsys):
 def test_missing_input_ends_with_a_message_and_status_1(workspace, caplog):
     assert main(["reports", workspace.folder]) == 1
     assert "run the load job first" in caplog.text
+
+
+def test_csv_stages_a_rollback_and_the_pages_of_saved_selections(spark, workspace, tmp_path, capsys):
+    files = {"poor.csv": csv_export([record("A")]), "sound.csv": csv_export([record("A", entity_name="Norte")])}
+    selections = str(tmp_path / "selections")
+    DEFAULT_SELECTION.as_table(spark, filter_id=7).write.parquet(selections)
+    assert main(["run", workspace.folder, land(tmp_path / "landing", files), "--no-snapshot", "--csv-stages"]) == 0
+    assert main(["rollback", workspace.folder, "--csv-stages"]) == 0
+    assert "replaced" in capsys.readouterr().out
+    assert main(["pages", workspace.folder, selections]) == 0
+    assert tuples(workspace.selection_pages.read("entity_ranking"), "filter_id", "entity_name") == [(7, "NORTE")]
