@@ -5,12 +5,14 @@
 2. Of the rest, documents with equal sets are represented once, so exact copies cost no comparisons.
 3. The sets' shingles are counted, and each set chooses a prefix of its rarest ones by estimated cost
    (see :mod:`spendlens.llm.prefix_filter`). Passages that many documents share come last.
-4. The sets are cut into blocks of bounded size that keep near copies together. A set meets another
+4. Where very many prefixes have a token in common, the links among close copies follow from each one's
+   distance to their common core (see :mod:`spendlens.llm.crowds`). Members of such a crowd never meet.
+5. The sets are cut into blocks of bounded size that keep near copies together. A set meets another
    block only if their prefixes have a token in common; each such pair of blocks, a tile, is one unit of work.
-5. A tile returns a spanning forest and link counts instead of pairs, and the forests are merged.
+6. A tile returns a spanning forest and link counts instead of pairs, and the forests are merged.
 
-A group of near copies of any size is thus shared among many tasks of bounded memory. Counting its
-links exactly still takes a few bit operations for each of them.
+A group of close copies thus costs time in proportion to its size. Sets on its fringe, which may or may
+not link, are compared with all their candidates, in many tasks of bounded memory.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import map_batches, one_row_per_id, text_of
+from spendlens.llm.crowds import find_crowds
 from spendlens.llm.prefix_filter import PREFIXED_SETS, TILE_LINKS, add_prefixes, link_tile
 from spendlens.llm.shingles import count_own_shingles, shingle_set
 from spendlens.operators.graphs import connected_components
@@ -37,13 +40,18 @@ _SET_TOKENS = 500
 
 
 def similarity_classes(
-    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    block_tokens: int = BLOCK_TOKENS,
+    count_links: bool = True,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every document.
 
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``percent``
     or more. ``component_id`` is the least id that links lead to, the document's own included, and
     ``n_links`` counts the documents it links with directly. Shingles are compared by 64-bit hashes.
+    Without ``count_links`` that column is left out, and the same components take fewer comparisons.
 
     A null text, or one without words, has no shingles and no links. Rows that share an id are one
     document, with the greatest of their texts. Rows without an id are left out.
@@ -56,8 +64,11 @@ def similarity_classes(
         members = save(_shingled(one_row_per_id(texts).join(loners, "doc_id", "left_anti"), width))
         sets = save(_distinct_sets(members))
         prefixed = save(_with_prefixes(sets, percent))
-        forests = save(_link(prefixed, percent, block_tokens, save))
-        return save_table(loners.unionByName(_classes(members, sets, forests)), "similarity-classes")
+        prefixes = prefixed.select("set_id", _weight(), "prefix")
+        crowds = find_crowds(sets, prefixes, percent, min_weight=block_tokens, mutual=count_links, save=save)
+        forests = save(_link(prefixed, crowds, percent, block_tokens, save)).unionByName(crowds)
+        classes = loners.unionByName(_classes(members, sets, forests))
+        return save_table(classes if count_links else classes.drop("n_links"), "similarity-classes")
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
@@ -66,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     Of rows that share an id one stays, and rows without an id all do. The ``options`` are those of
     :func:`similarity_classes`.
     """
-    copies = similarity_classes(docs, **options).where(F.col("doc_id") != F.col("component_id"))
+    copies = similarity_classes(docs, count_links=False, **options).where(F.col("doc_id") != F.col("component_id"))
     kept = one_row_per_id(docs).join(copies.select("doc_id"), "doc_id", "left_anti")
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
@@ -111,25 +122,42 @@ def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(shared, prefix, PREFIXED_SETS)
 
 
-def _link(prefixed: DataFrame, percent: int, block_tokens: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _weight() -> Column:
+    return (F.col("n_shared") + _SET_TOKENS).alias("weight")
+
+
+def _link(
+    prefixed: DataFrame, crowds: DataFrame, percent: int, block_tokens: int, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The spanning forests and link counts of all tiles. Any two sets meet in one tile at most."""
-    place, weight = F.struct("anchor", "set_id").alias("place"), (F.col("n_shared") + _SET_TOKENS).alias("weight")
-    in_line = running_total(prefixed.select(place, weight), [], "place", "weight")
+    marked = prefixed.join(crowds.select("set_id", F.col("root").alias("crowd")), "set_id", "left")
+    place = F.struct("crowd", "anchor", "set_id").alias("place")
+    in_line = running_total(marked.select(place, _weight()), [], "place", "weight")
     placed = save(in_line.select("place.*", F.floor(F.col("running_total") / block_tokens).alias("block")))
 
     # The sets of one block and anchor travel together, so a token of many near copies makes few rows.
     prefixes = prefixed.select("set_id", "prefix").join(placed, "set_id")
-    postings = prefixes.select("block", "anchor", F.explode("prefix").alias("token")).distinct()
-    hosts = postings.select("token", F.col("block").alias("host")).distinct()
-    routes = lookup(postings, hosts, ["token"]).select("block", "anchor", "host").distinct()
+    postings = prefixes.select("block", "anchor", "crowd", F.explode("prefix").alias("token")).distinct()
     tile = [F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high")]
-    visits = placed.join(routes, ["block", "anchor"]).select("set_id", "block", *tile)
+    crowd = F.coalesce("crowd", "set_id").alias("crowd")
+    visits = placed.join(_routes(postings), ["block", "anchor"]).select("set_id", "block", crowd, *tile)
 
     travellers = prefixed.withColumn("prefix_length", F.size("prefix")).drop("prefix", "anchor", "n_shared")
     tiles = fan_out(travellers.join(visits, "set_id"), "low", "high").groupBy("low", "high")
     return tiles.applyInArrow(lambda rows: link_tile(rows, percent), TILE_LINKS)
 
 
+def _routes(postings: DataFrame) -> DataFrame:
+    """The ``host`` blocks in which the sets of each ``block`` and ``anchor`` have a candidate outside their crowd.
+
+    A token is looked up by crowd before it is by block, so the pairs of a crowd's own blocks never arise.
+    """
+    hosts = postings.select("token", F.col("crowd").alias("host_crowd"), F.col("block").alias("host")).distinct()
+    by_crowd = lookup(postings, hosts.select("token", "host_crowd").distinct(), ["token"])
+    strangers = by_crowd.where(F.coalesce(F.col("crowd") != F.col("host_crowd"), F.lit(True)))
+    return lookup(strangers, hosts, ["token", "host_crowd"]).select("block", "anchor", "host").distinct()
+
+
 def _classes(members: DataFrame, sets: DataFrame, forests: DataFrame) -> DataFrame:
     """Carry the sets' components and link counts over to their documents."""
     components = connected_components(forests.select("set_id", "root")).withColumnRenamed("node", "set_id")

@@ -69,11 +69,11 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Find the links within one block of sets, or between two, without listing them.
 
     Each linked set gets one row: the least id it reaches inside the tile, and how many documents it
-    links with there.
+    links with there. Sets of the same ``crowd`` are not compared.
     """
     tile = tile.sort_by("set_id")
-    ids, blocks, sizes, copies, matches, prefix_lengths = (
-        tile[name].to_numpy() for name in ("set_id", "block", "size", "copies", "matches", "prefix_length")
+    ids, blocks, crowds, sizes, copies, matches, prefix_lengths = (
+        tile[name].to_numpy() for name in ("set_id", "block", "crowd", "size", "copies", "matches", "prefix_length")
     )
     tokens, offsets = from_binary(tile["tokens"], np.int64)
     tokens = pa.array(tokens).dictionary_encode().indices.to_numpy()
@@ -87,7 +87,7 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
         starts = posting_offsets[prefix]
         found = np.bincount(postings[ranges(starts, posting_offsets[prefix + 1] - starts)], minlength=len(ids))
         found[slice(row + 1) if is_one_block else blocks == blocks[row]] = 0
-        others = np.flatnonzero(found >= np.minimum(matches, matches[row]))
+        others = np.flatnonzero((found >= np.minimum(matches, matches[row])) & (crowds != crowds[row]))
         others = others[100 * np.minimum(sizes[others], sizes[row]) >= percent * np.maximum(sizes[others], sizes[row])]
         if len(others):
             common = members.common(row, others)

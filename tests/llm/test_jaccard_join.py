@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.llm import jaccard_join
 from spendlens.llm.jaccard_join import drop_near_duplicates, similarity_classes
-from spendlens.llm.prefix_filter import choose_matches
+from spendlens.llm.prefix_filter import choose_matches, link_tile
 from spendlens.llm.shingles import count_own_shingles
 from tests.llm.corpora import DOCUMENTS, LONG_TEXT, ODD_TEXTS, documents, edited, prose
 
@@ -49,6 +50,51 @@ def test_classes_and_links_equal_comparing_all_pairs(spark, texts, block_tokens)
     assert sorted(found.collect()) == all_pairs_classes(texts)
 
 
+def copies_of(original, count, changes, generator):
+    return [edited(generator, original, generator.choice(changes)) for _ in range(count)]
+
+
+@pytest.fixture
+def tile_rows(spark, monkeypatch):
+    """Counts the sets that are sent to tiles."""
+    counter = spark.sparkContext.accumulator(0)
+
+    def counting(tile, percent):
+        counter.add(len(tile))
+        return link_tile(tile, percent)
+
+    monkeypatch.setattr(jaccard_join, "link_tile", counting)
+    return counter
+
+
+def test_close_copies_are_counted_without_meeting_each_other(spark, tile_rows):
+    generator = random.Random(7)
+    texts = copies_of(prose(generator, 160), 900, [1, 2], generator)
+    found = similarity_classes(documents(spark, texts), block_tokens=9_000).collect()
+    assert [(row.component_id, row.n_links) for row in found] == [(0, 899)] * 900
+    assert tile_rows.value == 0
+
+
+def test_copies_that_only_link_with_their_original_go_without_meeting_each_other(spark, tile_rows):
+    generator = random.Random(8)
+    original = prose(generator, 160)
+    texts = [*copies_of(original, 900, [4], generator), original]
+    assert drop_near_duplicates(documents(spark, texts), block_tokens=9_000).collect() == [(0, texts[0])]
+    assert tile_rows.value == 0
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_neighbouring_crowds_and_their_fringes_lose_no_link(spark, many_partitions, tile_rows, count_links):
+    generator = random.Random(9)
+    original = prose(generator, 144)
+    variants = [original, edited(generator, original, 3), edited(generator, original, 9), prose(generator, 144)]
+    texts = [text for own in variants for text in copies_of(own, 110, [0, 1, 1, 2, 2, 3, 4, 5], generator)]
+    generator.shuffle(texts)
+    found = similarity_classes(documents(spark, texts), block_tokens=9_000, count_links=count_links)
+    assert sorted(found.collect()) == [row[: 3 + count_links] for row in all_pairs_classes(texts)]
+    assert tile_rows.value > 0
+
+
 def test_own_shingles_are_counted_across_buckets_and_chunks(spark, texts):
     texts = [text or "" for text in texts if len(text or "") < 9_000]
     sets = list(map(shingles, texts))
