@@ -6,37 +6,70 @@ next stage's documents, so a lost executor never costs more than the stage in ha
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.batches import CHUNK_BYTES
 from spendlens.llm.decontamination import decontaminate
 from spendlens.llm.jaccard_join import drop_near_duplicates
 from spendlens.llm.quality import drop_low_quality, fit_quality_model
 from spendlens.llm.queries import packing_plan, read_corpus_table, training_labels
 from spendlens.llm.secret_scan import redact_secrets
+from spendlens.session import default_settings
 from spendlens.storage import save_table, temporary_tables
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Executors build the batches for Python outside their heap, and keep that memory from stage to stage.
+# The operators work a chunk at a time, so a larger batch gains nothing.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that passes this limit, which leaves room in the chunk for that row.
+BATCH_BYTES = CHUNK_BYTES * 7 // 8
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Make a stage limit Arrow batches to one chunk, unless the session's owner has chosen a size.
+
+    The limit stays in the session, because a stage's rows are computed only when its caller writes them.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+        return stage(spark, docs, corpus_dir)
+
+    return limited
+
 
+@_in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels rejects."""
     return drop_low_quality(docs, fit_quality_model(docs, training_labels(spark, corpus_dir)))
 
 
+@_in_small_batches
 def deduplicate(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def remove_benchmark(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drop the documents that the folder's benchmark contaminates, and cut stray passages out of the rest."""
     return _with_current_length(decontaminate(docs, read_corpus_table(spark, corpus_dir, "benchmark")))
 
 
+@_in_small_batches
 def remove_secrets(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Replace credentials by a placeholder. Every document stays."""
     return _with_current_length(redact_secrets(docs))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Give every piece of every document its place in a training sequence."""
     return packing_plan(docs)
@@ -55,9 +88,10 @@ def run(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packing of what is left of them.
 
     Those cleaned documents stay in the shared folder beside the packing, which refers to their tokens.
+    The session's settings are left as they were.
     """
     docs = read_corpus_table(spark, corpus_dir, "documents")
-    with temporary_tables(spark, "corpus") as save:
+    with default_settings(spark, {BATCH_SETTING: str(BATCH_BYTES)}), temporary_tables(spark, "corpus") as save:
         for _, stage in STAGES[:-2]:
             docs = save(stage(spark, docs, corpus_dir))
         for name, stage in STAGES[-2:]:
