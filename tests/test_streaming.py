@@ -6,8 +6,11 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spendlens import schema
+from spendlens.config import Rules
+from spendlens.jobs.workspace import Workspace
 from spendlens.plans import streams
 from spendlens.sources.landing import LandingFolder
 from spendlens.sources.tables import Table
@@ -150,6 +153,33 @@ def test_a_replayed_archive_and_its_rows_are_the_same_exports(spark, workspace):
     assert [table.read().count() for table in workspace.warehouse.tables.values()] == [1, 1, 1]
 
 
+def test_a_replay_starts_far_fewer_tasks_than_it_has_files(spark, tmp_path):
+    session, count = spark.newSession(), 40 * max(spark.sparkContext.defaultParallelism, 8)
+    files = archive_of(session, {f"{number}.csv": csv_export([record(str(number))]) for number in range(count)})
+    loader, queries = IncrementalLoader(Workspace(session, str(tmp_path)), TODAY), []
+    watch = loader.watch
+
+    def watched(landing):
+        queries.append(watch(landing))
+        return queries[-1]
+
+    loader.watch = watched
+    replay.replay_archive(files.withColumn("modified_at", F.lit(at(0))), loader)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for query in queries for job in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < count / 4
+    assert [table.read().count() for table in loader.workspace.warehouse.tables.values()] == [count] * 3
+
+
+def test_streamed_orders_get_their_specs_by_the_rules_of_the_loader(spark, workspace):
+    sheet = "Computadora Portatil : PROCESADOR: ZETA Z3 RAM: 8 GB"
+    files = archive_of(spark, {"a.csv": csv_export([record("A", product_description=sheet)])})
+    IncrementalLoader(workspace, TODAY, Rules(processor_brands=("ZETA",))).load_files(files, at(400))
+    specs = tuples(workspace.warehouse.read_orders(), "product_category", "spec_processor_brand", "spec_ram")
+    assert specs == [("COMPUTADORA PORTATIL", "ZETA", "8 GB")]
+
+
 def test_streaming_the_sample_files_equals_loading_them_one_by_one(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     stored = table_rows(data_dir, "stored_orders")
