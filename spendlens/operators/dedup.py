@@ -1,7 +1,7 @@
 """Choosing one row per order.
 
 Batches are ordered by extraction time, then by when the file landed (if known), then by file name;
-rows within a batch by their position in the file. Every choice is made per input partition before
+rows within a batch by their position in the file. An order's row is chosen per input partition before
 the shuffle, so an id shared by a third of all rows sends one row per partition to its reducer.
 """
 
@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.schema import LANDED_AT
+from spendlens.storage import parquet_bytes
 
 # The names under which a stage may carry the file position of its rows.
 POSITION_COLUMNS = ("line_id", "line_no", "staged_id")
 
+# Lines take over ten times as much room in memory as in Parquet, so a task holds far less than a scan's split.
+PARQUET_BYTES_PER_TASK = 8 * 1024 * 1024
+
 
 def position_column(rows: DataFrame) -> str:
     """The column that rises in file order within a batch."""
@@ -85,12 +89,27 @@ def last_lines_with_counts(lines: DataFrame, key: str = "order_id") -> DataFrame
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Of lines that are equal in everything but their position, the last."""
+    """Of lines that are equal in everything but their position, the last.
+
+    A large table is shuffled before it is grouped: few lines repeat, so a scan task would hold nearly all
+    that it reads. The copies of a line pass through one task, which holds one row for them.
+    """
     position = position_column(lines)
     compared = [name for name in lines.columns if name != position]
-    return lines.groupBy(*compared).agg(F.max(position).alias(position)).select(*lines.columns)
+    shares = _in_shares(lines, compared) if _is_large(lines) else lines
+    return shares.groupBy(*compared).agg(F.max(position).alias(position)).select(*lines.columns)
 
 
 def deduplicate(lines: DataFrame) -> DataFrame:
     """One line per order; without an order id column, the distinct lines."""
     return last_lines(lines) if "order_id" in lines.columns else distinct_lines(lines)
+
+
+def _is_large(lines: DataFrame) -> bool:
+    return parquet_bytes(lines) > PARQUET_BYTES_PER_TASK
+
+
+def _in_shares(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` into shares that fit a task. A larger table gets more of them, not larger ones."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(max(parquet_bytes(lines) // PARQUET_BYTES_PER_TASK + 1, cores), *keys)

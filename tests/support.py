@@ -197,6 +197,19 @@ def executed_plans(spark):
     plans += [as_text(store.planGraph(number)) for number in range(first, newest_id() + 1)]
 
 
+def peak_task_memory(rows):
+    """The most execution memory, in bytes, that one task takes while ``rows`` are computed."""
+    context = rows.sparkSession.sparkContext
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    rows.write.format("noop").mode("append").save()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
+    tasks = (task for stage in stages for task in _elements(store.taskList(stage, 0, 10_000)))
+    return max(task.taskMetrics().get().peakExecutionMemory() for task in tasks)
+
+
 def _elements(sequence):
     return map(sequence.apply, range(sequence.size()))
 
