@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens import schema
+from spendlens.jobs.transform import Scope, to_orders
 from spendlens.operators import dedup
-from tests.support import assert_same_rows, at, frame, peak_task_memory, record, tuples
+from tests.support import TODAY, assert_same_rows, at, frame, peak_task_memory, record, tuples
 
 LINES, LINE_BYTES = 120_000, 4_000
 
@@ -54,3 +55,20 @@ def test_the_distinct_lines_do_not_depend_on_the_size_of_the_table(repeated_line
     expected = tuples(dedup.deduplicate(lines))
     count_as_large(1_000)
     assert_same_rows(tuples(dedup.deduplicate(lines)), expected)
+
+
+def test_no_task_sorts_a_row_group_of_whole_lines(one_row_group, count_as_large):
+    count_as_large(50_000)
+    orders = to_orders(one_row_group, TODAY)
+    assert peak_task_memory(orders) < LINES * LINE_BYTES / 2
+    assert orders.count() == LINES * 2 // 3 + 1
+
+
+@pytest.mark.parametrize("scope", Scope)
+def test_the_orders_do_not_depend_on_the_size_of_the_table(repeated_lines, count_as_large, scope):
+    absent = F.array(F.when(F.col("_source_file") == "a.csv", "order_id").otherwise("catalog"))
+    lines = repeated_lines.withColumn(schema.ABSENT_COLUMNS, absent)
+    expected = tuples(to_orders(lines, TODAY, scope=scope))
+    count_as_large(1_000)
+    assert expected
+    assert_same_rows(tuples(to_orders(lines, TODAY, scope=scope)), expected)
