Stop rereading stages for their counts in exports_to_csv_stages

Symptom: exports_to_csv_stages parsed its extracted CSV stage six times and its transformed stage twice.
Evidence: On 6,000 landed files it read 1,329,919 rows. The file report and one log line each scanned all 182,640 lines, and the count of orders scanned all 96,039 orders.
Fix: Take the record counts from the saved extraction summary, and count orders and specs while the transformed stage is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1006 -> 991 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 11.94 -> 8.02 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 3778 -> 3736 s, shuffle 3.61 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 71.36 -> 47.89 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1079 -> 996 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 11.94 -> 8.02 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -91,9 +91,13 @@ def header_report(pages: DataFrame, undecoded: DataFrame, rules: Rules = DEFAULT
     return _report(pages, undecoded, rules).withColumn("record_count", F.lit(0))
 
 
-def with_record_counts(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The :func:`file_report`, with the records counted in the extracted ``lines`` instead of in the files."""
-    counts = lines.groupBy(F.col("_source_file").alias("file_name")).count()
+def count_records(lines: DataFrame) -> DataFrame:
+    """Per ``file_name``, the ``count`` of its extracted lines."""
+    return lines.groupBy(F.col("_source_file").alias("file_name")).count()
+
+
+def with_record_counts(headers: DataFrame, counts: DataFrame) -> DataFrame:
+    """The :func:`file_report`, with the records taken from ``counts`` as :func:`count_records` gives them."""
     counted = headers.join(counts, "file_name", "left").withColumn("record_count", F.coalesce("count", F.lit(0)))
     return _tell_empty_files(counted.drop("count"))
 

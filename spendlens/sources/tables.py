@@ -19,8 +19,9 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlens import storage
@@ -148,6 +149,19 @@ class Table:
             self._write(rows, version)
         return self._read(version, self.schema or rows.schema)
 
+    def replace_with_metrics(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """:meth:`replace` the table, and take named aggregates of ``rows`` while they are written.
+
+        Counts are exact for a table without partitions. There the writing tasks take them, and Spark
+        adds each of those once, however often it ran.
+        """
+        if self.file_format == "csv":
+            # Empty text is measured as the null that it is read back as.
+            rows = rows.replace("", None)
+        observation = Observation()
+        saved = self.replace(rows.observe(observation, *measures))
+        return saved, observation.get
+
     def _read(self, version: str, schema: StructType | None) -> DataFrame:
         rows = self.spark.read.load(version, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
         return rows.select(*schema.names) if schema and self.partition_by else rows.drop(WRITE_ID)
