@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT_RULES, Rules
 from spendlens.jobs.extract import Extraction, run_extract
@@ -17,16 +16,12 @@ from spendlens.jobs.workspace import Workspace
 
 @dataclass(frozen=True)
 class FullRun:
-    """The results of the three jobs."""
+    """The results of the three jobs, and the orders that the run ``inserted``, read from the order table."""
 
     extraction: Extraction
     transformation: Transformation
     load: Load
-
-    @property
-    def inserted(self) -> DataFrame:
-        """The orders that this run added, read from the order table."""
-        return self.load.table.where(F.col("_extracted_at") == F.lit(self.extraction.run_time))
+    inserted: DataFrame
 
 
 def run_all(
@@ -45,6 +40,7 @@ def run_all(
     """
     extraction = run_extract(workspace, source, snapshot=snapshot, rules=rules)
     transformation = run_transform(workspace, extraction.lines, today=today, rules=rules, scope=Scope.FOR_LOADING)
-    exports = extraction.exports
+    exports, table = extraction.exports, workspace.warehouse.orders
+    earlier = table.writes()
     load = run_load(workspace, transformation.orders, today=today, reports=reports, rules=rules, exports=exports)
-    return FullRun(extraction, transformation, load)
+    return FullRun(extraction, transformation, load, table.read_since(earlier))

@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -122,6 +122,17 @@ class Table:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._read(self.location(), self.schema)
 
+    def writes(self) -> set[str]:
+        """The folders of the writes that make up the table; none if it does not exist."""
+        version = _current_version(self.spark, self.folder)
+        names = storage.child_names(self.spark, version) if version else []
+        return {f"{version}/{name}" for name in names if name.startswith(f"{WRITE_ID}=")}
+
+    def read_since(self, earlier: set[str]) -> DataFrame:
+        """The rows added since :meth:`writes` gave ``earlier``, without opening the files of those writes."""
+        added = [self._read(folder, self.schema) for folder in sorted(self.writes() - earlier)]
+        return reduce(DataFrame.unionByName, added) if added else self.read().limit(0)
+
     def create(self) -> None:
         """Start the table empty unless it exists."""
         if not self.exists():
